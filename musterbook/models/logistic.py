@@ -1,0 +1,19 @@
+"""Logistic regression, trained by MLlib and applied as a plain column expression."""
+
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def learn_probability(examples: DataFrame, label: Column) -> Column | None:
+    """The chance that ``label`` is true given the array ``features``; None without examples of both kinds.
+
+    Unlike ``model.transform``, the expression stays in generated code and sends tasks no model.
+    """
+    examples = examples.select(label.cast("double").alias("label"), array_to_vector("features").alias("features"))
+    if examples.select("label").distinct().count() < 2:
+        return None
+    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(examples)
+    terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -1,0 +1,68 @@
+"""The published report, restated as observations land instead of on a schedule."""
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from musterbook import layouts
+from musterbook.functions.weeks import is_closed
+from musterbook.plans.observations.responses import FEEDS, LEADER_WEEK, count_per_feed, dated_feed_rows
+from musterbook.plans.report.targets import employee_targets
+from musterbook.plans.report.weekly import build_report
+from musterbook.sinks.tables import partitions_of
+from musterbook.sinks.versioned import VersionedTable
+from musterbook.sources.tables import read_tables
+from musterbook.streaming import running
+from musterbook.workspace import materialize, new_folder, stage
+
+ACCEPTED_COUNT = {"week_start": "date", "employee_id": "bigint", "paired": "bigint", "pandemic": "bigint"}
+WEEKLY_REPORT = {"week_start": "date", **layouts.REPORT}
+
+
+def live_report_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """The report for every week that has an accepted observation."""
+    return VersionedTable(spark, f"{output_dir}/report", layouts.schema(WEEKLY_REPORT), "week_start")
+
+
+def keep_report_current(
+    observations: DataFrame, roster: DataFrame, targets: DataFrame, output_dir: str
+) -> DataStreamWriter:
+    """Add each batch to the stored counts, and rebuild the weeks it touches from them.
+
+    A row is accepted if it landed before its week closed. ``targets`` comes from ``employee_targets``.
+    """
+    spark = observations.sparkSession
+    counts = VersionedTable(spark, f"{output_dir}/accepted_counts", layouts.schema(ACCEPTED_COUNT), "week_start")
+    report = live_report_table(spark, output_dir)
+    accepted = (
+        dated_feed_rows(observations)
+        .where(~is_closed("week_start", "landed_at"))
+        .select("week_start", F.col("observer_id").alias("employee_id"), "feed")
+    )
+
+    def restate(batch: DataFrame, version: str) -> None:
+        added = materialize(batch.groupBy(*LEADER_WEEK).agg(*count_per_feed()))
+        weeks = partitions_of(added, "week_start")
+        if weeks and not counts.has(version):
+            both = counts.read(weeks).unionByName(added)
+            totals = both.groupBy(*LEADER_WEEK).agg(*[F.sum(feed).alias(feed) for feed in FEEDS])
+            counts.commit(version, counts.clustered(totals))
+        if weeks and not report.has(version):
+            rows = build_report(roster.where(F.col("week_start").isin(weeks)), counts.read(weeks), targets)
+            report.commit(version, report.clustered(rows), weeks)
+
+    return running.for_each_batch(accepted, output_dir, restate)
+
+
+def stream_incremental_restatement(
+    spark: SparkSession, data_dir: str, landing_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Keep the published report current, restating only the open weeks that new observations touch."""
+    output_dir = output_dir or new_folder(spark, "stream_incremental_restatement")
+    roster, links, targets = read_tables(spark, data_dir, "leader_roster", "org_link", "leader_targets")
+    targets = stage(employee_targets(links, targets))
+    job = partial(keep_report_current, roster=roster, targets=targets, output_dir=output_dir)
+    running.run(spark, data_dir, "observations", job, landing_dir, output_dir)
+    return live_report_table(spark, output_dir).read()
