@@ -25,8 +25,9 @@ def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
 
 
 def epoch_seconds(moment: ColumnOrName) -> Column:
-    """Seconds since the start of 1970, exact to the microsecond."""
-    return seconds_between(instant(date(1970, 1, 1)), moment)
+    """Whole seconds since the start of 1970, counted down for earlier times."""
+    days = F.unix_date(as_column(moment).cast("date")).cast("bigint")
+    return days * 86400 + F.hour(moment) * 3600 + F.minute(moment) * 60 + F.second(moment)
 
 
 def from_epoch(seconds: ColumnOrName) -> Column:
@@ -44,19 +45,17 @@ def plain_text(moment: ColumnOrName) -> Column:
     return F.substring_index(as_column(moment).cast("string"), ".", 1)
 
 
-def iso_text(utc: ColumnOrName, zone: str = REPORTING_ZONE) -> Column:
-    """A UTC time in ``zone``, such as ``2024-03-10T03:00:00.000-04:00``."""
-    local = in_zone(utc, zone)
-    milliseconds = (F.extract(F.lit("second"), local) * 1000).cast("int") % 1000
-    offset = seconds_between(utc, local).cast("int")
+def iso_text(utc: ColumnOrName, local: ColumnOrName) -> Column:
+    """A UTC time by its ``local`` time from :func:`in_zone`, such as ``2024-03-10T03:00:00.000-04:00``."""
+    offset = (as_column(local) - as_column(utc)).cast("bigint")
     return F.concat(
-        F.translate(plain_text(local), " ", "T"),
+        F.replace(plain_text(local), F.lit(" "), F.lit("T")),
         F.lit("."),
-        _padded(milliseconds, 3),
+        F.rpad(F.split_part(as_column(local).cast("string"), F.lit("."), F.lit(2)), 3, "0"),
         F.when(offset < 0, "-").otherwise("+"),
-        _padded(F.abs(offset) / 3600, 2),
+        _two_digits(F.abs(offset) / 3600),
         F.lit(":"),
-        _padded(F.abs(offset) % 3600 / 60, 2),
+        _two_digits(F.abs(offset) % 3600 / 60),
     )
 
 
@@ -66,5 +65,5 @@ def parse_plain_text(text: ColumnOrName) -> Column:
     return F.when(shaped, as_column(text).try_cast("timestamp_ntz"))
 
 
-def _padded(number: Column, width: int) -> Column:
-    return F.lpad(number.cast("int").cast("string"), width, "0")
+def _two_digits(number: Column) -> Column:
+    return F.lpad(number.cast("int").cast("string"), 2, "0")

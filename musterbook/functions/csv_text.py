@@ -2,9 +2,11 @@
 
 Spark's CSV source applies one file's header to all files, does not number records, and rewrites
 the line breaks inside quoted fields of CRLF files. Exports differ in header and line ending from
-file to file, so they are cut up by these expressions instead, still in the JVM and without a shuffle.
+file to file, so they are cut into records by an expression instead, in the JVM and without a shuffle.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from musterbook.functions import ColumnOrName
 MISSING_MARKS = ("", "NA", "N/A", "n/a", "#N/A", "NULL", "null", "NaN", "nan")
 
 _FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
-_RECORD = rf"(?:\A\uFEFF)?+[\r\n]*+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
+_RECORD = rf"(?:\A\ufeff)?+[\r\n]*+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
 
 
 def records(text: ColumnOrName) -> Column:
@@ -22,20 +24,25 @@ def records(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 1)
 
 
+def header(text: ColumnOrName) -> Column:
+    """The column names in a file's first record."""
+    return fields(F.regexp_extract(text, _RECORD, 1))
+
+
 def fields(record: ColumnOrName) -> Column:
-    """A record's fields as they are written; :func:`field_value` reads one."""
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    """All fields of a record, however many, unquoted and untrimmed."""
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return F.transform(written, _unquoted)
 
 
-def header(text: ColumnOrName) -> Column:
-    """The column names in a file's first record."""
-    return F.transform(fields(F.regexp_extract(text, _RECORD, 1)), _unquoted)
+def leading_fields(record: ColumnOrName, names: Iterable[str]) -> Column:
+    """A record's first fields as a struct of texts with these ``names``; null where it ends early."""
+    return F.from_csv(record, ", ".join(f"`{name}` string" for name in names), {"escape": '"', "lineSep": "\n"})
 
 
-def field_value(field: Column) -> Column:
-    """A field's text, unquoted and untrimmed; null for a missing mark."""
-    marks = [*MISSING_MARKS, *(f'"{mark}"' for mark in MISSING_MARKS)]
-    return F.when(~field.isin(marks), _unquoted(field))
+def unless_missing(field: Column) -> Column:
+    """A field's text, or null if it is a missing mark."""
+    return F.when(~field.isin(*MISSING_MARKS), field)
 
 
 def _unquoted(field: Column) -> Column:

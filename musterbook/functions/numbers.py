@@ -5,21 +5,26 @@ from pyspark.sql import functions as F
 
 from musterbook.functions import ColumnOrName, as_column
 
-# A sign, up to 18 digits and a fraction, with spaces around them. The group is the integer part.
-NUMERAL = r"\A *([+-]?[0-9]{1,18})(?:\.[0-9]+)? *\z"
+# A sign, up to 18 digits and a fraction, with spaces around them.
+NUMERAL = r"\A *[+-]?[0-9]{1,18}(?:\.[0-9]+)? *\z"
 
 # How far a roster's size may move from one load to the next, as a share of the earlier size.
 DRIFT_TOLERANCE = 0.10
 
 
+def is_numeral(text: ColumnOrName) -> Column:
+    """Whether a text is a plain decimal number; null for null. The commonest two skip the pattern."""
+    return as_column(text).isin("0", "1") | as_column(text).rlike(NUMERAL)
+
+
 def to_integer(text: ColumnOrName, data_type: str = "bigint") -> Column:
     """A numeral without its fraction; null for other text and for what ``data_type`` cannot hold."""
-    return F.nullif(F.regexp_extract(text, NUMERAL, 1), F.lit("")).try_cast(data_type)
+    return F.when(is_numeral(text), F.substring_index(text, ".", 1).try_cast(data_type))
 
 
 def to_double(text: ColumnOrName) -> Column:
     """A numeral with its fraction; null for other text, ``NaN`` and ``1e3`` included."""
-    return F.when(as_column(text).rlike(NUMERAL), as_column(text).try_cast("double"))
+    return F.when(is_numeral(text), as_column(text).try_cast("double"))
 
 
 def strict_integer(text: ColumnOrName, name: str) -> Column:

@@ -48,7 +48,8 @@ def load_count_bands(spark: SparkSession, data_dir: str, cutoff: date = date(202
     reach = F.greatest(WIDTH * F.col("stray"), MIN_SHARE * F.abs(centre), F.lit(MIN_ROWS))
 
     def anchored(bound: Column) -> Column:
-        return F.least(F.greatest(bound, median - MAX_DEPARTURE * F.abs(median)), median + MAX_DEPARTURE * F.abs(median))
+        leeway = MAX_DEPARTURE * F.abs(median)
+        return F.least(F.greatest(bound, median - leeway), median + leeway)
 
     bands = levels.join(units, "unit_id").select(
         *unit_week, anchored(centre - reach).alias("band_low"), anchored(centre + reach).alias("band_high")

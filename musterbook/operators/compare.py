@@ -4,7 +4,7 @@ Text is exact, numbers go by value, and null and NaN are the same. Copies of a r
 before they are shuffled, and are never joined with each other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,10 @@ from pyspark.sql.types import NumericType
 from musterbook.functions import ColumnOrName
 from musterbook.operators.columns import named, nans_as_nulls
 from musterbook.operators.joins import lookup
-from musterbook.operators.ordering import number_rows
+from musterbook.operators.ordering import POSITION, number_rows
 
+# The column that tells which table a stacked row came from, and its values.
+SIDE = "_side"
 SIDES = ("left", "right")
 
 
@@ -30,7 +32,7 @@ class Comparison:
         self.one_sided = sorted(self.left_types.keys() ^ self.right_types.keys())
         as_text = {name: named(name).cast("string") for name in self.shared if _incompatible(left, right, name)}
         left, right = (
-            nans_as_nulls(rows).withColumns(as_text).select(F.lit(side).alias("side"), "*")
+            nans_as_nulls(rows).withColumns(as_text).select(F.lit(side).alias(SIDE), "*")
             for side, rows in zip(SIDES, (left, right))
         )
         self.stacked = left.unionByName(right, allowMissingColumns=True)
@@ -82,10 +84,10 @@ class Comparison:
         """Structs ``left`` and ``right``: within equal ``key``, each side's nth row by ``order``."""
         keyed = self.stacked.withColumn("_key", F.struct(*map(named, key))).withColumn("_row", self._whole_row())
         left, right = (
-            rows.select("_key", "position", F.col("_row").alias(side))
-            for side, rows in zip(SIDES, _sides(number_rows(keyed, ["side", "_key"], order)))
+            rows.select("_key", POSITION, F.col("_row").alias(side))
+            for side, rows in zip(SIDES, _sides(number_rows(keyed, [SIDE, "_key"], order)))
         )
-        return left.join(right, ["_key", "position"]).select(*SIDES)
+        return left.join(right, ["_key", POSITION]).select(*SIDES)
 
     def unique_pairs(self, key: Sequence[str]) -> DataFrame:
         """Structs ``left`` and ``right`` for each non-null ``key`` that both sides hold just once."""
@@ -104,18 +106,14 @@ class Comparison:
 
     def differing_cells(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` with one row per shared ``column_name`` that differs, and both values as text."""
-        types = dict(self.stacked.dtypes)
-        cells = []
-        for name in self.shared:
-            left, right = (F.col(side)[name] for side in SIDES)
-            cell = F.struct(
-                F.lit(name).alias("column_name"),
-                _as_text(left, types[name]).alias("left_value"),
-                _as_text(right, types[name]).alias("right_value"),
-            )
-            cells.append(F.when(~left.eqNullSafe(right), cell))
-        exploded = pairs.withColumn("_cell", F.explode(F.array(*cells))).where(F.isnotnull("_cell"))
-        return exploded.select(*pairs.columns, "_cell.*")
+        left, right = (F.struct(*[F.col(side)[name] for name in self.shared]) for side in SIDES)
+        left_texts, right_texts = (self._texts(self.shared, F.col(side).getField) for side in SIDES)
+        cells = F.inline(F.arrays_zip(F.lit(self.shared), left_texts, right_texts))
+        return (
+            pairs.where(left != right)
+            .select("*", cells.alias("column_name", "left_value", "right_value"))
+            .where(~F.equal_null("left_value", "right_value"))
+        )
 
     def column_profile(self) -> DataFrame:
         """Per column of either side: its ``status``, types and missing and distinct values."""
@@ -129,9 +127,7 @@ class Comparison:
             for name in self.columns
         ]
         layout = self.stacked.sparkSession.range(1).select(F.posexplode(F.array(*entries)).alias("place", "entry"))
-        types = dict(self.stacked.dtypes)
-        values = F.array(*[_as_text(named(name), types[name]) for name in self.columns])
-        cells = self.stacked.select("side", F.posexplode(values).alias("place", "value"))
+        cells = self.stacked.select(SIDE, F.posexplode(self._texts(self.columns, named)).alias("place", "value"))
         measures = {}
         for side in SIDES:
             rows = F.col(f"{side}_rows")
@@ -155,8 +151,12 @@ class Comparison:
             return "left_only" if name in self.left_types else "right_only"
         return "same" if self.left_types[name] == self.right_types[name] else "type_differs"
 
+    def _texts(self, columns: Sequence[str], value: Callable[[str], Column]) -> Column:
+        types = dict(self.stacked.dtypes)
+        return F.array(*[_as_text(value(name), types[name]) for name in columns])
+
     def _whole_row(self) -> Column:
-        return F.struct(*_without(self.stacked.columns, ["side", *self.one_sided]))
+        return F.struct(*_without(self.stacked.columns, [SIDE, *self.one_sided]))
 
     def _copies(self, columns: Sequence[str]) -> DataFrame:
         return self.stacked.groupBy(*map(named, columns)).agg(*_side_counts())
@@ -168,11 +168,11 @@ def _incompatible(left: DataFrame, right: DataFrame, name: str) -> bool:
 
 
 def _sides(stacked: DataFrame) -> list[DataFrame]:
-    return [stacked.where(F.col("side") == side) for side in SIDES]
+    return [stacked.where(F.col(SIDE) == side) for side in SIDES]
 
 
 def _side_counts() -> list[Column]:
-    return [F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in SIDES]
+    return [F.count_if(F.col(SIDE) == side).alias(f"{side}_rows") for side in SIDES]
 
 
 def _without(columns: Sequence[str], excluded: Sequence[str]) -> list[Column]:

@@ -19,94 +19,85 @@ SHORT_TEXT = 48
 def pairs_one_edit_apart(texts: DataFrame, text: str) -> DataFrame:
     """The pairs of distinct, non-empty texts that differ by one character, as structs ``a`` and ``b``.
 
-    ``a`` holds the row of the lesser text. A signature is the text with a hole in place of a
-    character or between two. Texts that share one are a pair, so the work is that of the result.
+    ``a`` holds the row of the lesser text. Either one text is the other less a character, or both
+    are the same without the character at one place. So every candidate is part of the result.
     """
-    value, length = F.col(text), F.length(text)
-
-    def holes(count: Column, width: int) -> Column:
-        return F.transform(
-            F.sequence(F.lit(0), count - 1),
-            lambda at: F.xxhash64(at, F.left(value, at), F.right(value, length - at - width)),
-        )
-
-    signatures = F.concat(holes(length, 1), holes(length + 1, 0))
-    pairs = _rows_sharing_a_signature(texts, texts, [text], signatures, signatures)
+    whole = texts.select(F.xxhash64(text).alias("id"), F.col(text).alias("text"))
+    shortened = whole.withColumn("at", _each(1, F.length("text"))).withColumn("rest", F.xxhash64(_without("at")))
+    replaced = shortened.select("id", F.xxhash64("rest", "at").alias("signature"))
+    replacements = _meetings(replaced, replaced).where(F.col("a_id") < F.col("b_id"))
+    insertions = _meetings(shortened.select("id", "rest"), whole.select("id", F.xxhash64("text")))
     one, other = F.col("a")[text], F.col("b")[text]
-    return pairs.where((one < other) & (F.levenshtein(one, other, 1) == 1))
+    return (
+        _with_rows(replacements.unionByName(insertions), texts, texts, [text])
+        .where(F.levenshtein(one, other, 1) == 1)
+        .select(
+            F.when(one < other, F.col("a")).otherwise(F.col("b")).alias("a"),
+            F.when(one < other, F.col("b")).otherwise(F.col("a")).alias("b"),
+        )
+    )
 
 
 def pairs_within_two_edits(probes: DataFrame, known: DataFrame, group: Sequence[str], text: str) -> DataFrame:
     """Each probe ``a`` with every known row ``b`` of its group at most two ``edits`` away.
 
-    On both sides the texts must be non-empty and distinct within a group.
+    On both sides the texts must be distinct within a group.
     """
-    value, length = F.col(text), F.length(text)
-    scope = F.xxhash64(*group)
-    nothing = F.array().cast("array<bigint>")
-    known_signatures = F.when(length <= SHORT_TEXT, _deletions(value, scope)).otherwise(
-        _thirds(value, scope, slack=0)
-    )
-    probe_signatures = F.concat(
-        F.when(length <= SHORT_TEXT + 2, _deletions(value, scope)).otherwise(nothing),
-        F.when(length > SHORT_TEXT - 2, _thirds(value, scope, slack=2)).otherwise(nothing),
+    asked, offered = (
+        rows.select(F.xxhash64(*group, text).alias("id"), F.xxhash64(*group).alias("scope"), F.col(text).alias("text"))
+        for rows in (probes, known)
     )
-    pairs = _rows_sharing_a_signature(probes, known, [*group, text], probe_signatures, known_signatures)
+    candidates = _meetings(_signatures(asked, slack=2), _signatures(offered, slack=0))
+    pairs = _with_rows(candidates, probes, known, [*group, text])
     for key in group:
         pairs = pairs.where(F.col("a")[key].eqNullSafe(F.col("b")[key]))
     edits = F.levenshtein(F.col("a")[text], F.col("b")[text], 2)
     return pairs.withColumn("edits", edits).where(F.col("edits") >= 0)
 
 
-def _deletions(text: Column, scope: Column) -> Column:
-    """Hashes of the text without any two characters, without any one, and as it is."""
-
-    def without(first: Column, second: Column) -> Column:
-        between = F.substr(text, first + 1, second - first - 1)
-        return F.xxhash64(scope, F.concat(F.left(text, first - 1), between, F.substr(text, second + 1)))
-
-    def with_each_later(first: Column) -> Column:
-        return F.transform(F.sequence(first, F.length(text)), lambda second: without(first, second))
-
-    return F.flatten(F.transform(F.sequence(F.lit(0), F.length(text)), with_each_later))
-
-
-def _thirds(text: Column, scope: Column, slack: int) -> Column:
-    """Hashes of the text's thirds, one of which two edits must leave intact.
+def _signatures(texts: DataFrame, slack: int) -> DataFrame:
+    """Each text's ``signature`` values: its own, or those of any text within ``slack`` of its length."""
+    length = F.length("text")
+    # Place 0 deletes nothing, and the second deletion lies before the first.
+    deletions = (
+        texts.where(length <= SHORT_TEXT + slack)
+        .withColumn("first", _each(0, length))
+        .withColumn("text", _without("first"))
+        .withColumn("second", _each(0, F.greatest(F.col("first") - 1, F.lit(0))))
+        .select("id", F.xxhash64("scope", _without("second")).alias("signature"))
+    )
+    # Two edits leave one of three thirds intact, moved by two places at most.
+    width = (F.col("size") / 3).cast("int")
+    third = F.substr("text", width * F.col("index") + F.col("shift") + 1, width)
+    thirds = (
+        texts.where(length > SHORT_TEXT - slack)
+        .withColumn("size", _each(length - slack, length + slack))
+        .withColumn("index", _each(0, 2))
+        .withColumn("shift", _each(-slack, slack))
+        .select("id", F.xxhash64("scope", "size", "index", third).alias("signature"))
+    )
+    return deletions.unionByName(thirds)
 
-    With ``slack``, they are the thirds of any text that much longer or shorter, moved that far.
-    """
-    leeway = F.sequence(F.lit(-slack), F.lit(slack))
-
-    def third(index: int, size: Column) -> Column:
-        width = (size / 3).cast("int")
-        return F.transform(
-            leeway,
-            lambda shift: F.xxhash64(
-                scope, size, F.lit(index), F.substr(text, width * index + shift + 1, width)
-            ),
-        )
 
-    def of_size(growth: Column) -> Column:
-        return F.concat(*[third(index, F.length(text) + growth) for index in range(3)])
+def _each(first: Column | int, last: Column | int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
-    return F.flatten(F.transform(leeway, of_size))
 
+def _without(place: str) -> Column:
+    """``text`` without its character at ``place``, counted from 1."""
+    return F.concat(F.left("text", F.col(place) - 1), F.substr("text", F.col(place) + 1))
 
-def _rows_sharing_a_signature(
-    left: DataFrame, right: DataFrame, key: Sequence[str], left_signatures: Column, right_signatures: Column
-) -> DataFrame:
-    identity = F.xxhash64(*key)
 
-    def signed(rows: DataFrame, signatures: Column, side: str) -> DataFrame:
-        signature = F.explode(F.array_distinct(signatures)).alias("signature")
-        # Spark sizes an exploded table by its input, so it must be kept from broadcasting one.
-        return rows.select(identity.alias(f"{side}_id"), signature).hint("merge")
+def _meetings(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The ``a_id`` and ``b_id`` of rows, each an id and a signature, that agree on the signature."""
+    # Spark sizes an exploded table by its input, so it must be kept from broadcasting one.
+    met = left.toDF("a_id", "signature").hint("merge").join(right.toDF("b_id", "signature"), "signature")
+    return met.drop("signature")
 
-    def whole(rows: DataFrame, side: str) -> DataFrame:
-        return rows.select(identity.alias(f"{side}_id"), F.struct("*").alias(side))
 
-    met = signed(left, left_signatures, "a").join(signed(right, right_signatures, "b"), "signature")
-    candidates = met.select("a_id", "b_id").distinct()
-    with_left = lookup(candidates, whole(left, "a"), ["a_id"], "inner")
-    return lookup(with_left, whole(right, "b"), ["b_id"], "inner").select("a", "b")
+def _with_rows(candidates: DataFrame, left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    pairs = candidates.distinct()
+    for side, rows in (("a", left), ("b", right)):
+        whole = rows.select(F.xxhash64(*key).alias(f"{side}_id"), F.struct("*").alias(side))
+        pairs = lookup(pairs, whole, [f"{side}_id"], "inner")
+    return pairs.select("a", "b")

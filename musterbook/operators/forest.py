@@ -1,8 +1,9 @@
 """Walks over a table of unique ``node`` values, each with at most one ``parent``.
 
 A parent may be null or unknown, and chains may loop. Every walk doubles its stride with each
-pass, so a chain of depth d takes about log2(d) joins, and there is no limit on depth. Near the
-top many rows point at the same node; those joins go through :func:`lookup`.
+pass, so a chain of depth d takes about log2(d) joins, and there is no limit on depth. Only parents
+take part in the passes; the leaves, which are most of an org chart, are attached by one last
+join. Near the top many rows point at the same node, so those joins go through :func:`lookup`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,26 +15,18 @@ from musterbook.operators.joins import lookup
 from musterbook.workspace import materialize
 
 
-def _double_stride(walks: DataFrame, merged: Mapping[str, Column]) -> DataFrame:
-    """Extend each unfinished walk by the walk that starts at its ``next`` node.
-
-    ``merged`` sees that second walk as the struct ``ahead``, which is null for an unknown node.
-    """
-    ahead = walks.select(F.col("node").alias("next"), F.struct(*merged).alias("ahead"))
-    moved = lookup(walks.where(F.isnotnull("next")), ahead, ["next"]).withColumns(dict(merged))
-    return moved.drop("ahead").unionByName(walks.where(F.isnull("next")))
-
-
 def paths_to_top(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``path``: the node itself, then everyone above it, each once."""
-    walks = materialize(edges.select("node", F.array("node").alias("path"), F.col("parent").alias("next")))
+    start = materialize(edges.select("node", F.array("node").alias("path"), F.col("parent").alias("next")))
     merged = {
         "path": F.coalesce(F.array_union("path", "ahead.path"), "path"),
         "next": F.when(~F.arrays_overlap("path", "ahead.path"), F.col("ahead.next")),
     }
-    while not walks.where(F.isnotnull("next")).isEmpty():
-        walks = materialize(_double_stride(walks, merged))
-    return walks.select("node", "path")
+    walks = _parents(start)
+    while True:
+        walks = materialize(_extend(walks, walks, merged))
+        if _unfinished(walks).isEmpty():
+            return _extend(start, walks, merged).select("node", "path")
 
 
 def labels_upward(edges: DataFrame, label: str, length: int) -> DataFrame:
@@ -41,14 +34,15 @@ def labels_upward(edges: DataFrame, label: str, length: int) -> DataFrame:
 
     A loop is followed as often as it takes; a chain that ends gives a shorter array.
     """
-    walks = edges.select("node", F.array(label).alias("labels"), F.col("parent").alias("next"))
+    start = materialize(edges.select("node", F.array(label).alias("labels"), F.col("parent").alias("next")))
     merged = {
         "labels": F.coalesce(F.slice(F.concat("labels", "ahead.labels"), 1, length), "labels"),
         "next": F.col("ahead.next"),
     }
-    for _ in range((length - 1).bit_length()):
-        walks = _double_stride(materialize(walks), merged)
-    return walks.select("node", "labels")
+    walks, stride = _parents(start), 1
+    while stride < length - 1:
+        walks, stride = materialize(_extend(walks, walks, merged)), 2 * stride
+    return _extend(start, walks, merged).select("node", "labels")
 
 
 def chain_ends(edges: DataFrame) -> DataFrame:
@@ -57,13 +51,18 @@ def chain_ends(edges: DataFrame) -> DataFrame:
     Both are null if the chain never ends; ``in_loop`` then tells the members of a loop from the
     nodes beneath one. Every row stays narrow, however deep the chain.
     """
-    walks = _walk_to_the_end(edges)
+    start = materialize(_standing_start(edges))
+    walks = _walk_to_the_end(_parents(start))
     ends = F.isnull("next")
-    return walks.join(_loop_members(walks), "node", "left").select(
-        "node",
-        F.when(ends, F.col("last")).alias("top"),
-        F.when(ends, F.col("steps")).cast("int").alias("depth"),
-        F.isnotnull("loop").alias("in_loop"),
+    return (
+        _extend(start, walks, _counting_steps())
+        .join(_loop_members(walks), "node", "left")
+        .select(
+            "node",
+            F.when(ends, F.col("last")).alias("top"),
+            F.when(ends, F.col("steps")).cast("int").alias("depth"),
+            F.isnotnull("loop").alias("in_loop"),
+        )
     )
 
 
@@ -73,43 +72,73 @@ def subtree_totals(edges: DataFrame, measures: Sequence[str]) -> DataFrame:
     Sums are handed upward with map-side aggregation; no pairs of node and ancestor are listed.
     The members of a loop all get the total of the loop and of everything beneath it.
     """
-    walks = _walk_to_the_end(edges.withColumn("own", F.struct(*measures)), measures)
+    start = materialize(_standing_start(edges))
+    leaves = start.join(_next_nodes(start), "node", "anti")
+    parents = _hand_up(leaves, _parents(start), measures).withColumn("own", F.struct(*measures))
+    walks = _walk_to_the_end(materialize(parents), measures)
     members = _loop_members(walks)
-    endless = walks.where(F.isnotnull("next")).select(F.col("next").alias("node"), "own")
     loop_totals = (
-        lookup(endless, members, ["node"])
+        lookup(_unfinished(walks).select(F.col("next").alias("node"), "own"), members, ["node"])
         .groupBy("loop")
         .agg(F.struct(*[F.sum(f"own.{name}").alias(name) for name in measures]).alias("whole"))
     )
-    return walks.join(lookup(members, loop_totals, ["loop"]), "node", "left").select(
-        "node", *[F.coalesce(f"whole.{name}", name).alias(name) for name in measures]
+    return (
+        walks.join(lookup(members, loop_totals, ["loop"]), "node", "left")
+        .select("node", *[F.coalesce(f"whole.{name}", name).alias(name) for name in measures])
+        .unionByName(leaves.select("node", *measures))
     )
 
 
-def _walk_to_the_end(edges: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
-    """Double all walks until each has ended or is known to circle.
+def _unfinished(walks: DataFrame) -> DataFrame:
+    return walks.where(F.isnotnull("next"))
+
+
+def _next_nodes(walks: DataFrame) -> DataFrame:
+    return walks.select(F.col("next").alias("node")).distinct()
+
+
+def _parents(walks: DataFrame) -> DataFrame:
+    return walks.join(_next_nodes(walks), "node", "semi")
+
 
-    A walk keeps its ``last`` node, the ``steps`` to it and the ``least`` node on the way. Three
-    counts over the unfinished walks shrink until nothing is left to learn: the walks themselves,
-    until all finite chains have ended; their ``next`` nodes, until these are just the members of
-    loops; and their ``least`` nodes, until the members of each loop agree on one.
+def _extend(walks: DataFrame, onward: DataFrame, merged: Mapping[str, Column]) -> DataFrame:
+    """Extend each walk by the ``onward`` walk that starts at its ``next`` node.
+
+    ``merged`` sees that second walk as the struct ``ahead``, which is null if there is none.
     """
-    start = {"next": F.col("parent"), "last": F.col("node"), "least": F.col("node")}
-    walks = materialize(edges.withColumns({**start, "steps": F.lit(0).cast("bigint")}).drop("parent"))
-    merged = {
+    ahead = onward.select(F.col("node").alias("next"), F.struct(*merged).alias("ahead"))
+    return lookup(walks, ahead, ["next"]).withColumns(dict(merged)).drop("ahead")
+
+
+def _standing_start(edges: DataFrame) -> DataFrame:
+    """Walks that keep their ``last`` node, the ``steps`` to it and the ``least`` node on the way."""
+    here = {"last": F.col("node"), "least": F.col("node"), "steps": F.lit(0).cast("bigint")}
+    return edges.withColumnRenamed("parent", "next").withColumns(here)
+
+
+def _counting_steps() -> dict[str, Column]:
+    return {
         "next": F.col("ahead.next"),
         "last": F.coalesce("ahead.last", "last"),
         "least": F.least("least", "ahead.least"),
-        "steps": F.col("steps") + F.coalesce(F.col("ahead.steps") + 1, F.lit(0)),
+        "steps": F.col("steps") + F.zeroifnull(F.col("ahead.steps") + 1),
     }
+
+
+def _walk_to_the_end(walks: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """Double all walks until each has ended or is known to circle.
+
+    Three counts over the unfinished walks shrink until nothing is left to learn: the walks
+    themselves, until all finite chains have ended; their ``next`` nodes, until these are just the
+    members of loops; and their ``least`` nodes, until the members of each loop agree on one.
+    """
     before = None
     while True:
-        unfinished = walks.where(F.isnotnull("next"))
-        counts = unfinished.agg(F.count("*"), F.count_distinct("next"), F.count_distinct("least")).first()
+        walks = materialize(_hand_up(walks, _extend(walks, walks, _counting_steps()), measures))
+        counts = _unfinished(walks).agg(F.count("*"), F.count_distinct("next"), F.count_distinct("least")).first()
         if counts[0] == 0 or counts == before:
             return walks
         before = counts
-        walks = materialize(_hand_up(unfinished, _double_stride(walks, merged), measures))
 
 
 def _hand_up(senders: DataFrame, receivers: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -117,13 +146,11 @@ def _hand_up(senders: DataFrame, receivers: DataFrame, measures: Sequence[str])
     if not measures:
         return receivers
     sums = F.struct(*[F.sum(name).alias(name) for name in measures]).alias("received")
-    received = senders.groupBy(F.col("next").alias("node")).agg(sums)
-    added = {name: F.col(name) + F.coalesce(f"received.{name}", F.lit(0)) for name in measures}
+    received = _unfinished(senders).groupBy(F.col("next").alias("node")).agg(sums)
+    added = {name: F.col(name) + F.zeroifnull(f"received.{name}") for name in measures}
     return receivers.join(received, "node", "left").withColumns(added).drop("received")
 
 
 def _loop_members(walks: DataFrame) -> DataFrame:
     """Each ``node`` that lies on a loop, with the loop's least node as ``loop``."""
-    endless = walks.where(F.isnotnull("next"))
-    reached = endless.select(F.col("next").alias("node")).distinct()
-    return endless.join(reached, "node", "semi").select("node", F.col("least").alias("loop"))
+    return _parents(_unfinished(walks)).select("node", F.col("least").alias("loop"))

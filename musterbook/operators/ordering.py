@@ -11,6 +11,9 @@ from musterbook.operators.joins import lookup
 from musterbook.session import shuffle_width
 from musterbook.workspace import materialize
 
+# The columns that ``number_rows`` adds, named so as not to clash with those of a sheet.
+POSITION, GROUP_SIZE = "_position", "_group_size"
+
 # A group of no more rows than this is not worth splitting, however small the table.
 SMALL_GROUP = 500
 
@@ -19,7 +22,7 @@ _ROW_BITS = 33
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
-    """Add each row's ``position`` in its group, from 1, and the ``group_size``. Nulls form a group.
+    """Add each row's ``POSITION`` in its group, from 1, and the ``GROUP_SIZE``. Nulls form a group.
 
     Ordinary groups take one window. A group with more than a task's fair share of the rows is cut
     into ranges of ``order``; the ranges are numbered apart, then shifted by the rows before them.
@@ -41,7 +44,7 @@ def _number_within(rows: DataFrame, group: Sequence[str], order: Sequence[Column
     ordered = Window.partitionBy(*group).orderBy(*order)
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
-        {"position": F.row_number().over(ordered).cast("bigint"), "group_size": F.count("*").over(whole)}
+        {POSITION: F.row_number().over(ordered).cast("bigint"), GROUP_SIZE: F.count("*").over(whole)}
     )
 
 
@@ -62,7 +65,7 @@ def _number_in_ranges(rows: DataFrame, group: Sequence[str], order: Sequence[Col
     )
     return (
         lookup(_number_within(ranged, piece, order), F.broadcast(offsets), piece, nulls_match=True)
-        .withColumns({"position": F.col("position") + F.col("_before"), "group_size": F.col("_total")})
+        .withColumns({POSITION: F.col(POSITION) + F.col("_before"), GROUP_SIZE: F.col("_total")})
         .drop("_range", "_before", "_total")
     )
 
@@ -71,9 +74,9 @@ def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], value: str, previous: str
 ) -> DataFrame:
     """Add ``previous``: the ``value`` of the row before in the group, as ``lag`` would give it."""
-    numbered = number_rows(rows, group, order).drop("group_size")
-    before = numbered.select(*group, (F.col("position") + 1).alias("position"), F.col(value).alias(previous))
-    return lookup(numbered, before, [*group, "position"], nulls_match=True).drop("position")
+    numbered = number_rows(rows, group, order).drop(GROUP_SIZE)
+    before = numbered.select(*group, (F.col(POSITION) + 1).alias(POSITION), F.col(value).alias(previous))
+    return lookup(numbered, before, [*group, POSITION], nulls_match=True).drop(POSITION)
 
 
 def sort_with_line_numbers(rows: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:

@@ -15,7 +15,7 @@ from musterbook.functions.numbers import DRIFT_TOLERANCE, has_drifted
 from musterbook.functions.weeks import OPEN_WEEKS, open_weeks_of
 from musterbook.layouts import ROSTER_FEED
 from musterbook.operators.joins import last_per_key
-from musterbook.operators.ordering import number_rows
+from musterbook.operators.ordering import POSITION, number_rows
 from musterbook.plans.loads.guard import breach_message
 from musterbook.plans.loads.history import baselines
 from musterbook.plans.observations.responses import FEEDS
@@ -73,11 +73,11 @@ def judge_runs(downloads: Downloads, history: DataFrame, tolerance: float = DRIF
         return F.array_append(faced, F.when(passes, run["next_baseline"]).otherwise(baseline))
 
     runs = number_rows(materialize(_run_facts(downloads.requests)), ["unit_id"], ["run_at"])
-    longest = runs.agg(F.max("position")).first()[0] or 1
+    longest = runs.agg(F.max(POSITION)).first()[0] or 1
     carried, judged = baselines(history), []
     for first in range(1, longest + 1, RUNS_PER_PASS):
         units = materialize(
-            runs.where(F.col("position").between(first, first + RUNS_PER_PASS - 1))
+            runs.where(F.col(POSITION).between(first, first + RUNS_PER_PASS - 1))
             .groupBy("unit_id")
             .agg(F.sort_array(F.collect_list(F.struct("run_at", "facts.*"))).alias("runs"))
             .join(carried, "unit_id", "left")

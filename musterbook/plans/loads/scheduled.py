@@ -88,7 +88,7 @@ def _report_from_files(chosen: DataFrame, rosters: DataFrame, files: DataFrame,
     """The report from the ``chosen`` downloads. A feed's every record counts, whatever its date."""
     roster = lookup(rosters, chosen.select("request_id"), ["request_id"], "semi")
     counts = (
-        exports.response_records(chosen, files)
+        exports.response_records(chosen, files, ["observer_id"])
         .groupBy(*SNAPSHOT, F.col("observer_id").alias("employee_id"))
         .agg(*count_per_feed())
     )

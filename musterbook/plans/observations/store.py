@@ -14,7 +14,7 @@ from musterbook.plans.observations.responses import feed_rows, observed_between
 from musterbook.sinks.tables import partitions_of, replace_table
 from musterbook.sinks.versioned import VersionedTable
 from musterbook.sources.tables import read_table
-from musterbook.workspace import new_folder
+from musterbook.workspace import materialize, new_folder
 
 CURRENT_RESPONSE = {**layouts.TABLES["observations"], "first_landed_at": "timestamp_ntz", "first_month": "date"}
 
@@ -44,21 +44,27 @@ def current_responses_table(spark: SparkSession, path: str) -> VersionedTable:
 def merge_responses(table: VersionedTable, batch: DataFrame) -> None:
     """Merge landed rows into ``table``. Batches may come in any order and any number of times.
 
-    A pass over ids and times finds the months that the batch changes; a replay changes none.
+    A pass over ids and times finds the responses that the batch changes; a replay changes none.
+    Only those are regrouped. The other rows of their months are copied as they are.
     """
-    incoming = batch.withColumn("first_landed_at", F.col("landed_at"))
-    spans = _newest(incoming).alias("new").join(table.read().alias("old"), "response_id", "left")
-    changed = spans.where(
-        F.isnull("old.landed_at")
-        | (F.col("new.landed_at") > F.col("old.landed_at"))
-        | (F.col("new.first_landed_at") < F.col("old.first_landed_at"))
+    landed = batch.groupBy("response_id").agg(F.min("landed_at").alias("earliest"), F.max("landed_at").alias("latest"))
+    is_known = (F.col("latest") <= F.col("landed_at")) & (F.col("earliest") >= F.col("first_landed_at"))
+    changes = materialize(
+        landed.join(table.read(), "response_id", "left")
+        .where(~F.coalesce(is_known, F.lit(False)))
+        .select("response_id", "first_month", F.least("first_month", month_of("earliest")).alias("new_month"))
     )
-    homes = F.array_compact(F.array("old.first_month", F.least("old.first_month", "new.first_month")))
-    months = partitions_of(changed.select(F.explode(homes).alias("month")), "month")
-    if months:
-        news = lookup(incoming, changed.select("response_id"), ["response_id"], "semi")
-        merged = _newest(table.read(months).drop("first_month").unionByName(news))
-        table.commit(table.next_version(), table.clustered(merged), months)
+    old_months, new_months = changes.agg(F.collect_set("first_month"), F.collect_set("new_month")).first()
+    months = {*old_months, *new_months}
+    if not months:
+        return
+    stored, edited = table.read(months), changes.where(F.isnotnull("first_month")).select("response_id")
+    incoming = lookup(batch, changes.select("response_id"), ["response_id"], "semi")
+    versions = incoming.withColumn("first_landed_at", F.col("landed_at")).unionByName(
+        stored.join(edited, "response_id", "semi").drop("first_month")
+    )
+    merged = stored.join(edited, "response_id", "anti").unionByName(_newest(versions))
+    table.commit(table.next_version(), merged, months)
 
 
 def observation_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -78,10 +84,9 @@ def observation_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    values = [name for name in layouts.TABLES["observations"] if name != "response_id"]
-    latest = [F.max_by(name, "landed_at").alias(name) for name in values]
+    row = F.struct(*layouts.TABLES["observations"])
     return (
         versions.groupBy("response_id")
-        .agg(*latest, F.min("first_landed_at").alias("first_landed_at"))
-        .withColumn("first_month", month_of("first_landed_at"))
+        .agg(F.max_by(row, "landed_at").alias("row"), F.min("first_landed_at").alias("first_landed_at"))
+        .select("row.*", "first_landed_at", month_of("first_landed_at").alias("first_month"))
     )

@@ -14,14 +14,12 @@ def local_timestamps(spark: SparkSession, data_dir: str, zone: str = clock.REPOR
     """Show each observation time in the reporting zone, and whether it falls in another week there."""
     observations = read_table(spark, data_dir, "observations")
     times = observations.where(F.isnotnull("observed_at")).select("response_id", "observed_at").distinct()
-    local = clock.in_zone("observed_at", zone)
-    return times.withColumns(
-        {
-            "local_text": clock.plain_text(local),
-            "local_iso": clock.iso_text("observed_at", zone),
-            "local_week_start": week_of(local),
-            "week_differs": week_of(local) != week_of("observed_at"),
-        }
+    return times.withColumn("local", clock.in_zone("observed_at", zone)).select(
+        *times.columns,
+        clock.plain_text("local").alias("local_text"),
+        clock.iso_text("observed_at", "local").alias("local_iso"),
+        week_of("local").alias("local_week_start"),
+        (week_of("local") != week_of("observed_at")).alias("week_differs"),
     )
 
 

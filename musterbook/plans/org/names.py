@@ -7,7 +7,7 @@ from musterbook.functions.text import name_key, numbered_if, title_case
 from musterbook.operators.columns import insert_column
 from musterbook.operators.edit_distance import pairs_one_edit_apart
 from musterbook.operators.joins import lookup
-from musterbook.operators.ordering import number_rows
+from musterbook.operators.ordering import GROUP_SIZE, POSITION, number_rows
 from musterbook.operators.runs import adjacent_runs
 from musterbook.sources.tables import read_table
 from musterbook.workspace import materialize
@@ -19,11 +19,11 @@ def number_namesakes(sheet: DataFrame) -> DataFrame:
     """Add ``is_duplicate``, ``duplicate_ordinal`` and ``unique_name``, numbering namesakes by user id."""
     keyed = sheet.withColumn("_name", name_key())
     numbered = number_rows(keyed, ["_name"], [F.asc_nulls_last("user_id"), "row_ord"])
-    shared = F.isnotnull("full_name") & (F.col("group_size") > 1)
+    shared = F.isnotnull("full_name") & (F.col(GROUP_SIZE) > 1)
     flagged = numbered.select(
         *sheet.columns,
         shared.alias("is_duplicate"),
-        F.when(shared, F.col("position") - 1).otherwise(0).alias("duplicate_ordinal"),
+        F.when(shared, F.col(POSITION) - 1).otherwise(0).alias("duplicate_ordinal"),
     )
     unique_name = numbered_if("is_duplicate", "full_name", F.col("duplicate_ordinal") + 1)
     return insert_column(flagged, "unique_name", unique_name, after="full_name")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators.columns import named
-from musterbook.operators.compare import SIDES
+from musterbook.operators.compare import SIDE, SIDES
 from musterbook.plans.reconciliation.reports import LABEL, PERIOD, aligned_cells, read_reports
 
 # Sketches keep up to 2**16 hashes: exact below that many rows, within about 0.4% beyond.
@@ -14,12 +14,12 @@ OVERLAP_PRECISION = 16
 def outer_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the rows that one report has and the other lacks, names aside."""
     unmatched = read_reports(spark, data_dir).unmatched_rows([LABEL])
-    return unmatched.withColumn("side", F.concat("side", F.lit("_only")))
+    return unmatched.withColumn(SIDE, F.concat(SIDE, F.lit("_only"))).withColumnRenamed(SIDE, "side")
 
 
 def singleton_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stack both reports by column name and keep the rows that occur exactly once, names aside."""
-    return read_reports(spark, data_dir).singleton_rows([LABEL])
+    return read_reports(spark, data_dir).singleton_rows([LABEL]).withColumnRenamed(SIDE, "side")
 
 
 def column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def approx_report_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     # Hash functions skip nulls, so a flag keeps (null, 1) apart from (1, null).
     row_hash = F.xxhash64(*[part for name in reports.shared for part in (named(name).isNull(), named(name))])
     periods = (
-        reports.stacked.select(PERIOD, *[F.when(F.col("side") == side, row_hash).alias(side) for side in SIDES])
+        reports.stacked.select(PERIOD, *[F.when(F.col(SIDE) == side, row_hash).alias(side) for side in SIDES])
         .groupBy(PERIOD)
         .agg(
             *[F.count(side).alias(f"{side}_rows") for side in SIDES],

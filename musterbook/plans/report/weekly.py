@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from musterbook import layouts
 from musterbook.functions.clock import instant
+from musterbook.functions.weeks import period_label
 from musterbook.operators.joins import lookup
 from musterbook.plans.observations.responses import FEEDS, observed_between, weekly_counts
 from musterbook.plans.report.targets import employee_targets
@@ -35,14 +36,14 @@ def build_report(
     """
     leaders = (
         clean_roster(roster)
-        .groupBy(*scope, *layouts.LEADER, "period_label", *NUMBER_COLUMNS.values())
+        .groupBy(*scope, *layouts.LEADER, *NUMBER_COLUMNS.values())
         .agg(F.count("*").alias("copies"))
     )
     counted = lookup(leaders, counts, [*scope, "employee_id"]).fillna(0, FEEDS)
     report = lookup(counted, targets, ["employee_id"])
     if fan_out:
         report = report.withColumn("paired", F.col("paired") * F.col("copies") * F.coalesce("paths", F.lit(1)))
-    return report.select(*scope, *layouts.REPORT)
+    return report.withColumn("period_label", period_label("week_start")).select(*scope, *layouts.REPORT)
 
 
 @dataclass(frozen=True)

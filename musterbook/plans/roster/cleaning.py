@@ -1,10 +1,13 @@
 """From the roster as exported to the roster as reported, and the rows that fall by the way."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook import layouts
-from musterbook.functions.numbers import NUMERAL, strict_integer, to_integer
+from musterbook.functions.numbers import is_numeral, strict_integer, to_integer
 from musterbook.functions.text import recode
 from musterbook.functions.weeks import period_label
 from musterbook.operators.columns import drop_columns, insert_column, require_columns
@@ -22,7 +25,7 @@ NUMBER_COLUMNS = {
 
 def is_valid_number(name: str) -> Column:
     """Whether an exported column holds a numeral or, for the verdict, one of its codes."""
-    return F.coalesce(_number_text(name).rlike(NUMERAL), F.lit(False))
+    return F.coalesce(is_numeral(_number_text(name)), F.lit(False))
 
 
 def clean_roster(roster: DataFrame, strict: bool = False) -> DataFrame:
@@ -50,7 +53,8 @@ def rejected_rows(roster: DataFrame) -> DataFrame:
         for name, fails in checks.items()
     ]
     return (
-        roster.withColumn("fault", F.explode(F.array(*faults)))
+        roster.where(reduce(or_, checks.values()))
+        .withColumn("fault", F.explode(F.array(*faults)))
         .where(F.isnotnull("fault"))
         .select(*roster.columns, "fault.*")
         .withColumn("reason", F.when(F.isnull("raw_value"), "missing").otherwise("not_a_number"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from musterbook.functions.csv_text import MISSING_MARKS
+from musterbook.functions.csv_text import unless_missing
 from musterbook.operators.columns import named
 
 
@@ -18,7 +18,7 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
     columns = []
     for name in rows.columns:
-        value = text = F.when(~named(name).isin(*MISSING_MARKS), named(name))
+        value = text = unless_missing(named(name))
         if name in types:
             plain = F.regexp_replace(text, r"\.0+\z", "") if isinstance(types[name], IntegralType) else text
             complaint = F.concat(F.lit(f"{name} is not of type {types[name].simpleString()}: "), text)

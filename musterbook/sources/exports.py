@@ -4,6 +4,8 @@ Requests are joined to whole files first and the files are cut into records afte
 carry their unit, week and feed without ever being shuffled.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,28 +78,33 @@ def why_no_file() -> Column:
 
 def roster_records(resolved: DataFrame, files: DataFrame) -> DataFrame:
     """The records of every readable roster download, as text, numbered within their request."""
-    header = F.col("header")
-    seventh = F.when(F.array_position(header, QUOTA_HEADER) <= 7, 8).otherwise(7)
-    places = [F.array_position(header, title) if title else seventh for title in ROSTER_HEADERS.values()]
+    seventh = F.when(F.array_position("header", QUOTA_HEADER) <= 7, 8).otherwise(7)
+    places = [F.array_position("header", title) if title else seventh for title in ROSTER_HEADERS.values()]
     rosters = (
-        files.where(_is_roster(csv_text.header("csv_text")))
-        .withColumn("header", csv_text.header("csv_text"))
+        files.withColumn("header", csv_text.header("csv_text"))
+        .where(_is_roster(F.col("header")))
         .select("file_path", "csv_text", F.array(*places).cast("array<int>").alias("places"))
     )
-    values = [
-        csv_text.field_value(F.try_element_at("fields", F.col("places")[index])).alias(name)
-        for index, name in enumerate(ROSTER_HEADERS)
-    ]
-    return _records(resolved.where(_wants_roster()), rosters).select(*resolved.columns, "record_no", *values)
+    values = F.transform("places", lambda place: csv_text.unless_missing(F.try_element_at("fields", place)))
+    named = [F.col("values")[index].alias(name) for index, name in enumerate(ROSTER_HEADERS)]
+    return (
+        _records(resolved.where(_wants_roster()), rosters)
+        .withColumn("fields", csv_text.fields("record"))
+        # Naming the fields twice keeps Spark from splitting the record anew for every place.
+        .withColumn("values", F.when(F.size("fields") > 0, values))
+        .select(*resolved.columns, "record_no", *named)
+    )
 
 
-def response_records(resolved: DataFrame, files: DataFrame) -> DataFrame:
-    """The records of every readable feed download: the leading columns that both feeds share, typed."""
+def response_records(resolved: DataFrame, files: DataFrame, columns: Iterable[str] = layouts.RESPONSE) -> DataFrame:
+    """The records of every readable feed download: some or all of the columns both feeds share, typed."""
     feeds = files.where(_is_observation_feed(csv_text.header("csv_text"))).select("file_path", "csv_text")
-    texts = {name: csv_text.field_value(F.get("fields", place)) for place, name in enumerate(layouts.RESPONSE)}
-    typed = [_typed(name, data_type).alias(name) for name, data_type in layouts.RESPONSE.items()]
-    records = _records(resolved.where(_wants_observations()), feeds)
-    return records.withColumns(texts).select(*resolved.columns, "record_no", *typed)
+    typed = [_typed(F.col(f"fields.{name}"), layouts.RESPONSE[name]).alias(name) for name in columns]
+    return (
+        _records(resolved.where(_wants_observations()), feeds)
+        .withColumn("fields", csv_text.leading_fields("record", layouts.RESPONSE))
+        .select(*resolved.columns, "record_no", *typed)
+    )
 
 
 def _records(resolved: DataFrame, files: DataFrame) -> DataFrame:
@@ -105,20 +112,20 @@ def _records(resolved: DataFrame, files: DataFrame) -> DataFrame:
         lookup(resolved, files, ["file_path"], "inner")
         .select("*", F.posexplode(csv_text.records("csv_text")).alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumns({"record_no": F.col("record_no").cast("bigint"), "fields": csv_text.fields("record")})
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
     )
 
 
-def _typed(name: str, data_type: str) -> Column:
+def _typed(text: Column, data_type: str) -> Column:
     match data_type:
         case "int" | "bigint":
-            return to_integer(name, data_type)
+            return to_integer(text, data_type)
         case "double":
-            return to_double(name)
+            return to_double(text)
         case "timestamp_ntz":
-            return parse_plain_text(name)
+            return parse_plain_text(text)
         case _:
-            return F.col(name)
+            return csv_text.unless_missing(text)
 
 
 def _wants_roster() -> Column:

@@ -52,6 +52,8 @@ def ingest_exports(files: DataFrame, resolved: DataFrame, output_dir: str) -> Da
     ]
 
     def ingest(batch: DataFrame, version: str) -> None:
+        # Several steps read the files, which are cheaper to open once and pack.
+        batch = stage(batch)
         checked = exports.check_downloads(resolved.where(F.col("feed").isin(RUN_FEEDS)), batch)
         served = materialize(checked.where(F.isnotnull("size_bytes")).select(*DOWNLOAD))
         weeks = partitions_of(served, "week_start")
@@ -65,7 +67,8 @@ def ingest_exports(files: DataFrame, resolved: DataFrame, output_dir: str) -> Da
                 records = read_records(newer, batch).select(*table.schema.names)
                 table.upsert(version, records, EXPORT, keys=newer.where(belongs))
 
-    return running.for_each_batch(files.select("file_path", "csv_text"), output_dir, ingest)
+    csv_files = files.where(F.isnotnull("csv_text")).select("file_path", "csv_text")
+    return running.for_each_batch(csv_files, output_dir, ingest)
 
 
 def stream_export_ingest(

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from musterbook import layouts
 from musterbook.functions.weeks import weeks_after
 from musterbook.operators.joins import lookup
-from musterbook.operators.ordering import number_rows
+from musterbook.operators.ordering import GROUP_SIZE, POSITION, number_rows
 from musterbook.plans.observations.responses import LEADER_WEEK, credited_rows
 from musterbook.plans.roster.listings import leader_weeks
 from musterbook.sinks.tables import append_new, partitions_of
@@ -48,11 +48,11 @@ def announce_quotas(observations: DataFrame, roster: DataFrame, output_dir: str)
         )
         credits = materialize(lookup(responses, quotas.join(announced, LEADER_WEEK, "anti"), LEADER_WEEK, "inner"))
         counted = number_rows(credits, LEADER_WEEK, ["landed_at", "response_id"])
-        notices = counted.where(F.col("position") == F.col("quota")).withColumns(
+        notices = counted.where(F.col(POSITION) == F.col("quota")).withColumns(
             {"reached_at": F.col("landed_at"), "in_time": weeks_after("week_start", "landed_at") < 1}
         )
         append_new(notices.select(*NOTICE), notices_path, LEADER_WEEK, "week_start", weeks)
-        progress.commit(version, progress.clustered(counted.where(F.col("group_size") < F.col("quota"))), weeks)
+        progress.commit(version, progress.clustered(counted.where(F.col(GROUP_SIZE) < F.col("quota"))), weeks)
 
     landed = credited_rows(observations).select(*LEADER_WEEK, "response_id", "landed_at")
     return running.for_each_batch(landed, output_dir, count)

@@ -37,7 +37,7 @@ def find_sittings(moments: DataFrame) -> DataFrame:
     and chained, and even a shared sign-in has no more than 144 of them in a day.
     """
     slot = ["observer_id", "slot"]
-    slotted = moments.withColumn("slot", F.floor(F.floor(epoch_seconds("observed_at")) / MAX_PAUSE.total_seconds()))
+    slotted = moments.withColumn("slot", F.floor(epoch_seconds("observed_at") / MAX_PAUSE.total_seconds()))
     slots = slotted.groupBy(*slot).agg(F.min("observed_at").alias("first"), F.max("observed_at").alias("last"))
     return (
         lookup(slotted, chain_intervals(slots, ["observer_id"], "first", "last", F.lit(MAX_PAUSE)), slot)
@@ -72,7 +72,8 @@ def keep_sittings(observations: DataFrame, output_dir: str) -> DataStreamWriter:
         sittings.commit(version, sittings.clustered(rows), touched)
 
     signed = observations.where(F.isnotnull("observer_id") & F.isnotnull("observed_at"))
-    return running.for_each_batch(signed.select(*MOMENT, week_of("observed_at").alias("week_start")), output_dir, update)
+    dated = signed.select(*MOMENT, week_of("observed_at").alias("week_start"))
+    return running.for_each_batch(dated, output_dir, update)
 
 
 def stream_observation_bursts(
