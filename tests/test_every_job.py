@@ -1,0 +1,49 @@
+"""What must hold for all jobs: they accept empty tables, and their plans can run on a cluster."""
+
+import re
+from pathlib import Path
+
+import pytest
+
+from musterbook import workspace
+from musterbook.errors import SetupError
+from musterbook.functions.weeks import open_weeks
+from musterbook.jobs import JOBS, needs_arguments
+from musterbook.plans.report.weekly import ReportInputs
+from tests.awkward import WEEKS
+from tests.support import final_plan, settings
+
+SELF_CONTAINED = [name for name, job in JOBS.items() if not needs_arguments(job)]
+SUMMARY_ROWS = {"reconciliation_report": 1, "org_sheet_check": 1, "user_key_audit": 4, "column_diff": 18}
+
+
+@pytest.mark.parametrize("name", SELF_CONTAINED)
+def test_empty_tables_give_an_empty_result_from_a_sound_plan(spark, tables, name):
+    result = JOBS[name](spark, tables())
+    assert len(result.collect()) == SUMMARY_ROWS.get(name, 0)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", final_plan(result))
+
+
+def test_a_run_reads_only_its_weeks_and_the_columns_it_counts(spark, sample_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(ReportInputs.read(spark, sample_dir).in_weeks(open_weeks(WEEKS[3])).report())
+    pushed = " ".join(re.findall(r"PushedFilters: (.*?), ReadSchema", plan))
+    assert "GreaterThanOrEqual(observed_at" in pushed and "In(questionnaire_id" in pushed and "In(week_start" in pushed
+    assert "ReadSchema: struct<questionnaire_id:int,observer_id:bigint,observed_at:timestamp_ntz>" in plan
+
+
+def test_scratch_space_lies_in_the_shared_folder(spark):
+    assert workspace.new_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "is_local", lambda _: False)
+    monkeypatch.setattr(spark.conf, "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    with pytest.raises(SetupError, match="spark.checkpoint.dir"):
+        workspace.new_folder(spark, "any")
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []
