@@ -13,5 +13,9 @@ class MissingColumnError(MusterbookError):
     """An input lacks a column that the job needs."""
 
 
+class UnreadableInputError(MusterbookError):
+    """A file that the job cannot do without is damaged."""
+
+
 class PublishError(MusterbookError):
     """A table does not hold what was just sent to it."""

@@ -14,7 +14,7 @@ from musterbook.plans.observations import coverage, sketches, store, timeliness
 from musterbook.plans.org import accounts, chains, hierarchy, names, snapshots
 from musterbook.plans.publishing import files, warehouse
 from musterbook.plans.reconciliation import details, reports
-from musterbook.plans.report import commits, drilldown, restatement, weekly
+from musterbook.plans.report import commits, controls, drilldown, restatement, weekly
 from musterbook.plans.roster import changes, cleaning, identity
 from musterbook.streaming import counts, dedup, drift, ingest, live_report, quota, sittings
 
@@ -35,6 +35,7 @@ SUBJECTS: dict[str, list[Job]] = {
         downloads.roster_export_scan,
         downloads.observation_export_scan,
         downloads.export_restatement_delta,
+        downloads.export_layout_changes,
         revisions.workbook_table_load,
         revisions.target_master_upsert,
     ],
@@ -51,6 +52,8 @@ SUBJECTS: dict[str, list[Job]] = {
         restatement.trailing_restatement,
         commits.publish_run,
         commits.concurrent_run_publish,
+        controls.report_control_totals,
+        controls.restatement_impact,
         drilldown.leader_target_lookup,
         drilldown.leader_observation_detail,
         drilldown.weekly_report_deduplicated,
@@ -62,6 +65,7 @@ SUBJECTS: dict[str, list[Job]] = {
         leaders.noncompliance_streaks,
         leaders.compliance_flag_audit,
         leaders.target_attainment,
+        leaders.co_observer_credit,
     ],
     "Observations": [
         store.feed_week_extract,
@@ -70,6 +74,7 @@ SUBJECTS: dict[str, list[Job]] = {
         timeliness.late_arrival_profile,
         timeliness.unreported_observations,
         coverage.worker_coverage,
+        coverage.follow_up_visits,
         coverage.site_top_hazards,
         coverage.observation_audit_sample,
         sketches.approx_active_observers,
@@ -78,6 +83,7 @@ SUBJECTS: dict[str, list[Job]] = {
     ],
     "The org sheet": [
         hierarchy.org_hierarchy_build,
+        hierarchy.org_level_headcount,
         hierarchy.inherited_org_names,
         names.unique_names,
         names.adjacent_unique_names,

@@ -39,7 +39,7 @@ def load_count_bands(spark: SparkSession, data_dir: str, cutoff: date = date(202
         .groupBy("unit_id")
         .agg(
             F.count("*").alias("training_rows"),
-            F.median(count).alias("median"),
+            F.percentile_approx(count, 0.5).cast("double").alias("median"),
             F.percentile_approx(F.abs(count - F.col("level")), 0.9).alias("stray"),
         )
         .where(F.col("training_rows") >= MIN_TRAINING_ROWS)

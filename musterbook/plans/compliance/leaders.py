@@ -8,7 +8,7 @@ from musterbook.layouts import MET, MISSED
 from musterbook.operators.columns import nans_as_nulls
 from musterbook.operators.joins import lookup
 from musterbook.operators.runs import chain_intervals
-from musterbook.plans.observations.responses import FEEDS, LEADER_WEEK, latest_versions, weekly_counts
+from musterbook.plans.observations.responses import FEEDS, LEADER_WEEK, dated_feed_rows, latest_versions, weekly_counts
 from musterbook.plans.report.weekly import ReportInputs
 from musterbook.plans.roster.listings import leader_weeks
 from musterbook.sources.tables import read_table, read_tables
@@ -69,3 +69,27 @@ def target_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("weeks_listed"), *highest, *[F.sum(feed).alias(feed) for feed in FEEDS], *weeks_met)
         .withColumn("attainment", F.col("paired") / due)
     )
+
+
+def co_observer_credit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the weeks in which a leader fell short, but joined other leaders' visits without credit.
+
+    The report credits only the observer who files a response. ``would_meet`` tells whether the
+    leader would have reached their quota had the visits they joined counted too.
+    """
+    roster, observations = read_tables(spark, data_dir, "leader_roster", "observations")
+    present = F.posexplode(F.array("observer_id", F.nullif("co_observer_id", "observer_id")))
+    visits = (
+        dated_feed_rows(latest_versions(observations))
+        .select("week_start", present.alias("place", "employee_id"))
+        .groupBy(*LEADER_WEEK)
+        .agg(F.count_if(F.col("place") == 0).alias("filed"), F.count_if(F.col("place") == 1).alias("joined"))
+    )
+    filed, joined, quota = F.col("filed"), F.col("joined"), F.col("quota")
+    return (
+        leader_weeks(roster)
+        .drop("met")
+        .join(visits.where(joined > 0), LEADER_WEEK)
+        .where(filed < quota)
+        .withColumn("would_meet", filed + joined >= quota)
+    )

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook import layouts
+from musterbook.functions import csv_text
+from musterbook.operators.joins import lookup
 from musterbook.operators.ordering import with_previous
 from musterbook.plans.observations.responses import FEEDS
 from musterbook.sinks.tables import replace_table
@@ -85,6 +87,26 @@ def export_restatement_delta(spark: SparkSession, data_dir: str, landing_dir: st
     )
 
 
+def export_layout_changes(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """List each feed's distinct header lines, with how often and when they were downloaded.
+
+    Some columns are read by position, so a new layout needs a look even if its files are readable.
+    """
+    resolved = exports.resolve_envelopes(read_table(spark, data_dir, "export_requests"))
+    files = landed_files(spark, data_dir, landing_dir).where(F.isnotnull("csv_text"))
+    headers = files.select("file_path", csv_text.header("csv_text").alias("header"))
+    return (
+        lookup(resolved, headers, ["file_path"], "inner")
+        .groupBy("feed", "header")
+        .agg(
+            F.count("*").alias("downloads"),
+            F.count_distinct("unit_id").alias("units"),
+            F.min("run_at").alias("first_run_at"),
+            F.max("run_at").alias("last_run_at"),
+        )
+    )
+
+
 def _checked(requests: DataFrame, files: DataFrame) -> DataFrame:
     checked = exports.check_downloads(exports.resolve_envelopes(requests), files)
     return stage(checked.select(*exports.REQUEST, "file_path", "status"))

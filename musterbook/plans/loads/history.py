@@ -36,10 +36,11 @@ def each_open_week(run_date: date, count: str) -> Column:
     return F.explode(F.map_from_arrays(F.lit(weeks.open_weeks(run_date)), "counts")).alias("week_start", count)
 
 
-def append_history(counts: DataFrame, path: str) -> DataFrame:
-    """Record a load's ``record_count`` values, unless it has already, and return the whole history."""
+def append_history(counts: DataFrame, path: str, since: Column) -> DataFrame:
+    """Record the ``record_count`` values of loads from ``since`` on, once; return the whole history."""
     entries = counts.withColumn("period_label", weeks.period_label("week_start"))
-    return append_new(entries.select(*layouts.TABLES["load_history"]), path, HISTORY_KEY)
+    among = F.col("loaded_at") >= since
+    return append_new(entries.select(*layouts.TABLES["load_history"]), path, HISTORY_KEY, among=among)
 
 
 def load_history_append(
@@ -60,7 +61,7 @@ def load_history_append(
     )
     history = append_new(earlier, f"{output_dir}/load_history", HISTORY_KEY)
     for _ in range(attempts):
-        history = append_history(counts, f"{output_dir}/load_history")
+        history = append_history(counts, f"{output_dir}/load_history", instant(loaded_at))
     return history
 
 

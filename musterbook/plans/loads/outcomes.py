@@ -47,18 +47,18 @@ class Downloads:
         """Resolve ``requests`` against the landed ``files``. If a run asks twice, the later answer counts."""
         answers = exports.resolve_envelopes(last_per_key(requests, [*RUN, "week_start", "feed"], "request_id"))
         needed = F.col("feed").isin(RUN_FEEDS) & F.array_contains(open_weeks_of("run_at"), F.col("week_start"))
-        checked = stage(exports.check_downloads(answers, files).withColumn("needed", needed))
+        checked = stage(exports.check_downloads(answers, files).drop("record_count").withColumn("needed", needed))
         rosters = stage(exports.roster_records(checked.where("needed").select(*exports.REQUEST, "file_path"), files))
         complaints = [
             F.when(~is_valid_number(name), F.format_string(f"record %d has {name} %s", "record_no", name))
             for name in ("sap_id", *NUMBER_COLUMNS)
         ]
-        contents = (
-            rosters.where(F.isnotnull("sap_id"))
-            .groupBy("request_id")
-            .agg(F.count("*").alias("records_with_id"), F.min(F.coalesce(*complaints)).alias("complaint"))
+        contents = rosters.groupBy("request_id").agg(
+            F.count("*").alias("record_count"),
+            F.count("sap_id").alias("records_with_id"),
+            F.min(F.when(F.isnotnull("sap_id"), F.coalesce(*complaints))).alias("complaint"),
         )
-        return cls(checked.join(contents, "request_id", "left").fillna(0, ["records_with_id"]), rosters)
+        return cls(checked.join(contents, "request_id", "left").fillna(0, ["record_count", "records_with_id"]), rosters)
 
 
 def judge_runs(downloads: Downloads, history: DataFrame, tolerance: float = DRIFT_TOLERANCE) -> DataFrame:

@@ -1,5 +1,6 @@
 """The scheduled load, from the export service's answers to the published report."""
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,17 @@ from musterbook.plans.loads.outcomes import RUN, RUN_LOG, Downloads, judge_runs
 from musterbook.plans.observations.responses import count_per_feed
 from musterbook.plans.report.targets import employee_targets
 from musterbook.plans.report.weekly import build_report
-from musterbook.sinks.tables import append_new, partitions_of
+from musterbook.sinks.database import replace_periods, require_committed
+from musterbook.sinks.tables import append_new
 from musterbook.sinks.versioned import VersionedTable
 from musterbook.sources import exports
+from musterbook.sources.database import Database
 from musterbook.sources.landing import landed_files
 from musterbook.sources.tables import read_stored, read_tables
 from musterbook.workspace import materialize, new_folder
 
+log = logging.getLogger(__name__)
+
 UNIT_WEEK = ["unit_id", "week_start"]
 SNAPSHOT = [*UNIT_WEEK, "run_at"]
 UNIT_REPORT = {"unit_id": "bigint", "week_start": "date", "run_at": "timestamp_ntz", **layouts.REPORT}
@@ -38,12 +43,15 @@ def weekly_compliance_load(
     tolerance: float = DRIFT_TOLERANCE,
     landing_dir: str | None = None,
     output_dir: str | None = None,
+    warehouse_url: str | None = None,
+    warehouse_table: str = "compliance_report",
 ) -> DataFrame:
     """Perform the requested runs that are not logged yet, up to ``run_at``; return the published table.
 
     Each run that passes its checks replaces its unit's three open weeks and adds their roster
-    counts to the history. All units and runs go through one plan and one atomic commit. The run
-    log is written last, so a job that stops early does the same work again, with the same result.
+    counts to the history. All units and runs go through one plan and one atomic commit; with a
+    ``warehouse_url``, the changed weeks are then replaced in that database too. The run log is
+    written last, so a job that stops early does the same work again, with the same result.
     After a real change of headcount, raise ``tolerance`` for one run to accept the new size.
     """
     output_dir = output_dir or new_folder(spark, "weekly_compliance_load")
@@ -64,26 +72,33 @@ def weekly_compliance_load(
     accepted = materialize(downloads.requests.where("needed").join(passed, RUN, "semi"))
 
     table = unit_report_table(spark, output_dir)
-    chosen = _newest_downloads(accepted, table)
-    report = _report_from_files(chosen, downloads.rosters, files, employee_targets(links, targets))
-    table.upsert(table.next_version(), report, UNIT_WEEK, keys=chosen)
-
-    counts = accepted.where(F.col("feed") == layouts.ROSTER_FEED).select(
-        *UNIT_WEEK, F.col("run_at").alias("loaded_at"), F.col("records_with_id").alias("record_count")
-    )
-    append_history(counts, history_path)
+    weeks, first_run = accepted.agg(F.collect_set("week_start"), F.min("run_at")).first()
+    if weeks:
+        chosen = _newest_downloads(accepted, table.read(weeks))
+        report = _report_from_files(chosen, downloads.rosters, files, employee_targets(links, targets))
+        table.upsert(table.next_version(), report, UNIT_WEEK, keys=chosen)
+        if warehouse_url:
+            rows = table.read(weeks).select(*layouts.REPORT)
+            require_committed(replace_periods(Database(spark, warehouse_url), rows, warehouse_table, "period_label"))
+        append_history(_roster_counts(accepted), history_path, instant(first_run))
     append_new(outcomes, log_path, RUN)
+    for outcome, runs in outcomes.where(F.isnotnull("cause")).groupBy("outcome").count().collect():
+        log.warning("%d runs stopped with %s; their causes are in %s", runs, outcome, log_path)
     return table.read()
 
 
-def _newest_downloads(accepted: DataFrame, table: VersionedTable) -> DataFrame:
+def _newest_downloads(accepted: DataFrame, published: DataFrame) -> DataFrame:
     """The requests of each unit's and week's newest run, unless a newer one is published already."""
-    offered = accepted.select(*SNAPSHOT)
-    stored = table.read(partitions_of(offered, "week_start")).select(*SNAPSHOT)
-    newest = offered.unionByName(stored).groupBy(*UNIT_WEEK).agg(F.max("run_at").alias("run_at"))
+    runs = accepted.select(*SNAPSHOT).unionByName(published.select(*SNAPSHOT))
+    newest = runs.groupBy(*UNIT_WEEK).agg(F.max("run_at").alias("run_at"))
     return materialize(accepted.join(newest, SNAPSHOT, "semi").select(*exports.REQUEST, "file_path"))
 
 
+def _roster_counts(accepted: DataFrame) -> DataFrame:
+    rosters = accepted.where(F.col("feed") == layouts.ROSTER_FEED)
+    return rosters.select(*SNAPSHOT, "records_with_id").toDF(*UNIT_WEEK, "loaded_at", "record_count")
+
+
 def _report_from_files(chosen: DataFrame, rosters: DataFrame, files: DataFrame, targets: DataFrame) -> DataFrame:
     """The report from the ``chosen`` downloads. A feed's every record counts, whatever its date."""
     roster = lookup(rosters, chosen.select("request_id"), ["request_id"], "semi")

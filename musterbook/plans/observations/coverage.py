@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.weeks import month_of
 from musterbook.operators.joins import lookup
-from musterbook.operators.ordering import top_per_group
+from musterbook.operators.ordering import top_per_group, with_previous
 from musterbook.plans.observations.responses import dated_feed_rows, feed_rows, latest_versions
 from musterbook.sources.tables import read_table, read_tables
+from musterbook.workspace import materialize
 
 
 def worker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +38,26 @@ def worker_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return employees.join(coverage, "employee_id", "left").fillna(0, ["times_observed", "observers"])
 
 
+def follow_up_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each response that asks for a follow-up when its worker was next observed, and how that went.
+
+    Without a later response the ``next_`` columns are null: the follow-up is still owed.
+    """
+    visit = ["response_id", "observed_at", "at_risk_count"]
+    responses = latest_versions(
+        read_table(spark, data_dir, "observations").withColumn("asks", F.upper("follow_up") == "Y")
+    )
+    visits = responses.dropna(subset=["worker_id", "observed_at"]).select("worker_id", "asks", *visit)
+    visits = materialize(visits).withColumn("visit", F.struct(*visit))
+    latest_first = [F.desc("observed_at"), F.desc("response_id")]
+    return (
+        with_previous(visits, ["worker_id"], latest_first, "visit", "next")
+        .where("asks")
+        .select("worker_id", *visit, *[F.col("next")[name].alias(f"next_{name}") for name in visit])
+        .withColumn("days_until", F.datediff(F.col("next_observed_at").cast("date"), F.col("observed_at").cast("date")))
+    )
+
+
 def site_top_hazards(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """Rank the hazard classes with the most at-risk findings for each site and month."""
     responses = latest_versions(read_table(spark, data_dir, "observations")).dropna(subset=["site", "observed_at"])

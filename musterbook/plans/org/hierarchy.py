@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from musterbook.functions.text import user_key
+from musterbook.functions.text import embedded_number, user_key
 from musterbook.operators import forest
 from musterbook.operators.columns import require_columns
 from musterbook.operators.joins import lookup
@@ -50,6 +50,25 @@ def org_hierarchy_build(
     return replace_table(flatten_hierarchy(sheet, org_names, levels), f"{output_dir}/org_hierarchy")
 
 
+def org_level_headcount(spark: SparkSession, data_dir: str, levels: int = LEVELS) -> DataFrame:
+    """Count the rows under each supervisor in each level column of the flattened hierarchy.
+
+    These are the sizes that a report shows when it is filtered on such a column. Rows whose chain
+    breaks before a level are counted under a null supervisor.
+    """
+    flat = flatten_hierarchy(*read_tables(spark, data_dir, "org_flat", "org_names"), levels)
+    return (
+        flat.unpivot("org_level", flat.columns[-levels:], "header", "supervisor")
+        .withColumn("supervisor_level", embedded_number("header"))
+        .where(F.col("org_level").between(F.col("supervisor_level"), levels))
+        .groupBy("supervisor_level", "supervisor")
+        .agg(
+            F.count("*").alias("headcount"),
+            F.count_if(F.col("org_level") == F.col("supervisor_level")).alias("direct_reports"),
+        )
+    )
+
+
 def inherited_org_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give everyone without an organisation name that of their nearest manager who has one."""
     sheet, org_names = read_tables(spark, data_dir, "org_flat", "org_names")

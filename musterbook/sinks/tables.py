@@ -5,7 +5,7 @@ Partitions are calendar periods, so a list of them is small enough to collect.
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -37,21 +37,18 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
 
 def append_new(
-    rows: DataFrame, path: str, key: Sequence[str], partition_by: str | None = None, partitions: Iterable | None = None
+    rows: DataFrame, path: str, key: Sequence[str], partition_by: Sequence[str] = (), among: Column | None = None
 ) -> DataFrame:
     """Append the rows whose ``key`` is not stored yet, so a retry adds nothing; return the table.
 
-    Keys must be unique within ``rows``. Given the ``partitions`` that they fall in, only those are
-    searched. Every append has a folder of its own, so the leftovers of one that was killed cannot
-    be committed by the next.
+    Keys must be unique within ``rows``. ``among`` narrows the search to the stored rows that could
+    share one, such as those of the same weeks. Every append has a folder of its own, so the
+    leftovers of one that was killed cannot be committed by the next.
     """
     spark, schema = rows.sparkSession, rows.schema
     stored = read_stored(spark, path, schema)
-    if partitions is not None:
-        stored = stored.where(F.col(partition_by).isin(*partitions))
-    partitioning = [partition_by] if partition_by else []
-    new = rows.join(stored, list(key), "anti").select(*schema.names).hint("rebalance", *partitioning)
-    new.write.partitionBy(*partitioning).parquet(f"{path}/append={uuid.uuid4()}")
+    new = rows.join(stored if among is None else stored.where(among), list(key), "anti").select(*schema.names)
+    new.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(f"{path}/append={uuid.uuid4()}")
     return read_stored(spark, path, schema)
 
 

@@ -39,8 +39,8 @@ def pass_versions_once(observations: DataFrame, output_dir: str) -> DataStreamWr
 
     def append(batch: DataFrame, _version: str) -> None:
         rows = batch.withColumn("landed_week", week_of("landed_at"))
-        weeks = partitions_of(rows, "landed_week")
-        append_new(rows.distinct(), f"{output_dir}/versions", list(VERSION_KEY), "landed_week", weeks)
+        same_weeks = F.col("landed_week").isin(partitions_of(rows, "landed_week"))
+        append_new(rows.distinct(), f"{output_dir}/versions", list(VERSION_KEY), ["landed_week"], same_weeks)
 
     return running.for_each_batch(versions.select(*VERSION), output_dir, append)
 

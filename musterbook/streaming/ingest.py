@@ -30,6 +30,11 @@ def download_log(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_stored(spark, f"{output_dir}/downloads", layouts.schema(DOWNLOAD))
 
 
+def unreadable_files(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The landed files that are not what their request asked for, such as error pages."""
+    return download_log(spark, output_dir).where(F.col("status") == "unreadable").select("file_path", *REQUEST)
+
+
 def staged_table(spark: SparkSession, output_dir: str, name: str) -> VersionedTable:
     """The records of the current snapshots: ``staged_rosters`` or ``staged_responses``."""
     return VersionedTable(spark, f"{output_dir}/{name}", layouts.schema(STAGED[name]), "week_start")
@@ -59,9 +64,9 @@ def ingest_exports(files: DataFrame, resolved: DataFrame, output_dir: str) -> Da
         weeks = partitions_of(served, "week_start")
         if not weeks:
             return
-        logged = append_new(served, f"{output_dir}/downloads", ["request_id"], "week_start", weeks)
-        current = current_snapshots(logged.where(F.col("week_start").isin(weeks)))
-        newer = materialize(served.join(current, "request_id", "semi"))
+        same_weeks = F.col("week_start").isin(weeks)
+        logged = append_new(served, f"{output_dir}/downloads", ["request_id"], ["week_start"], same_weeks)
+        newer = materialize(served.join(current_snapshots(logged.where(same_weeks)), "request_id", "semi"))
         for table, belongs, read_records in stages:
             if not table.has(version):
                 records = read_records(newer, batch).select(*table.schema.names)

@@ -90,10 +90,12 @@ def _observations(chance: random.Random) -> list[dict]:
         observer_id=EMPLOYEES + [99],
         observed_at=times + [None] * 5,
         worker_id=EMPLOYEES + list(range(8, 200)),
+        co_observer_id=EMPLOYEES,
         site=[None, "", "YARD", "yard"],
         duration_min=[None, NAN, float("inf"), 0.0, -5.0, 1.0, 12.5, 40.0],
         at_risk_count=[None, -1, 0, 1, 2, 2**31 - 1],
         hazard=[None, "none", "None", "fall", "ppe", "Ppe", ""],
+        follow_up=[None, "Y", "y", "N"],
         notes=[None, "", "  ", "...", "No hard hat.", "LADDER not tied\r\noff 😀"],
     )
     for row in rows:

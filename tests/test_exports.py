@@ -80,6 +80,17 @@ def test_delta_compares_each_download_with_the_readable_one_before(spark, data_d
     assert_same_rows(downloads.export_restatement_delta(spark, data_dir), expected)
 
 
+def test_layouts_differ_by_their_headers_not_by_how_they_are_written(spark, tables):
+    texts = ["A,B\n1,2", '\ufeff"A",B\r\n', "B,A\n", None]
+    files = [(f"{number}.csv", APRIL, text) for number, text in enumerate(texts)]
+    requests = [
+        (number, 1, run_at, APRIL.date(), "paired", f'{{"url": "{number}.csv"}}')
+        for number, run_at in enumerate([APRIL, MAY, MAY, MAY])
+    ]
+    layouts = downloads.export_layout_changes(spark, tables(export_requests=requests, landed_files=files))
+    assert_same_rows(layouts, [("paired", ["A", "B"], 2, 1, APRIL, MAY), ("paired", ["B", "A"], 1, 1, MAY, MAY)])
+
+
 def assert_newest_are_staged(spark, snapshots, data_dir: str, output_dir: str) -> None:
     summary, staged = [], {"staged_rosters": [], "staged_responses": []}
     for export, series in series_of(data_dir).items():

@@ -3,12 +3,17 @@
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import pytest
+
+from musterbook.errors import UnreadableInputError
+from musterbook.layouts import ORG_SHEET
 from musterbook.plans.org import names
-from musterbook.plans.org.hierarchy import org_hierarchy_build
+from musterbook.plans.org.hierarchy import flatten_hierarchy, org_hierarchy_build
 from musterbook.plans.org.snapshots import org_sheet_check, org_snapshot_merge
 from musterbook.plans.roster.identity import roster_id_recovery
+from musterbook.sources.workbooks import Sheet, read_sheet
 from tests.by_hand import edit_distance
-from tests.support import assert_same_rows, bag, read_rows
+from tests.support import assert_same_rows, bag, read_rows, workbook
 
 
 def sheet(*people: tuple) -> list[dict]:
@@ -39,6 +44,20 @@ def test_levels_count_down_from_the_direct_supervisor(spark, tables):
     ]
 
 
+def test_the_hierarchy_can_be_built_straight_from_a_workbook(spark, tmp_path):
+    columns = {"Level": "org_level", "ID": "user_id", "Name": "full_name", "Boss": "supervisor_id"}
+    staff = Sheet("Staff", {header: (name, ORG_SHEET[name]) for header, name in columns.items()})
+    units = Sheet("Units", {"ID": ("user_id", "string"), "Unit": ("org_name", "string")})
+    content = {"Staff": [list(columns), [0, "r", "Al"], [1, "a", "Al", "R"]], "Units": [["ID", "Unit"], ["A", "Grid"]]}
+    path = tmp_path / "org.xlsx"
+    path.write_bytes(workbook(content))
+    flat = flatten_hierarchy(read_sheet(spark, str(path), staff), read_sheet(spark, str(path), units), levels=1)
+    expected = [(2, "Al2", "", ""), (3, "Al1", "Grid", "Al2")]
+    assert_same_rows(flat.select("row_ord", "unique_name", "org_name", "level1_supv"), expected)
+    with pytest.raises(UnreadableInputError, match="missing_sheet"):
+        read_sheet(spark, str(path), Sheet("Other", {}))
+
+
 def test_a_new_namesake_renumbers_the_others(spark, tables, tmp_path):
     data_dir = tables(org_flat=sheet(("u1", "Al"), ("u2", "Al")), org_previous=sheet(("u2", "Al")))
     assert org_sheet_check(spark, data_dir, str(tmp_path)).first().renumbered == 1

@@ -7,6 +7,8 @@ import pytest
 
 from musterbook.functions.weeks import open_weeks
 from musterbook.plans.loads import guard, outcomes, scheduled
+from musterbook.plans.publishing.warehouse import create_report_table
+from musterbook.sources.database import open_database
 from tests import by_hand
 from tests.awkward import FEED_HEADER, ROSTER_HEADER
 from tests.support import assert_same_rows, bag, csv_file
@@ -88,6 +90,17 @@ def test_a_job_that_stops_before_its_log_is_simply_run_again(spark, tables, tmp_
     assert stored(spark, tmp_path, "load_history").count() == 9
 
 
+def test_the_changed_weeks_also_reach_the_warehouse(spark, tables, tmp_path):
+    data_dir = daily_runs(tables, *[ids(10)] * 4)
+    with open_database(spark) as database:
+        create_report_table(database, "compliance_report")
+        locations = {"output_dir": str(tmp_path), "warehouse_url": database.url}
+        for run_at in (FRIDAY, None):
+            scheduled.weekly_compliance_load(spark, data_dir, run_at, **locations)
+        expected = [row[3:] for row in by_hand.scheduled_load(data_dir)[1]]
+        assert_same_rows(database.read("compliance_report", split_on="employee_id"), expected)
+
+
 def test_a_wider_tolerance_accepts_a_real_change_of_headcount(spark, tables):
     judged = outcomes.weekly_load_outcomes(spark, daily_runs(tables, ids(15)), tolerance=0.5)
     assert_same_rows(judged.select("outcome"), [("published",)])

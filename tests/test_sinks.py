@@ -55,11 +55,11 @@ def test_a_wrong_row_count_is_an_error(weekly):
 
 
 def test_an_append_skips_stored_keys_and_rewrites_nothing(weekly, tmp_path):
-    file_tables.append_new(weekly((FIRST, 1, "old")), str(tmp_path), ["key"], "week", [FIRST])
+    file_tables.append_new(weekly((FIRST, 1, "old")), str(tmp_path), ["key"], ["week"])
     before = data_files(tmp_path)
     for _ in range(2):
         rows = weekly((FIRST, 1, "new"), (SECOND, 2, "new"))
-        stored = file_tables.append_new(rows, str(tmp_path), ["key"], "week", [FIRST, SECOND])
+        stored = file_tables.append_new(rows, str(tmp_path), ["key"], ["week"], F.col("week") >= FIRST)
     assert_same_rows(stored, [(FIRST, 1, "old"), (SECOND, 2, "new")])
     assert before < data_files(tmp_path)
 
