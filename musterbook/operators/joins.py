@@ -25,6 +25,7 @@ def lookup(
     if not nulls_match:
         for key in on:
             table = table.where(F.isnotnull(key))
+            rows = rows.where(F.isnotnull(key)) if how in ("inner", "semi") else rows
     same_key = [F.equal_null(key, twin) for key, twin in twins.items()]
     return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 

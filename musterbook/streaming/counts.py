@@ -48,5 +48,5 @@ def stream_weekly_counts(
     """Keep paired and pandemic counts per observer and week up to date, however late rows land."""
     output_dir = output_dir or new_folder(spark, "stream_weekly_counts")
     job = partial(keep_weekly_counts, output_dir=output_dir)
-    running.run(spark, data_dir, "observations", job, landing_dir, output_dir)
+    running.OBSERVATIONS.feed(spark, data_dir, job, landing_dir, output_dir)
     return counts_table(spark, output_dir).read()

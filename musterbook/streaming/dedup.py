@@ -51,5 +51,5 @@ def stream_landing_dedup(
     """Drop redelivered rows from the observation stream, and mark those too late for their week."""
     output_dir = output_dir or new_folder(spark, "stream_landing_dedup")
     job = partial(pass_versions_once, output_dir=output_dir)
-    running.run(spark, data_dir, "observations", job, landing_dir, output_dir)
+    running.OBSERVATIONS.feed(spark, data_dir, job, landing_dir, output_dir)
     return read_stored(spark, f"{output_dir}/versions", layouts.schema(VERSION))

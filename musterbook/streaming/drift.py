@@ -52,5 +52,5 @@ def stream_drift_alerts(
     """Raise an alert whenever a unit's newly recorded roster count has drifted from its previous one."""
     output_dir = output_dir or new_folder(spark, "stream_drift_alerts")
     job = partial(raise_drift_alerts, output_dir=output_dir, tolerance=tolerance)
-    running.run(spark, data_dir, "load_history", job, landing_dir, output_dir)
+    running.LOAD_HISTORY.feed(spark, data_dir, job, landing_dir, output_dir)
     return read_stored(spark, f"{output_dir}/alerts", layouts.schema(ALERT))

@@ -86,5 +86,5 @@ def stream_export_ingest(
     if landing_dir:
         running.catch_up(job(watch_landing_folder(spark, landing_dir)))
     else:
-        running.replay(read_table(spark, data_dir, "landed_files"), "landed_files", job, f"{output_dir}/replayed")
+        running.LANDED_FILES.replay(spark, data_dir, job, output_dir)
     return current_snapshots(download_log(spark, output_dir))

@@ -64,5 +64,5 @@ def stream_incremental_restatement(
     roster, links, targets = read_tables(spark, data_dir, "leader_roster", "org_link", "leader_targets")
     targets = stage(employee_targets(links, targets))
     job = partial(keep_report_current, roster=roster, targets=targets, output_dir=output_dir)
-    running.run(spark, data_dir, "observations", job, landing_dir, output_dir)
+    running.OBSERVATIONS.feed(spark, data_dir, job, landing_dir, output_dir)
     return live_report_table(spark, output_dir).read()

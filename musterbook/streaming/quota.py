@@ -64,5 +64,5 @@ def stream_quota_reached(
     """Announce the moment at which each leader's landed responses reach the week's quota."""
     output_dir = output_dir or new_folder(spark, "stream_quota_reached")
     job = partial(announce_quotas, roster=read_table(spark, data_dir, "leader_roster"), output_dir=output_dir)
-    running.run(spark, data_dir, "observations", job, landing_dir, output_dir)
+    running.OBSERVATIONS.feed(spark, data_dir, job, landing_dir, output_dir)
     return read_stored(spark, f"{output_dir}/notices", layouts.schema(NOTICE))

@@ -1,6 +1,7 @@
 """Running a streaming job over what has landed so far, or over a stored table's past."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +15,6 @@ from musterbook.sources.tables import read_table
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
-# The column that tells when each streamed table's rows arrived.
-ARRIVAL = {"observations": "landed_at", "load_history": "loaded_at", "landed_files": "modified_at"}
 REPLAY_BATCHES = 3
 
 
@@ -25,34 +24,46 @@ def for_each_batch(stream: DataFrame, output_dir: str, handle: Callable[[DataFra
     return writer.foreachBatch(lambda batch, batch_id: handle(batch, serial(batch_id)))
 
 
-def watch_table(spark: SparkSession, table: str, landing_dir: str) -> DataFrame:
-    """The Parquet files under ``landing_dir`` as a stream with the declared layout of ``table``."""
-    reader = spark.readStream.schema(layouts.ddl(layouts.TABLES[table]))
-    return reader.option("recursiveFileLookup", True).parquet(landing_dir)
-
-
 def catch_up(writer: DataStreamWriter) -> None:
     """Resume from the checkpoint, process all that has landed since, and stop."""
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def replay(rows: DataFrame, table: str, job: StreamingJob, folder: str, batches: int = REPLAY_BATCHES) -> None:
-    """Backfill a job from stored ``rows``: land them in order of arrival, and run it after each batch."""
-    arrival = F.col(ARRIVAL[table])
-    shares = [number / batches for number in range(1, batches + 1)]
-    cuts = (rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or [])[:-1]
-    for number, (after, until) in enumerate(pairwise([None, *sorted(set(cuts)), None])):
-        batch = rows.where(arrival > instant(after)) if after else rows
-        batch = batch.where(arrival <= instant(until)) if until else batch
-        batch.write.parquet(f"{folder}/{number}")
-        catch_up(job(watch_table(rows.sparkSession, table, folder)))
-
-
-def run(
-    spark: SparkSession, data_dir: str, table: str, job: StreamingJob, landing_dir: str | None, output_dir: str
-) -> None:
-    """Catch up on ``landing_dir`` or, if there is none, :func:`replay` the table in ``data_dir``."""
-    if landing_dir:
-        catch_up(job(watch_table(spark, table, landing_dir)))
-    else:
-        replay(read_table(spark, data_dir, table), table, job, f"{output_dir}/replayed")
+@dataclass(frozen=True)
+class Source:
+    """A table whose rows land as Parquet files: the column of their ``arrival``, and the others read."""
+
+    table: str
+    arrival: str
+    columns: Sequence[str]
+
+    def watch(self, spark: SparkSession, landing_dir: str) -> DataFrame:
+        """The files under ``landing_dir`` as a stream with a declared schema."""
+        layout = {name: layouts.TABLES[self.table][name] for name in (*self.columns, self.arrival)}
+        return spark.readStream.schema(layouts.ddl(layout)).option("recursiveFileLookup", True).parquet(landing_dir)
+
+    def replay(self, spark: SparkSession, data_dir: str, job: StreamingJob, output_dir: str) -> None:
+        """Backfill a job from the stored table: land its rows in order of arrival, and run after each batch."""
+        rows = read_table(spark, data_dir, self.table).select(*self.columns, self.arrival)
+        arrival, folder = F.col(self.arrival), f"{output_dir}/replayed"
+        shares = [number / REPLAY_BATCHES for number in range(1, REPLAY_BATCHES)]
+        cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+        for number, (after, until) in enumerate(pairwise([None, *sorted(set(cuts)), None])):
+            batch = rows.where(arrival > instant(after)) if after else rows
+            batch = batch.where(arrival <= instant(until)) if until else batch
+            batch.write.parquet(f"{folder}/{number}")
+            catch_up(job(self.watch(spark, folder)))
+
+    def feed(
+        self, spark: SparkSession, data_dir: str, job: StreamingJob, landing_dir: str | None, output_dir: str
+    ) -> None:
+        """Let a job catch up on ``landing_dir`` or, if there is none, :meth:`replay` the stored table."""
+        if landing_dir:
+            catch_up(job(self.watch(spark, landing_dir)))
+        else:
+            self.replay(spark, data_dir, job, output_dir)
+
+
+OBSERVATIONS = Source("observations", "landed_at", ["response_id", "questionnaire_id", "observer_id", "observed_at"])
+LOAD_HISTORY = Source("load_history", "loaded_at", ["unit_id", "week_start", "record_count"])
+LANDED_FILES = Source("landed_files", "modified_at", ["file_path", "csv_text"])

@@ -82,5 +82,6 @@ def stream_observation_bursts(
 ) -> DataFrame:
     """Detect sittings of three or more responses, a sign of form-filling or of a shared sign-in."""
     output_dir = output_dir or new_folder(spark, "stream_observation_bursts")
-    running.run(spark, data_dir, "observations", partial(keep_sittings, output_dir=output_dir), landing_dir, output_dir)
+    job = partial(keep_sittings, output_dir=output_dir)
+    running.OBSERVATIONS.feed(spark, data_dir, job, landing_dir, output_dir)
     return sittings_table(spark, output_dir).read().where(F.col("responses") >= BURST_RESPONSES).drop("week_start")
