@@ -19,3 +19,7 @@ class UnreadableInputError(MusterbookError):
 
 class PublishError(MusterbookError):
     """A table does not hold what was just sent to it."""
+
+
+class CommitConflictError(PublishError):
+    """Another writer has committed the same version first."""

@@ -1,10 +1,11 @@
 """The few file operations that the DataFrame API lacks, on any file system that Spark can reach."""
 
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
-from musterbook.errors import PublishError
+from musterbook.errors import CommitConflictError, PublishError
 
 
 def _locate(spark: SparkSession, location: str):
@@ -36,20 +37,21 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small text file."""
     system, path = _locate(spark, location)
-    stream = system.open(path)
-    try:
+    with closing(system.open(path)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
 
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Make a small text file appear whole or not at all, by renaming a hidden draft."""
+    """Make a small text file appear whole or not at all, by renaming a hidden draft.
+
+    An existing file is never replaced. HDFS refuses the rename itself; elsewhere a check precedes it.
+    """
     system, draft = _locate(spark, f"{folder}/_{uuid.uuid4().hex}")
-    stream = system.create(draft, False)
-    try:
+    _, path = _locate(spark, f"{folder}/{name}")
+    with closing(system.create(draft, False)) as stream:
         stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if not system.rename(draft, _locate(spark, f"{folder}/{name}")[1]):
-        raise PublishError(f"could not publish {name} in {folder}")
+    if not system.exists(path) and system.rename(draft, path):
+        return
+    if system.exists(path):
+        raise CommitConflictError(f"{folder} already holds {name}")
+    raise PublishError(f"could not publish {name} in {folder}")

@@ -56,6 +56,8 @@ def weekly_compliance_load(
     """
     output_dir = output_dir or new_folder(spark, "weekly_compliance_load")
     history_path, log_path = f"{output_dir}/load_history", f"{output_dir}/run_log"
+    table = unit_report_table(spark, output_dir)
+    version = table.next_version()
     requests, earlier, links, targets = read_tables(
         spark, data_dir, "export_requests", "load_history", "org_link", "leader_targets"
     )
@@ -71,12 +73,11 @@ def weekly_compliance_load(
     passed = outcomes.where(F.col("outcome") == "published")
     accepted = materialize(downloads.requests.where("needed").join(passed, RUN, "semi"))
 
-    table = unit_report_table(spark, output_dir)
     weeks, first_run = accepted.agg(F.collect_set("week_start"), F.min("run_at")).first()
     if weeks:
         chosen = _newest_downloads(accepted, table.read(weeks))
         report = _report_from_files(chosen, downloads.rosters, files, employee_targets(links, targets))
-        table.upsert(table.next_version(), report, UNIT_WEEK, keys=chosen)
+        table.upsert(version, report, UNIT_WEEK, keys=chosen)
         if warehouse_url:
             rows = table.read(weeks).select(*layouts.REPORT)
             require_committed(replace_periods(Database(spark, warehouse_url), rows, warehouse_table, "period_label"))

@@ -47,6 +47,7 @@ def merge_responses(table: VersionedTable, batch: DataFrame) -> None:
     A pass over ids and times finds the responses that the batch changes; a replay changes none.
     Only those are regrouped. The other rows of their months are copied as they are.
     """
+    version = table.next_version()
     landed = batch.groupBy("response_id").agg(F.min("landed_at").alias("earliest"), F.max("landed_at").alias("latest"))
     is_known = (F.col("latest") <= F.col("landed_at")) & (F.col("earliest") >= F.col("first_landed_at"))
     changes = materialize(
@@ -64,7 +65,7 @@ def merge_responses(table: VersionedTable, batch: DataFrame) -> None:
         stored.join(edited, "response_id", "semi").drop("first_month")
     )
     merged = stored.join(edited, "response_id", "anti").unionByName(_newest(versions))
-    table.commit(table.next_version(), merged, months)
+    table.commit(version, merged, months)
 
 
 def observation_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -72,6 +72,7 @@ def merge_people(table: VersionedTable, sheet: DataFrame) -> None:
 
     Leavers keep their last values. Merging the same download again changes nobody's values.
     """
+    version = table.next_version()
     old, new = (
         rows.select("user_key", F.struct(*ATTRIBUTES).alias(side))
         for side, rows in (("old", table.read()), ("new", people(sheet)))
@@ -83,7 +84,7 @@ def merge_people(table: VersionedTable, sheet: DataFrame) -> None:
         .otherwise("unchanged")
     )
     merged = old.join(new, "user_key", "full").withColumn("person", F.coalesce("new", "old"))
-    table.commit(table.next_version(), merged.select("user_key", "person.*", change_kind.alias("change_kind")))
+    table.commit(version, merged.select("user_key", "person.*", change_kind.alias("change_kind")))
 
 
 def org_snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

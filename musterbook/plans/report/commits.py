@@ -6,6 +6,7 @@ history entry, so the table and its history cannot disagree.
 
 import logging
 from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook import layouts
+from musterbook.errors import CommitConflictError
 from musterbook.functions.clock import instant
 from musterbook.functions.weeks import open_weeks
 from musterbook.plans.report.weekly import ReportInputs
@@ -43,7 +45,10 @@ def commit_weeks(table: VersionedTable, report: DataFrame, run_at: datetime) ->
         if week not in filled:
             log.warning("the run of %s has no rows for the open week of %s and left it unwritten", run_at, week)
         elif not table.has(version):
-            table.commit(version, report.where(F.col("week_start") == week).withColumn("run_at", instant(run_at)))
+            rows = report.where(F.col("week_start") == week).withColumn("run_at", instant(run_at))
+            # A conflict means that another attempt of this same run has just committed the week.
+            with suppress(CommitConflictError):
+                table.commit(version, rows)
 
 
 def publish_run(spark: SparkSession, data_dir: str, run_at: datetime, output_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,8 +39,8 @@ def serial(number: int) -> str:
 class VersionedTable:
     """For each partition, the commit with the greatest version counts, whenever it finished.
 
-    Writers that replace partitions outright may therefore overlap. Writers that build on what
-    they read, as :meth:`upsert` does, must take turns.
+    Writers that replace partitions outright may therefore overlap. Of two that build on the same
+    state, and so claim the same version, the second fails with a ``CommitConflictError``.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
@@ -47,24 +48,22 @@ class VersionedTable:
         self.path = path
         self.schema = schema
         self.partition_by = partition_by
+        self._log = f"{path}/commits"
         self._records: dict[str, Commit] = {}
 
     def commits(self) -> list[Commit]:
-        """All commits in version order. A version that was committed twice is listed once."""
-        by_version = {}
-        for name in filesystem.visible_names(self.spark, f"{self.path}/commits"):
+        """All commits in version order."""
+        for name in filesystem.visible_names(self.spark, self._log):
             if name not in self._records:
-                record = filesystem.read_text(self.spark, f"{self.path}/commits/{name}")
-                self._records[name] = Commit(**json.loads(record))
-            by_version[self._records[name].version] = self._records[name]
-        return [by_version[version] for version in sorted(by_version)]
+                self._records[name] = Commit(**json.loads(filesystem.read_text(self.spark, f"{self._log}/{name}")))
+        return sorted(self._records.values(), key=attrgetter("version"))
 
     def has(self, version: str) -> bool:
         """Whether ``version`` is committed, in which case a restarted job skips it."""
-        return any(commit.version == version for commit in self.commits())
+        return filesystem.exists(self.spark, f"{self._log}/{version}.json")
 
     def next_version(self) -> str:
-        """The version for the next write to a table that numbers its writes."""
+        """The version for the next write to a table that numbers its writes. Take it before reading."""
         return serial(len(self.commits()))
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
@@ -81,7 +80,7 @@ class VersionedTable:
         written = write_verified(tagged, f"{self.path}/data/{folder}", ["part"])
         replaced = dict.fromkeys(map(str, partitions) if self.partition_by else ["all"], 0)
         record = json.dumps(asdict(Commit(version, folder, replaced | written)))
-        filesystem.publish_text(self.spark, f"{self.path}/commits", f"{version}.{folder}.json", record)
+        filesystem.publish_text(self.spark, self._log, f"{version}.json", record)
 
     def upsert(self, version: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> None:
         """Replace the stored rows of each ``key`` by ``rows``, rewriting only their partitions.

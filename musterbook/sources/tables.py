@@ -26,6 +26,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def register_views(spark: SparkSession, data_dir: str, *names: str) -> None:
+    """Make source tables, by default all, available to ``spark.sql`` under their names."""
+    for name in names or layouts.TABLES:
+        read_table(spark, data_dir, name).createOrReplaceTempView(name)
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table, which the optimiser removes from any join or union."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -48,7 +48,10 @@ def current_snapshots(downloads: DataFrame) -> DataFrame:
 
 
 def ingest_exports(files: DataFrame, resolved: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Log the ``resolved`` requests that each batch of files serves, and stage those that are now current."""
+    """Log the ``resolved`` requests that each batch of files serves, and stage those that are now current.
+
+    Each file is seen once, so its request must be on record by the time it lands.
+    """
     spark = files.sparkSession
     is_roster = F.col("feed") == layouts.ROSTER_FEED
     stages = [

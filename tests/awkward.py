@@ -140,11 +140,11 @@ def _org_sheet(chance: random.Random) -> list[dict]:
 
 
 def _history(chance: random.Random) -> list[dict]:
-    times = [datetime(2024, 1, 1) + timedelta(days=days) for days in (0, 0.5, 1, 6, 8, 15, 60, 69.1, 75, 82)]
+    times = [datetime(2024, 1, 1) + timedelta(days=days) for days in (0, 0.5, 1, 2, 3, 6, 8, 15, 16, 17, 60, 69.1, 75, 82)]
     rows = _draw(
         chance,
-        60,
-        unit_id=[1, 1, 2, 4, 5],
+        200,
+        unit_id=[1] * 8 + [2, 4, 5],
         loaded_at=[*times, datetime(2024, 3, 24, 23)],
         week_start=WEEKS[-4:],
         period_label=["any"],

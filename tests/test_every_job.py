@@ -10,6 +10,7 @@ from musterbook.errors import SetupError
 from musterbook.functions.weeks import open_weeks
 from musterbook.jobs import JOBS, needs_arguments
 from musterbook.plans.report.weekly import ReportInputs
+from musterbook.sources.tables import register_views
 from tests.awkward import WEEKS
 from tests.support import final_plan, settings
 
@@ -32,6 +33,12 @@ def test_a_run_reads_only_its_weeks_and_the_columns_it_counts(spark, sample_dir)
     assert "ReadSchema: struct<questionnaire_id:int,observer_id:bigint,observed_at:timestamp_ntz>" in plan
 
 
+def test_views_follow_the_tables_registered_last(spark, tables):
+    for links in ([(1, "u1")], [(2, "u2")]):
+        register_views(spark, tables(org_link=links))
+    assert spark.sql("SELECT * FROM org_link").collect() == [(2, "u2")]
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     assert workspace.new_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
 

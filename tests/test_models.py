@@ -18,6 +18,41 @@ from tests.support import LATEST_VERSIONS, assert_same_rows, dicts, read_rows, s
 
 CUTOFF = date(2024, 2, 26)
 FILLED = {"risk", "predicted_count", "predicted_hazard", "segment_no", "band_low", "band_high", "status"}
+FIRST_VERSIONS = LATEST_VERSIONS.replace(" DESC", "")
+AT_SITES = "questionnaire_id IN (5, 11) AND site IS NOT NULL"
+
+# The rows that each model must score, with the columns that are facts rather than predictions.
+CASES = {
+    noncompliance_risk: f"""
+        SELECT week_start, employee_id, 1 - max(leader_compliance = '100%')::INT AS missed FROM leader_roster
+        WHERE employee_id IS NOT NULL AND leader_compliance IN ('100%', '0%') AND week_start >= '{CUTOFF}'
+        GROUP BY 1, 2""",
+    open_week_nowcast: f"""
+        SELECT site, week_start, count(*) FILTER (landed_at < week_start + 7) AS landed_count,
+               count(*) FILTER (landed_at < week_start + 21) AS closed_count
+        FROM (SELECT *, date_trunc('week', observed_at)::DATE AS week_start FROM ({FIRST_VERSIONS}))
+        WHERE {AT_SITES} AND week_start >= '{CUTOFF}' GROUP BY 1, 2 HAVING landed_count > 0""",
+    site_volume_forecast: f"""
+        WITH days AS (SELECT site, observed_at::DATE AS made FROM ({LATEST_VERSIONS}) WHERE {AT_SITES})
+        SELECT site, forecast_date, count(*) FILTER (made = forecast_date) AS actual_count
+        FROM (SELECT *, DATE '2024-03-11' + unnest(range(14))::INT AS forecast_date FROM days)
+        GROUP BY 1, 2 HAVING bool_or(made BETWEEN '2023-09-25' AND '2024-03-10')""",
+    hazard_note_classifier: f"""
+        SELECT response_id, hazard FROM ({LATEST_VERSIONS}) WHERE trim(notes, ' ') <> '' AND landed_at >= '{CUTOFF}'""",
+    observer_segments: f"""
+        SELECT observer_id, count(*) AS responses, avg(ln(duration_min)) AS log_duration,
+               count(*) FILTER (at_risk_count > 0) / count(*) AS finding_share,
+               count(*) FILTER (trim(notes, ' ') <> '') / count(*) AS note_share
+        FROM ({LATEST_VERSIONS}) WHERE observer_id IS NOT NULL AND isfinite(duration_min) AND duration_min > 0
+        GROUP BY 1 HAVING responses >= 5""",
+    load_count_bands: f"""
+        SELECT unit_id, loaded_at, week_start, record_count FROM load_history
+        QUALIFY loaded_at >= '{CUTOFF}' AND count(*) FILTER (loaded_at < '{CUTOFF}') OVER (PARTITION BY unit_id) >= 30
+        """,
+    person_record_linkage: """
+        SELECT employee_id FROM leader_roster WHERE employee_id IS NOT NULL
+        EXCEPT SELECT employee_id FROM org_link l JOIN org_flat f ON upper(f.user_id) = upper(l.user_id)""",
+}
 
 
 def squared_error(actual, predicted) -> float:
@@ -29,9 +64,11 @@ def before(data_dir: str, table: str, column: str, moment: datetime) -> list[dic
 
 
 @pytest.mark.parametrize("job", SUBJECTS["Models"], ids=lambda job: job.__name__)
-def test_odd_rows_leave_no_prediction_empty(spark, awkward_dir, job):
-    for row in dicts(job(spark, awkward_dir)):
-        assert all(row[name] is not None and row[name] == row[name] for name in FILLED & row.keys())
+def test_every_case_is_scored_beside_its_true_values(spark, data_dir, job):
+    expected = sql_rows(data_dir, CASES[job])
+    rows = dicts(job(spark, data_dir))
+    assert_same_rows([[row[name] for name in expected[0]] for row in rows], expected)
+    assert all(row[name] is not None and row[name] == row[name] for row in rows for name in FILLED & row.keys())
 
 
 def test_risk_ranks_and_calibrates_better_than_the_base_rate(spark, sample_dir):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook import layouts
-from musterbook.errors import PublishError
+from musterbook.errors import CommitConflictError, PublishError
 from musterbook.plans.publishing import warehouse
 from musterbook.plans.publishing.files import sorted_report_export
 from musterbook.sinks import tables as file_tables
@@ -87,6 +87,14 @@ def test_rows_written_without_a_commit_record_stay_invisible(weekly, versioned,
     assert_same_rows(versioned.read(), [(FIRST, 1, "a")])
 
 
+def test_of_two_writers_that_build_on_the_same_state_the_second_fails(weekly, versioned):
+    one, other = versioned.next_version(), versioned.next_version()
+    versioned.upsert(one, weekly((FIRST, 1, "a")), ["key"])
+    with pytest.raises(CommitConflictError):
+        versioned.upsert(other, weekly((FIRST, 2, "b")), ["key"])
+    assert_same_rows(versioned.read(), [(FIRST, 1, "a")])
+
+
 def test_an_upsert_replaces_keys_and_can_remove_them(weekly, versioned):
     versioned.commit(serial(0), weekly((FIRST, 1, "a"), (FIRST, 1, "a"), (FIRST, 2, "a"), (SECOND, 3, "a")))
     versioned.upsert(serial(1), weekly((FIRST, 1, "b")), ["key"], keys=weekly((FIRST, 1, None), (SECOND, 3, None)))
