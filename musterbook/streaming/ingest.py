@@ -60,8 +60,8 @@ def ingest_exports(files: DataFrame, resolved: DataFrame, output_dir: str) -> Da
     ]
 
     def ingest(batch: DataFrame, version: str) -> None:
-        # Several steps read the files, which are cheaper to open once and pack.
-        batch = stage(batch)
+        # Several steps read the files, and small files are slow to open.
+        batch = materialize(batch)
         checked = exports.check_downloads(resolved.where(F.col("feed").isin(RUN_FEEDS)), batch)
         served = materialize(checked.where(F.isnotnull("size_bytes")).select(*DOWNLOAD))
         weeks = partitions_of(served, "week_start")

@@ -15,8 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "6g",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving shows any result that depends on the session's.
         "spark.sql.session.timeZone": "America/New_York",

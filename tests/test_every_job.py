@@ -39,8 +39,10 @@ def test_views_follow_the_tables_registered_last(spark, tables):
     assert spark.sql("SELECT * FROM org_link").collect() == [(2, "u2")]
 
 
-def test_scratch_space_lies_in_the_shared_folder(spark):
-    assert workspace.new_folder(spark, "any").startswith(spark.conf.get("spark.checkpoint.dir"))
+def test_scratch_space_lies_in_the_folder_that_the_session_names(spark, monkeypatch):
+    workspace.shared_folder(spark)
+    monkeypatch.setattr(spark.conf, "get", {"spark.checkpoint.dir": "hdfs:///shared/"}.get)
+    assert workspace.new_folder(spark, "report").startswith("hdfs:///shared/report-")
 
 
 def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
