@@ -1,10 +1,18 @@
-"""Finding a leader on the org sheet by name, title and supervisor when their account link fails."""
+"""Finding a leader on the org sheet by name, title and supervisor when their account link fails.
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+The model is Fellegi and Sunter's (1969): every trait on which two records agree multiplies the odds
+that they are one person. A pair's score then depends only on the set of traits that agree. So it
+is enough to count, for each of the 16 sets, the people who share it with a leader. That ranks the
+whole sheet exactly, without forming a single pair, however common a name is.
+"""
+
+from dataclasses import dataclass
+from math import prod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import name_key
-from musterbook.models.logistic import learn_probability
 from musterbook.operators.joins import last_per_key, lookup
 from musterbook.plans.org.people import employee_accounts, people
 from musterbook.plans.roster.listings import listed_rows
@@ -13,89 +21,103 @@ from musterbook.workspace import materialize
 
 DESCRIPTION = ["full_name", "job_title", "direct_supervisor"]
 TRAITS = ["surname", "given", "title", "supervisor"]
-# The combinations of traits by which a person may be recognised; any two traits may be wrong.
-CLUES = [
-    ("surname", "given", "title", "supervisor"),
-    ("surname", "given", "supervisor"),
-    ("surname", "given", "title"),
-    ("surname", "given"),
-    ("surname", "supervisor"),
-    ("given", "supervisor"),
-    ("surname", "title"),
-    ("given", "title"),
-    ("title", "supervisor"),
-]
-# The best candidate must be at least this likely, and this far ahead of the second.
-MIN_PROBABILITY, MIN_LEAD = 0.5, 0.1
-
-
-def candidate_pairs(leaders: DataFrame, staff: DataFrame) -> DataFrame:
-    """Each leader with the people that one of their clues points to, and ``features`` of their likeness.
-
-    A clue points to someone if at most one other person on the sheet shares it. One that fits a
-    crowd tells nothing, and its bearers are found by their fuller clues. So a leader has few
-    candidates however common their name, and the lookalikes among them teach the model what a
-    false match looks like.
-    """
-    clue = F.explode(F.array(*[_clue(traits) for traits in CLUES])).alias("clue")
-    leaders, staff = (rows.withColumn("traits", _traits()) for rows in (leaders, staff))
-    bearers = (
-        staff.select("row_ord", clue)
-        .groupBy("clue")
-        .agg(F.count("*").alias("bearers"), F.array(F.min("row_ord"), F.max("row_ord")).alias("rows"))
-        .where(F.col("bearers") <= 2)
-    )
-    pairs = (
-        lookup(leaders.select("employee_id", clue), bearers.hint("merge"), ["clue"], "inner")
-        .select("employee_id", F.explode("rows").alias("row_ord"))
-        .distinct()
-        .join(leaders.select("employee_id", F.col("traits").alias("listed")), "employee_id")
+# The odds, before any evidence, that a leader without a working link is not on the sheet at all.
+ODDS_OF_ABSENCE = 0.25
+
+
+@dataclass(frozen=True)
+class Agreement:
+    """How often a trait agrees between a leader and their own org row, and any other row."""
+
+    own: float
+    chance: float
+
+    @property
+    def if_different(self) -> float:
+        """What a difference in this trait multiplies the odds of a match by."""
+        return (1 - self.own) / (1 - self.chance)
+
+    @property
+    def gain(self) -> float:
+        """How many times better the odds are if the trait agrees instead."""
+        return max(1.0, self.own / self.chance / self.if_different)
+
+
+def count_lookalikes(leaders: DataFrame, staff: DataFrame) -> DataFrame:
+    """Per leader and ``subset`` of traits: how many people share it, as ``bearers``, and the first of them."""
+    sets = _trait_sets(staff, "row_ord").groupBy("subset", "values")
+    bearers = sets.agg(F.count("*").alias("bearers"), F.min("row_ord").alias("row_ord"))
+    return lookup(_trait_sets(leaders, "employee_id"), bearers.hint("merge"), ["subset", "values"], "inner")
+
+
+def learn_agreements(leaders: DataFrame, staff: DataFrame, lookalikes: DataFrame) -> list[Agreement]:
+    """Each trait's agreement rates: from leaders with a working link, and from everyone's lookalikes."""
+    own_rows = staff.select(F.col("user_key").alias("linked_key"), F.col("traits").alias("own"))
+    known = [F.isnotnull(f"traits.{trait}") for trait in TRAITS]
+    tallies = [
+        F.array(
+            F.count_if(F.col(f"traits.{trait}") == F.col(f"own.{trait}")),
+            F.count_if(is_known & F.isnotnull("own")),
+            F.count_if(is_known),
+        )
+        for trait, is_known in zip(TRAITS, known)
+    ]
+    sharing = dict(lookalikes.groupBy("subset").agg(F.sum(F.col("bearers").cast("double"))).collect())
+    sheet_size = staff.count()
+    counts = lookup(leaders, own_rows, ["linked_key"]).agg(*tallies).first()
+    # One imagined leader keeps both rates between 0 and 1, even with nothing to learn from.
+    return [
+        Agreement((agreeing + 0.9) / (linked + 1), (sharing.get(1 << bit, 0) + 0.1) / (listed * sheet_size + 1))
+        for bit, (agreeing, linked, listed) in enumerate(counts)
+    ]
+
+
+def best_rows(leaders: DataFrame, lookalikes: DataFrame, agreements: list[Agreement]) -> DataFrame:
+    """Each leader with their likeliest ``row_ord``, its ``probability``, and that of being ``absent``."""
+    gains = [[rates.gain for bit, rates in enumerate(agreements) if subset >> bit & 1] for subset in _subsets()]
+    score = F.get(F.lit([prod(factors, start=1.0) for factors in gains]), "subset")
+    # A person is counted under every subset of the traits they share; these weights add up to their score.
+    weight = F.get(F.lit([prod((gain - 1 for gain in factors), start=1.0) for factors in gains]), "subset")
+    scored = lookalikes.groupBy("employee_id").agg(
+        F.max_by("row_ord", score).alias("row_ord"),
+        F.max(score).alias("best"),
+        F.sum(F.col("bearers") * weight).alias("everyone"),
+        F.max("bearers").alias("sheet_size"),
     )
-    likeness = [_likeness(F.col("listed")[trait], F.col("traits")[trait]) for trait in TRAITS]
-    features = F.array(*likeness, F.least(*likeness[:2]))
-    return lookup(pairs, staff, ["row_ord"]).select(
-        "employee_id", "user_key", "row_ord", F.col("full_name").alias("org_full_name"), features.alias("features")
+    if_all_differ = prod(
+        F.when(F.isnotnull(f"traits.{trait}"), rates.if_different).otherwise(1.0)
+        for trait, rates in zip(TRAITS, agreements)
     )
+    nobody = ODDS_OF_ABSENCE * F.col("sheet_size") / if_all_differ
+    total = F.col("everyone") + nobody
+    chances = {"probability": F.col("best") / total, "absent": F.coalesce(nobody / total, F.lit(1.0))}
+    return leaders.join(scored, "employee_id", "left").withColumns(chances)
 
 
 def person_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest an org sheet row for every roster leader whose accounts lead to nobody on the sheet.
 
-    Leaders with a working link are the training examples. ``status`` is ``matched``, ``ambiguous``
-    if a second candidate is about as likely, or ``no_match``.
+    ``status`` is ``matched`` if one row is likelier than not, ``no_match`` if the leader is
+    probably not on the sheet, and otherwise ``ambiguous``. Only a match names its row.
     """
     roster, links, sheet = read_tables(spark, data_dir, "leader_roster", "org_link", "org_flat")
-    staff = people(sheet)
-    supervisors = staff.select("user_key", "full_name").toDF("supervisor_key", "direct_supervisor")
-    staff = materialize(lookup(staff, supervisors, ["supervisor_key"]).select("user_key", "row_ord", *DESCRIPTION))
+    supervisors = people(sheet).select("user_key", "full_name").toDF("supervisor_key", "direct_supervisor")
+    described = lookup(people(sheet), supervisors, ["supervisor_key"])
+    staff = materialize(described.select("row_ord", "user_key", F.col("full_name").alias("org_full_name"), _traits()))
     listings = listed_rows(roster).select("employee_id", "week_start", *DESCRIPTION)
     leaders = materialize(
         last_per_key(listings, ["employee_id"], F.struct("week_start", *DESCRIPTION))
+        .select("employee_id", *DESCRIPTION, _traits())
         .join(employee_accounts(links, staff).withColumnRenamed("user_key", "linked_key"), "employee_id", "left")
-        .drop("week_start")
     )
-    links_found = leaders.select("employee_id", "linked_key")
-    pairs = materialize(candidate_pairs(leaders, staff).join(links_found, "employee_id"))
-
-    best_first = Window.partitionBy("employee_id").orderBy(F.desc("probability"), "row_ord")
-    lead = F.col("probability") - F.lead("probability", default=0.0).over(best_first)
-    suggestions = (
-        _scored(pairs)
-        .withColumns({"place": F.row_number().over(best_first), "lead": lead})
-        .where((F.col("place") == 1) & (F.col("probability") >= MIN_PROBABILITY))
-        .withColumn("status", F.when(F.col("lead") >= MIN_LEAD, "matched").otherwise("ambiguous"))
-        .select("employee_id", "status", "probability", "user_key", "row_ord", "org_full_name")
+    lookalikes = materialize(count_lookalikes(leaders, staff))
+    best = best_rows(leaders.where(F.isnull("linked_key")), lookalikes, learn_agreements(leaders, staff, lookalikes))
+    matched = F.col("probability") > 0.5
+    status = F.when(matched, "matched").when(F.col("absent") > 0.5, "no_match").otherwise("ambiguous")
+    suggested = best.withColumns({"status": status, "row_ord": F.when(matched, F.col("row_ord"))})
+    return lookup(suggested, staff.drop("traits"), ["row_ord"]).select(
+        "employee_id", *DESCRIPTION, "status", "probability", "user_key", "row_ord", "org_full_name"
     )
-    unlinked = leaders.where(F.isnull("linked_key")).drop("linked_key")
-    return unlinked.join(suggestions, "employee_id", "left").fillna("no_match", ["status"])
-
-
-def _scored(pairs: DataFrame) -> DataFrame:
-    """The pairs of unlinked leaders with their ``probability``; mean likeness if nothing can be learnt."""
-    probability = learn_probability(pairs.where(F.isnotnull("linked_key")), F.col("user_key") == F.col("linked_key"))
-    if probability is None:
-        probability = F.aggregate("features", F.lit(0.0), F.try_add) / F.size("features")
-    return pairs.where(F.isnull("linked_key")).withColumn("probability", probability)
 
 
 def _traits() -> Column:
@@ -107,15 +129,19 @@ def _traits() -> Column:
         F.col("direct_supervisor"),
     ]
     letters = [F.regexp_replace(name_key(text), r"[^\p{L}\p{N}]+", "") for text in texts]
-    return F.struct(*[F.nullif(value, F.lit("")).alias(trait) for trait, value in zip(TRAITS, letters)])
+    return F.struct(*[F.nullif(value, F.lit("")).alias(trait) for trait, value in zip(TRAITS, letters)]).alias("traits")
 
 
-def _clue(traits: tuple[str, ...]) -> Column:
-    """A hash of some traits and their names; null unless all of them are known."""
-    text = F.concat(*[part for trait in traits for part in (F.lit(f"|{trait}:"), F.col("traits")[trait])])
-    return F.when(text.isNotNull(), F.xxhash64(text))
+def _subsets() -> range:
+    """The subsets of the traits, each a number with one bit per trait."""
+    return range(1 << len(TRAITS))
 
 
-def _likeness(one: Column, other: Column) -> Column:
-    """From 0 for texts with nothing in common to 1 for equal ones; one half if either is unknown."""
-    return F.coalesce(1 - F.levenshtein(one, other) / F.greatest(F.length(one), F.length(other)), F.lit(0.5))
+def _trait_sets(rows: DataFrame, key: str) -> DataFrame:
+    """Each row once per ``subset`` of its known traits, with a hash of their ``values``."""
+    chosen = {trait: F.getbit("subset", F.lit(bit)) == 1 for bit, trait in enumerate(TRAITS)}
+    rows = rows.withColumn("subset", F.explode(F.lit(list(_subsets()))))
+    for trait, is_chosen in chosen.items():
+        rows = rows.where(~is_chosen | F.isnotnull(f"traits.{trait}"))
+    values = F.xxhash64(*[F.when(is_chosen, F.col(f"traits.{trait}")) for trait, is_chosen in chosen.items()])
+    return rows.select(key, "subset", values.alias("values"))

@@ -2,11 +2,12 @@
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from musterbook.functions.weeks import week_of
-from musterbook.models.logistic import learn_probability
 from musterbook.plans.observations.responses import LEADER_WEEK, credited_rows
 from musterbook.plans.roster.listings import leader_weeks
 from musterbook.sources.tables import read_tables
@@ -41,6 +42,20 @@ def risk_cases(roster: DataFrame, observations: DataFrame) -> DataFrame:
     return weeks.select(*LEADER_WEEK, "missed", F.array(*features).alias("features")).where(F.isnotnull("missed"))
 
 
+def learn_risk(cases: DataFrame) -> Column:
+    """The chance of missing given ``features``, by logistic regression on ``cases``.
+
+    Unlike ``model.transform``, the expression stays in generated code and sends tasks no model.
+    """
+    examples, misses = cases.agg(F.count("*"), F.count_if(F.col("missed") == 1)).first()
+    if misses in (0, examples):
+        return F.lit((misses + 1) / (examples + 2))
+    regression = LogisticRegression(labelCol="missed", regParam=0.001, maxIter=30, tol=1e-4)
+    model = regression.fit(cases.withColumn("features", array_to_vector(F.col("features"))))
+    terms = (F.col("features")[place] * float(weight) for place, weight in enumerate(model.coefficients))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+
+
 def noncompliance_risk(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 26)) -> DataFrame:
     """Predict which leaders will miss their week, so that they can be reminded in time.
 
@@ -48,7 +63,4 @@ def noncompliance_risk(spark: SparkSession, data_dir: str, cutoff: date = date(2
     """
     cases = materialize(risk_cases(*read_tables(spark, data_dir, "leader_roster", "observations")))
     past, coming = cases.where(F.col("week_start") < cutoff), cases.where(F.col("week_start") >= cutoff)
-    risk = learn_probability(past, F.col("missed") == 1)
-    if risk is None:
-        risk = past.agg((F.count_if(F.col("missed") == 1) + 1) / (F.count("*") + 2)).scalar()
-    return coming.select(*LEADER_WEEK, "missed", risk.alias("risk"))
+    return coming.select(*LEADER_WEEK, "missed", learn_risk(past).alias("risk"))

@@ -140,7 +140,8 @@ def _org_sheet(chance: random.Random) -> list[dict]:
 
 
 def _history(chance: random.Random) -> list[dict]:
-    times = [datetime(2024, 1, 1) + timedelta(days=days) for days in (0, 0.5, 1, 2, 3, 6, 8, 15, 16, 17, 60, 69.1, 75, 82)]
+    days = (0, 0.5, 1, 2, 3, 6, 8, 15, 16, 17, 60, 69.1, 75, 82)
+    times = [datetime(2024, 1, 1) + timedelta(days=day) for day in days]
     rows = _draw(
         chance,
         200,

@@ -5,8 +5,10 @@ import io
 import math
 import zipfile
 from collections import Counter
-from contextlib import contextmanager
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
+from threading import Lock
 from xml.sax.saxutils import escape
 
 import duckdb
@@ -15,6 +17,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from musterbook import layouts
+from musterbook.jobs import JOBS
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -97,6 +100,26 @@ def settings(spark, changed: dict[str, str]):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def started_jobs(request, spark, data_dir: str):
+    """Run the jobs that a module's selected tests ``name`` side by side, as small ones leave most cores idle.
+
+    Gives, by name, a future of each job's result and its rows.
+    """
+    # PySpark does not expect two threads to set up their first ``foreachBatch`` at once.
+    one_stream = Lock()
+
+    def run(name: str) -> tuple[DataFrame, list[dict]]:
+        with one_stream if name.startswith("stream_") else nullcontext():
+            result = JOBS[name](spark, data_dir)
+        return result, dicts(result)
+
+    names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        yield {name: pool.submit(run, name) for name in dict.fromkeys(names)}
+        pool.shutdown(cancel_futures=True)
+
+
 def data_files(folder) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 

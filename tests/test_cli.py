@@ -1,11 +1,13 @@
 """The command line."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from musterbook import cli
+from musterbook.jobs import JOBS
 
 
 @pytest.fixture(autouse=True)
@@ -30,3 +32,8 @@ def test_a_job_saves_its_result(awkward_dir, tmp_path):
 def test_a_failed_check_sets_the_exit_status(awkward_dir, caplog):
     assert cli.main(["reconciliation_report", awkward_dir, "--label", "nickname"]) == 1
     assert "both reports need the label column nickname" in caplog.text
+
+
+def test_the_readme_lists_every_job():
+    readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"`{name}`" not in readme] == []

@@ -171,3 +171,20 @@ def test_linkage_finds_leaders_whose_links_were_hidden(spark, sample_dir, tables
     matches = [row["user_key"] in hidden[row["employee_id"]] for row in suggestions if row["status"] == "matched"]
     assert len(suggestions) == len(hidden)
     assert sum(matches) >= 0.98 * len(matches) and sum(matches) >= 0.9 * len(hidden)
+
+
+def test_linkage_tells_namesakes_apart_or_says_that_it_cannot(spark, tables):
+    people = [(f"Last{number}, First{number}", "Lead") for number in range(300)]
+    people += [("Lee, Ann", "Clerk")] * 5 + [("Lee, Ann", "Planner")]
+    sheet = [
+        {"row_ord": line, "user_id": f"u{line}", "full_name": name, "job_title": title}
+        for line, (name, title) in enumerate(people)
+    ]
+    unlinked = {-1: ("LEE,  Ann", "Planner"), -2: ("Lee, Ann", "Clerk"), -3: ("Nobody, Known", "Lead")}
+    roster = [
+        {"week_start": CUTOFF, "employee_id": employee, "full_name": name, "job_title": title}
+        for employee, (name, title) in [*enumerate(people[:100]), *unlinked.items()]
+    ]
+    data_dir = tables(org_flat=sheet, leader_roster=roster, org_link=[(number, f"u{number}") for number in range(100)])
+    suggestions = person_record_linkage(spark, data_dir).select("employee_id", "status", "user_key")
+    assert_same_rows(suggestions, [(-1, "matched", "U305"), (-2, "ambiguous", None), (-3, "no_match", None)])

@@ -3,11 +3,23 @@
 import pytest
 
 from musterbook.jobs import JOBS, plain_sql
-from tests.support import assert_same_rows, sql_rows
+from tests.support import assert_same_rows, sql_rows, started_jobs
+
+
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir"], ids=["sample", "awkward"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, data_dir):
+    with started_jobs(request, spark, data_dir) as started:
+        yield started
 
 
 @pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
-def test_job_matches_its_sql(spark, data_dir, name):
-    result, expected = JOBS[name](spark, data_dir), sql_rows(data_dir, plain_sql(JOBS[name]))
+def test_job_matches_its_sql(runs, data_dir, name):
+    result, rows = runs[name].result()
+    expected = sql_rows(data_dir, plain_sql(JOBS[name]))
     assert result.columns == list(expected[0])
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)

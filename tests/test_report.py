@@ -1,5 +1,6 @@
 """The weekly report's counting rules, and the ways of keeping it published."""
 
+import re
 from datetime import date, datetime, timedelta
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from musterbook.plans.report import commits
 from musterbook.plans.report.restatement import trailing_restatement
 from musterbook.plans.report.weekly import ReportInputs, weekly_report
 from musterbook.plans.roster.cleaning import roster_clean
-from tests.support import assert_same_rows, data_files
+from tests.support import assert_same_rows, data_files, final_plan, settings
 
 WEEKS = [date(2024, 3, 4) + timedelta(weeks=number) for number in range(4)]
 
@@ -59,6 +60,14 @@ def test_a_missing_column_stops_the_job(spark, tables):
         roster_clean(spark, data_dir)
 
 
+def test_a_run_reads_only_its_weeks_and_the_columns_it_counts(spark, sample_dir):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(ReportInputs.read(spark, sample_dir).in_weeks(WEEKS[:3]).report())
+    pushed = " ".join(re.findall(r"PushedFilters: (.*?), ReadSchema", plan))
+    assert "GreaterThanOrEqual(observed_at" in pushed and "In(questionnaire_id" in pushed and "In(week_start" in pushed
+    assert "ReadSchema: struct<questionnaire_id:int,observer_id:bigint,observed_at:timestamp_ntz>" in plan
+
+
 def test_late_rows_restate_open_weeks_only(spark, tables, tmp_path):
     late = [response(WEEKS[0], days_late=21), response(WEEKS[1], days_late=14)]
     data_dir = tables(leader_roster=map(leader, WEEKS), observations=late)
