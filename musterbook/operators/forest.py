@@ -7,6 +7,7 @@ join. Near the top many rows point at the same node, so those joins go through :
 """
 
 from collections.abc import Mapping, Sequence
+from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +16,22 @@ from musterbook.operators.joins import lookup
 from musterbook.workspace import materialize
 
 
-def paths_to_top(edges: DataFrame) -> DataFrame:
-    """Each ``node`` with its ``path``: the node itself, then everyone above it, each once."""
+def paths_to_top(edges: DataFrame, give_up_beyond: float = inf) -> DataFrame | None:
+    """Each ``node`` with its ``path``: the node itself, then everyone above it, each once.
+
+    A caller with another way for deep charts gets None once paths outgrow ``give_up_beyond``.
+    """
     start = materialize(edges.select("node", F.array("node").alias("path"), F.col("parent").alias("next")))
     merged = {
         "path": F.coalesce(F.array_union("path", "ahead.path"), "path"),
         "next": F.when(~F.arrays_overlap("path", "ahead.path"), F.col("ahead.next")),
     }
-    walks = _parents(start)
-    while True:
-        walks = materialize(_extend(walks, walks, merged))
+    walks, stride = _parents(start), 1
+    while stride < give_up_beyond:
+        walks, stride = materialize(_extend(walks, walks, merged)), 2 * stride
         if _unfinished(walks).isEmpty():
             return _extend(start, walks, merged).select("node", "path")
+    return None
 
 
 def labels_upward(edges: DataFrame, label: str, length: int) -> DataFrame:
@@ -48,8 +53,8 @@ def labels_upward(edges: DataFrame, label: str, length: int) -> DataFrame:
 def chain_ends(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the ``top`` at which its chain ends and the ``depth`` below it.
 
-    Both are null if the chain never ends; ``in_loop`` then tells the members of a loop from the
-    nodes beneath one. Every row stays narrow, however deep the chain.
+    Both are null if the chain never ends. The members of a loop, but not the nodes beneath it,
+    have its least node as ``loop``. Every row stays narrow, however deep the chain.
     """
     start = materialize(_standing_start(edges))
     walks = _walk_to_the_end(_parents(start))
@@ -61,7 +66,7 @@ def chain_ends(edges: DataFrame) -> DataFrame:
             "node",
             F.when(ends, F.col("last")).alias("top"),
             F.when(ends, F.col("steps")).cast("int").alias("depth"),
-            F.isnotnull("loop").alias("in_loop"),
+            "loop",
         )
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.operators import forest
+from musterbook.operators.ancestors import meeting_points
 from musterbook.operators.joins import lookup
 from musterbook.plans.observations.responses import FEEDS, count_per_feed, feed_rows, latest_versions
 from musterbook.plans.org.people import employee_accounts, people, reporting_lines
@@ -24,10 +25,10 @@ def org_ancestor_closure(spark: SparkSession, data_dir: str) -> DataFrame:
 def org_chain_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow every chain to its end, to find loops, broken links and wrongly stated levels."""
     staff = people(read_table(spark, data_dir, "org_flat"))
-    ends = forest.chain_ends(reporting_lines(staff)).toDF("user_key", "top_key", "chain_depth", "in_loop")
+    ends = forest.chain_ends(reporting_lines(staff)).toDF("user_key", "top_key", "chain_depth", "loop")
     roots = staff.where(F.isnull("supervisor_key")).select("user_key", F.lit(True)).toDF("top_key", "rooted")
     status = (
-        F.when(F.col("in_loop"), "in_loop")
+        F.when(F.isnotnull("loop"), "in_loop")
         .when(F.isnull("top_key"), "under_loop")
         .when(F.col("rooted"), "rooted")
         .otherwise("broken")
@@ -80,15 +81,9 @@ def observation_common_manager(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     observations, links, sheet = read_tables(spark, data_dir, "observations", "org_link", "org_flat")
     staff = people(sheet)
-    paths = forest.paths_to_top(reporting_lines(staff)).withColumnRenamed("node", "user_key")
-    chains = employee_accounts(links, staff).join(paths, "user_key").select("employee_id", "path")
-    pair = ["observer_id", "worker_id"]
+    accounts, pair = employee_accounts(links, staff), ["observer_id", "worker_id"]
     visits = latest_versions(observations).dropna(subset=pair).groupBy(*pair).agg(F.count("*").alias("responses"))
-    for role in ("observer", "worker"):
-        visits = lookup(visits, chains.toDF(f"{role}_id", f"{role}_path"), [f"{role}_id"])
-    steps = [
-        (F.array_position(f"{role}_path", F.col("manager_key")) - 1).cast("int").alias(f"{role}_steps")
-        for role in ("observer", "worker")
-    ]
-    nearest = F.get(F.array_intersect("observer_path", "worker_path"), 0)
-    return visits.withColumn("manager_key", nearest).select(*pair, "responses", "manager_key", *steps)
+    visits = lookup(visits, accounts.toDF("observer_id", "one"), ["observer_id"])
+    visits = lookup(visits, accounts.toDF("worker_id", "other"), ["worker_id"])
+    met = meeting_points(reporting_lines(staff), visits).drop("one", "other")
+    return met.toDF(*pair, "responses", "manager_key", "observer_steps", "worker_steps")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from musterbook.errors import MissingColumnError
-from musterbook.operators import columns, edit_distance, forest, ordering
+from musterbook.operators import ancestors, columns, edit_distance, forest, ordering
 from musterbook.operators.components import connected_components
 from musterbook.operators.joins import first_per_key, lookup
 from musterbook.operators.runs import adjacent_runs
@@ -123,7 +123,8 @@ def test_chain_ends_tell_loops_from_what_hangs_beneath(spark, parents):
     for node in parents:
         path = path_from(node, parents)
         above = parents[path[-1]]
-        expected.append((node, None, None, above == node) if above in path else (node, path[-1], len(path) - 1, False))
+        loop = min(path) if above == node else None
+        expected.append((node, None, None, loop) if above in path else (node, path[-1], len(path) - 1, None))
     assert_same_rows(forest.chain_ends(frame(spark, parents.items(), node="int", parent="int")), expected)
 
 
@@ -135,6 +136,20 @@ def test_subtree_totals_count_everyone_once(spark, parents):
     assert_same_rows(forest.subtree_totals(edges, ["weight"]), totals.items())
 
 
+@pytest.mark.parametrize("short_path", [2, 1000], ids=["by_climbing", "by_paths"])
+def test_chains_meet_in_their_tree_or_on_their_loop(spark, parents, monkeypatch, short_path):
+    monkeypatch.setattr(ancestors, "SHORT_PATH", short_path)
+    chance, paths = random.Random(8), {node: path_from(node, parents) for node in parents} | {None: []}
+    pairs = [(node, node) for node in paths] + [tuple(chance.choices(list(paths), k=2)) for _ in range(3000)]
+    expected = []
+    for one, other in pairs:
+        meeting = next((node for node in paths[one] if node in paths[other]), None)
+        steps = [None if meeting is None else paths[end].index(meeting) for end in (one, other)]
+        expected.append((one, other, meeting, *steps))
+    edges = frame(spark, parents.items(), node="int", parent="int")
+    assert_same_rows(ancestors.meeting_points(edges, frame(spark, pairs, one="int", other="int")), expected)
+
+
 def test_components_of_a_long_chain_a_star_and_noise(spark):
     chance = random.Random(5)
     chain = chance.sample(range(300), 300)
