@@ -22,7 +22,7 @@ from musterbook.plans.observations.responses import FEEDS
 from musterbook.plans.roster.cleaning import NUMBER_COLUMNS, is_valid_number
 from musterbook.sinks.tables import replace_table
 from musterbook.sources import exports
-from musterbook.sources.landing import landed_files
+from musterbook.sources.landing import landed_files, within_reach
 from musterbook.sources.tables import read_tables
 from musterbook.workspace import materialize, new_folder, stage
 
@@ -37,18 +37,20 @@ RUNS_PER_PASS = 1000
 
 @dataclass(frozen=True)
 class Downloads:
-    """What a set of runs downloaded: every request with its file's facts, and the roster records."""
+    """What a set of runs downloaded: every request with its file's facts, the roster records and the files."""
 
     requests: DataFrame
     rosters: DataFrame
+    files: DataFrame
 
     @classmethod
     def read(cls, requests: DataFrame, files: DataFrame) -> Self:
         """Resolve ``requests`` against the landed ``files``. If a run asks twice, the later answer counts."""
-        answers = exports.resolve_envelopes(last_per_key(requests, [*RUN, "week_start", "feed"], "request_id"))
+        answers = last_per_key(requests, [*RUN, "week_start", "feed"], "request_id")
         needed = F.col("feed").isin(RUN_FEEDS) & F.array_contains(open_weeks_of("run_at"), F.col("week_start"))
-        checked = stage(exports.check_downloads(answers, files).drop("record_count").withColumn("needed", needed))
-        rosters = stage(exports.roster_records(checked.where("needed").select(*exports.REQUEST, "file_path"), files))
+        resolved = stage(exports.resolve_envelopes(answers).withColumn("needed", needed))
+        files = within_reach(files, resolved)
+        rosters = stage(exports.roster_records(resolved.where("needed").select(*exports.REQUEST, "file_path"), files))
         complaints = [
             F.when(~is_valid_number(name), F.format_string(f"record %d has {name} %s", "record_no", name))
             for name in ("sap_id", *NUMBER_COLUMNS)
@@ -58,7 +60,8 @@ class Downloads:
             F.count("sap_id").alias("records_with_id"),
             F.min(F.when(F.isnotnull("sap_id"), F.coalesce(*complaints))).alias("complaint"),
         )
-        return cls(checked.join(contents, "request_id", "left").fillna(0, ["record_count", "records_with_id"]), rosters)
+        checked = exports.check_downloads(resolved, files).drop("record_count").join(contents, "request_id", "left")
+        return cls(materialize(checked.fillna(0, ["record_count", "records_with_id"])), rosters, files)
 
 
 def judge_runs(downloads: Downloads, history: DataFrame, tolerance: float = DRIFT_TOLERANCE) -> DataFrame:
@@ -72,13 +75,10 @@ def judge_runs(downloads: Downloads, history: DataFrame, tolerance: float = DRIF
         passes = _failure(run, baseline, tolerance).isNull()
         return F.array_append(faced, F.when(passes, run["next_baseline"]).otherwise(baseline))
 
-    runs = number_rows(materialize(_run_facts(downloads.requests)), ["unit_id"], ["run_at"])
-    longest = runs.agg(F.max(POSITION)).first()[0] or 1
     carried, judged = baselines(history), []
-    for first in range(1, longest + 1, RUNS_PER_PASS):
+    for runs in _in_passes(_run_facts(downloads.requests)):
         units = materialize(
-            runs.where(F.col(POSITION).between(first, first + RUNS_PER_PASS - 1))
-            .groupBy("unit_id")
+            runs.groupBy("unit_id")
             .agg(F.sort_array(F.collect_list(F.struct("run_at", "facts.*"))).alias("runs"))
             .join(carried, "unit_id", "left")
             .withColumn("faced", F.aggregate("runs", F.array("baseline"), advance))
@@ -131,6 +131,16 @@ def _run_facts(requests: DataFrame) -> DataFrame:
     return requests.groupBy(*RUN).agg(facts.alias("facts"))
 
 
+def _in_passes(runs: DataFrame) -> list[DataFrame]:
+    """The runs in parts, oldest first, of which none holds more than ``RUNS_PER_PASS`` of one unit."""
+    most = runs.groupBy("unit_id").count().agg(F.max("count")).first()[0] or 0
+    if most <= RUNS_PER_PASS:
+        return [runs]
+    numbered = stage(number_rows(runs, ["unit_id"], ["run_at"]))
+    starts = range(1, most + 1, RUNS_PER_PASS)
+    return [numbered.where(F.col(POSITION).between(start, start + RUNS_PER_PASS - 1)) for start in starts]
+
+
 def _failure(run: Column, baseline: Column, tolerance: float) -> Column:
     """The ``outcome`` and ``cause`` of a run's first failing check; null if it passes them all."""
     breaches = [

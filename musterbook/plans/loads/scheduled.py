@@ -61,10 +61,9 @@ def weekly_compliance_load(
     requests, earlier, links, targets = read_tables(
         spark, data_dir, "export_requests", "load_history", "org_link", "leader_targets"
     )
-    files = landed_files(spark, data_dir, landing_dir)
     logged = read_stored(spark, log_path, layouts.schema(RUN_LOG)).select(*RUN)
     due = requests.where(F.col("run_at") <= instant(run_at)) if run_at else requests
-    downloads = Downloads.read(lookup(due, logged, RUN, "anti"), files)
+    downloads = Downloads.read(lookup(due, logged, RUN, "anti"), landed_files(spark, data_dir, landing_dir))
 
     # Counts left by a job that stopped before its log must not become that same run's baseline.
     appended = read_stored(spark, history_path, earlier.schema)
@@ -76,7 +75,7 @@ def weekly_compliance_load(
     weeks, first_run = accepted.agg(F.collect_set("week_start"), F.min("run_at")).first()
     if weeks:
         chosen = _newest_downloads(accepted, table.read(weeks))
-        report = _report_from_files(chosen, downloads.rosters, files, employee_targets(links, targets))
+        report = _report_from_files(chosen, downloads, employee_targets(links, targets))
         table.upsert(version, report, UNIT_WEEK, keys=chosen)
         if warehouse_url:
             rows = table.read(weeks).select(*layouts.REPORT)
@@ -84,7 +83,7 @@ def weekly_compliance_load(
         append_history(_roster_counts(accepted), history_path, instant(first_run))
     append_new(outcomes, log_path, RUN)
     for outcome, runs in outcomes.where(F.isnotnull("cause")).groupBy("outcome").count().collect():
-        log.warning("%d runs stopped with %s; their causes are in %s", runs, outcome, log_path)
+        log.warning("runs stopped with %s: %d; see %s for the causes", outcome, runs, log_path)
     return table.read()
 
 
@@ -100,11 +99,11 @@ def _roster_counts(accepted: DataFrame) -> DataFrame:
     return rosters.select(*SNAPSHOT, "records_with_id").toDF(*UNIT_WEEK, "loaded_at", "record_count")
 
 
-def _report_from_files(chosen: DataFrame, rosters: DataFrame, files: DataFrame, targets: DataFrame) -> DataFrame:
+def _report_from_files(chosen: DataFrame, downloads: Downloads, targets: DataFrame) -> DataFrame:
     """The report from the ``chosen`` downloads. A feed's every record counts, whatever its date."""
-    roster = lookup(rosters, chosen.select("request_id"), ["request_id"], "semi")
+    roster = lookup(downloads.rosters, chosen.select("request_id"), ["request_id"], "semi")
     counts = (
-        exports.response_records(chosen, files, ["observer_id"])
+        exports.response_records(chosen, downloads.files, ["observer_id"])
         .groupBy(*SNAPSHOT, F.col("observer_id").alias("employee_id"))
         .agg(*count_per_feed())
     )

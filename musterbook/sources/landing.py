@@ -33,10 +33,21 @@ def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     return _as_landed(files, filesystem.qualified(spark, folder))
 
 
+def within_reach(files: DataFrame, resolved: DataFrame) -> DataFrame:
+    """The files whose paths sort between the first and the last that the ``resolved`` requests name.
+
+    Downloads land in dated folders, so the scan skips the files of all other days unopened.
+    """
+    first, last = resolved.agg(F.min("file_path"), F.max("file_path")).first()
+    return files.where(F.col("file_path").between(F.lit(first), F.lit(last)))
+
+
 def _as_landed(files: DataFrame, root: str) -> DataFrame:
-    is_workbook = F.lower("path").endswith(".xlsx")
+    # Only a filter on the metadata column, which is a URI, keeps Spark from opening a file.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    is_workbook = F.lower(path).endswith(".xlsx")
     return files.select(
-        F.substr("path", F.lit(len(root.rstrip("/")) + 2)).alias("file_path"),
+        F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("file_path"),
         from_epoch(F.unix_millis("modificationTime").cast("decimal(15,0)") / 1000).alias("modified_at"),
         F.when(~is_workbook, F.col("content").cast("string")).alias("csv_text"),
         F.when(is_workbook, F.col("content")).alias("workbook"),

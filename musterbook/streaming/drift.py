@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from musterbook import layouts
@@ -36,7 +37,8 @@ def raise_drift_alerts(history: DataFrame, output_dir: str, tolerance: float = D
             .where(has_drifted("previous_count", "record_count", tolerance))
             .withColumn("change_ratio", relative_change("previous_count", "record_count"))
         )
-        append_new(alerts, f"{output_dir}/alerts", HISTORY_KEY)
+        since_batch_began = F.col("loaded_at") >= batch.agg(F.min("loaded_at")).scalar()
+        append_new(alerts, f"{output_dir}/alerts", HISTORY_KEY, among=since_batch_began)
         last_counts.commit(version, last_per_key(counts, ["unit_id"], recording_order()))
 
     return running.for_each_batch(history.select(*COUNT), output_dir, check)

@@ -180,7 +180,7 @@ def _exports(chance: random.Random) -> tuple[list[dict], list[dict]]:
             if chance.random() < 0.004:
                 continue
             number = len(requests)
-            path = f"exports/unit {unit}/{feed} {number} {'(1)' if number else '[100% é]'}.csv"
+            path = f"exports/unit {unit}/{feed} {number} {'(1)' if number else '[100% é+]'}.csv"
             text = _roster_file(chance) if feed == "compliance" else _feed_file(chance)
             envelope = json.dumps({"help": {"url": "elsewhere"}, "url": path})
             if chance.random() < 0.01:

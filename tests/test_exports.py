@@ -5,9 +5,10 @@ from itertools import pairwise
 from pathlib import Path
 
 from musterbook.plans.exports import downloads, revisions
+from musterbook.sources.landing import read_landing_folder, within_reach
 from musterbook.streaming import ingest
 from tests import by_hand
-from tests.support import assert_same_rows, bag, dicts, read_rows, workbook
+from tests.support import assert_same_rows, bag, dicts, frame, read_rows, workbook
 
 APRIL, MAY = datetime(2024, 4, 1), datetime(2024, 5, 1)
 
@@ -66,6 +67,15 @@ def test_loose_files_read_like_packed_ones(spark, awkward_dir, tmp_path):
     assert_same_rows(revisions.workbook_table_load(spark, awkward_dir, landing), packed)
 
 
+def test_the_files_of_other_days_are_not_opened(spark, tmp_path):
+    days = [{"file_path": f"{day}/roster.csv", "csv_text": day} for day in ("04-11", "04-12", "04-13")]
+    files = read_landing_folder(spark, lay_out(days, tmp_path))
+    for other in ("04-11", "04-13"):
+        (tmp_path / other / "roster.csv").unlink()
+    resolved = frame(spark, [("04-12/roster.csv",), (None,)], file_path="string")
+    assert_same_rows(within_reach(files, resolved).select("csv_text"), [("04-12",)])
+
+
 def test_delta_compares_each_download_with_the_readable_one_before(spark, data_dir):
     expected = []
     feeds = {export: series for export, series in series_of(data_dir).items() if export[2] != "compliance"}
