@@ -1,5 +1,6 @@
 """The reporting calendar: weeks run from Monday through Sunday and stay open for three weeks."""
 
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column
@@ -33,6 +34,14 @@ def open_weeks_of(moment: ColumnOrName) -> Column:
     return F.array(*[F.date_sub(week_of(moment), 7 * back) for back in range(OPEN_WEEKS)])
 
 
+def in_weeks(mondays: Iterable[date], week: ColumnOrName = "week_start") -> Column:
+    """Whether ``week`` is one of ``mondays``.
+
+    They go to Spark as text, as PySpark cannot pass a date in the year 1, which unset clocks report.
+    """
+    return as_column(week).isin(*[F.lit(monday.isoformat()).cast("date") for monday in mondays])
+
+
 def week_end(monday: ColumnOrName) -> Column:
     """The Sunday of a week."""
     return F.date_add(monday, 6)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from musterbook import layouts
-from musterbook.functions.weeks import is_closed, week_of
+from musterbook.functions.weeks import in_weeks, is_closed, week_of
 from musterbook.sinks.tables import append_new, partitions_of
 from musterbook.sources.tables import read_stored
 from musterbook.streaming import running
@@ -39,7 +39,7 @@ def pass_versions_once(observations: DataFrame, output_dir: str) -> DataStreamWr
 
     def append(batch: DataFrame, _version: str) -> None:
         rows = batch.withColumn("landed_week", week_of("landed_at"))
-        same_weeks = F.col("landed_week").isin(partitions_of(rows, "landed_week"))
+        same_weeks = in_weeks(partitions_of(rows, "landed_week"), "landed_week")
         append_new(rows.distinct(), f"{output_dir}/versions", list(VERSION_KEY), ["landed_week"], same_weeks)
 
     return running.for_each_batch(versions.select(*VERSION), output_dir, append)

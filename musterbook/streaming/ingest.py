@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from musterbook import layouts
+from musterbook.functions.weeks import in_weeks
 from musterbook.plans.exports.downloads import EXPORT
 from musterbook.plans.loads.outcomes import RUN_FEEDS
 from musterbook.sinks.tables import append_new, partitions_of
@@ -67,7 +68,7 @@ def ingest_exports(files: DataFrame, resolved: DataFrame, output_dir: str) -> Da
         weeks = partitions_of(served, "week_start")
         if not weeks:
             return
-        same_weeks = F.col("week_start").isin(weeks)
+        same_weeks = in_weeks(weeks)
         logged = append_new(served, f"{output_dir}/downloads", ["request_id"], ["week_start"], same_weeks)
         newer = materialize(served.join(current_snapshots(logged.where(same_weeks)), "request_id", "semi"))
         for table, belongs, read_records in stages:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from musterbook import layouts
-from musterbook.functions.weeks import is_closed
+from musterbook.functions.weeks import in_weeks, is_closed
 from musterbook.plans.observations.responses import FEEDS, LEADER_WEEK, count_per_feed, dated_feed_rows
 from musterbook.plans.report.targets import employee_targets
 from musterbook.plans.report.weekly import build_report
@@ -50,7 +50,7 @@ def keep_report_current(
             totals = both.groupBy(*LEADER_WEEK).agg(*[F.sum(feed).alias(feed) for feed in FEEDS])
             counts.commit(version, counts.clustered(totals))
         if weeks and not report.has(version):
-            rows = build_report(roster.where(F.col("week_start").isin(weeks)), counts.read(weeks), targets)
+            rows = build_report(roster.where(in_weeks(weeks)), counts.read(weeks), targets)
             report.commit(version, report.clustered(rows), weeks)
 
     return running.for_each_batch(accepted, output_dir, restate)

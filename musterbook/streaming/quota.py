@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from musterbook import layouts
-from musterbook.functions.weeks import weeks_after
+from musterbook.functions.weeks import in_weeks, weeks_after
 from musterbook.operators.joins import lookup
 from musterbook.operators.ordering import GROUP_SIZE, POSITION, number_rows
 from musterbook.plans.observations.responses import LEADER_WEEK, credited_rows
@@ -36,7 +36,7 @@ def announce_quotas(observations: DataFrame, roster: DataFrame, output_dir: str)
         weeks = partitions_of(batch, "week_start")
         if not weeks or progress.has(version):
             return
-        touched = F.col("week_start").isin(weeks)
+        touched = in_weeks(weeks)
         announced = read_stored(spark, notices_path, layouts.schema(NOTICE)).where(touched)
         quotas = leader_weeks(roster.where(touched)).where(F.col("quota") >= 1).select(*QUOTA)
         responses = (

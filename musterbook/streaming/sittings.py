@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from musterbook import layouts
 from musterbook.functions.clock import epoch_seconds, instant
-from musterbook.functions.weeks import week_of
+from musterbook.functions.weeks import in_weeks, week_of
 from musterbook.operators.joins import lookup
 from musterbook.operators.runs import chain_intervals
 from musterbook.sinks.tables import append_new
@@ -60,8 +60,7 @@ def keep_sittings(observations: DataFrame, output_dir: str) -> DataStreamWriter:
         first, last, weeks = batch.agg(F.min("observed_at"), F.max("observed_at"), F.collect_set("week_start")).first()
         if not weeks or sittings.has(version):
             return
-        same_weeks = F.col("week_start").isin(weeks)
-        moments = append_new(batch.distinct(), f"{output_dir}/moments", MOMENT, ["week_start"], same_weeks)
+        moments = append_new(batch.distinct(), f"{output_dir}/moments", MOMENT, ["week_start"], in_weeks(weeks))
         near = (F.col("ended_at") + MAX_PAUSE >= instant(first)) & (F.col("started_at") - MAX_PAUSE <= instant(last))
         # Widen the span to hold those sittings whole. Any other that it cuts in two is not near.
         span = sittings.read().where(near).agg(F.min("started_at"), F.max("ended_at"), F.collect_set("week_start"))

@@ -8,7 +8,8 @@ from musterbook.plans.exports import downloads, revisions
 from musterbook.sources.landing import read_landing_folder, within_reach
 from musterbook.streaming import ingest
 from tests import by_hand
-from tests.support import assert_same_rows, bag, dicts, frame, read_rows, workbook
+from tests.awkward import FEED_HEADER
+from tests.support import assert_same_rows, bag, csv_file, dicts, frame, read_rows, workbook
 
 APRIL, MAY = datetime(2024, 4, 1), datetime(2024, 5, 1)
 
@@ -119,6 +120,18 @@ def test_ingest_stages_the_newest_readable_download(spark, data_dir, tmp_path):
     assert_newest_are_staged(spark, snapshots, data_dir, str(tmp_path))
 
 
+def test_an_unreadable_download_is_listed_and_displaces_nothing(spark, tables, tmp_path):
+    files = [("april.csv", APRIL, csv_file([FEED_HEADER, ["1"]])), ("may.csv", MAY, "<html>expired</html>")]
+    requests = [
+        (number, 1, run_at, APRIL.date(), "paired", f'{{"url": "{path}"}}')
+        for number, (path, run_at, _) in enumerate(files)
+    ]
+    data_dir = tables(export_requests=requests, landed_files=files)
+    snapshots = ingest.stream_export_ingest(spark, data_dir, output_dir=str(tmp_path))
+    assert_same_rows(snapshots.select("downloads", "file_path", "record_count"), [(1, "april.csv", 1)])
+    assert_same_rows(ingest.unreadable_files(spark, str(tmp_path)).select("file_path"), [("may.csv",)])
+
+
 def test_ingest_picks_up_loose_files_as_they_land(spark, awkward_dir, tmp_path):
     files, output_dir = read_rows(awkward_dir, "landed_files"), str(tmp_path / "out")
     for wave in (files[1::2], files[::2], []):

@@ -1,6 +1,7 @@
 """A stream's result depends neither on how its rows are batched nor on being stopped."""
 
 import random
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,3 +70,15 @@ def test_a_batch_may_stop_before_or_after_its_commit(spark, awkward_dir, tmp_pat
             run()
     land(2)
     assert_same_rows(run(), sql_rows(awkward_dir, plain_sql(JOBS[name])))
+
+
+@pytest.mark.parametrize("name", ["stream_observation_bursts", "stream_quota_reached"])
+def test_rows_from_an_unset_clock_do_not_block_a_stream(spark, tables, name):
+    times = [datetime.min, datetime(1969, 12, 31, 23, 59), datetime(2024, 1, 1), datetime.max] * 3
+    observations = [
+        {"response_id": number, "questionnaire_id": 5, "observer_id": 1, "observed_at": time, "landed_at": times[2]}
+        for number, time in enumerate(times)
+    ]
+    roster = [{"week_start": times[2].date(), "employee_id": 1, "expected_observations_per_week": 2}]
+    data_dir = tables(observations=observations, leader_roster=roster)
+    assert_same_rows(JOBS[name](spark, data_dir), sql_rows(data_dir, plain_sql(JOBS[name])))
