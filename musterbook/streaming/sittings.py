@@ -1,9 +1,9 @@
 """Sittings: runs of one observer's responses, each at most ten minutes after the one before."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -12,7 +12,7 @@ from musterbook.functions.clock import epoch_seconds, instant
 from musterbook.functions.weeks import in_weeks, week_of
 from musterbook.operators.joins import lookup
 from musterbook.operators.runs import chain_intervals
-from musterbook.sinks.tables import append_new
+from musterbook.sinks.tables import append_new, partitions_of
 from musterbook.sinks.versioned import VersionedTable
 from musterbook.streaming import running
 from musterbook.workspace import new_folder
@@ -53,23 +53,20 @@ def sittings_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 def keep_sittings(observations: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Store each batch's rows, and work out afresh the sittings that come near the time it spans."""
+    """Store each batch's rows, and work out afresh the sittings that come near the weeks it touches."""
     sittings = sittings_table(observations.sparkSession, output_dir)
 
     def update(batch: DataFrame, version: str) -> None:
-        first, last, weeks = batch.agg(F.min("observed_at"), F.max("observed_at"), F.collect_set("week_start")).first()
-        if not weeks or sittings.has(version):
+        touched = partitions_of(batch, "week_start")
+        if not touched or sittings.has(version):
             return
-        moments = append_new(batch.distinct(), f"{output_dir}/moments", MOMENT, ["week_start"], in_weeks(weeks))
-        near = (F.col("ended_at") + MAX_PAUSE >= instant(first)) & (F.col("started_at") - MAX_PAUSE <= instant(last))
-        # Widen the span to hold those sittings whole. Any other that it cuts in two is not near.
-        span = sittings.read().where(near).agg(F.min("started_at"), F.max("ended_at"), F.collect_set("week_start"))
-        earliest, latest, their_weeks = span.first()
-        start, end = instant(min(first, earliest or first)), instant(max(last, latest or last))
-        spanned = F.col("week_start").between(week_of(start), week_of(end)) & F.col("observed_at").between(start, end)
-        touched = {*weeks, *their_weeks}
-        rows = sittings.read(touched).where(~near).unionByName(find_sittings(moments.where(spanned)).where(near))
-        sittings.commit(version, sittings.clustered(rows), touched)
+        moments = append_new(batch.distinct(), f"{output_dir}/moments", MOMENT, ["week_start"], in_weeks(touched))
+        near = _near(touched)
+        # Read as many weeks as it takes to hold those sittings whole. Any other that gets cut is not near.
+        spanned = F.sequence("week_start", week_of("ended_at"), F.expr("INTERVAL 7 DAYS"))
+        weeks = {*touched, *partitions_of(sittings.read().where(near).select(F.explode(spanned).alias("week")), "week")}
+        fresh = find_sittings(moments.where(in_weeks(weeks))).where(near)
+        sittings.commit(version, sittings.clustered(sittings.read(weeks).where(~near).unionByName(fresh)), weeks)
 
     signed = observations.where(F.isnotnull("observer_id") & F.isnotnull("observed_at"))
     dated = signed.select(*MOMENT, week_of("observed_at").alias("week_start"))
@@ -84,3 +81,11 @@ def stream_observation_bursts(
     job = partial(keep_sittings, output_dir=output_dir)
     running.OBSERVATIONS.feed(spark, data_dir, job, landing_dir, output_dir)
     return sittings_table(spark, output_dir).read().where(F.col("responses") >= BURST_RESPONSES).drop("week_start")
+
+
+def _near(weeks: list[date]) -> Column:
+    """Whether a row in one of ``weeks`` could extend a sitting. The first test lets a scan skip old files."""
+    first, last = week_of(F.col("started_at") - MAX_PAUSE), week_of(F.col("ended_at") + MAX_PAUSE)
+    mondays = F.array(*[instant(week).cast("date") for week in weeks])
+    is_recent = F.col("ended_at") >= instant(min(weeks)) - MAX_PAUSE
+    return is_recent & (in_weeks(weeks) | F.exists(mondays, lambda monday: monday.between(first, last)))

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from musterbook import filesystem, layouts
 from musterbook.jobs import JOBS, plain_sql
 from musterbook.streaming import running
+from musterbook.streaming.sittings import MAX_PAUSE, stream_observation_bursts
 from tests.support import arrow_table, assert_same_rows, read_rows, sql_rows
 
 
@@ -82,3 +83,15 @@ def test_rows_from_an_unset_clock_do_not_block_a_stream(spark, tables, name):
     roster = [{"week_start": times[2].date(), "employee_id": 1, "expected_observations_per_week": 2}]
     data_dir = tables(observations=observations, leader_roster=roster)
     assert_same_rows(JOBS[name](spark, data_dir), sql_rows(data_dir, plain_sql(JOBS[name])))
+
+
+def test_a_late_row_joins_two_sittings_that_last_for_weeks(spark, tables, tmp_path):
+    start, count = datetime(2024, 1, 3), 5000
+    rows = [
+        {"response_id": number, "observer_id": 1, "observed_at": start + number * MAX_PAUSE} for number in range(count)
+    ]
+    (tmp_path / "landing").mkdir()
+    for name, batch in {"early": rows[:3000] + rows[3001:], "late": [rows[3000]]}.items():
+        pq.write_table(arrow_table(layouts.TABLES["observations"], batch), tmp_path / "landing" / f"{name}.parquet")
+        bursts = stream_observation_bursts(spark, tables(), str(tmp_path / "landing"), str(tmp_path / "out"))
+    assert_same_rows(bursts, [(1, start, rows[-1]["observed_at"], count)])
