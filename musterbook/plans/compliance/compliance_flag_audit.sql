@@ -1,3 +1,4 @@
+-- Find the weeks in which a leader's verdict contradicts the responses on record.
 WITH latest AS (
     SELECT * FROM observations
     QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY landed_at DESC) = 1

@@ -1,3 +1,4 @@
+-- Give weekly compliance rates for each supervisor, director and unit, and for the company.
 SELECT week_start,
        CASE grouping(unit_id, director, direct_supervisor)
             WHEN 7 THEN 'company' WHEN 3 THEN 'unit' WHEN 1 THEN 'director' ELSE 'supervisor' END AS tier,

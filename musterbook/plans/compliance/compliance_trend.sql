@@ -1,3 +1,4 @@
+-- Follow each unit's rate from week to week, with a four-week rolling rate and a rank among units.
 WITH weeks AS (
     SELECT unit_id, week_start, count(DISTINCT employee_id) AS decided,
            count(DISTINCT employee_id) FILTER (leader_compliance = '100%') AS compliant,

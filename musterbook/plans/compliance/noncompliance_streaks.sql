@@ -1,3 +1,4 @@
+-- Find each leader's unbroken runs of missed weeks, and mark those that are still going.
 WITH missed AS (
     SELECT employee_id, week_start,
            week_start - 7 * (row_number() OVER (PARTITION BY employee_id ORDER BY week_start))::INT AS island

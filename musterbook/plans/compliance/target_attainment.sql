@@ -1,3 +1,4 @@
+-- Measure each leader's listed weeks against the earlier, current and pandemic requirements.
 WITH latest AS (
     SELECT * FROM observations
     QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY landed_at DESC) = 1

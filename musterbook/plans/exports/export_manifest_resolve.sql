@@ -1,3 +1,4 @@
+-- Take each request's file location from its JSON envelope, and check that the file has landed.
 WITH parsed AS (
     SELECT *, CASE WHEN json_valid(envelope) THEN envelope END::JSON AS body FROM export_requests
 ), located AS (

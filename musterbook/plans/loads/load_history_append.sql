@@ -1,3 +1,4 @@
+-- Append a load's cleaned roster counts to the stored history, and return all of it.
 WITH grid AS (
     SELECT unit_id, TIMESTAMP '2024-03-24 23:00:00' AS loaded_at,
            unnest(['2024-03-04', '2024-03-11', '2024-03-18']::DATE[]) AS week_start

@@ -1,3 +1,4 @@
+-- Find outages of each unit's daily load, and the weeks that closed meanwhile and need a backfill.
 WITH gaps AS (
     SELECT *, lead(last_load_date) OVER (PARTITION BY unit_id ORDER BY last_load_date) AS next_load_date
     FROM (SELECT DISTINCT unit_id, loaded_at::DATE AS last_load_date FROM load_history)

@@ -1,3 +1,4 @@
+-- Give control totals for every unit and week: roster rows beside the latest recorded load.
 WITH seen AS (
     SELECT unit_id, week_start FROM leader_roster UNION SELECT unit_id, week_start FROM load_history
 ), grid AS (

@@ -1,3 +1,4 @@
+-- List the open weeks, with their labels and request dates, for every day on which a load ran.
 WITH offsets AS (
     SELECT run_date, unnest([0, 1, 2]) AS week_offset,
            unnest(['ThisWeek', 'LastWeek', 'WeekBeforeLast']) AS week_name

@@ -1,3 +1,4 @@
+-- Decide which units a run must block because an open week's roster size has drifted.
 WITH grid AS (
     SELECT unit_id, unnest(['2024-03-04', '2024-03-11', '2024-03-18']::DATE[]) AS week_start
     FROM (SELECT unit_id FROM leader_roster UNION SELECT unit_id FROM load_history)

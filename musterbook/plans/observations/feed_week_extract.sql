@@ -1,3 +1,4 @@
+-- Stage both feeds' rows of the open weeks, in one folder per feed and week.
 SELECT CASE questionnaire_id WHEN 5 THEN 'paired' ELSE 'pandemic' END AS feed,
        date_trunc('week', observed_at)::DATE AS week_start,
        * EXCLUDE (landed_at) REPLACE (if(isnan(duration_min), NULL, duration_min) AS duration_min)

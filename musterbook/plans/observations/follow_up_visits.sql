@@ -1,3 +1,4 @@
+-- Show for each response that asks for a follow-up when its worker was next observed, and how that went.
 WITH latest AS (
     SELECT * FROM observations
     QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY landed_at DESC) = 1

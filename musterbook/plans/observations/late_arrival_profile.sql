@@ -1,3 +1,4 @@
+-- Count how many of each week's responses first land in each open week, and how many too late.
 WITH earliest AS (
     SELECT * FROM observations
     QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY landed_at) = 1

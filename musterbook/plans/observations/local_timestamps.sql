@@ -1,3 +1,4 @@
+-- Show each observation time in the reporting zone, and whether it falls in another week there.
 WITH times AS (
     SELECT DISTINCT response_id, observed_at, timezone('America/Detroit', timezone('UTC', observed_at)) AS wall_clock
     FROM observations

@@ -1,3 +1,4 @@
+-- Rank the hazard classes with the most at-risk findings for each site and month.
 WITH latest AS (
     SELECT * FROM observations
     QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY landed_at DESC) = 1

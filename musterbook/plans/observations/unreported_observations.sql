@@ -1,3 +1,4 @@
+-- List the responses that earn nobody credit in the weekly report, each with the first reason.
 WITH latest AS (
     SELECT *, date_trunc('week', observed_at)::DATE AS week_start,
            min(landed_at) OVER (PARTITION BY response_id) AS first_landed_at

@@ -1,3 +1,4 @@
+-- Show how often and how recently each employee was observed, including those who never were.
 WITH latest AS (
     SELECT * FROM observations
     QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY landed_at DESC) = 1

@@ -1,3 +1,4 @@
+-- Number the runs of equal names in neighbouring rows of the org sheet.
 WITH neighbours AS (
     SELECT row_ord, full_name,
            lag(row_ord) OVER sheet = row_ord - 1 AND lower(lag(full_name) OVER sheet) = lower(full_name) AS as_above,

@@ -1,3 +1,4 @@
+-- Group the employee ids that share accounts, directly or through a chain, as rehires do.
 WITH RECURSIVE ties AS (
     SELECT DISTINCT employee_id, upper(user_id) AS account FROM org_link WHERE employee_id IS NOT NULL
 ), reach AS (

@@ -1,3 +1,4 @@
+-- Give everyone without an organisation name that of their nearest manager who has one.
 WITH RECURSIVE people AS (
     SELECT upper(user_id) AS user_key, upper(supervisor_id) AS supervisor_key, * FROM org_flat
     WHERE user_id IS NOT NULL

@@ -1,3 +1,4 @@
+-- Find the nearest manager that each observer shares with the worker they observed.
 WITH RECURSIVE people AS (
     SELECT upper(user_id) AS user_key, upper(supervisor_id) AS supervisor_key, * FROM org_flat
     WHERE user_id IS NOT NULL

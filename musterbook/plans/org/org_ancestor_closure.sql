@@ -1,3 +1,4 @@
+-- List every person with every manager above them, for roll-ups and access rules.
 WITH RECURSIVE people AS (
     SELECT upper(user_id) AS user_key, upper(supervisor_id) AS supervisor_key, * FROM org_flat
     WHERE user_id IS NOT NULL

@@ -1,3 +1,4 @@
+-- Follow every chain to its end, to find loops, broken links and wrongly stated levels.
 WITH RECURSIVE people AS (
     SELECT upper(user_id) AS user_key, upper(supervisor_id) AS supervisor_key, * FROM org_flat
     WHERE user_id IS NOT NULL

@@ -1,3 +1,4 @@
+-- Prepare the org sheet for reporting and replace the stored hierarchy table with it.
 WITH RECURSIVE named AS (
     SELECT *, CASE WHEN count(*) OVER namesakes = 1 THEN full_name
                    ELSE full_name || row_number() OVER (namesakes ORDER BY user_id NULLS LAST, row_ord)

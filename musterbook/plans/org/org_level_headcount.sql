@@ -1,3 +1,4 @@
+-- Count the rows under each supervisor in each level column of the flattened hierarchy.
 WITH RECURSIVE named AS (
     SELECT *, CASE WHEN count(*) OVER namesakes = 1 THEN full_name
                    ELSE full_name || row_number() OVER (namesakes ORDER BY user_id NULLS LAST, row_ord)

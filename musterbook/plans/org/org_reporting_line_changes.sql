@@ -1,3 +1,4 @@
+-- Find everyone whose chain of command changed between two downloads, even through a move higher up.
 WITH RECURSIVE old_people AS (
     SELECT upper(user_id) AS user_key, upper(supervisor_id) AS supervisor_key, * FROM org_previous
     WHERE user_id IS NOT NULL

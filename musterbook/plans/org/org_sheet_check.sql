@@ -1,3 +1,4 @@
+-- Give the new and the previous org download unique names, and sum up how they differ.
 WITH new_sheet AS (
     SELECT *, CASE WHEN count(*) OVER namesakes = 1 THEN full_name
                    ELSE full_name || row_number() OVER (namesakes ORDER BY user_id NULLS LAST, row_ord)

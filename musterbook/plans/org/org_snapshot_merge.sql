@@ -1,3 +1,4 @@
+-- Merge the new org download into the stored people table, which starts from the previous download.
 WITH old_people AS (
     SELECT upper(user_id) AS user_key, upper(supervisor_id) AS supervisor_key, * FROM org_previous
     WHERE user_id IS NOT NULL

@@ -1,3 +1,4 @@
+-- Total headcount and responses over each person's whole organisation, themself included.
 WITH RECURSIVE people AS (
     SELECT upper(user_id) AS user_key, upper(supervisor_id) AS supervisor_key, * FROM org_flat
     WHERE user_id IS NOT NULL

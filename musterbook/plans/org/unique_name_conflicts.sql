@@ -1,3 +1,4 @@
+-- Find the rows where the two ways of numbering disagree, or where a numbered name still collides.
 WITH named AS (
     SELECT *, CASE WHEN count(*) OVER namesakes = 1 THEN full_name
                    ELSE full_name || row_number() OVER (namesakes ORDER BY user_id NULLS LAST, row_ord)

@@ -1,3 +1,4 @@
+-- Title-case the org sheet's names, and flag and number namesakes wherever they stand.
 WITH numbered AS (
     SELECT row_ord, user_id, full_name,
            array_to_string([

@@ -1,3 +1,4 @@
+-- Profile the account ids of all four sheets: nulls, repeats, padding and ids the org sheet lacks.
 WITH sheets (table_name) AS (
     VALUES ('org_link'), ('leader_targets'), ('org_flat'), ('org_names')
 ), ids AS (

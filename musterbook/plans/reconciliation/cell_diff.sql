@@ -1,3 +1,4 @@
+-- Align both reports by period and name, and list each differing cell with both values.
 WITH stacked AS (
     SELECT * REPLACE (
                if(isnan(req_covid), NULL, req_covid) AS req_covid, if(isnan(req_jul), NULL, req_jul) AS req_jul,

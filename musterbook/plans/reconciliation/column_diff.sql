@@ -1,3 +1,4 @@
+-- Compare the reports' columns by name and type, with their missing and distinct values.
 WITH stacked AS (
     SELECT * REPLACE (
                if(isnan(req_covid), NULL, req_covid) AS req_covid, if(isnan(req_jul), NULL, req_jul) AS req_jul,

@@ -1,3 +1,4 @@
+-- Show by period and column how often the reports agree on an employee whom each lists once.
 WITH stacked AS (
     SELECT * REPLACE (
                if(isnan(req_covid), NULL, req_covid) AS req_covid, if(isnan(req_jul), NULL, req_jul) AS req_jul,

@@ -1,3 +1,4 @@
+-- List the rows that one report has and the other lacks, names aside.
 WITH stacked AS (
     SELECT * REPLACE (
                if(isnan(req_covid), NULL, req_covid) AS req_covid, if(isnan(req_jul), NULL, req_jul) AS req_jul,

@@ -1,3 +1,4 @@
+-- Decide for each period whether both reports hold exactly the same rows, equally often.
 WITH stacked AS (
     SELECT * REPLACE (
                if(isnan(req_covid), NULL, req_covid) AS req_covid, if(isnan(req_jul), NULL, req_jul) AS req_jul,

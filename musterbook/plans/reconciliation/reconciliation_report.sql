@@ -1,3 +1,4 @@
+-- Check the new process's report against the old one's, even if their columns or sizes differ.
 WITH stacked AS (
     SELECT * REPLACE (
                if(isnan(req_covid), NULL, req_covid) AS req_covid, if(isnan(req_jul), NULL, req_jul) AS req_jul,

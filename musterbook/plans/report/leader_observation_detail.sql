@@ -1,3 +1,4 @@
+-- List the observations behind each leader's week, with one empty row for a week without any.
 WITH listed AS (
     SELECT DISTINCT week_start, employee_id FROM leader_roster WHERE employee_id IS NOT NULL
 ), feeds AS (

@@ -1,3 +1,4 @@
+-- Trace each leader through their accounts to their targets, and show where the trail breaks.
 SELECT e.employee_id, upper(l.user_id) AS user_key,
        CASE WHEN l.employee_id IS NULL THEN 'no_link'
             WHEN t.user_id IS NULL THEN 'no_target'

@@ -1,3 +1,4 @@
+-- Show each current leader's responses in the three open weeks, with a rank in the unit.
 WITH latest AS (
     SELECT * FROM observations
     QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY landed_at DESC) = 1

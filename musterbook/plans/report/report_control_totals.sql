@@ -1,3 +1,4 @@
+-- Follow each week's rows from the raw roster and feeds to the report, for signing off a load.
 WITH recoded AS (
     SELECT *, CASE WHEN leader_compliance IN ('Indeterminate', '0%') THEN '0'
                    WHEN leader_compliance = '100%' THEN '1'

@@ -1,3 +1,4 @@
+-- List the published leader-weeks whose counts a run changes, and who thereby reaches their quota.
 WITH quotas AS (
     SELECT week_start, employee_id, max(expected_observations_per_week) AS quota FROM leader_roster
     WHERE week_start IN ('2024-03-04', '2024-03-11')

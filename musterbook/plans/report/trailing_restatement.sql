@@ -1,3 +1,4 @@
+-- Perform the runs of the given dates in order and return the published table.
 WITH recoded AS (
     SELECT *, CASE WHEN leader_compliance IN ('Indeterminate', '0%') THEN '0'
                    WHEN leader_compliance = '100%' THEN '1'

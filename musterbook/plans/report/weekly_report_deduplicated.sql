@@ -1,3 +1,4 @@
+-- Count each leader's responses once, and show how far repeated rows inflate the reported count.
 WITH latest AS (
     SELECT * FROM observations
     QUALIFY row_number() OVER (PARTITION BY response_id ORDER BY landed_at DESC) = 1

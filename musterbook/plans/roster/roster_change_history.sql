@@ -1,3 +1,4 @@
+-- Turn weekly snapshots into dated versions of each leader's title, supervisor and director.
 WITH states AS (
     SELECT employee_id, week_start, job_title, direct_supervisor, director FROM leader_roster
     WHERE employee_id IS NOT NULL

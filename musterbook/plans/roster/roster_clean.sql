@@ -1,3 +1,4 @@
+-- Clean the roster into the staged roster table, and quarantine the rows that do not pass.
 WITH recoded AS (
     SELECT *, CASE WHEN leader_compliance IN ('Indeterminate', '0%') THEN '0'
                    WHEN leader_compliance = '100%' THEN '1'

@@ -1,3 +1,4 @@
+-- Quarantine the roster rows that lack an id or a valid number, and count each distinct fault.
 WITH cells AS (
     SELECT unit_id, week_start, employee_id,
            unnest(['actual_weeks_compliant', 'expected_weeks_compliant', 'leader_compliance']) AS column_name,

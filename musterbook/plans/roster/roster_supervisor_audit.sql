@@ -1,3 +1,4 @@
+-- Check the supervisor named on each leader's latest roster against the org sheet.
 WITH people AS (
     SELECT upper(user_id) AS user_key, upper(supervisor_id) AS supervisor_key, * FROM org_flat
     WHERE user_id IS NOT NULL

@@ -1,3 +1,4 @@
+-- Count who stayed, returned, joined and left each unit between one export and the next.
 WITH listed AS (
     SELECT DISTINCT unit_id, week_start, employee_id FROM leader_roster WHERE employee_id IS NOT NULL
 ), exports AS (

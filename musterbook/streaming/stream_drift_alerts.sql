@@ -1,3 +1,4 @@
+-- Raise an alert whenever a unit's newly recorded roster count has drifted from its previous one.
 WITH counts AS (
     SELECT unit_id, loaded_at, week_start, record_count,
            lag(record_count) OVER (PARTITION BY unit_id ORDER BY loaded_at, week_start DESC) AS previous_count

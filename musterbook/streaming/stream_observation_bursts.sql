@@ -1,3 +1,4 @@
+-- Detect sittings of three or more responses, a sign of form-filling or of a shared sign-in.
 WITH moments AS (
     SELECT observer_id, observed_at, response_id,
            observed_at - lag(observed_at) OVER (PARTITION BY observer_id ORDER BY observed_at) AS pause

@@ -1,3 +1,4 @@
+-- Announce the moment at which each leader's landed responses reach the week's quota.
 WITH quotas AS (
     SELECT week_start, employee_id, max(expected_observations_per_week) AS quota FROM leader_roster GROUP BY ALL
 ), credits AS (

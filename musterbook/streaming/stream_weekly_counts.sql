@@ -1,3 +1,4 @@
+-- Keep paired and pandemic counts per observer and week up to date, however late rows land.
 SELECT date_trunc('week', observed_at)::DATE AS week_start, observer_id,
        count(*) FILTER (questionnaire_id = 5) AS paired, count(*) FILTER (questionnaire_id = 11) AS pandemic,
        max(landed_at) AS last_landed_at
