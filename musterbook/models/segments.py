@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from musterbook.functions.text import has_text
 from musterbook.plans.observations.responses import latest_versions
+from musterbook.session import run_together
 from musterbook.sources.tables import read_table
 from musterbook.workspace import materialize
 
@@ -45,7 +46,8 @@ def observer_segments(spark: SparkSession, data_dir: str, segments: int = 4) ->
         return observers.withColumn("segment_no", F.lit(0))
     scores = [(F.col(name) - mean) / (deviation or 1) for name, (mean, deviation) in zip(HABITS, moments)]
     points = observers.withColumn("features", array_to_vector(F.array(*scores)))
-    models = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points) for seed in range(STARTS)]
+    starts = [KMeans(k=segments, seed=seed, maxIter=50, tol=0.01) for seed in range(STARTS)]
+    models = run_together(spark, lambda start: start.fit(points), starts)
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = [tuple(centre) for centre in best.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])

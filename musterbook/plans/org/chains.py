@@ -8,6 +8,7 @@ from musterbook.operators.ancestors import meeting_points
 from musterbook.operators.joins import lookup
 from musterbook.plans.observations.responses import FEEDS, count_per_feed, feed_rows, latest_versions
 from musterbook.plans.org.people import employee_accounts, people, reporting_lines
+from musterbook.session import run_together
 from musterbook.sources.tables import read_table, read_tables
 
 
@@ -63,14 +64,15 @@ def org_subtree_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def org_reporting_line_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find everyone whose chain of command changed between two downloads, even through a move higher up."""
-    old, new = (
-        forest.paths_to_top(reporting_lines(people(read_table(spark, data_dir, table)))).select(
-            F.col("node").alias("user_key"), F.slice("path", 2, F.size("path")).alias(chain)
-        )
-        for table, chain in (("org_previous", "old_chain"), ("org_flat", "new_chain"))
-    )
+
+    def chains(table: str) -> DataFrame:
+        paths = forest.paths_to_top(reporting_lines(people(read_table(spark, data_dir, table))))
+        return paths.select("node", F.slice("path", 2, F.size("path")))
+
+    old, new = run_together(spark, chains, ["org_previous", "org_flat"])
+    both = old.toDF("user_key", "old_chain").join(new.toDF("user_key", "new_chain"), "user_key")
     same_places = F.zip_with("old_chain", "new_chain", lambda before, after: before.eqNullSafe(after))
-    changed = old.join(new, "user_key").where(F.col("old_chain") != F.col("new_chain"))
+    changed = both.where(F.col("old_chain") != F.col("new_chain"))
     return changed.withColumn("first_change", F.array_position(same_places, False).cast("int"))
 
 

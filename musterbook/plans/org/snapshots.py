@@ -10,6 +10,7 @@ from musterbook.operators.compare import Comparison
 from musterbook.operators.joins import side_by_side
 from musterbook.plans.org.names import NAME_ROW, with_unique_names
 from musterbook.plans.org.people import people
+from musterbook.session import run_together
 from musterbook.sinks.tables import replace_table
 from musterbook.sinks.versioned import VersionedTable
 from musterbook.sources.tables import read_as_it_is, read_table
@@ -34,10 +35,8 @@ def org_sheet_check(spark: SparkSession, data_dir: str, output_dir: str | None =
     went. The cells that differ are written to the table ``differing_cells``.
     """
     output_dir = output_dir or new_folder(spark, "org_sheet_check")
-    new, old = (
-        materialize(with_unique_names(read_as_it_is(spark, data_dir, name, NAME_ROW)))
-        for name in ("org_flat", "org_previous")
-    )
+    downloads = [read_as_it_is(spark, data_dir, name, NAME_ROW) for name in ("org_flat", "org_previous")]
+    new, old = run_together(spark, lambda sheet: materialize(with_unique_names(sheet)), downloads)
     sheets = Comparison(new, old, ignore=["row_ord"])
     if sheets.one_sided:
         log.warning("columns in only one of the org downloads: %s", ", ".join(sheets.one_sided))

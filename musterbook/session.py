@@ -1,7 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -34,3 +36,13 @@ def is_local(spark: SparkSession) -> bool:
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which a shuffle spreads its rows."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def run_together(spark: SparkSession, step: Callable, arguments: Iterable) -> list:
+    """The results of ``step`` for each argument, run at the same time and in the caller's job group.
+
+    Steps made of many short stages leave most executors idle when they run one after another.
+    """
+    with ThreadPoolExecutor() as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(step), argument) for argument in arguments]
+    return [run.result() for run in runs]

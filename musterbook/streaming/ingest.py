@@ -10,6 +10,8 @@ from musterbook import layouts
 from musterbook.functions.weeks import in_weeks
 from musterbook.plans.exports.downloads import EXPORT
 from musterbook.plans.loads.outcomes import RUN_FEEDS
+from musterbook.plans.observations.responses import FEEDS
+from musterbook.session import run_together
 from musterbook.sinks.tables import append_new, partitions_of
 from musterbook.sinks.versioned import VersionedTable
 from musterbook.sources import exports
@@ -24,6 +26,10 @@ STAGED = {
     "staged_rosters": {**REQUEST, "record_no": "bigint", **dict.fromkeys(exports.ROSTER_HEADERS, "string")},
     "staged_responses": {**REQUEST, "record_no": "bigint", **layouts.RESPONSE},
 }
+STAGED_FROM = {
+    "staged_rosters": ([layouts.ROSTER_FEED], exports.roster_records),
+    "staged_responses": (FEEDS, exports.response_records),
+}
 
 
 def download_log(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -54,11 +60,7 @@ def ingest_exports(files: DataFrame, resolved: DataFrame, output_dir: str) -> Da
     Each file is seen once, so its request must be on record by the time it lands.
     """
     spark = files.sparkSession
-    is_roster = F.col("feed") == layouts.ROSTER_FEED
-    stages = [
-        (staged_table(spark, output_dir, "staged_rosters"), is_roster, exports.roster_records),
-        (staged_table(spark, output_dir, "staged_responses"), ~is_roster, exports.response_records),
-    ]
+    tables = {name: staged_table(spark, output_dir, name) for name in STAGED}
 
     def ingest(batch: DataFrame, version: str) -> None:
         # Several steps read the files, and small files are slow to open.
@@ -71,10 +73,13 @@ def ingest_exports(files: DataFrame, resolved: DataFrame, output_dir: str) -> Da
         same_weeks = in_weeks(weeks)
         logged = append_new(served, f"{output_dir}/downloads", ["request_id"], ["week_start"], same_weeks)
         newer = materialize(served.join(current_snapshots(logged.where(same_weeks)), "request_id", "semi"))
-        for table, belongs, read_records in stages:
-            if not table.has(version):
-                records = read_records(newer, batch).select(*table.schema.names)
-                table.upsert(version, records, EXPORT, keys=newer.where(belongs))
+
+        def restage(name: str) -> None:
+            table, (feeds, read_records) = tables[name], STAGED_FROM[name]
+            records = read_records(newer, batch).select(*table.schema.names)
+            table.upsert(version, records, EXPORT, keys=newer.where(F.col("feed").isin(feeds)))
+
+        run_together(spark, restage, [name for name, table in tables.items() if not table.has(version)])
 
     csv_files = files.where(F.isnotnull("csv_text")).select("file_path", "csv_text")
     return running.for_each_batch(csv_files, output_dir, ingest)
