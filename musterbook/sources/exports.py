@@ -31,6 +31,7 @@ ROSTER_HEADERS = {
     "leader_compliance": "Leader Compliance",
 }
 QUOTA_HEADER = "Expected Observations Per Week"
+USUAL_WIDTH = len(ROSTER_HEADERS) + 1
 # The third header of both observation feeds.
 OBSERVER_HEADER = "Observer Employee ID"
 
@@ -85,11 +86,14 @@ def roster_records(resolved: DataFrame, files: DataFrame) -> DataFrame:
         .where(_is_roster(F.col("header")))
         .select("file_path", "csv_text", F.array(*places).cast("array<int>").alias("places"))
     )
+    # Spark's own parser is the faster one, but needs to know how many fields to expect.
+    usual, is_usual = [f"field{place}" for place in range(USUAL_WIDTH)], F.array_max("places") <= USUAL_WIDTH
     values = F.transform("places", lambda place: csv_text.unless_missing(F.try_element_at("fields", place)))
     named = [F.col("values")[index].alias(name) for index, name in enumerate(ROSTER_HEADERS)]
     return (
         _records(resolved.where(_wants_roster()), rosters)
-        .withColumn("fields", csv_text.fields("record"))
+        .withColumn("leading", csv_text.leading_fields("record", usual))
+        .withColumn("fields", F.when(is_usual, F.array("leading.*")).otherwise(csv_text.fields("record")))
         # Naming the fields twice keeps Spark from splitting the record anew for every place.
         .withColumn("values", F.when(F.size("fields") > 0, values))
         .select(*resolved.columns, "record_no", *named)

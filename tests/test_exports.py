@@ -8,7 +8,7 @@ from musterbook.plans.exports import downloads, revisions
 from musterbook.sources.landing import read_landing_folder, within_reach
 from musterbook.streaming import ingest
 from tests import by_hand
-from tests.awkward import FEED_HEADER
+from tests.awkward import FEED_HEADER, ROSTER_HEADER
 from tests.support import assert_same_rows, bag, csv_file, dicts, frame, read_rows, workbook
 
 APRIL, MAY = datetime(2024, 4, 1), datetime(2024, 5, 1)
@@ -51,6 +51,16 @@ def test_roster_scan_reads_what_python_reads_and_lists_the_rest(spark, data_dir,
     assert {row.request_id for row in spark.read.parquet(f"{tmp_path}/failed_requests").collect()} == asked - served
 
 
+def test_roster_columns_are_found_by_header_however_far_to_the_right(spark, tables):
+    header = [*(f"Extra {number}" for number in range(40)), *reversed(ROSTER_HEADER)]
+    file = ("wide.csv", APRIL, csv_file([header, [f'"{title}",' for title in header], ["NA"] * 45]))
+    request = (1, 1, APRIL, APRIL.date(), "compliance", '{"url": "wide.csv"}')
+    data_dir = tables(export_requests=[request], landed_files=[file])
+    expected = expected_rosters(data_dir)
+    assert expected[0][4:6] == ('"Name",', '"Sap ID",')
+    assert_same_rows(downloads.roster_export_scan(spark, data_dir), expected)
+
+
 def test_observation_scan_reads_what_python_reads(spark, data_dir):
     expected = [
         (download["request_id"], number, *export_of(download), *record)
