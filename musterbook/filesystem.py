@@ -34,6 +34,14 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def rename(spark: SparkSession, location: str, new_location: str) -> None:
+    """Give a file or folder a name that nothing has yet."""
+    system, path = _locate(spark, location)
+    _, new_path = _locate(spark, new_location)
+    if system.exists(new_path) or not system.rename(path, new_path):
+        raise PublishError(f"could not rename {location} to {new_location}")
+
+
 def read_text(spark: SparkSession, location: str) -> str:
     """The content of a small text file."""
     system, path = _locate(spark, location)
