@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.llm.tasks import ids_and_texts
+from musterbook.workspace import stage
 
 # What tells documents apart even where ids are null or repeated: the id and a checksum of the text.
 DOCUMENT = ["doc_id", "checksum"]
@@ -11,6 +12,8 @@ DOCUMENT = ["doc_id", "checksum"]
 # The most rows, of a few numbers each, that are sent to every executor.
 BROADCAST_ROWS = 2_000_000
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def checksum() -> Column:
     """The second part of ``DOCUMENT``."""
@@ -43,3 +46,14 @@ def in_fold(fold: int, folds: int) -> Column:
 def block_of(blocks: Column | int, *key: Column | str) -> Column:
     """One of ``blocks`` numbers, spread evenly over the values of ``key`` and the same on every retry."""
     return F.pmod(F.xxhash64(*key), F.lit(blocks))
+
+
+def stage_and_release(rows: DataFrame) -> DataFrame:
+    """Stage ``rows`` and have Spark free their shuffle files at once, so that a job's steps do not add up on disk."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return stage(rows)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)

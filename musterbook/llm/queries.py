@@ -3,10 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.llm.decontamination import find_leaks
+from musterbook.llm.frames import in_fold
+from musterbook.llm.language import fit_language_model, identify_languages
 from musterbook.llm.license_templates import BASE_PHRASES
 from musterbook.llm.licenses import scan_licenses
 from musterbook.llm.lines import dedup_lines
+from musterbook.llm.minhash import Similarity
+from musterbook.llm.near_duplicates import group_near_duplicates
+from musterbook.llm.packing import pack_documents
 from musterbook.llm.search import top_inner_products
+from musterbook.llm.substrings import remove_repeats
+from musterbook.llm.toxicity import fit_toxicity_model, score_toxicity
 from musterbook.llm.warc import index_captures, read_records, write_archives
 from musterbook.sources.tables import read_as_it_is
 from musterbook.workspace import new_folder
@@ -43,12 +51,61 @@ def warc_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     return index_captures(read_records(spark, folder)).drop("n_segments")
 
 
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never saw the labels of the fifth that is ``held_out``."""
+    docs, held_out = _documents(spark, sf_dir), in_fold(0, 5)
+    model = fit_toxicity_model(docs, read_as_it_is(spark, sf_dir, "labels", ["doc_id", "toxic"]).where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of near copies, linked at a Jaccard index of 0.85 over three-word shingles."""
+    return group_near_duplicates(_documents(spark, sf_dir), Similarity(shingle_words=3, threshold=0.85))
+
+
+def substring_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document lies in 200-byte strings that occur twice, and a digest of what remains."""
+    return remove_repeats(_documents(spark, sf_dir), min_bytes=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the quarter that is ``held_out``."""
+    docs, held_out = _documents(spark, sf_dir), in_fold(2, 4)
+    identified = identify_languages(docs, fit_language_model(docs.where(~held_out)))
+    n_spans = F.size("spans").cast("bigint").alias("n_spans")
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", n_spans)
+
+
 def top_k_search(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every embedding whose id is divisible by 50, the five others with the greatest inner product."""
     vectors = read_as_it_is(spark, sf_dir, "embeddings", ["vec_id", "embedding"])
     return top_inner_products(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, scale=256.0)
 
 
+def best_fit_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document goes, in sequences of 512 to 8,192 tokens."""
+    return pack_documents(_documents(spark, sf_dir)).drop("checksum")
+
+
+def benchmark_decontamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each document leaks benchmark items, which ones, and the greatest share of one that it has in order."""
+    benchmark = read_as_it_is(spark, sf_dir, "benchmark", ["item_id", "text"])
+    return find_leaks(_documents(spark, sf_dir), benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("bigint").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.lcs_share"), F.lit(0.0)).alias("score"),
+    )
+
+
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document without the three-line windows that stand earlier in the corpus."""
     return dedup_lines(_documents(spark, sf_dir), window=3)
