@@ -40,6 +40,7 @@ _HIDDEN, _CHARACTER_SIZE, _WORD_SIZE, _EMBEDDING_BITS = 12, 6, 4, 13
 _STEM_BYTES = 6
 # Evidence is the log odds ratio of a word, shrunk by this many imagined average texts, beyond a floor of noise.
 _PRIOR_TEXTS, _NOISE_FLOOR = 10.0, 0.8
+_UNEXPLAINED = 0.1
 _WINDOWS_AT_ONCE = 384
 _SAMPLED_WORD_BYTES = 64
 
@@ -217,6 +218,14 @@ def _sample_bags(docs: DataFrame, examples: DataFrame, lexicon: Lexicon, documen
     return [[row.bag for row in rows if row.label == label and row.bag] for label in (0, 1)]
 
 
+def _error(chances: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """The gradient of the log loss by the logit, allowing that some toxic labels have no sign in the text.
+
+    Without that allowance the network would learn harmless words by heart to explain such labels.
+    """
+    return chances - labels * chances / (chances + _UNEXPLAINED * (1 - chances))
+
+
 def _fit_network(bags: list[list[Texts]], lexicon: Lexicon, steps: int, half_batch: int = 16) -> Parameters:
     """Fit on batches with equally many texts of each label, then shift the bias to the labels' true odds."""
     random = np.random.default_rng(0)
@@ -239,7 +248,7 @@ def _fit_network(bags: list[list[Texts]], lexicon: Lexicon, steps: int, half_bat
         inputs = np.hstack([present.embed(network)[local], evidence[cell_labels, cells]])
         forward = gru.ForwardPass(network, inputs, layout, training=True)
         worst, by_logit = _greatest(forward.logits, offsets(sizes[drawn])), np.zeros(len(windows))
-        by_logit[worst] = gru.sigmoid(forward.logits[worst]) - labels
+        by_logit[worst] = _error(gru.sigmoid(forward.logits[worst]), labels)
         gradients, by_input = forward.backward(by_logit)
         optimizer.descend(gradients | present.gradients(sum_rows(by_input[:, :-2], local, len(distinct))))
     network["bias"] += np.log(lexicon.toxic_share / (1 - lexicon.toxic_share))
