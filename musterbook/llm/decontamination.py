@@ -35,7 +35,7 @@ class LeakRules:
     """
 
     rank: int = 64
-    min_cosine: float = 0.5
+    min_cosine: float = 0.6
     min_weight: float = 0.5
     min_lcs: float = 0.6
     min_lcs_with_answer: float = 0.3

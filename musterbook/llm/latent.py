@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from musterbook.llm.arrays import LETTERS_AND_DIGITS, buckets, offsets, owners, ranges, split_words
 from musterbook.llm.tasks import Texts, map_columns, slices
 
-# A passage is two blocks of words, and a new one starts at every block.
+# A passage is two blocks of words, and a new one starts at every block. A term counts once per block,
+# so that a stammered word cannot outweigh the rest.
 BLOCK_WORDS = 16
 PASSAGE_WORDS = 2 * BLOCK_WORDS
 
@@ -89,34 +90,38 @@ def cut_passages(texts: Texts) -> Passages:
     block_starts = offsets(per_text + (counts > 0))
     blocks = np.full((block_starts[-1], BLOCK_WORDS), _PADDING)
     blocks.reshape(-1)[ranges(block_starts[:-1] * BLOCK_WORDS, counts)] = terms_of(hashes)
+    blocks.sort(axis=1)
+    blocks[:, 1:][blocks[:, 1:] == blocks[:, :-1]] = _PADDING
     text, number = owners(per_text), ranges(0, per_text)
     return Passages(hashes, words.bounds, blocks, block_starts[text] + number, text, number * BLOCK_WORDS)
 
 
-def fit_latent_space(corpus: DataFrame, focus: DataFrame, rank: int = 64) -> LatentSpace:
-    """The space of all passages of the ``text`` of ``corpus`` and of ``focus``.
+def fit_latent_space(corpus: DataFrame, focus: DataFrame, rank: int = 64, focus_weight: float = 2.0) -> LatentSpace:
+    """The space of all passages, each of unit length, in the ``text`` of ``corpus`` and of ``focus``.
 
-    The ``focus`` passages together weigh as much as the corpus. Otherwise the leading directions
-    would hold only common words, and not those by which the sought passages are recognised.
+    The ``focus`` passages together weigh ``focus_weight`` times the corpus. Otherwise the leading
+    directions would hold only common words, and not those by which the sought passages are recognised.
     """
     in_corpus, in_focus = (_sum_over(texts, _passages_with_term, 1, "bigint")[:, 0] for texts in (corpus, focus))
     frequencies = in_corpus + in_focus
     idf = np.log((frequencies[_PADDING] + 2) / (frequencies + 1)).astype(np.float32)
     idf[_PADDING] = 0
+    probes = np.random.default_rng(0).standard_normal((_TERMS, rank + _OVERSAMPLING), np.float32)
+    weighted = probes * idf[:, None]
 
-    def test_matrix() -> np.ndarray:
-        return np.random.default_rng(0).standard_normal((_TERMS, rank + _OVERSAMPLING), np.float32)
+    def sketch_part(passages: Passages) -> np.ndarray:
+        return passages.transposed_times(passages.times(weighted) / passages.times(idf[:, None] ** 2))
 
-    def sketch_of(texts: DataFrame, passages: int) -> np.ndarray:
-        weighted = test_matrix() * idf[:, None]
-        total = _sum_over(texts, lambda part: part.transposed_times(part.times(weighted)), weighted.shape[1], "float")
-        return total * idf[:, None] / max(passages, 1)
+    def mean_sketch(texts: DataFrame, passages: int) -> np.ndarray:
+        return _sum_over(texts, sketch_part, probes.shape[1], "float") * idf[:, None] / max(passages, 1)
 
-    sketch = sketch_of(corpus, in_corpus[_PADDING]) + sketch_of(focus, in_focus[_PADDING])
-    scales, axes = np.linalg.eigh(test_matrix().T @ sketch)
+    sketch = mean_sketch(corpus, in_corpus[_PADDING]) + focus_weight * mean_sketch(focus, in_focus[_PADDING])
+    scales, axes = np.linalg.eigh(probes.T @ sketch)
     solid = scales > 1e-6 * scales.max()
-    basis, values, _ = np.linalg.svd(sketch @ (axes[:, solid] / np.sqrt(scales[solid])), full_matrices=False)
-    return LatentSpace(idf, values[:rank], np.ascontiguousarray(basis[:, :rank], np.float32))
+    root = sketch @ (axes[:, solid] / np.sqrt(scales[solid]))
+    squares, axes = np.linalg.eigh(root.T @ root)
+    values = np.sqrt(squares[::-1][:rank])
+    return LatentSpace(idf, values, (root @ (axes[:, ::-1][:, :rank] / values)).astype(np.float32))
 
 
 def _passages_with_term(passages: Passages) -> np.ndarray:
