@@ -6,6 +6,7 @@ method (Halko, Martinsson and Tropp, "Finding Structure with Randomness", 2011).
 a fixed number of terms, so neither the sketch nor the space grows with the corpus.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,6 +27,8 @@ _TERM_BITS = 15
 _PADDING = 1 << _TERM_BITS
 _TERMS = _PADDING + 1
 _OVERSAMPLING = 8
+# Typographic quotes, dashes and spaces (U+2000 to U+203F) in UTF-8.
+_PUNCTUATION = re.compile(rb"\xe2\x80.")
 
 
 class Passages(NamedTuple):
@@ -83,8 +86,8 @@ def terms_of(hashes: np.ndarray) -> np.ndarray:
 
 
 def cut_passages(texts: Texts) -> Passages:
-    """Passages that cover every word of ``texts``. Case (A-Z) and punctuation are ignored."""
-    words = split_words(texts, LETTERS_AND_DIGITS)
+    """Passages that cover every word of ``texts``. Case and punctuation are ignored."""
+    words = split_words([text if text.isascii() else _folded(text) for text in texts], LETTERS_AND_DIGITS)
     hashes, counts = words.hashes(), words.counts()
     per_text = np.maximum((counts - 1) // BLOCK_WORDS, counts > 0)
     block_starts = offsets(per_text + (counts > 0))
@@ -124,6 +127,10 @@ def fit_latent_space(corpus: DataFrame, focus: DataFrame, rank: int = 64, focus_
     return LatentSpace(idf, values, (root @ (axes[:, ::-1][:, :rank] / values)).astype(np.float32))
 
 
+def _folded(text: bytes) -> bytes:
+    return _PUNCTUATION.sub(b" ", text.decode(errors="replace").casefold().encode())
+
+
 def _passages_with_term(passages: Passages) -> np.ndarray:
     """How many passages hold each term. The padding term counts all passages."""
     terms = np.sort(passages.terms().astype(np.int32), axis=1)
