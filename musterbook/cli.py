@@ -27,6 +27,9 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
         for parameter in options(job):
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+            if parameter.name == "fail_on_stop":
+                # A scheduler learns of a stopped run only through the exit status.
+                command.set_defaults(fail_on_stop=True)
     return parser
 
 
@@ -58,5 +61,4 @@ def _option(parameter: inspect.Parameter) -> dict:
         option["nargs"] = "+"
     if parameter.default is inspect.Parameter.empty:
         return option | {"required": True}
-    shown = " ".join(map(str, parameter.default)) if "nargs" in option else parameter.default
-    return option | {"default": parameter.default, "help": None if shown is None else f"default: {shown}"}
+    return option | {"default": parameter.default, "help": None if parameter.default is None else "default: %(default)s"}

@@ -17,6 +17,10 @@ class UnreadableInputError(MusterbookError):
     """A file that the job cannot do without is damaged."""
 
 
+class StoppedRunError(MusterbookError):
+    """A check has stopped some unit's run. All other units were finished first."""
+
+
 class PublishError(MusterbookError):
     """A table does not hold what was just sent to it."""
 

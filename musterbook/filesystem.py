@@ -3,6 +3,7 @@
 import uuid
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from musterbook.errors import CommitConflictError, PublishError
@@ -38,6 +39,7 @@ def rename(spark: SparkSession, location: str, new_location: str) -> None:
     """Give a file or folder a name that nothing has yet."""
     system, path = _locate(spark, location)
     _, new_path = _locate(spark, new_location)
+    system.mkdirs(new_path.getParent())
     if system.exists(new_path) or not system.rename(path, new_path):
         raise PublishError(f"could not rename {location} to {new_location}")
 
@@ -50,16 +52,24 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
-    """Make a small text file appear whole or not at all, by renaming a hidden draft.
+    """Make a small text file appear whole or not at all. Of writers that race for a name, exactly one succeeds.
 
-    An existing file is never replaced. HDFS refuses the rename itself; elsewhere a check precedes it.
+    A finished draft gets the name by a hard link on a mounted file system, and elsewhere by a rename,
+    which HDFS refuses if the name is taken. Object stores that imitate a rename by checking and
+    copying cannot decide a race, so runs that write one table must not overlap there.
     """
     system, draft = _locate(spark, f"{folder}/_{uuid.uuid4().hex}")
     _, path = _locate(spark, f"{folder}/{name}")
     with closing(system.create(draft, False)) as stream:
         stream.write(bytearray(text.encode()))
-    if not system.exists(path) and system.rename(draft, path):
-        return
-    if system.exists(path):
-        raise CommitConflictError(f"{folder} already holds {name}")
-    raise PublishError(f"could not publish {name} in {folder}")
+    try:
+        if system.getUri().getScheme() == "file":
+            spark._jvm.java.nio.file.Files.createLink(*[system.pathToFile(end).toPath() for end in (path, draft)])
+        elif system.exists(path) or not system.rename(draft, path):
+            raise PublishError(f"could not publish {name} in {folder}")
+    except (Py4JJavaError, PublishError) as error:
+        if system.exists(path):
+            raise CommitConflictError(f"{folder} already holds {name}") from error
+        raise
+    finally:
+        system.delete(draft, False)

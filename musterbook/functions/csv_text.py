@@ -5,8 +5,6 @@ the line breaks inside quoted fields of CRLF files. Exports differ in header and
 file to file, so they are cut into records by an expression instead, in the JVM and without a shuffle.
 """
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,13 +29,12 @@ def header(text: ColumnOrName) -> Column:
 
 def fields(record: ColumnOrName) -> Column:
     """All fields of a record, however many, unquoted and untrimmed."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    return F.transform(written, _unquoted)
+    return F.transform(written_fields(record), unquoted)
 
 
-def leading_fields(record: ColumnOrName, names: Iterable[str]) -> Column:
-    """A record's first fields as a struct of texts with these ``names``; null where it ends early."""
-    return F.from_csv(record, ", ".join(f"`{name}` string" for name in names), {"escape": '"', "lineSep": "\n"})
+def written_fields(record: ColumnOrName) -> Column:
+    """All fields of a record as they are written, for callers that need only some of them :func:`unquoted`."""
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
 
 
 def unless_missing(field: Column) -> Column:
@@ -45,6 +42,7 @@ def unless_missing(field: Column) -> Column:
     return F.when(~field.isin(*MISSING_MARKS), field)
 
 
-def _unquoted(field: Column) -> Column:
+def unquoted(field: Column) -> Column:
+    """The text of a written field."""
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.like('"%"'), inner).otherwise(field)

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 
 from musterbook.models import bands, hazards, linkage, risk, segments, volumes
 from musterbook.plans.compliance import leaders, rates
-from musterbook.plans.exports import downloads, revisions
-from musterbook.plans.loads import guard, history, outcomes, scheduled
+from musterbook.plans.exports import checklists, downloads, revisions
+from musterbook.plans.loads import execution, guard, history, outcomes, scheduled
 from musterbook.plans.observations import coverage, sketches, store, timeliness
 from musterbook.plans.org import accounts, chains, hierarchy, names, snapshots
 from musterbook.plans.publishing import files, warehouse
@@ -23,6 +23,7 @@ Job = Callable[..., DataFrame]
 SUBJECTS: dict[str, list[Job]] = {
     "The scheduled load": [
         scheduled.weekly_compliance_load,
+        execution.load_execution_log,
         outcomes.weekly_load_outcomes,
         guard.volume_drift_guard,
         history.load_history_append,
@@ -36,6 +37,7 @@ SUBJECTS: dict[str, list[Job]] = {
         downloads.observation_export_scan,
         downloads.export_restatement_delta,
         downloads.export_layout_changes,
+        checklists.checklist_answer_rates,
         revisions.workbook_table_load,
         revisions.target_master_upsert,
     ],
@@ -50,6 +52,7 @@ SUBJECTS: dict[str, list[Job]] = {
     "The weekly report": [
         weekly.weekly_report,
         restatement.trailing_restatement,
+        restatement.workbook_report_refresh,
         commits.publish_run,
         commits.concurrent_run_publish,
         controls.report_control_totals,
@@ -83,6 +86,7 @@ SUBJECTS: dict[str, list[Job]] = {
     ],
     "The org sheet": [
         hierarchy.org_hierarchy_build,
+        hierarchy.org_workbook_build,
         hierarchy.org_level_headcount,
         hierarchy.inherited_org_names,
         names.unique_names,
@@ -154,6 +158,6 @@ def needs_arguments(job: Job) -> bool:
 
 
 def plain_sql(job: Job) -> str | None:
-    """DuckDB SQL for a job's result under its default arguments; None if SQL cannot state it."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    """DuckDB SQL for the result of a job, under its default arguments or those of its example; None if there is none."""
+    path = Path(inspect.getfile(JOBS.get(job.__name__, job))).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

@@ -106,6 +106,7 @@ TABLES = {
         "csv_text": "string",
         "workbook": "binary",
     },
+    "org_workbooks": {"file_path": "string", "modified_at": "timestamp_ntz", "workbook": "binary"},
     "report_script": {"row_ord": "bigint", **REPORT},
     "report_legacy": {"row_ord": "bigint", **REPORT, "pandemic": "int", "remark": "string"},
 }

@@ -42,8 +42,8 @@ def scratch_files(folder: str) -> Iterator[fs.FileSystem]:
         system.delete_dir(own)
 
 
-def repeated_spans(strings: list[bytes], length: int, files: fs.FileSystem) -> list[tuple[int, int, int]]:
-    """Each run of positions whose next ``length`` bytes also start elsewhere: its string, start and covered end."""
+def repeated_spans(strings: list[np.ndarray], length: int, files: fs.FileSystem) -> list[tuple[int, int, int]]:
+    """Each run of positions whose next ``length`` symbols also start elsewhere: its string, start and covered end."""
     longest_first = sorted(range(len(strings)), key=lambda number: -len(strings[number]))
     ordered = [strings[number] for number in longest_first]
     sizes = np.array([len(string) for string in ordered])
@@ -57,14 +57,15 @@ def repeated_spans(strings: list[bytes], length: int, files: fs.FileSystem) -> l
     return list(zip(*[column.tolist() for column in spans]))
 
 
-def build_transform(strings: list[bytes], limit: int, files: fs.FileSystem) -> tuple[np.ndarray, np.ndarray]:
+def build_transform(strings: list[np.ndarray], limit: int, files: fs.FileSystem) -> tuple[np.ndarray, np.ndarray]:
     """The transform of ``strings``, given longest first, and each row's prefix shared with the row above.
 
-    Symbols are ranks among the bytes that occur; 0 ends a string and matches nothing. Common prefixes
-    are counted up to ``limit``. A string joins when the passes reach its length, so all end together.
+    Strings are arrays of small integers, and the transform holds their ranks; 0 ends a string and
+    matches nothing. Common prefixes are counted up to ``limit``. A string joins when the passes
+    reach its length, so all end together.
     """
-    sizes, data = np.array([len(string) for string in strings]), np.frombuffer(b"".join(strings), np.uint8)
-    totals = np.bincount(data, minlength=256)
+    sizes, data = np.array([len(string) for string in strings]), np.concatenate(strings)
+    totals = np.bincount(data)
     alphabet = 1 + np.count_nonzero(totals)
     kind = np.min_scalar_type(max(alphabet - 1, limit + 1))
     preceding = np.zeros((sizes[0] + 1, len(strings)), kind)

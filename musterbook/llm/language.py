@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.errors import SetupError
@@ -118,25 +118,28 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of ``examples``; rows without a letter or a language are left out.
 
     The lexicon is counted over all examples and keeps the ``lexicon_words`` commonest words. The
-    weights are fitted on a bounded sample: ``sample_chars`` characters from each of at most
-    ``sample_documents`` texts per language, chosen by hash. Without examples, every text is ``und``.
+    weights are fitted on a bounded sample: ``sample_chars`` characters from each of about
+    ``sample_documents`` distinct texts per language, chosen by hash, and never from more than that many
+    per language in all. Without examples, every text is ``und``.
     """
     examples = examples.where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}")).select("text", "lang")
-    sizes = dict(examples.groupBy("lang").count().orderBy("lang").limit(MAX_LANGUAGES + 1).collect())
+    tally = F.count("*").alias("texts"), F.approx_count_distinct("text").alias("distinct")
+    sizes = examples.groupBy("lang").agg(*tally).orderBy("lang").limit(MAX_LANGUAGES + 1).collect()
     if len(sizes) > MAX_LANGUAGES:
         raise SetupError(f"a language model tells at most {MAX_LANGUAGES} languages apart")
-    languages = list(sizes) or [UNDETERMINED]
+    languages = [size.lang for size in sizes] or [UNDETERMINED]
     classes = len(languages)
     examples = examples.select("text", (F.array_position(F.lit(languages), F.col("lang")) - 1).alias("label"))
     uses = F.aggregate("counts", F.lit(0).cast("bigint"), lambda total, count: total + count)
     counted = count_documents(examples, classes, LETTERS, lambda words: [words.hashes()])
     keys, counts = strongest_keys(counted.where(uses >= _MIN_LEXICON_TEXTS), uses, lexicon_words, classes)
-    entries = _lexicon_entries(counts / np.array(list(sizes.values()) or [1]))
+    entries = _lexicon_entries(counts / np.array([size.texts for size in sizes] or [1]))
     model = LanguageModel(
         languages, keys, entries, np.zeros((1 << _FEATURE_BITS, classes), np.float32), np.zeros((classes, classes))
     )
     if classes > 1:
-        _fit_weights(model, *_sample(examples, sample_documents, sample_chars))
+        rates = [sample_documents / size.distinct for size in sizes]
+        _fit_weights(model, *_sample(examples, rates, classes * sample_documents, sample_chars))
     return model
 
 
@@ -178,12 +181,14 @@ def _lexicon_entries(rates: np.ndarray) -> np.ndarray:
     return np.append(1 + rates.argmax(axis=1) * (len(_PURITY_STEPS) + 1) + purity, 0).astype(np.uint64)
 
 
-def _sample(examples: DataFrame, documents: int, chars: int) -> tuple[Words, np.ndarray]:
-    draw = F.xxhash64("text")
-    start = F.pmod(draw, F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
-    stretches = examples.select("label", draw.alias("draw"), F.substring("text", start, chars).cast("binary").alias("text"))
-    turn = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    rows = sorted(stretches.withColumn("turn", turn).where(F.col("turn") <= documents).collect())
+def _sample(examples: DataFrame, rates: list[float], most: int, chars: int) -> tuple[Words, np.ndarray]:
+    """A stretch of each text that is drawn at its label's rate. The others never leave the task that reads them."""
+    hashed = F.xxhash64("text")
+    draw = (hashed / 2.0**64 + 0.5) / F.lit(rates)[F.col("label")]
+    start = F.pmod(hashed, F.greatest(F.length("text") - chars + 1, F.lit(1))).cast("int") + 1
+    stretch = F.substring("text", start, chars).cast("binary").alias("text")
+    drawn = examples.where(draw <= 1).select(draw.alias("draw"), "label", stretch).distinct()
+    rows = drawn.orderBy("draw", "label").limit(most).collect()
     return split_words([bytes(row.text) for row in rows], LETTERS), np.array([row.label for row in rows])
 
 

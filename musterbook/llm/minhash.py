@@ -59,7 +59,7 @@ class CirculantMinHash:
 
     def sketch(self, texts: Texts) -> tuple[list[int], list[bytes], pa.Array]:
         """Each text's number of shingles, a 128-bit digest of its set, and the bucket of each of its bands."""
-        sets, bands = _hashed_sets(texts, self.similarity.shingle_words), self.similarity.bands
+        sets, bands = hashed_sets(texts, self.similarity.shingle_words), self.similarity.bands
         signatures = np.array([self.signature(shingles) for shingles in sets], np.uint64).reshape(len(sets), bands, -1)
         keys = mix(np.arange(1, bands + 1, dtype=np.uint64))
         for row in range(self.similarity.band_rows):
@@ -96,7 +96,7 @@ def exact_groups(texts: Texts, similarity: Similarity) -> np.ndarray:
     return firsts
 
 
-def _hashed_sets(texts: Texts, size: int) -> list[np.ndarray]:
+def hashed_sets(texts: Texts, size: int) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted 64-bit hashes."""
     words = split_words(texts, NOT_SPACE)
     rolling = hashes = words.hashes()

@@ -5,19 +5,23 @@ named after its least member, its hub, and all buckets of one hub form a neighbo
 holds every candidate pair of those buckets. Neighbourhoods are verified in blocks of bounded size
 that give back at most one link per member.
 
-A large group of near copies is connected by those blocks alone, in linear work. Only members still
-outside their neighbourhood's main component are then compared with all its blocks, so that no link is lost.
+A large group of near copies is connected by those blocks alone, in linear work. Where a
+neighbourhood of several blocks is left in several components, a link may still lie between two
+blocks. Linked sets must share one of their rarest shingles, so those members are bucketed again by
+these, and the members outside each new neighbourhood's main component meet all its blocks.
 """
 
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.llm.frames import block_of, stage_and_release, unused_name
-from musterbook.llm.minhash import CirculantMinHash, Similarity, exact_groups
-from musterbook.llm.tasks import describe_texts, ids_and_texts, map_rows
+from musterbook.llm.arrays import owners
+from musterbook.llm.frames import DOCUMENT, block_of, checksum, stage_and_release, unused_name
+from musterbook.llm.minhash import CirculantMinHash, Similarity, exact_groups, hashed_sets
+from musterbook.llm.tasks import describe_texts, ids_and_texts, map_columns, map_rows, slices
 from musterbook.operators.components import connected_components
 from musterbook.operators.joins import lookup
 from musterbook.session import shuffle_width
@@ -42,13 +46,17 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity | None = None,
     originals = usable.groupBy("digest").agg(F.min("doc_id").alias("other"))
     copies = lookup(usable.select("doc_id", "digest"), originals, ["digest"], "inner")
     copies = stage_and_release(copies.where(F.col("doc_id") != F.col("other")))
-    members = _neighbourhoods(usable.join(copies, ["doc_id", "digest"], "anti"), docs, block_places)
+    distinct = usable.join(copies, ["doc_id", "digest"], "anti")
+    banded = distinct.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
+    members = _neighbourhoods(banded, F.count("*") > 1, ids_and_texts(docs), block_places)
     links = _verify(_blocks(members), similarity).unionByName(copies.drop("digest"))
     components = connected_components(links, "doc_id", "other")
     grouped = _with_component(sketches.select("doc_id", "n_shingles"), "doc_id", components)
-    crowded = _with_component(members.where(F.col("blocks") > 1), "doc_id", components)
-    if not crowded.isEmpty():
-        bridges = _verify(_strays_against_blocks(crowded, block_places), similarity)
+    unsettled = _unsettled(_with_component(members.where(F.col("blocks") > 1), "doc_id", components))
+    if not unsettled.isEmpty():
+        texts = unsettled.select("doc_id", "text", "component_id")
+        suspects = _neighbourhoods(_rarest_shingles(unsettled, similarity), _is_split(), texts, block_places)
+        bridges = _verify(_strays_against_blocks(suspects, block_places), similarity)
         grouped = _with_component(grouped, "component_id", connected_components(bridges, "doc_id", "other"))
     return grouped.select("doc_id", "n_shingles", "component_id", F.equal_null("doc_id", "component_id").alias("kept"))
 
@@ -63,17 +71,51 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None)
     return numbered.where((F.col(turn) == 1) | F.isnull("doc_id")).to(docs.schema)
 
 
-def _neighbourhoods(distinct: DataFrame, docs: DataFrame, block_places: int) -> DataFrame:
-    """Each ``hub`` with its members' ids, texts and ``places``, itself included, and its number of ``blocks``."""
-    places = F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE).alias("places")
-    banded = distinct.select("doc_id", places, F.explode("buckets").alias("bucket"))
-    hubs = banded.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias("size"))
-    shared = lookup(banded, hubs.where(F.col("size") > 1), ["bucket"], "inner")
-    members = stage_and_release(shared.groupBy("hub", "doc_id").agg(F.max("places").alias("places")))
+def _neighbourhoods(entries: DataFrame, matters: Column, texts: DataFrame, block_places: int) -> DataFrame:
+    """The ``texts`` of the members of each ``hub``, itself included, with their ``places`` and its ``blocks``.
+
+    ``entries`` puts documents in buckets, and the aggregate ``matters`` picks the buckets to verify.
+    """
+    hubs = entries.groupBy("bucket").agg(F.min("doc_id").alias("hub"), matters.alias("matters")).where("matters")
+    members = lookup(entries, hubs, ["bucket"], "inner").select("hub", "doc_id", "n_shingles").distinct()
+    members = stage_and_release(members).withColumn("places", F.ceil(F.col("n_shingles") / _SHINGLES_PER_PLACE))
     sizes = members.groupBy("hub").agg(F.ceil(F.sum("places") / block_places).alias("blocks"))
-    seats = F.collect_list(F.struct("hub", "places", "blocks")).alias("seats")
+    seats = F.collect_list(F.struct("hub", "n_shingles", "places", "blocks")).alias("seats")
     candidates = lookup(members, sizes, ["hub"], "inner").groupBy("doc_id").agg(seats)
-    return stage_and_release(ids_and_texts(docs).join(candidates, "doc_id")).select("doc_id", "text", F.inline("seats"))
+    return stage_and_release(texts.join(candidates, "doc_id")).select(*texts.columns, F.inline("seats"))
+
+
+def _is_split() -> Column:
+    return F.min("component_id") < F.max("component_id")
+
+
+def _unsettled(crowded: DataFrame) -> DataFrame:
+    """Each member of a neighbourhood with several components, and the ``smallest`` set that it could meet there."""
+    hubs = crowded.groupBy("hub").agg(F.min("n_shingles").alias("smallest"), _is_split().alias("is_split"))
+    members = lookup(crowded, hubs.where("is_split"), ["hub"], "inner")
+    documents = members.groupBy("doc_id", "component_id", "n_shingles", "text")
+    return stage_and_release(documents.agg(F.min("smallest").alias("smallest")))
+
+
+def _rarest_shingles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each document with so many of its rarest shingles, as ``bucket``, that the others are too few for a link."""
+
+    def list_shingles(batches):
+        for rows, texts in slices(batches):
+            sets = hashed_sets(texts, similarity.shingle_words)
+            repeated = rows.drop_columns("text").take(owners([len(shingles) for shingles in sets]))
+            yield *repeated.columns, np.concatenate(sets).view(np.int64)
+
+    size, threshold = F.col("n_shingles"), similarity.threshold
+    overlap = F.floor(F.greatest(threshold * size, threshold / (1 + threshold) * (size + F.col("smallest"))))
+    enough = (size - overlap + 1).alias("enough")
+    documents = unsettled.select("doc_id", checksum().alias("checksum"), "component_id", size, enough, "text")
+    layout = "doc_id bigint, checksum int, component_id bigint, n_shingles bigint, enough bigint, bucket bigint"
+    shingles = map_columns(documents, list_shingles, layout)
+    counted = lookup(shingles, shingles.groupBy("bucket").count(), ["bucket"], "inner")
+    rarity = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("count", "bucket"))
+    rarest = counted.withColumn("rarity", rarity).where((F.col("rarity") <= F.col("enough")) & (F.col("count") > 1))
+    return stage_and_release(rarest.select("doc_id", "component_id", "n_shingles", "bucket"))
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -82,18 +124,19 @@ def _blocks(members: DataFrame) -> DataFrame:
     return members.select("hub", F.explode(blocks).alias("block"), F.lit(0).alias("stray_block"), "doc_id", "text")
 
 
-def _strays_against_blocks(crowded: DataFrame, block_places: int) -> DataFrame:
-    """Each block of members outside the main component beside each block of all members, under their components' ids."""
-    parts = crowded.groupBy("hub", "component_id").agg(F.sum("places").alias("places"))
-    split = parts.groupBy("hub").agg(
+def _strays_against_blocks(members: DataFrame, block_places: int) -> DataFrame:
+    """Each block of members outside the main component beside each block of all members, named by component."""
+    parts = members.groupBy("hub", "component_id").agg(F.sum("places").alias("places"))
+    hubs = parts.groupBy("hub").agg(
         F.max(F.struct("places", "component_id")).component_id.alias("main"),
         F.ceil((F.sum("places") - F.max("places")) / block_places).alias("stray_blocks"),
     )
-    members = lookup(crowded, split.where(F.col("stray_blocks") > 0), ["hub"], "inner")
+    members = lookup(members, hubs, ["hub"], "inner")
     strays = members.where(F.col("component_id") != F.col("main"))
     hosts = members.withColumn("stray_block", F.explode(_every("stray_blocks"))).withColumn("block", _own("blocks"))
     guests = strays.withColumn("block", F.explode(_every("blocks"))).withColumn("stray_block", _own("stray_blocks"))
-    return hosts.unionByName(guests).select(*_TILE, F.col("component_id").alias("doc_id"), "text")
+    tiles = hosts.unionByName(guests.where(F.col("block") != _own("blocks")))
+    return tiles.select(*_TILE, F.col("component_id").alias("doc_id"), "text")
 
 
 def _every(blocks: str) -> Column:

@@ -21,24 +21,30 @@ from musterbook.session import shuffle_width
 _TILE = ["query_block", "row_block"]
 # Far beyond any score that fits 64 bits, and small enough for squares to stay finite.
 _LARGEST_COMPONENT = 1e100
+# What a row costs in a tree besides its components, counted in components.
+_ROW_OVERHEAD = 16
 
 
 def top_inner_products(
-    queries: DataFrame, rows: DataFrame, k: int = 5, scale: float = 256.0, block_rows: int = 8192
+    queries: DataFrame, rows: DataFrame, k: int = 5, scale: float = 256.0, block_values: int = 2_000_000
 ) -> DataFrame:
     """Each query's ``k`` best rows: ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. Each component x becomes floor(``scale`` * x), and
     the score is the integer inner product, held within 64 bits. Ties go to the smaller id, and a
-    row never answers the query of its own id.
+    row never answers the query of its own id. A block holds about ``block_values`` components at most.
 
     Rows with a null id, a null vector or a null or non-finite component take no part. A shorter
     vector counts as padded with zeros. Of rows that share an id, the least vector stands for all.
     Other columns are ignored.
     """
     queries, rows = _usable(queries), _usable(rows)
-    query_blocks, row_blocks = (max(1, math.ceil(side.count() / block_rows)) for side in (queries, rows))
+    values = F.sum(F.size("embedding") + _ROW_OVERHEAD)
+    query_size, row_size = (side.agg(values).first()[0] or 1 for side in (queries, rows))
     tasks = shuffle_width(rows.sparkSession)
+    # Each side is copied once per block of the other, so blocks are as large as still keeps every task busy.
+    query_blocks = math.ceil(query_size / block_values)
+    row_blocks = math.ceil(max(row_size / block_values, min(tasks / query_blocks, 8 * row_size / block_values)))
 
     def dealt(side: DataFrame, own: str, blocks: int, other: str, other_blocks: int):
         everywhere = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(other_blocks - 1)))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from musterbook.functions.clock import instant
@@ -16,8 +16,6 @@ MIN_TRAINING_ROWS = 30
 WIDTH = 2.5
 # A steady unit may still gain or lose this share of its leaders, or this many.
 MIN_SHARE, MIN_ROWS = 0.05, 2
-# However the level moves, the band stays within this share of the unit's median training count.
-MAX_DEPARTURE = 0.35
 
 
 def load_count_bands(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 26)) -> DataFrame:
@@ -44,16 +42,9 @@ def load_count_bands(spark: SparkSession, data_dir: str, cutoff: date = date(202
         )
         .where(F.col("training_rows") >= MIN_TRAINING_ROWS)
     )
-    median, centre = F.col("median"), F.coalesce("level", "median")
+    centre = F.coalesce("level", "median")
     reach = F.greatest(WIDTH * F.col("stray"), MIN_SHARE * F.abs(centre), F.lit(MIN_ROWS))
-
-    def anchored(bound: Column) -> Column:
-        leeway = MAX_DEPARTURE * F.abs(median)
-        return F.least(F.greatest(bound, median - leeway), median + leeway)
-
-    bands = levels.join(units, "unit_id").select(
-        *unit_week, anchored(centre - reach).alias("band_low"), anchored(centre + reach).alias("band_high")
-    )
+    bands = levels.join(units, "unit_id").withColumns({"band_low": centre - reach, "band_high": centre + reach})
     return (
         lookup(history.where(~is_past), bands, unit_week, "inner")
         .select(*HISTORY_KEY, count, "band_low", "band_high")

@@ -10,9 +10,9 @@ from musterbook.operators.ordering import with_previous
 from musterbook.plans.observations.responses import FEEDS
 from musterbook.sinks.tables import replace_table
 from musterbook.sources import exports
-from musterbook.sources.landing import landed_files
+from musterbook.sources.landing import Landing, open_landing
 from musterbook.sources.tables import read_table
-from musterbook.workspace import new_folder, stage
+from musterbook.workspace import materialize, new_folder
 
 EXPORT = ["unit_id", "week_start", "feed"]
 
@@ -20,64 +20,67 @@ EXPORT = ["unit_id", "week_start", "feed"]
 def export_manifest_resolve(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Take each request's file location from its JSON envelope, and check that the file has landed."""
     resolved = exports.resolve_envelopes(read_table(spark, data_dir, "export_requests"))
-    checked = exports.check_downloads(resolved, landed_files(spark, data_dir, landing_dir))
+    checked = open_landing(spark, data_dir, landing_dir).with_sizes(resolved)
     status = exports.why_no_file().otherwise("found")
     return checked.select("request_id", *EXPORT, "file_path", status.alias("status"), "size_bytes")
 
 
-def scan_rosters(requests: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:
+def scan_rosters(requests: DataFrame, landing: Landing, output_dir: str) -> DataFrame:
     """The records of all roster downloads. Requests without a readable file go to ``failed_requests``."""
-    readable = _report_failures(requests.where(F.col("feed") == layouts.ROSTER_FEED), files, output_dir)
-    records = exports.roster_records(readable, files)
+    resolved = exports.resolve_envelopes(requests.where(F.col("feed") == layouts.ROSTER_FEED))
+    records = _report_failures(exports.read_downloads(resolved, landing, rosters=True), output_dir)
     return records.select("request_id", "record_no", "unit_id", "week_start", *exports.ROSTER_HEADERS)
 
 
-def scan_observations(requests: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:
+def scan_observations(requests: DataFrame, landing: Landing, output_dir: str) -> DataFrame:
     """The records of all feed downloads. Requests without a readable file go to ``failed_requests``."""
-    readable = _report_failures(requests.where(F.col("feed").isin(FEEDS)), files, output_dir)
-    return exports.response_records(readable, files).select("request_id", "record_no", *EXPORT, *layouts.RESPONSE)
+    downloads = exports.read_downloads(feed_requests(requests), landing, responses=layouts.RESPONSE)
+    return _report_failures(downloads, output_dir).select("request_id", "record_no", *EXPORT, *layouts.RESPONSE)
+
+
+def feed_requests(requests: DataFrame) -> DataFrame:
+    """The requests for the two observation feeds, resolved."""
+    return exports.resolve_envelopes(requests.where(F.col("feed").isin(FEEDS)))
 
 
 def roster_export_scan(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Read every roster file that an envelope names, whatever the order of its columns."""
-    requests, files = read_table(spark, data_dir, "export_requests"), landed_files(spark, data_dir, landing_dir)
-    return scan_rosters(requests, files, output_dir or new_folder(spark, "roster_export_scan"))
+    requests, landing = read_table(spark, data_dir, "export_requests"), open_landing(spark, data_dir, landing_dir)
+    return scan_rosters(requests, landing, output_dir or new_folder(spark, "roster_export_scan"))
 
 
 def observation_export_scan(
     spark: SparkSession, data_dir: str, landing_dir: str | None = None, output_dir: str | None = None
 ) -> DataFrame:
     """Read and type every file of the two observation feeds that an envelope names."""
-    requests, files = read_table(spark, data_dir, "export_requests"), landed_files(spark, data_dir, landing_dir)
-    return scan_observations(requests, files, output_dir or new_folder(spark, "observation_export_scan"))
+    requests, landing = read_table(spark, data_dir, "export_requests"), open_landing(spark, data_dir, landing_dir)
+    return scan_observations(requests, landing, output_dir or new_folder(spark, "observation_export_scan"))
 
 
 def export_restatement_delta(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Show which responses each download adds, withdraws or changes against the readable one before it."""
-    requests, files = read_table(spark, data_dir, "export_requests"), landed_files(spark, data_dir, landing_dir)
-    readable = (
-        _checked(requests.where(F.col("feed").isin(FEEDS)), files)
-        .where(F.col("status") == "readable")
-        .withColumn("download", F.struct("request_id", "file_path"))
-    )
-    both_files = F.posexplode(F.array("previous.file_path", "file_path")).alias("is_newer", "file_path")
+    requests, landing = read_table(spark, data_dir, "export_requests"), open_landing(spark, data_dir, landing_dir)
+    downloads = exports.read_downloads(feed_requests(requests), landing, responses=layouts.RESPONSE)
+    readable = materialize(downloads.headers.select(*exports.REQUEST))
+    pair = ["previous_request_id", "request_id"]
     sides = (
-        with_previous(readable, EXPORT, ["run_at", "request_id"], "download", "previous")
-        .where(F.isnotnull("previous"))
-        .select("request_id", F.col("previous.request_id").alias("previous_request_id"), *EXPORT, both_files)
+        with_previous(readable, EXPORT, ["run_at", "request_id"], "request_id", "previous_request_id")
+        .where(F.isnotnull("previous_request_id"))
+        .select(*pair, F.posexplode(F.array(*pair)).alias("is_newer", "download"))
     )
     response = ["request_id", "response_id", "previous_request_id", *EXPORT]
+    content = [name for name in layouts.RESPONSE if name != "response_id"]
     # Notes can be long, so only their digest is shuffled.
-    content = [F.sha2(name, 256) if name == "notes" else name for name in layouts.RESPONSE if name != "response_id"]
+    records = downloads.records.withColumn("notes", F.sha2("notes", 256)).withColumnRenamed("request_id", "download")
     change_kind = (
         F.when(~F.bool_or("in_older"), "added")
         .when(~F.bool_or("in_newer"), "withdrawn")
         .when(F.bool_or(F.col("in_older") != F.col("in_newer")), "changed")
     )
     return (
-        exports.response_records(sides, files)
+        lookup(records, sides, ["download"], "inner")
         .where(F.isnotnull("response_id"))
         .groupBy(*response, *content)
         .agg((F.min("is_newer") == 0).alias("in_older"), (F.max("is_newer") == 1).alias("in_newer"))
@@ -93,10 +96,13 @@ def export_layout_changes(spark: SparkSession, data_dir: str, landing_dir: str |
     Some columns are read by position, so a new layout needs a look even if its files are readable.
     """
     resolved = exports.resolve_envelopes(read_table(spark, data_dir, "export_requests"))
-    files = landed_files(spark, data_dir, landing_dir).where(F.isnotnull("csv_text"))
-    headers = files.select("file_path", csv_text.header("csv_text").alias("header"))
+
+    def headers(files: DataFrame) -> DataFrame:
+        return files.withColumn("header", csv_text.header("csv_text")).drop("csv_text")
+
     return (
-        lookup(resolved, headers, ["file_path"], "inner")
+        open_landing(spark, data_dir, landing_dir)
+        .read_csv(resolved, headers)
         .groupBy("feed", "header")
         .agg(
             F.count("*").alias("downloads"),
@@ -107,13 +113,8 @@ def export_layout_changes(spark: SparkSession, data_dir: str, landing_dir: str |
     )
 
 
-def _checked(requests: DataFrame, files: DataFrame) -> DataFrame:
-    checked = exports.check_downloads(exports.resolve_envelopes(requests), files)
-    return stage(checked.select(*exports.REQUEST, "file_path", "status"))
-
-
-def _report_failures(requests: DataFrame, files: DataFrame, output_dir: str) -> DataFrame:
-    """Store the requests that have no readable file, and return the others."""
-    checked = _checked(requests, files)
-    replace_table(checked.where(F.col("status") != "readable"), f"{output_dir}/failed_requests")
-    return checked.where(F.col("status") == "readable")
+def _report_failures(downloads: exports.Downloads, output_dir: str) -> DataFrame:
+    """Store the requests that have no readable file, and return the records of the others."""
+    failed = downloads.requests.where(F.col("status") != "readable").select(*exports.REQUEST, "file_path", "status")
+    replace_table(failed, f"{output_dir}/failed_requests")
+    return downloads.records

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.errors import StoppedRunError
 from musterbook.functions import ColumnOrName
 from musterbook.functions.numbers import DRIFT_TOLERANCE, has_drifted, relative_change
 from musterbook.functions.weeks import OPEN_WEEKS
@@ -50,18 +51,22 @@ def drift_verdicts(
 def volume_drift_guard(
     spark: SparkSession,
     data_dir: str,
-    run_date: date = date(2024, 3, 24),
+    run_date: date,
     tolerance: float = DRIFT_TOLERANCE,
     output_dir: str | None = None,
+    fail_on_stop: bool = False,
 ) -> DataFrame:
     """Decide which units a run must block because an open week's roster size has drifted.
 
-    Every breach is also written, in words, to the table ``drift_breaches``.
+    Every breach is also written, in words, to the table ``drift_breaches``. With ``fail_on_stop``,
+    any breach then fails the job.
     """
     output_dir = output_dir or new_folder(spark, "volume_drift_guard")
     roster, history = read_tables(spark, data_dir, "leader_roster", "load_history")
     verdicts = materialize(drift_verdicts(roster, history, run_date, tolerance))
     breaches = verdicts.where(F.col("status") == "breach").drop("status", "unit_blocked")
     message = breach_message("previous_count", "current_count")
-    replace_table(breaches.withColumn("message", message), f"{output_dir}/drift_breaches")
+    reported = replace_table(breaches.withColumn("message", message), f"{output_dir}/drift_breaches")
+    if fail_on_stop and not reported.isEmpty():
+        raise StoppedRunError(f"rosters that have drifted: {reported.count()}; see {output_dir}/drift_breaches")
     return verdicts

@@ -44,25 +44,19 @@ def append_history(counts: DataFrame, path: str, since: Column) -> DataFrame:
 
 
 def load_history_append(
-    spark: SparkSession,
-    data_dir: str,
-    loaded_at: datetime = datetime(2024, 3, 24, 23, 0),
-    attempts: int = 2,
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, loaded_at: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """Append a load's cleaned roster counts to the stored history, and return all of it.
 
-    The history starts as ``load_history``. Further ``attempts`` are retries, which add nothing.
+    The history starts as ``load_history``. A retry adds nothing.
     """
     output_dir = output_dir or new_folder(spark, "load_history_append")
     roster, earlier = read_tables(spark, data_dir, "leader_roster", "load_history")
     counts = open_week_counts(roster, loaded_at, F.isnotnull("employee_id")).select(
         "unit_id", instant(loaded_at).alias("loaded_at"), each_open_week(loaded_at, "record_count")
     )
-    history = append_new(earlier, f"{output_dir}/load_history", HISTORY_KEY)
-    for _ in range(attempts):
-        history = append_history(counts, f"{output_dir}/load_history", instant(loaded_at))
-    return history
+    append_new(earlier, f"{output_dir}/load_history", HISTORY_KEY)
+    return append_history(counts, f"{output_dir}/load_history", instant(loaded_at))
 
 
 def period_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,9 @@ A run is one unit's download, at one time, of three feeds for three open weeks.
 side by side and independently; only a unit's own runs depend on each other, through the baseline.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import replace
 from functools import reduce
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from musterbook.plans.observations.responses import FEEDS
 from musterbook.plans.roster.cleaning import NUMBER_COLUMNS, is_valid_number
 from musterbook.sinks.tables import replace_table
 from musterbook.sources import exports
-from musterbook.sources.landing import landed_files, within_reach
+from musterbook.sources.landing import Landing, open_landing
 from musterbook.sources.tables import read_tables
 from musterbook.workspace import materialize, new_folder, stage
 
@@ -35,36 +35,29 @@ EXPORTS_PER_RUN = len(RUN_FEEDS) * OPEN_WEEKS
 RUNS_PER_PASS = 1000
 
 
-@dataclass(frozen=True)
-class Downloads:
-    """What a set of runs downloaded: every request with its file's facts, the roster records and the files."""
-
-    requests: DataFrame
-    rosters: DataFrame
-    files: DataFrame
-
-    @classmethod
-    def read(cls, requests: DataFrame, files: DataFrame) -> Self:
-        """Resolve ``requests`` against the landed ``files``. If a run asks twice, the later answer counts."""
-        answers = last_per_key(requests, [*RUN, "week_start", "feed"], "request_id")
-        needed = F.col("feed").isin(RUN_FEEDS) & F.array_contains(open_weeks_of("run_at"), F.col("week_start"))
-        resolved = stage(exports.resolve_envelopes(answers).withColumn("needed", needed))
-        files = within_reach(files, resolved)
-        rosters = stage(exports.roster_records(resolved.where("needed").select(*exports.REQUEST, "file_path"), files))
-        complaints = [
-            F.when(~is_valid_number(name), F.format_string(f"record %d has {name} %s", "record_no", name))
-            for name in ("sap_id", *NUMBER_COLUMNS)
-        ]
-        contents = rosters.groupBy("request_id").agg(
-            F.count("*").alias("record_count"),
-            F.count("sap_id").alias("records_with_id"),
-            F.min(F.when(F.isnotnull("sap_id"), F.coalesce(*complaints))).alias("complaint"),
-        )
-        checked = exports.check_downloads(resolved, files).drop("record_count").join(contents, "request_id", "left")
-        return cls(materialize(checked.fillna(0, ["record_count", "records_with_id"])), rosters, files)
+def read_runs(requests: DataFrame, landing: Landing, responses: Iterable[str] = ()) -> exports.Downloads:
+    """Read the exports that the runs of ``requests`` need: rosters whole, and of the feeds the ``responses`` columns.
+
+    If a run asks twice, the later answer counts. Each roster's request also gets its number of
+    ``records_with_id`` and a ``complaint`` about one value that is no number.
+    """
+    needed = F.col("feed").isin(RUN_FEEDS) & F.array_contains(open_weeks_of("run_at"), F.col("week_start"))
+    answers = last_per_key(requests, [*RUN, "week_start", "feed"], "request_id")
+    resolved = exports.resolve_envelopes(answers.withColumn("envelope", F.when(needed, F.col("envelope"))))
+    downloads = exports.read_downloads(stage(resolved.withColumn("needed", needed)), landing, True, responses)
+    complaints = [
+        F.when(~is_valid_number(name), F.format_string(f"record %d has {name} %s", "record_no", name))
+        for name in ("sap_id", *NUMBER_COLUMNS)
+    ]
+    with_id = downloads.records.where((F.col("feed") == ROSTER_FEED) & F.isnotnull("sap_id"))
+    contents = with_id.groupBy("request_id").agg(
+        F.count("*").alias("records_with_id"), F.min(F.coalesce(*complaints)).alias("complaint")
+    )
+    checked = downloads.requests.join(contents, "request_id", "left").fillna(0, ["record_count", "records_with_id"])
+    return replace(downloads, requests=stage(checked))
 
 
-def judge_runs(downloads: Downloads, history: DataFrame, tolerance: float = DRIFT_TOLERANCE) -> DataFrame:
+def judge_runs(downloads: exports.Downloads, history: DataFrame, tolerance: float = DRIFT_TOLERANCE) -> DataFrame:
     """Each run with the ``baseline`` it faced, its ``outcome`` and, unless it is published, the ``cause``.
 
     A published run sets the baseline of the unit's next run; any other leaves it as it was.
@@ -104,7 +97,7 @@ def weekly_load_outcomes(
     """Check every requested run without publishing it, and write a run log with each failure's cause."""
     output_dir = output_dir or new_folder(spark, "weekly_load_outcomes")
     requests, history = read_tables(spark, data_dir, "export_requests", "load_history")
-    downloads = Downloads.read(requests, landed_files(spark, data_dir, landing_dir))
+    downloads = read_runs(requests, open_landing(spark, data_dir, landing_dir))
     return replace_table(judge_runs(downloads, history, tolerance), f"{output_dir}/dry_run_log").drop("cause")
 
 

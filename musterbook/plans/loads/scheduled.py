@@ -1,26 +1,30 @@
 """The scheduled load, from the export service's answers to the published report."""
 
 import logging
+from dataclasses import dataclass
 from datetime import datetime
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook import layouts
+from musterbook.errors import StoppedRunError
 from musterbook.functions.clock import instant
 from musterbook.functions.numbers import DRIFT_TOLERANCE, to_integer
 from musterbook.operators.joins import lookup
+from musterbook.plans.exports.revisions import revised_sheets
 from musterbook.plans.loads.history import append_history
-from musterbook.plans.loads.outcomes import RUN, RUN_LOG, Downloads, judge_runs
+from musterbook.plans.loads.outcomes import RUN, RUN_LOG, judge_runs, read_runs
 from musterbook.plans.observations.responses import count_per_feed
 from musterbook.plans.report.targets import employee_targets
 from musterbook.plans.report.weekly import build_report
 from musterbook.sinks.database import replace_periods, require_committed
 from musterbook.sinks.tables import append_new
 from musterbook.sinks.versioned import VersionedTable
-from musterbook.sources import exports
 from musterbook.sources.database import Database
-from musterbook.sources.landing import landed_files
+from musterbook.sources.exports import Downloads
+from musterbook.sources.landing import open_landing
 from musterbook.sources.tables import read_stored, read_tables
 from musterbook.workspace import materialize, new_folder
 
@@ -32,8 +36,93 @@ UNIT_REPORT = {"unit_id": "bigint", "week_start": "date", "run_at": "timestamp_n
 
 
 def unit_report_table(spark: SparkSession, output_dir: str) -> VersionedTable:
-    """The table that the load publishes. It is stored by week alone: a unit's week is too small for a file."""
-    return VersionedTable(spark, f"{output_dir}/report", layouts.schema(UNIT_REPORT), "week_start")
+    """The table that the load publishes, by week and bucket of units, so that a run rewrites few other units."""
+    return VersionedTable(spark, f"{output_dir}/report", layouts.schema(UNIT_REPORT), "week_start", "unit_id")
+
+
+@dataclass(frozen=True)
+class Load:
+    """The runs that are due, read and judged, before anything is published.
+
+    ``accepted`` holds the requests of the runs whose ``outcomes`` let them publish.
+    """
+
+    output_dir: str
+    table: VersionedTable
+    version: str
+    downloads: Downloads
+    outcomes: DataFrame
+    accepted: DataFrame
+    targets: DataFrame
+
+    @classmethod
+    def prepare(
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        run_at: datetime | None,
+        tolerance: float,
+        landing_dir: str | None,
+        output_dir: str,
+        use_workbooks: bool,
+    ) -> Self:
+        """Judge the requested runs that are not logged yet, up to ``run_at``."""
+        table, landing = unit_report_table(spark, output_dir), open_landing(spark, data_dir, landing_dir)
+        version = table.next_version()
+        requests, earlier = read_tables(spark, data_dir, "export_requests", "load_history")
+        logged = run_log(spark, output_dir).select(*RUN)
+        due = requests.where(F.col("run_at") <= instant(run_at)) if run_at else requests
+        downloads = read_runs(lookup(due, logged, RUN, "anti"), landing, ["observer_id"])
+
+        # Counts left by a job that stopped before its log must not become that same run's baseline.
+        appended = read_stored(spark, f"{output_dir}/load_history", earlier.schema)
+        settled = appended.join(logged.withColumnRenamed("run_at", "loaded_at"), ["unit_id", "loaded_at"], "semi")
+        outcomes = judge_runs(downloads, earlier.unionByName(settled), tolerance)
+        passed = outcomes.where(F.col("outcome") == "published")
+        accepted = materialize(downloads.requests.where("needed").join(passed, RUN, "semi"))
+        if use_workbooks:
+            sheets = revised_sheets(spark, data_dir, landing, output_dir)
+        else:
+            sheets = read_tables(spark, data_dir, "org_link", "leader_targets")
+        return cls(output_dir, table, version, downloads, outcomes, accepted, employee_targets(*sheets))
+
+    def report(self, requests: DataFrame) -> DataFrame:
+        """The report from the downloads of some accepted ``requests``. A feed's every record counts, whatever its date."""
+        records = lookup(self.downloads.records, requests.select("request_id"), ["request_id"], "semi")
+        is_roster = F.col("feed") == layouts.ROSTER_FEED
+        observer = F.col("observer_id").alias("employee_id")
+        counts = records.where(~is_roster).groupBy(*SNAPSHOT, observer).agg(*count_per_feed())
+        roster = records.where(is_roster).withColumn("employee_id", to_integer("sap_id"))
+        return build_report(roster, counts, self.targets, SNAPSHOT)
+
+    def publish(self, warehouse_url: str | None, warehouse_table: str) -> None:
+        """Commit each unit's and week's newest accepted run, and record the roster counts of all accepted ones."""
+        weeks, first_run = self.accepted.agg(F.collect_set("week_start"), F.min("run_at")).first()
+        if not weeks:
+            return
+        chosen = _newest_downloads(self.accepted, self.table.read(weeks))
+        self.table.upsert(self.version, self.report(chosen), UNIT_WEEK, keys=chosen)
+        if warehouse_url:
+            database, rows = Database(self.table.spark, warehouse_url), self.table.read(weeks).select(*layouts.REPORT)
+            require_committed(replace_periods(database, rows, warehouse_table, "period_label"))
+        append_history(_roster_counts(self.accepted), f"{self.output_dir}/load_history", instant(first_run))
+
+    def finish(self, fail_on_stop: bool) -> None:
+        """Log every run as done, and then report those that were stopped."""
+        path = f"{self.output_dir}/run_log"
+        append_new(self.outcomes, path, RUN)
+        stopped = self.outcomes.where(F.isnotnull("cause")).groupBy("outcome").count().collect()
+        if not stopped:
+            return
+        message = f"runs stopped: {', '.join(f'{runs} with {outcome}' for outcome, runs in sorted(stopped))}; see {path}"
+        if fail_on_stop:
+            raise StoppedRunError(message)
+        log.warning(message)
+
+
+def run_log(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every run that the load has finished, with its outcome."""
+    return read_stored(spark, f"{output_dir}/run_log", layouts.schema(RUN_LOG))
 
 
 def weekly_compliance_load(
@@ -45,6 +134,8 @@ def weekly_compliance_load(
     output_dir: str | None = None,
     warehouse_url: str | None = None,
     warehouse_table: str = "compliance_report",
+    use_workbooks: bool = False,
+    fail_on_stop: bool = False,
 ) -> DataFrame:
     """Perform the requested runs that are not logged yet, up to ``run_at``; return the published table.
 
@@ -53,58 +144,24 @@ def weekly_compliance_load(
     ``warehouse_url``, the changed weeks are then replaced in that database too. The run log is
     written last, so a job that stops early does the same work again, with the same result.
     After a real change of headcount, raise ``tolerance`` for one run to accept the new size.
+
+    With ``use_workbooks``, the landed workbooks revise the links and targets first. With
+    ``fail_on_stop``, the job fails, after publishing the other units, if it stopped any run.
     """
     output_dir = output_dir or new_folder(spark, "weekly_compliance_load")
-    history_path, log_path = f"{output_dir}/load_history", f"{output_dir}/run_log"
-    table = unit_report_table(spark, output_dir)
-    version = table.next_version()
-    requests, earlier, links, targets = read_tables(
-        spark, data_dir, "export_requests", "load_history", "org_link", "leader_targets"
-    )
-    logged = read_stored(spark, log_path, layouts.schema(RUN_LOG)).select(*RUN)
-    due = requests.where(F.col("run_at") <= instant(run_at)) if run_at else requests
-    downloads = Downloads.read(lookup(due, logged, RUN, "anti"), landed_files(spark, data_dir, landing_dir))
-
-    # Counts left by a job that stopped before its log must not become that same run's baseline.
-    appended = read_stored(spark, history_path, earlier.schema)
-    settled = appended.join(logged.withColumnRenamed("run_at", "loaded_at"), ["unit_id", "loaded_at"], "semi")
-    outcomes = judge_runs(downloads, earlier.unionByName(settled), tolerance)
-    passed = outcomes.where(F.col("outcome") == "published")
-    accepted = materialize(downloads.requests.where("needed").join(passed, RUN, "semi"))
-
-    weeks, first_run = accepted.agg(F.collect_set("week_start"), F.min("run_at")).first()
-    if weeks:
-        chosen = _newest_downloads(accepted, table.read(weeks))
-        report = _report_from_files(chosen, downloads, employee_targets(links, targets))
-        table.upsert(version, report, UNIT_WEEK, keys=chosen)
-        if warehouse_url:
-            rows = table.read(weeks).select(*layouts.REPORT)
-            require_committed(replace_periods(Database(spark, warehouse_url), rows, warehouse_table, "period_label"))
-        append_history(_roster_counts(accepted), history_path, instant(first_run))
-    append_new(outcomes, log_path, RUN)
-    for outcome, runs in outcomes.where(F.isnotnull("cause")).groupBy("outcome").count().collect():
-        log.warning("runs stopped with %s: %d; see %s for the causes", outcome, runs, log_path)
-    return table.read()
+    load = Load.prepare(spark, data_dir, run_at, tolerance, landing_dir, output_dir, use_workbooks)
+    load.publish(warehouse_url, warehouse_table)
+    load.finish(fail_on_stop)
+    return load.table.read()
 
 
 def _newest_downloads(accepted: DataFrame, published: DataFrame) -> DataFrame:
     """The requests of each unit's and week's newest run, unless a newer one is published already."""
     runs = accepted.select(*SNAPSHOT).unionByName(published.select(*SNAPSHOT))
     newest = runs.groupBy(*UNIT_WEEK).agg(F.max("run_at").alias("run_at"))
-    return materialize(accepted.join(newest, SNAPSHOT, "semi").select(*exports.REQUEST, "file_path"))
+    return materialize(accepted.join(newest, SNAPSHOT, "semi").select("request_id", *UNIT_WEEK))
 
 
 def _roster_counts(accepted: DataFrame) -> DataFrame:
     rosters = accepted.where(F.col("feed") == layouts.ROSTER_FEED)
     return rosters.select(*SNAPSHOT, "records_with_id").toDF(*UNIT_WEEK, "loaded_at", "record_count")
-
-
-def _report_from_files(chosen: DataFrame, downloads: Downloads, targets: DataFrame) -> DataFrame:
-    """The report from the ``chosen`` downloads. A feed's every record counts, whatever its date."""
-    roster = lookup(downloads.rosters, chosen.select("request_id"), ["request_id"], "semi")
-    counts = (
-        exports.response_records(chosen, downloads.files, ["observer_id"])
-        .groupBy(*SNAPSHOT, F.col("observer_id").alias("employee_id"))
-        .agg(*count_per_feed())
-    )
-    return build_report(roster.withColumn("employee_id", to_integer("sap_id")), counts, targets, SNAPSHOT)

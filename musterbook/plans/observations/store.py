@@ -1,5 +1,6 @@
 """Tables derived from the landed responses: the open weeks' extracts and the current versions."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +20,7 @@ from musterbook.workspace import materialize, new_folder
 CURRENT_RESPONSE = {**layouts.TABLES["observations"], "first_landed_at": "timestamp_ntz", "first_month": "date"}
 
 
-def feed_week_extract(
-    spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 20), output_dir: str | None = None
-) -> DataFrame:
+def feed_week_extract(spark: SparkSession, data_dir: str, run_date: date, output_dir: str | None = None) -> DataFrame:
     """Stage both feeds' rows of the open weeks, in one folder per feed and week.
 
     Repeats and edits are kept, as in a download. A rerun replaces what was staged.
@@ -45,13 +44,16 @@ def merge_responses(table: VersionedTable, batch: DataFrame) -> None:
     """Merge landed rows into ``table``. Batches may come in any order and any number of times.
 
     A pass over ids and times finds the responses that the batch changes; a replay changes none.
-    Only those are regrouped. The other rows of their months are copied as they are.
+    Ids grow with time, so the batch's range of ids lets that pass skip the files of older months.
+    Only the changed responses are regrouped. The other rows of their months are copied as they are.
     """
     version = table.next_version()
     landed = batch.groupBy("response_id").agg(F.min("landed_at").alias("earliest"), F.max("landed_at").alias("latest"))
     is_known = (F.col("latest") <= F.col("landed_at")) & (F.col("earliest") >= F.col("first_landed_at"))
+    lowest, highest = batch.agg(F.min("response_id"), F.max("response_id")).first()
+    in_range = table.read().where(F.col("response_id").between(F.lit(lowest), F.lit(highest)))
     changes = materialize(
-        landed.join(table.read(), "response_id", "left")
+        landed.join(in_range, "response_id", "left")
         .where(~F.coalesce(is_known, F.lit(False)))
         .select("response_id", "first_month", F.least("first_month", month_of("earliest")).alias("new_month"))
     )
@@ -65,23 +67,28 @@ def merge_responses(table: VersionedTable, batch: DataFrame) -> None:
         stored.join(edited, "response_id", "semi").drop("first_month")
     )
     merged = stored.join(edited, "response_id", "anti").unionByName(_newest(versions))
-    table.commit(version, merged, months)
+    table.commit(version, merged, months, regroup=False)
 
 
-def observation_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the table of current responses by merging in each month's landings in turn.
+def monthly_batches(observations: DataFrame) -> list[DataFrame]:
+    """The rows that landed in each calendar month, oldest first."""
+    landed_at, one_month = F.col("landed_at"), F.make_ym_interval(months=F.lit(1))
+    starts = map(instant, partitions_of(observations.select(month_of(landed_at).alias("month")), "month"))
+    return [observations.where((landed_at >= start) & (landed_at < start + one_month)) for start in starts]
 
-    The oldest month is delivered a second time at the end, which must change nothing.
-    """
-    output_dir = output_dir or new_folder(spark, "observation_upsert")
-    observations = read_table(spark, data_dir, "observations")
+
+def merge_batches(spark: SparkSession, batches: Iterable[DataFrame], output_dir: str) -> DataFrame:
+    """Merge ``batches`` in turn into the stored current responses, and return those with ``was_edited``."""
     table = current_responses_table(spark, f"{output_dir}/current_responses")
-    landed_at = F.col("landed_at")
-    months = partitions_of(observations.select(month_of(landed_at).alias("month")), "month")
-    for month in months + months[:1]:
-        end = instant(month) + F.make_ym_interval(months=F.lit(1))
-        merge_responses(table, observations.where((landed_at >= instant(month)) & (landed_at < end)))
-    return table.read().drop("first_month").withColumn("was_edited", F.col("first_landed_at") != landed_at)
+    for batch in batches:
+        merge_responses(table, batch)
+    return table.read().drop("first_month").withColumn("was_edited", F.col("first_landed_at") != F.col("landed_at"))
+
+
+def observation_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the table of current responses by merging in each month's landings in turn."""
+    batches = monthly_batches(read_table(spark, data_dir, "observations"))
+    return merge_batches(spark, batches, output_dir or new_folder(spark, "observation_upsert"))
 
 
 def _newest(versions: DataFrame) -> DataFrame:

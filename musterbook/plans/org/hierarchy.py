@@ -1,6 +1,6 @@
 """The flattened hierarchy: every sheet row with its organisation and one supervisor column per level."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.functions.text import embedded_number, user_key
@@ -9,11 +9,16 @@ from musterbook.operators.columns import require_columns
 from musterbook.operators.joins import lookup
 from musterbook.plans.org.names import with_unique_names
 from musterbook.plans.org.people import first_rows, people, reporting_lines
+from musterbook.plans.org.workbooks import NAMES_SHEET, PEOPLE_SHEET, read_org_folder, stage_org_sheets
 from musterbook.sinks.tables import replace_table
+from musterbook.sources.landing import open_landing
 from musterbook.sources.tables import read_tables
 from musterbook.workspace import materialize, new_folder
 
+# The level columns of the usual hierarchy table.
 LEVELS = 9
+# A table gets no more level columns than this. Its array of supervisors holds every level all the same.
+WIDEST_TABLE = 250
 
 
 def with_org_name(rows: DataFrame, org_names: DataFrame) -> DataFrame:
@@ -23,49 +28,102 @@ def with_org_name(rows: DataFrame, org_names: DataFrame) -> DataFrame:
     return found.drop("user_key").fillna("", ["org_name"])
 
 
-def flatten_hierarchy(sheet: DataFrame, org_names: DataFrame, levels: int = LEVELS) -> DataFrame:
-    """Each sheet row with its unique name, its organisation and the columns ``level<k>_supv``.
+def with_level_supervisors(sheet: DataFrame, org_names: DataFrame, levels: int) -> DataFrame:
+    """Each sheet row with its unique name, its organisation and its ``level_supervisors``, from level 1 down.
 
-    The column of a row's own stated level holds its direct supervisor, and each lower-numbered
-    column the next one up. Null marks a broken chain, and empty text a level that does not apply.
+    The last of them, at the row's own stated level, is its direct supervisor, and null marks a
+    broken chain. The array is empty unless that level is between 1 and ``levels``.
     """
     columns = ["row_ord", "org_level", "user_id", "full_name", "supervisor_id"]
     named = materialize(with_unique_names(require_columns(sheet, columns, "the org sheet").select(*columns)))
     chains = forest.labels_upward(reporting_lines(people(named), "unique_name"), "unique_name", levels)
     rows = lookup(with_org_name(named, org_names).withColumn("node", user_key("supervisor_id")), chains, ["node"])
     stated = F.col("org_level")
-    supervisors = {
-        f"level{level}_supv": F.when(stated.between(level, levels), F.get("labels", stated - level)).otherwise("")
+    steps_up = F.when(stated.between(1, levels), F.sequence(stated - 1, F.lit(0))).otherwise(F.array())
+    supervisors = F.transform(steps_up, lambda steps: F.get("labels", steps))
+    return rows.withColumn("level_supervisors", supervisors).drop("node", "labels")
+
+
+def level_columns(levels: int) -> dict[str, Column]:
+    """``level_supervisors`` as the columns ``level<k>_supv``, with empty text for a level that does not apply."""
+    supervisors = F.col("level_supervisors")
+    return {
+        f"level{level}_supv": F.when(F.size(supervisors) >= level, supervisors[level - 1]).otherwise("")
         for level in range(1, levels + 1)
     }
-    return rows.withColumns(supervisors).drop("node", "labels")
+
+
+def deepest_level(sheet: DataFrame) -> int:
+    """The greatest level that the sheet states, and 1 at least."""
+    return max(1, sheet.agg(F.max("org_level")).first()[0] or 0)
+
+
+def flatten_hierarchy(sheet: DataFrame, org_names: DataFrame, levels: int = LEVELS) -> DataFrame:
+    """:func:`with_level_supervisors`, with :func:`level_columns` in place of the array."""
+    return with_level_supervisors(sheet, org_names, levels).withColumns(level_columns(levels)).drop("level_supervisors")
 
 
 def org_hierarchy_build(
-    spark: SparkSession, data_dir: str, levels: int = LEVELS, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    levels: int = LEVELS,
+    output_dir: str | None = None,
+    workbook_dir: str | None = None,
 ) -> DataFrame:
-    """Prepare the org sheet for reporting and replace the stored hierarchy table with it."""
+    """Prepare the org sheet for reporting and replace the stored hierarchy table with it.
+
+    With a ``workbook_dir``, both sheets come from the workbooks in that folder.
+    """
     output_dir = output_dir or new_folder(spark, "org_hierarchy_build")
-    sheet, org_names = read_tables(spark, data_dir, "org_flat", "org_names")
-    return replace_table(flatten_hierarchy(sheet, org_names, levels), f"{output_dir}/org_hierarchy")
+    if workbook_dir:
+        sheets = read_org_folder(spark, workbook_dir, output_dir)
+    else:
+        sheets = read_tables(spark, data_dir, "org_flat", "org_names")
+    return replace_table(flatten_hierarchy(*sheets, levels), f"{output_dir}/org_hierarchy")
+
+
+def org_workbook_build(
+    spark: SparkSession,
+    data_dir: str,
+    workbook_dir: str | None = None,
+    people_sheet: str = PEOPLE_SHEET,
+    names_sheet: str = NAMES_SHEET,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Build the hierarchy, to any depth, from a folder of org workbooks that together hold one organisation.
+
+    The stored table also has one supervisor column per level. Unreadable workbooks and missing
+    sheets give no rows and are listed in the table ``workbook_problems``.
+    """
+    output_dir = output_dir or new_folder(spark, "org_workbook_build")
+    landing = open_landing(spark, data_dir, workbook_dir, "org_workbooks")
+    sheet, org_names = stage_org_sheets(landing, output_dir, people_sheet, names_sheet)
+    levels = deepest_level(sheet)
+    rows = with_level_supervisors(sheet, org_names, levels).select("row_ord.*", "*").drop("row_ord")
+    wide = rows.withColumns(level_columns(min(levels, WIDEST_TABLE)))
+    return replace_table(wide, f"{output_dir}/org_hierarchy").select(*rows.columns)
 
 
-def org_level_headcount(spark: SparkSession, data_dir: str, levels: int = LEVELS) -> DataFrame:
-    """Count the rows under each supervisor in each level column of the flattened hierarchy.
+def org_level_headcount(spark: SparkSession, data_dir: str, hierarchy_path: str | None = None) -> DataFrame:
+    """Count the rows under each supervisor at each level of the flattened hierarchy, however deep.
 
-    These are the sizes that a report shows when it is filtered on such a column. Rows whose chain
-    breaks before a level are counted under a null supervisor.
+    These are the sizes that a report shows when it is filtered on a level column. Rows whose chain
+    breaks before a level are counted under a null supervisor. With a ``hierarchy_path``, the level
+    columns of that stored table are counted instead of the org sheet.
     """
-    flat = flatten_hierarchy(*read_tables(spark, data_dir, "org_flat", "org_names"), levels)
-    return (
-        flat.unpivot("org_level", flat.columns[-levels:], "header", "supervisor")
-        .withColumn("supervisor_level", embedded_number("header"))
-        .where(F.col("org_level").between(F.col("supervisor_level"), levels))
-        .groupBy("supervisor_level", "supervisor")
-        .agg(
-            F.count("*").alias("headcount"),
-            F.count_if(F.col("org_level") == F.col("supervisor_level")).alias("direct_reports"),
-        )
+    if hierarchy_path:
+        flat = spark.read.parquet(hierarchy_path)
+        headers = [name for name in flat.columns if name.endswith("_supv")]
+        cells = flat.unpivot("org_level", headers, "header", "supervisor")
+        level = embedded_number("header")
+        cells = cells.where(F.col("org_level").between(level, len(headers)))
+    else:
+        sheet, org_names = read_tables(spark, data_dir, "org_flat", "org_names")
+        rows = with_level_supervisors(sheet, org_names, deepest_level(sheet))
+        cells = rows.select("org_level", F.posexplode("level_supervisors").alias("place", "supervisor"))
+        level = F.col("place") + 1
+    return cells.groupBy(level.alias("supervisor_level"), "supervisor").agg(
+        F.count("*").alias("headcount"), F.count_if(F.col("org_level") == level).alias("direct_reports")
     )
 
 

@@ -1,4 +1,4 @@
--- Count the rows under each supervisor in each level column of the flattened hierarchy.
+-- Count the rows under each supervisor at each level of the flattened hierarchy, however deep.
 WITH RECURSIVE named AS (
     SELECT *, CASE WHEN count(*) OVER namesakes = 1 THEN full_name
                    ELSE full_name || row_number() OVER (namesakes ORDER BY user_id NULLS LAST, row_ord)
@@ -12,13 +12,13 @@ WITH RECURSIVE named AS (
 ), climb AS (
     SELECT row_ord, org_level + 1 AS level, upper(supervisor_id) AS supervisor_key, NULL::VARCHAR AS supervisor
     FROM named
-    WHERE org_level BETWEEN 1 AND 9
+    WHERE org_level >= 1
     UNION ALL
     SELECT c.row_ord, c.level - 1, p.supervisor_key, p.unique_name
     FROM climb c JOIN people p ON p.user_key = c.supervisor_key
     WHERE c.level > 1
 ), cells AS (
-    SELECT row_ord, org_level, unnest(range(1, org_level + 1))::INT AS level FROM named WHERE org_level <= 9
+    SELECT row_ord, org_level, unnest(range(1, org_level + 1))::INT AS level FROM named
 )
 SELECT level AS supervisor_level, supervisor, count(*) AS headcount,
        count(*) FILTER (org_level = level) AS direct_reports

@@ -10,6 +10,7 @@ from musterbook.operators.compare import Comparison
 from musterbook.operators.joins import side_by_side
 from musterbook.plans.org.names import NAME_ROW, with_unique_names
 from musterbook.plans.org.people import people
+from musterbook.plans.org.workbooks import read_org_folder
 from musterbook.session import run_together
 from musterbook.sinks.tables import replace_table
 from musterbook.sinks.versioned import VersionedTable
@@ -28,14 +29,24 @@ ATTRIBUTES = {
 PERSON = {"user_key": "string", **ATTRIBUTES, "change_kind": "string"}
 
 
-def org_sheet_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def org_sheet_check(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    workbook_dir: str | None = None,
+    previous_workbook_dir: str | None = None,
+) -> DataFrame:
     """Give the new and the previous org download unique names, and sum up how they differ.
 
     ``renumbered`` counts the people whose unique name changed only because a namesake came or
-    went. The cells that differ are written to the table ``differing_cells``.
+    went. The cells that differ are written to the table ``differing_cells``. Either download may
+    be a folder of workbooks instead of its table.
     """
     output_dir = output_dir or new_folder(spark, "org_sheet_check")
-    downloads = [read_as_it_is(spark, data_dir, name, NAME_ROW) for name in ("org_flat", "org_previous")]
+    downloads = [
+        read_org_folder(spark, folder, f"{output_dir}/{name}")[0] if folder else read_as_it_is(spark, data_dir, name, NAME_ROW)
+        for name, folder in (("org_flat", workbook_dir), ("org_previous", previous_workbook_dir))
+    ]
     new, old = run_together(spark, lambda sheet: materialize(with_unique_names(sheet)), downloads)
     sheets = Comparison(new, old, ignore=["row_ord"])
     if sheets.one_sided:
@@ -90,7 +101,7 @@ def org_snapshot_merge(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Merge the new org download into the stored people table, which starts from the previous download."""
     output_dir = output_dir or new_folder(spark, "org_snapshot_merge")
     table = VersionedTable(spark, f"{output_dir}/people", layouts.schema(PERSON))
-    if not table.commits():
+    if table.is_new():
         merge_people(table, read_table(spark, data_dir, "org_previous"))
     merge_people(table, read_table(spark, data_dir, "org_flat"))
     return table.read()

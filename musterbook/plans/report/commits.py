@@ -29,7 +29,8 @@ COMMITTED_REPORT = {"week_start": "date", "run_at": "timestamp_ntz", **layouts.R
 
 def report_table(spark: SparkSession, output_dir: str) -> VersionedTable:
     """The published report. For each week the latest run counts, whichever finished last."""
-    return VersionedTable(spark, f"{output_dir}/report", layouts.schema(COMMITTED_REPORT), "week_start")
+    schema = layouts.schema(COMMITTED_REPORT)
+    return VersionedTable(spark, f"{output_dir}/report", schema, "week_start", any_order=True)
 
 
 def open_weeks_report(inputs: ReportInputs, run_at: datetime) -> DataFrame:
@@ -48,7 +49,7 @@ def commit_weeks(table: VersionedTable, report: DataFrame, run_at: datetime) ->
             rows = report.where(F.col("week_start") == week).withColumn("run_at", instant(run_at))
             # A conflict means that another attempt of this same run has just committed the week.
             with suppress(CommitConflictError):
-                table.commit(version, rows)
+                table.commit(version, rows, regroup=False)
 
 
 def publish_run(spark: SparkSession, data_dir: str, run_at: datetime, output_dir: str) -> DataFrame:
@@ -61,8 +62,9 @@ def publish_run(spark: SparkSession, data_dir: str, run_at: datetime, output_dir
 
 def published_weeks(table: VersionedTable) -> DataFrame:
     """Per stored week: the run whose rows it holds, their totals, and how many runs have committed it."""
-    entries = F.lit([week for commit in table.commits() for week in commit.row_counts]).cast("array<date>")
-    history_rows = F.size(F.filter(entries, lambda week: week == F.col("week_start")))
+    writes = {week: len(part.versions) for week, part in table.parts().items()}
+    per_week = F.map_from_arrays(F.lit(list(writes)).cast("array<date>"), F.lit(list(writes.values())))
+    history_rows = F.try_element_at(per_week, "week_start")
     return (
         table.read()
         .groupBy("week_start", "run_at")
@@ -76,11 +78,7 @@ def published_weeks(table: VersionedTable) -> DataFrame:
 
 
 def concurrent_run_publish(
-    spark: SparkSession,
-    data_dir: str,
-    scheduled_at: datetime = datetime(2024, 3, 20, 6, 0),
-    rerun_at: datetime = datetime(2024, 3, 20, 14, 30),
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, scheduled_at: datetime, rerun_at: datetime, output_dir: str | None = None
 ) -> DataFrame:
     """Publish a scheduled run and a manual rerun at the same time, while reading the table.
 

@@ -35,20 +35,27 @@ def report_control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.fillna(0)
 
 
-def restatement_impact(
-    spark: SparkSession, data_dir: str, previous_run: date = date(2024, 3, 13), run_date: date = date(2024, 3, 20)
-) -> DataFrame:
-    """List the published leader-weeks whose counts a run changes, and who thereby reaches their quota."""
+def restatement_impact(spark: SparkSession, data_dir: str, previous_run: date, run_date: date) -> DataFrame:
+    """List the published leader-weeks whose counts a run changes, and who thereby reaches their quota.
+
+    The report counts rows, but a quota asks for distinct responses, so an edit or a redelivery never reaches one.
+    """
     weeks = open_weeks(run_date)
     inputs = ReportInputs.read(spark, data_dir).in_weeks(weeks).landed_before(run_date)
     was_known = F.col("landed_at") < instant(previous_run)
-    before, after, quota = F.col("rows_before"), F.col("rows_after"), F.col("quota")
-    return (
+    responses = (
         credited_rows(inputs.observations)
         .where(F.col("week_start") <= previous_run)
-        .groupBy(*LEADER_WEEK)
+        .groupBy(*LEADER_WEEK, "response_id")
         .agg(F.count_if(was_known).alias("rows_before"), F.count("*").alias("rows_after"))
-        .where(after > before)
+    )
+    row_counts = [F.sum(name).alias(name) for name in ("rows_before", "rows_after")]
+    reaches = (F.col("made_before") < F.col("quota")) & (F.col("made_after") >= F.col("quota"))
+    return (
+        responses.groupBy(*LEADER_WEEK)
+        .agg(*row_counts, F.count_if(F.col("rows_before") > 0).alias("made_before"), F.count("*").alias("made_after"))
+        .where(F.col("rows_after") > F.col("rows_before"))
         .join(leader_weeks(inputs.roster).drop("met"), LEADER_WEEK)
-        .withColumn("reaches_quota", F.coalesce((before < quota) & (after >= quota), F.lit(False)))
+        .withColumn("reaches_quota", F.coalesce(reaches, F.lit(False)))
+        .drop("made_before", "made_after")
     )

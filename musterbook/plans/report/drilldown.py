@@ -5,12 +5,20 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from musterbook.functions.clock import instant
 from musterbook.functions.text import user_key
 from musterbook.functions.weeks import open_weeks
 from musterbook.layouts import TARGET
 from musterbook.operators.joins import lookup
 from musterbook.operators.ordering import rank_descending
-from musterbook.plans.observations.responses import FEEDS, LEADER_WEEK, credited_rows, latest_versions, weekly_counts
+from musterbook.plans.observations.responses import (
+    FEEDS,
+    LEADER_WEEK,
+    credited_rows,
+    latest_versions,
+    observed_between,
+    weekly_counts,
+)
 from musterbook.plans.report.targets import target_paths
 from musterbook.plans.report.weekly import ReportInputs
 from musterbook.plans.roster.listings import leader_weeks, listed_rows
@@ -68,7 +76,7 @@ def weekly_report_deduplicated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def open_weeks_by_leader(spark: SparkSession, data_dir: str, run_date: date = date(2024, 3, 20)) -> DataFrame:
+def open_weeks_by_leader(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     """Show each current leader's responses in the three open weeks, with a rank in the unit.
 
     A week in which the unit does not list the leader is null rather than zero.
@@ -79,7 +87,12 @@ def open_weeks_by_leader(spark: SparkSession, data_dir: str, run_date: date = da
     per_week = [F.count_if(F.col("week_start") == week).alias(name) for name, week in weeks.items()]
     listed = F.struct(*per_week).alias("listed")
     listings = listed_rows(roster).where(is_open).groupBy("unit_id", "employee_id").agg(listed)
-    done = credited_rows(latest_versions(observations)).where(is_open).groupBy("employee_id").agg(*per_week)
+    # An edit may move a response out of these weeks, so its later rows count wherever they are dated.
+    recent = observations.where(observed_between(min(weeks.values()), max(weeks.values())))
+    since = recent.agg(F.min("landed_at")).first()[0] or run_date
+    later = observations.where(F.col("landed_at") >= instant(since))
+    versions = lookup(later, recent.select("response_id").distinct(), ["response_id"], "semi")
+    done = credited_rows(latest_versions(versions)).where(is_open).groupBy("employee_id").agg(*per_week)
     leaders = (
         lookup(listings, done, ["employee_id"])
         .withColumns({name: F.when(F.col("listed")[name] > 0, F.zeroifnull(name)) for name in weeks})

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,14 +10,19 @@ from pyspark.sql import functions as F
 
 from musterbook import layouts
 from musterbook.functions.weeks import open_weeks
+from musterbook.operators.joins import lookup
+from musterbook.plans.exports.revisions import revised_sheets
 from musterbook.plans.report.weekly import ReportInputs
 from musterbook.sinks.tables import replace_partitions
+from musterbook.sinks.versioned import VersionedTable
+from musterbook.sources.landing import open_landing
 from musterbook.sources.tables import read_stored
 from musterbook.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
 RESTATED_REPORT = {"week_start": "date", "run_date": "date", **layouts.REPORT}
+REFRESHED_REPORT = {"week_start": "date", **layouts.REPORT, "is_revised": "boolean"}
 
 
 def restate(inputs: ReportInputs, run_date: date, path: str, backfill: bool = False) -> dict[str, int]:
@@ -36,10 +42,7 @@ def restate(inputs: ReportInputs, run_date: date, path: str, backfill: bool = Fa
 
 
 def trailing_restatement(
-    spark: SparkSession,
-    data_dir: str,
-    run_dates: Sequence[date] = (date(2024, 3, 6), date(2024, 3, 13), date(2024, 3, 20)),
-    output_dir: str | None = None,
+    spark: SparkSession, data_dir: str, run_dates: Sequence[date], output_dir: str | None = None
 ) -> DataFrame:
     """Perform the runs of the given dates in order and return the published table.
 
@@ -47,9 +50,32 @@ def trailing_restatement(
     """
     output_dir = output_dir or new_folder(spark, "trailing_restatement")
     path, schema = f"{output_dir}/report", layouts.schema(RESTATED_REPORT)
-    inputs = ReportInputs.read(spark, data_dir)
+    inputs = ReportInputs.read(spark, data_dir).for_several_runs()
     backfill = read_stored(spark, path, schema).isEmpty()
     for run_date in sorted(run_dates):
         restate(inputs, run_date, path, backfill)
         backfill = False
     return read_stored(spark, path, schema)
+
+
+def workbook_report_refresh(
+    spark: SparkSession, data_dir: str, run_date: date, landing_dir: str | None = None, output_dir: str | None = None
+) -> DataFrame:
+    """Carry revised target and link workbooks into the open weeks of the published report, and return the table.
+
+    An empty table first gets the unrevised report for all weeks, and closed weeks keep their rows.
+    ``is_revised`` marks the rows that the report would not have without the workbooks.
+    """
+    output_dir = output_dir or new_folder(spark, "workbook_report_refresh")
+    table = VersionedTable(spark, f"{output_dir}/report", layouts.schema(REFRESHED_REPORT), "week_start")
+    inputs, weeks = ReportInputs.read(spark, data_dir), open_weeks(run_date)
+    unrevised = inputs.in_weeks(weeks).report()
+    if table.is_new():
+        table.commit(table.next_version(), inputs.report().withColumn("is_revised", F.lit(False)))
+        unrevised = table.read(weeks).drop("is_revised")
+    version = table.next_version()
+    links, targets = revised_sheets(spark, data_dir, open_landing(spark, data_dir, landing_dir), output_dir)
+    report = replace(inputs.in_weeks(weeks), links=links, targets=targets).report()
+    flagged = lookup(report, unrevised.withColumn("is_revised", F.lit(False)), report.columns, nulls_match=True)
+    table.commit(version, flagged.fillna(True, ["is_revised"]))
+    return table.read()

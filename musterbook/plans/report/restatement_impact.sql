@@ -5,7 +5,8 @@ WITH quotas AS (
     GROUP BY ALL
 )
 SELECT week_start, employee_id, count(*) FILTER (landed_at < '2024-03-13') AS rows_before, count(*) AS rows_after,
-       quota, (rows_before < quota AND rows_after >= quota) IS TRUE AS reaches_quota
+       quota, (count(DISTINCT response_id) FILTER (landed_at < '2024-03-13') < quota
+               AND count(DISTINCT response_id) >= quota) IS TRUE AS reaches_quota
 FROM quotas JOIN observations ON observer_id = employee_id AND date_trunc('week', observed_at)::DATE = week_start
 WHERE questionnaire_id IN (5, 11) AND landed_at < '2024-03-20'
 GROUP BY week_start, employee_id, quota

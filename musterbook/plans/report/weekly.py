@@ -17,7 +17,7 @@ from musterbook.plans.report.targets import employee_targets
 from musterbook.plans.roster.cleaning import NUMBER_COLUMNS, clean_roster, quarantine
 from musterbook.sinks.tables import replace_table
 from musterbook.sources.tables import read_tables
-from musterbook.workspace import new_folder
+from musterbook.workspace import new_folder, stage
 
 
 def build_report(
@@ -54,6 +54,7 @@ class ReportInputs:
     observations: DataFrame
     links: DataFrame
     targets: DataFrame
+    traced_targets: DataFrame | None = None
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
@@ -72,9 +73,13 @@ class ReportInputs:
         """Only the observations that a run at ``moment`` can see."""
         return replace(self, observations=self.observations.where(F.col("landed_at") < instant(moment)))
 
+    def for_several_runs(self) -> Self:
+        """The same inputs, with every employee's targets traced once instead of in each report."""
+        return replace(self, traced_targets=stage(employee_targets(self.links, self.targets)))
+
     def report(self, fan_out: bool = True) -> DataFrame:
         """The report for all weeks of these inputs, as one lazy plan."""
-        targets = employee_targets(self.links, self.targets)
+        targets = self.traced_targets or employee_targets(self.links, self.targets)
         return build_report(self.roster, weekly_counts(self.observations), targets, fan_out=fan_out)
 
 

@@ -7,7 +7,7 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from musterbook.errors import PublishError
@@ -15,14 +15,11 @@ from musterbook.sources.tables import read_stored
 
 log = logging.getLogger(__name__)
 
-# The tally taken during a write is exact for up to this many partitions.
-_MAX_PARTITIONS = 1_000_000
-
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole table and return it as stored. Each partition's row count is verified."""
     if partition_by:
-        write_verified(rows.hint("rebalance", *partition_by), path, partition_by)
+        write_verified(rows, path, partition_by)
     else:
         rows.write.mode("overwrite").parquet(path)
     return read_stored(rows.sparkSession, path, rows.schema)
@@ -33,7 +30,7 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
 
     Returns the verified row count of each replaced partition.
     """
-    return write_verified(rows.hint("rebalance", *partition_by), path, partition_by, keep_others=True)
+    return write_verified(rows, path, partition_by, keep_others=True)
 
 
 def append_new(
@@ -63,22 +60,20 @@ def partition_name(partition_by: Sequence[str]) -> Column:
 
 
 def write_verified(
-    rows: DataFrame, path: str, partition_by: Sequence[str], keep_others: bool = False
+    rows: DataFrame, path: str, partition_by: Sequence[str], keep_others: bool = False, regroup: bool = True
 ) -> dict[str, int]:
     """Overwrite ``path`` and check that each partition holds as many rows as were sent to it.
 
-    The rows are tallied on their way to the writer, so they are computed only once.
+    The rows are cached between the write and their count, so they are computed only once. With
+    ``regroup``, each partition is written as few, evenly sized files.
     """
-    name, capacity = partition_name(partition_by), F.lit(_MAX_PARTITIONS)
-    tally = Observation()
-    (
-        rows.observe(tally, F.call_function("approx_top_k", name, capacity, capacity).alias("sent"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_others else "static")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
-    sent = dict(sorted(tally.get["sent"]))
+    name, rows = partition_name(partition_by), rows.select("*").cache()
+    try:
+        writer = (rows.hint("rebalance", *partition_by) if regroup else rows).write.partitionBy(*partition_by)
+        writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static").parquet(path, "overwrite")
+        sent = dict(sorted(rows.groupBy(name).count().collect()))
+    finally:
+        rows.unpersist()
     verify_counts(read_stored(rows.sparkSession, path, rows.schema).where(name.isin(*sent)), name, sent)
     for partition, count in sent.items():
         log.info("stored %d rows for %s in %s", count, partition, path)

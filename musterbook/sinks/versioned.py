@@ -1,34 +1,37 @@
 """A Parquet table whose partitions are swapped atomically.
 
 Overwriting a partition in place leaves a moment in which it is missing, and a stop at that moment
-loses it. Here every write goes to a new folder and takes effect when its small commit record
-appears. Readers follow the records, so they see each partition either before or after a write.
-Superseded folders are left for readers that still hold them.
+loses it. Here every write goes to a new folder and takes effect when the next numbered commit record
+appears. That record lists all current folders, so a reader opens just the last one and sees each
+partition either before or after a write. Superseded folders are left for readers that still hold them.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass
-from operator import attrgetter
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from musterbook import filesystem
+from musterbook.errors import CommitConflictError
 from musterbook.operators.joins import lookup
 from musterbook.sinks.tables import partition_name, partitions_of, verify_counts, write_verified
 from musterbook.sources.tables import no_rows
 
+# The setting that gives a new table its number of buckets. A table keeps the number it was made with.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.musterbook.buckets", "4"
 
-@dataclass(frozen=True)
-class Commit:
-    """One write: its place in the order of writes, its folder and the partitions that it set."""
 
-    version: str
+class Part(NamedTuple):
+    """A partition's folder and size, and the versions that wrote it, of which the greatest is current."""
+
     folder: str
-    row_counts: dict[str, int]
+    row_count: int
+    versions: list[str]
 
 
 def serial(number: int) -> str:
@@ -37,94 +40,137 @@ def serial(number: int) -> str:
 
 
 class VersionedTable:
-    """For each partition, the commit with the greatest version counts, whenever it finished.
+    """A table by ``partition_by`` and, within that, by buckets of ``bucket_by``.
 
-    Writers that replace partitions outright may therefore overlap. Of two that build on the same
-    state, and so claim the same version, the second fails with a ``CommitConflictError``.
+    Versions must rise. Of two writers that build on the same state, and so claim the same version,
+    the second fails with a ``CommitConflictError``. With ``any_order``, writers that replace
+    partitions outright may overlap instead: for each partition the greatest version counts,
+    whenever it finished, and the partition remembers all versions that wrote it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition_by: str | None = None):
-        self.spark = spark
-        self.path = path
-        self.schema = schema
-        self.partition_by = partition_by
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        partition_by: str | None = None,
+        bucket_by: str | None = None,
+        any_order: bool = False,
+    ):
+        self.spark, self.path, self.schema = spark, path, schema
+        self.partition_by, self.bucket_by, self.any_order = partition_by, bucket_by, any_order
         self._log = f"{path}/commits"
-        self._records: dict[str, Commit] = {}
 
-    def commits(self) -> list[Commit]:
-        """All commits in version order."""
-        for name in filesystem.visible_names(self.spark, self._log):
-            if name not in self._records:
-                self._records[name] = Commit(**json.loads(filesystem.read_text(self.spark, f"{self._log}/{name}")))
-        return sorted(self._records.values(), key=attrgetter("version"))
+    def is_new(self) -> bool:
+        """Whether nothing was ever committed."""
+        return not self._is_committed(0)
+
+    def parts(self) -> dict[str, Part]:
+        """The current partitions by name. That of a bucket is its partition's, an underscore and its number."""
+        return _parts(self._record(self._commit_count() - 1))
 
     def has(self, version: str) -> bool:
-        """Whether ``version`` is committed, in which case a restarted job skips it."""
-        return filesystem.exists(self.spark, f"{self._log}/{version}.json")
+        """Whether ``version`` is committed or overtaken, in which case a restarted job skips it."""
+        return self._has(self._record(self._commit_count() - 1), version)
 
     def next_version(self) -> str:
         """The version for the next write to a table that numbers its writes. Take it before reading."""
-        return serial(len(self.commits()))
+        return serial(self._commit_count())
 
     def read(self, partitions: Iterable | None = None) -> DataFrame:
-        """The current rows of some or all partitions. Later commits do not change the result."""
-        current = self._current()
+        """The current rows of some or all partitions or buckets. Later commits do not change the result."""
+        parts = self.parts()
         if partitions is not None:
-            current = {name: current[name] for name in map(str, partitions) if name in current}
-        return self._rows(current)
-
-    def commit(self, version: str, rows: DataFrame, partitions: Iterable = ()) -> None:
-        """Replace the partitions that ``rows`` fall in, and empty the rest of ``partitions``."""
-        folder = uuid.uuid4().hex
-        tagged = rows.select(*self.schema.names, self._partition().alias("part"))
-        written = write_verified(tagged, f"{self.path}/data/{folder}", ["part"])
-        replaced = dict.fromkeys(map(str, partitions) if self.partition_by else ["all"], 0)
-        record = json.dumps(asdict(Commit(version, folder, replaced | written)))
-        filesystem.publish_text(self.spark, self._log, f"{version}.json", record)
+            wanted = set(map(str, partitions))
+            parts = {name: part for name, part in parts.items() if wanted & {name, name.rpartition("_")[0]}}
+        return self._rows(parts)
+
+    def commit(self, version: str, rows: DataFrame, partitions: Iterable = (), regroup: bool = True) -> None:
+        """Replace the partitions, or buckets, that ``rows`` fall in, and empty the rest of ``partitions``."""
+        folder, buckets = uuid.uuid4().hex, self._buckets()
+        tagged = rows.select(*self.schema.names, self._part_name(buckets).alias("part"))
+        regroup = regroup and self.partition_by is not None
+        written = write_verified(tagged, f"{self.path}/data/{folder}", ["part"], regroup=regroup)
+        row_counts = dict.fromkeys(map(str, partitions) if self.partition_by else ["all"], 0) | written
+        while not self._try_to_record(version, folder, row_counts, buckets):
+            pass
 
     def upsert(self, version: str, rows: DataFrame, key: Sequence[str], keys: DataFrame | None = None) -> None:
-        """Replace the stored rows of each ``key`` by ``rows``, rewriting only their partitions.
+        """Replace the stored rows of each ``key`` by ``rows``, rewriting only their partitions or buckets.
 
         ``keys`` lists the keys to replace where some of them have no new rows.
         """
         keys = rows if keys is None else keys
-        touched = partitions_of(keys, self.partition_by) if self.partition_by else ["all"]
-        if touched:
+        if touched := partitions_of(keys.select(self._part_name(self._buckets()).alias("part")), "part"):
             kept = lookup(self.read(touched), keys.select(*key), key, "anti")
-            self.commit(version, self.clustered(kept.unionByName(rows)), touched)
-
-    def clustered(self, rows: DataFrame) -> DataFrame:
-        """``rows`` regrouped so that each partition is written as few, evenly sized files."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+            self.commit(version, kept.unionByName(rows), touched)
 
     def verify(self) -> None:
         """Raise unless every partition, as a reader sees it now, has the rows its commit recorded."""
-        current = self._current()
-        recorded = {name: commit.row_counts[name] for name, commit in current.items()}
-        verify_counts(self._rows(current), self._partition(), recorded)
+        parts = self.parts()
+        recorded = {name: part.row_count for name, part in parts.items()}
+        verify_counts(self._rows(parts), self._part_name(self._buckets()), recorded)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that new readers no longer need, for a retention job to expire."""
-        commits = self.commits()
-        current = {name: commit for commit in commits for name in commit.row_counts}
-        return [
-            self._folder(commit, name)
-            for commit in commits
-            for name, count in commit.row_counts.items()
-            if count and current[name] != commit
-        ]
-
-    def _partition(self) -> Column:
-        return partition_name([self.partition_by]) if self.partition_by else F.lit("all")
-
-    def _current(self) -> dict[str, Commit]:
-        return {name: commit for commit in self.commits() for name in commit.row_counts}
-
-    def _folder(self, commit: Commit, name: str) -> str:
-        return f"{self.path}/data/{commit.folder}/part={name}"
-
-    def _rows(self, current: dict[str, Commit]) -> DataFrame:
-        folders = [self._folder(commit, name) for name, commit in current.items() if commit.row_counts[name]]
-        if not folders:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        """The folders that new readers no longer need, for a retention job to expire. This reads every record."""
+        ever, current = set(), []
+        for number in range(self._commit_count()):
+            current = self._folders(_parts(self._record(number)))
+            ever.update(current)
+        return sorted(ever.difference(current))
+
+    def _try_to_record(self, version: str, folder: str, row_counts: dict[str, int], buckets: int) -> bool:
+        """Publish the next commit record, unless another writer takes its number first."""
+        number = self._commit_count()
+        last = self._record(number - 1)
+        if self._has(last, version):
+            raise CommitConflictError(f"{self.path} already has version {version}")
+        parts = _parts(last)
+        for name, row_count in row_counts.items():
+            versions = sorted([*parts[name].versions, version]) if self.any_order and name in parts else [version]
+            kept = (folder, row_count) if version == versions[-1] else parts[name][:2]
+            parts[name] = Part(*kept, versions)
+        record = json.dumps({"version": version, "buckets": buckets, "parts": parts})
+        try:
+            filesystem.publish_text(self.spark, self._log, f"{serial(number)}.json", record)
+        except CommitConflictError:
+            return False
+        return True
+
+    def _has(self, record: dict, version: str) -> bool:
+        if self.any_order:
+            return any(version in part.versions for part in _parts(record).values())
+        return version <= record.get("version", "")
+
+    def _is_committed(self, number: int) -> bool:
+        return filesystem.exists(self.spark, f"{self._log}/{serial(number)}.json")
+
+    def _commit_count(self) -> int:
+        """Records are numbered without gaps, so doubling and halving finds their end without a listing."""
+        beyond = 1
+        while self._is_committed(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda number: not self._is_committed(number))
+
+    def _record(self, number: int) -> dict:
+        return json.loads(filesystem.read_text(self.spark, f"{self._log}/{serial(number)}.json")) if number >= 0 else {}
+
+    def _buckets(self) -> int:
+        if not self.bucket_by:
+            return 1
+        return int(self.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS)) if self.is_new() else self._record(0)["buckets"]
+
+    def _part_name(self, buckets: int) -> Column:
+        name = partition_name([self.partition_by]) if self.partition_by else F.lit("all")
+        return F.concat_ws("_", name, F.pmod(F.xxhash64(self.bucket_by), F.lit(buckets))) if self.bucket_by else name
+
+    def _folders(self, parts: dict[str, Part]) -> list[str]:
+        return [f"{self.path}/data/{part.folder}/part={name}" for name, part in parts.items() if part.row_count]
+
+    def _rows(self, parts: dict[str, Part]) -> DataFrame:
+        folders = self._folders(parts)
+        return self.spark.read.schema(self.schema).parquet(*folders) if folders else no_rows(self.spark, self.schema)
+
+
+def _parts(record: dict) -> dict[str, Part]:
+    return {name: Part(*fields) for name, fields in record.get("parts", {}).items()}

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructType
 
-from musterbook.functions.csv_text import unless_missing
+from musterbook.functions.csv_text import unless_missing, written_fields
 from musterbook.operators.columns import named
 
 
@@ -12,9 +12,10 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
     """Read a CSV file, or a folder of files with the same header, with missing marks as null.
 
     ``schema`` types the columns that it names, wherever they stand; others stay text. A value that
-    does not fit its type is an error, but an integer may be spelt ``12.0``.
+    does not fit its type is an error, but an integer may be spelt ``12.0``. So is a record with
+    more fields than the header; a shorter one ends in nulls.
     """
-    rows = spark.read.options(header=True, escape='"', multiLine=True, enforceSchema=False).csv(path)
+    rows = _text_rows(spark, path)
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)} if schema else {}
     columns = []
     for name in rows.columns:
@@ -25,3 +26,14 @@ def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataF
             value = F.when(text.isNotNull(), F.coalesce(plain.try_cast(types[name]), F.raise_error(complaint)))
         columns.append(value.alias(name))
     return rows.select(*columns)
+
+
+def _text_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Every column as text. Spark would drop surplus fields, but it can hand over the records that do not fit."""
+    reader = spark.read.options(header=True, escape='"', multiLine=True, enforceSchema=False, columnPruning=False)
+    header = reader.csv(path).schema
+    names, misfit = header.fieldNames(), max(header.names, key=len) + "_misfit"
+    rows = reader.csv(path, header.add(misfit, "string"), columnNameOfCorruptRecord=misfit)
+    complaint = F.concat_ws(" ", F.lit(f"{path} has more than {len(names)} fields in the record of"), named(names[0]))
+    fits = F.when(F.size(written_fields(named(misfit))) > len(names), F.raise_error(complaint)).otherwise(True)
+    return rows.where(fits).drop(misfit)

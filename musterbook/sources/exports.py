@@ -1,10 +1,11 @@
 """From the export service's answers to the records of the CSV files that they point at.
 
-Requests are joined to whole files first and the files are cut into records afterwards, so records
-carry their unit, week and feed without ever being shuffled.
+Each file is read once. That pass yields both the facts by which its request is judged and its
+records, and its result is staged by column, so that later steps read only what they need.
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,8 @@ from musterbook.functions import csv_text
 from musterbook.functions.clock import parse_plain_text
 from musterbook.functions.json_text import is_json_object, string_field
 from musterbook.functions.numbers import to_double, to_integer
-from musterbook.operators.joins import lookup
+from musterbook.sources.landing import Landing
+from musterbook.workspace import stage
 
 # The roster export's columns and their headers. The seventh has no fixed header: it is found by
 # position, once the quota column is set aside.
@@ -31,13 +33,27 @@ ROSTER_HEADERS = {
     "leader_compliance": "Leader Compliance",
 }
 QUOTA_HEADER = "Expected Observations Per Week"
-USUAL_WIDTH = len(ROSTER_HEADERS) + 1
 # The third header of both observation feeds.
 OBSERVER_HEADER = "Observer Employee ID"
 
 REQUEST = ["request_id", "unit_id", "run_at", "week_start", "feed"]
 
 
+@dataclass(frozen=True)
+class Downloads:
+    """What some requests downloaded.
+
+    ``requests`` has each one's ``status``, ``size_bytes`` and ``record_count``. The status is
+    ``bad_json``, ``no_url``, ``no_file``, ``unreadable`` if the file's header is not that of the
+    request's feed, or ``readable``. ``records`` has the records of the readable ones, each with its
+    request and its ``record_no``, from 1, and ``headers`` has their header rows.
+    """
+
+    requests: DataFrame
+    records: DataFrame
+    headers: DataFrame
+
+
 def resolve_envelopes(requests: DataFrame) -> DataFrame:
     """Each request with the ``file_path`` in its envelope, and whether that is ``well_formed``."""
     parsed = requests.withColumn("well_formed", is_json_object("envelope"))
@@ -45,26 +61,38 @@ def resolve_envelopes(requests: DataFrame) -> DataFrame:
     return parsed.select(*REQUEST, "well_formed", file_path.alias("file_path"))
 
 
-def check_downloads(resolved: DataFrame, files: DataFrame) -> DataFrame:
-    """Each resolved request with its ``status``, and its file's ``size_bytes`` and ``record_count``.
+def read_downloads(
+    resolved: DataFrame, landing: Landing, rosters: bool = False, responses: Iterable[str] = (), answers: bool = False
+) -> Downloads:
+    """Read the files of the ``resolved`` requests.
 
-    The status is ``bad_json``, ``no_url``, ``no_file``, ``unreadable`` if the file's header is
-    not that of the request's feed, or ``readable``.
+    Records get the roster's columns, as text, with ``rosters``; the feeds' columns that ``responses``
+    names, typed; and with ``answers`` an array of the fields beyond those that both feeds share.
     """
-    header = csv_text.header("csv_text")
-    facts = files.where(F.isnotnull("csv_text")).select(
-        "file_path",
-        F.octet_length("csv_text").cast("bigint").alias("size_bytes"),
-        (F.size(csv_text.records("csv_text")) - 1).cast("bigint").alias("record_count"),
-        _is_roster(header).alias("is_roster"),
-        _is_observation_feed(header).alias("is_feed"),
-    )
+    responses = list(responses)
+
+    def digest(files: DataFrame) -> DataFrame:
+        lines = _lines(files, rosters, bool(responses))
+        places = {name: F.get("places", number) for number, name in enumerate(ROSTER_HEADERS)} if rosters else {}
+        places |= {name: F.when(F.col("is_feed"), list(layouts.RESPONSE).index(name)) for name in responses}
+        values = {name: _typed(F.col(name), layouts.RESPONSE.get(name, "string")) for name in places}
+        if answers:
+            further = F.slice("written", len(layouts.RESPONSE) + 1, F.size("written"))
+            values["answers"] = F.transform(further, csv_text.unquoted)
+        texts = lines.withColumns({name: csv_text.unquoted(F.get("written", place)) for name, place in places.items()})
+        return texts.withColumns(values).drop("written", "places")
+
     readable = (_wants_roster() & F.col("is_roster")) | (_wants_observations() & F.col("is_feed"))
-    return lookup(resolved, facts, ["file_path"]).select(
-        *resolved.columns,
-        why_no_file().when(readable, "readable").otherwise("unreadable").alias("status"),
-        "size_bytes",
-        F.when(readable, F.col("record_count")).alias("record_count"),
+    lines = stage(landing.read_csv(resolved.select(*REQUEST, "file_path"), digest).withColumn("readable", readable))
+    facts = ["readable", "size_bytes", "record_count"]
+    requests = resolved.join(lines.where(F.col("record_no") == 0).select("request_id", *facts), "request_id", "left")
+    status = why_no_file().when(F.col("readable"), "readable").otherwise("unreadable").alias("status")
+    record_count = F.when(F.col("readable"), F.col("record_count")).alias("record_count")
+    usable = lines.where("readable").drop(*facts, "is_roster", "is_feed")
+    return Downloads(
+        requests.select(*resolved.columns, status, "size_bytes", record_count),
+        usable.where(F.col("record_no") > 0),
+        usable.where(F.col("record_no") == 0),
     )
 
 
@@ -77,46 +105,31 @@ def why_no_file() -> Column:
     )
 
 
-def roster_records(resolved: DataFrame, files: DataFrame) -> DataFrame:
-    """The records of every readable roster download, as text, numbered within their request."""
-    seventh = F.when(F.array_position("header", QUOTA_HEADER) <= 7, 8).otherwise(7)
-    places = [F.array_position("header", title) if title else seventh for title in ROSTER_HEADERS.values()]
-    rosters = (
-        files.withColumn("header", csv_text.header("csv_text"))
-        .where(_is_roster(F.col("header")))
-        .select("file_path", "csv_text", F.array(*places).cast("array<int>").alias("places"))
-    )
-    # Spark's own parser is the faster one, but needs to know how many fields to expect.
-    usual, is_usual = [f"field{place}" for place in range(USUAL_WIDTH)], F.array_max("places") <= USUAL_WIDTH
-    values = F.transform("places", lambda place: csv_text.unless_missing(F.try_element_at("fields", place)))
-    named = [F.col("values")[index].alias(name) for index, name in enumerate(ROSTER_HEADERS)]
-    return (
-        _records(resolved.where(_wants_roster()), rosters)
-        .withColumn("leading", csv_text.leading_fields("record", usual))
-        .withColumn("fields", F.when(is_usual, F.array("leading.*")).otherwise(csv_text.fields("record")))
-        # Naming the fields twice keeps Spark from splitting the record anew for every place.
-        .withColumn("values", F.when(F.size("fields") > 0, values))
-        .select(*resolved.columns, "record_no", *named)
-    )
-
-
-def response_records(resolved: DataFrame, files: DataFrame, columns: Iterable[str] = layouts.RESPONSE) -> DataFrame:
-    """The records of every readable feed download: some or all of the columns both feeds share, typed."""
-    feeds = files.where(_is_observation_feed(csv_text.header("csv_text"))).select("file_path", "csv_text")
-    typed = [_typed(F.col(f"fields.{name}"), layouts.RESPONSE[name]).alias(name) for name in columns]
+def _lines(files: DataFrame, rosters: bool, feeds: bool) -> DataFrame:
+    """The ``written`` fields of each record of the wanted kinds of file, and a record 0 for every file."""
+    header = F.col("header")
+    seventh = F.when(F.array_position(header, QUOTA_HEADER) <= 7, 8).otherwise(7)
+    titles = F.lit(list(ROSTER_HEADERS.values()))
+    places = F.transform(titles, lambda title: (F.coalesce(F.array_position(header, title), seventh) - 1).cast("int"))
+    wanted = (F.lit(rosters) & _is_roster(header)) | (F.lit(feeds) & _is_observation_feed(header))
+    facts = {
+        "size_bytes": F.octet_length("csv_text").cast("bigint"),
+        "is_roster": _is_roster(header),
+        "is_feed": _is_observation_feed(header),
+        "places": F.when(_is_roster(header), places),
+        "records": F.when(wanted, csv_text.records("csv_text")).otherwise(F.array(F.lit(""))),
+    }
+    per_record = {
+        "record_no": F.col("record_no").cast("bigint"),
+        "record_count": (F.size("records") - 1).cast("bigint"),
+        "written": csv_text.written_fields("record"),
+    }
     return (
-        _records(resolved.where(_wants_observations()), feeds)
-        .withColumn("fields", csv_text.leading_fields("record", layouts.RESPONSE))
-        .select(*resolved.columns, "record_no", *typed)
-    )
-
-
-def _records(resolved: DataFrame, files: DataFrame) -> DataFrame:
-    return (
-        lookup(resolved, files, ["file_path"], "inner")
-        .select("*", F.posexplode(csv_text.records("csv_text")).alias("record_no", "record"))
-        .where(F.col("record_no") > 0)
-        .withColumn("record_no", F.col("record_no").cast("bigint"))
+        files.withColumn("header", csv_text.header("csv_text"))
+        .withColumns(facts)
+        .select("*", F.posexplode_outer("records").alias("record_no", "record"))
+        .withColumns(per_record)
+        .drop("csv_text", "header", "records", "record")
     )
 
 

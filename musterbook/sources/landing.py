@@ -1,54 +1,136 @@
-"""The landing folder, into which exports and workbooks are downloaded, as one row per file.
+"""The landing folder, into which exports and workbooks are downloaded: loose, or packed as a Parquet table.
 
-The rows have the layout of the ``landed_files`` table, which is the same folder packed as Parquet.
-Spark's file sources pass over files of zero bytes, so in a loose folder those count as missing.
+Both forms answer the same three questions with the same rows. A job says what it wants from each
+file as a ``digest``, which runs where the file is read, so the text of a file is never shuffled.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+from itertools import batched
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from musterbook import filesystem
-from musterbook.functions.clock import from_epoch
+from musterbook.operators.joins import lookup
+from musterbook.session import shuffle_width
+from musterbook.sources import folders
+from musterbook.sources.folders import Folder, is_workbook
 from musterbook.sources.tables import read_table
 
+cloudpickle.register_pickle_by_value(folders)
+
+# Turns rows with a ``csv_text`` into rows without one, each on its own, and keeps their other columns.
+Digest = Callable[[DataFrame], DataFrame]
+
 _FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRY = "file_path string, is_file boolean, modified_at timestamp_ntz"
+
+
+@dataclass(frozen=True)
+class PackedLanding:
+    """A table with one row per file, in the layout of ``landed_files``."""
+
+    files: DataFrame
+
+    def with_sizes(self, wanted: DataFrame) -> DataFrame:
+        """``wanted`` with the ``size_bytes`` of the CSV file at each ``file_path``; null where there is none."""
+        sizes = self.files.select("file_path", F.octet_length("csv_text").cast("bigint").alias("size_bytes"))
+        return lookup(wanted, sizes, ["file_path"])
+
+    def read_csv(self, wanted: DataFrame, digest: Digest) -> DataFrame:
+        """The rows of ``wanted`` whose ``file_path`` is a CSV file, joined to the ``digest`` of that file."""
+        # Downloads land in dated folders, so this range lets the scan skip the files of all other days.
+        first, last = wanted.agg(F.min("file_path"), F.max("file_path")).first()
+        files = self.files.where(F.col("file_path").between(F.lit(first), F.lit(last)) & F.isnotnull("csv_text"))
+        return lookup(wanted, digest(files.select("file_path", "csv_text")), ["file_path"], "inner")
+
+    def workbooks(self) -> DataFrame:
+        """The ``file_path``, ``modified_at`` and bytes of every ``workbook``."""
+        return self.files.where(F.isnotnull("workbook")).select("file_path", "modified_at", "workbook")
+
+
+@dataclass(frozen=True)
+class LooseLanding:
+    """A folder of files, which tasks look up and open one by one. No file is opened unless it is asked for."""
+
+    spark: SparkSession
+    folder: str
+
+    def with_sizes(self, wanted: DataFrame) -> DataFrame:
+        """As :meth:`PackedLanding.with_sizes`, without opening any file."""
+        uri = self._uri()
+
+        def look_up(batches):
+            folder = Folder(uri)
+            for batch in batches:
+                paths = batch["file_path"].to_pylist()
+                sizes = [folder.size(path) if path and not is_workbook(path) else None for path in paths]
+                yield batch.append_column("size_bytes", pa.array(sizes, pa.int64()))
+
+        return self._spread(wanted).mapInArrow(look_up, _extended(wanted, "size_bytes bigint"))
+
+    def read_csv(self, wanted: DataFrame, digest: Digest) -> DataFrame:
+        """As :meth:`PackedLanding.read_csv`."""
+        opened = self.open(wanted.where(~F.lower("file_path").endswith(".xlsx")))
+        return digest(opened.withColumn("csv_text", F.col("content").cast("string")).drop("content"))
+
+    def workbooks(self) -> DataFrame:
+        """As :meth:`PackedLanding.workbooks`, at any depth. Each subfolder is listed by some task."""
+        uri, schema = self._uri(), StructType.fromDDL(_ENTRY)
+        layout = to_arrow_schema(schema)
+
+        def listed(entries: DataFrame, recursive: bool) -> DataFrame:
+            def list_folders(batches):
+                folder = Folder(uri)
+                for batch in batches:
+                    yield batch.filter(batch["is_file"]).cast(layout)
+                    for row in batch.select(["file_path", "is_file"]).to_pylist():
+                        found = () if row["is_file"] else folder.entries(row["file_path"], recursive)
+                        kept = (entry for entry in found if (is_workbook(entry[0]) if entry[1] else not recursive))
+                        yield from (pa.record_batch(list(zip(*part)), layout) for part in batched(kept, 10_000))
+
+            return entries.mapInArrow(list_folders, schema)
+
+        top = self.spark.sql("SELECT '' AS file_path, false AS is_file, CAST(NULL AS timestamp_ntz) AS modified_at")
+        files = listed(self._spread(listed(top, recursive=False)), recursive=True)
+        return self.open(files.drop("is_file")).withColumnRenamed("content", "workbook")
+
+    def open(self, wanted: DataFrame) -> DataFrame:
+        """The rows of ``wanted`` whose ``file_path`` exists, with the file's bytes as ``content``."""
+        uri = self._uri()
 
+        def open_files(batches):
+            return Folder(uri).with_contents(batches)
 
-def landed_files(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
-    """The loose files under ``landing_dir`` if it is given, else the packed table in ``data_dir``."""
-    if landing_dir:
-        return read_landing_folder(spark, landing_dir)
-    return read_table(spark, data_dir, "landed_files")
+        return self._spread(wanted).mapInArrow(open_files, _extended(wanted, "content binary"))
 
+    def arrivals(self) -> DataFrame:
+        """A stream of the ``file_path`` of each file as it lands, except for empty files and hidden names."""
+        reader = self.spark.readStream.format("binaryFile").schema(_FILE).option("recursiveFileLookup", True)
+        path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+        relative = F.substr(path, F.lit(len(self._uri().rstrip("/")) + 2))
+        return reader.load(self.folder).select(relative.alias("file_path"))
 
-def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under ``folder``, at any depth, with its path relative to it."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return _as_landed(files, filesystem.qualified(spark, folder))
+    def _uri(self) -> str:
+        return filesystem.qualified(self.spark, self.folder)
 
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        """Dealt by whole rows, so that a path that many rows name is not left to one task."""
+        return rows.repartition(shuffle_width(self.spark), *rows.columns).sortWithinPartitions("file_path")
 
-def watch_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """:func:`read_landing_folder` as a stream that yields each file once, when it has landed."""
-    files = spark.readStream.format("binaryFile").schema(_FILE).option("recursiveFileLookup", True).load(folder)
-    return _as_landed(files, filesystem.qualified(spark, folder))
 
+Landing = PackedLanding | LooseLanding
 
-def within_reach(files: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The files whose paths sort between the first and the last that the ``resolved`` requests name.
 
-    Downloads land in dated folders, so the scan skips the files of all other days unopened.
-    """
-    first, last = resolved.agg(F.min("file_path"), F.max("file_path")).first()
-    return files.where(F.col("file_path").between(F.lit(first), F.lit(last)))
+def open_landing(spark: SparkSession, data_dir: str, folder: str | None = None, table: str = "landed_files") -> Landing:
+    """The loose files under ``folder`` if it is given, else the packed ``table`` in ``data_dir``."""
+    return LooseLanding(spark, folder) if folder else PackedLanding(read_table(spark, data_dir, table))
 
 
-def _as_landed(files: DataFrame, root: str) -> DataFrame:
-    # Only a filter on the metadata column, which is a URI, keeps Spark from opening a file.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    is_workbook = F.lower(path).endswith(".xlsx")
-    return files.select(
-        F.substr(path, F.lit(len(root.rstrip("/")) + 2)).alias("file_path"),
-        from_epoch(F.unix_millis("modificationTime").cast("decimal(15,0)") / 1000).alias("modified_at"),
-        F.when(~is_workbook, F.col("content").cast("string")).alias("csv_text"),
-        F.when(is_workbook, F.col("content")).alias("workbook"),
-    )
+def _extended(rows: DataFrame, column: str) -> StructType:
+    return StructType([*rows.schema, *StructType.fromDDL(column)])

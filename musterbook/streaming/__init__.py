@@ -4,7 +4,7 @@ Each module has a function that takes a stream and returns its ``DataStreamWrite
 start with any trigger, and a job that catches up on a landing folder and stops.
 
 Responses may land any time after they were made, so no watermark could ever release their state.
-Most jobs therefore keep state in tables stored by week: a batch reads and rewrites only the weeks
+The jobs therefore keep state in tables stored by week: a batch reads and rewrites only the weeks
 it touches, and old weeks cost nothing. Every write is either keyed or committed under its batch
 id, so a batch that is delivered again after a stop changes nothing.
 """

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from musterbook import layouts
-from musterbook.plans.observations.responses import count_per_feed, dated_feed_rows
+from musterbook.plans.observations.responses import FEEDS, count_per_feed, dated_feed_rows
+from musterbook.sinks.tables import partitions_of
 from musterbook.sinks.versioned import VersionedTable
 from musterbook.streaming import running
 from musterbook.workspace import materialize, new_folder
@@ -22,24 +23,19 @@ def counts_table(spark: SparkSession, output_dir: str) -> VersionedTable:
 
 
 def keep_weekly_counts(observations: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Count in Spark's state store, and upsert the totals that each batch changed.
-
-    The state is one small row per observer and week; on a cluster, give it the RocksDB store.
-    """
+    """Add each batch's counts to those stored for the weeks it touches. The table is the only state."""
     table = counts_table(observations.sparkSession, output_dir)
-    totals = (
-        dated_feed_rows(observations.where(F.isnotnull("observer_id")))
-        .groupBy(*OBSERVER_WEEK)
-        .agg(*count_per_feed(), F.max("landed_at").alias("last_landed_at"))
-    )
-
-    def store(changed: DataFrame, version: str) -> None:
-        # The state store advances only when the batch is computed, so that cannot be skipped.
-        changed = materialize(changed)
-        if not table.has(version):
-            table.upsert(version, changed, list(OBSERVER_WEEK))
-
-    return running.for_each_batch(totals, output_dir, store).outputMode("update")
+
+    def add(batch: DataFrame, version: str) -> None:
+        if table.has(version):
+            return
+        last_landed_at = F.max("landed_at").alias("last_landed_at")
+        added = materialize(batch.groupBy(*OBSERVER_WEEK).agg(*count_per_feed(), last_landed_at))
+        if weeks := partitions_of(added, "week_start"):
+            totals = [*[F.sum(feed).alias(feed) for feed in FEEDS], F.max("last_landed_at").alias("last_landed_at")]
+            table.commit(version, table.read(weeks).unionByName(added).groupBy(*OBSERVER_WEEK).agg(*totals))
+
+    return running.for_each_batch(dated_feed_rows(observations.where(F.isnotnull("observer_id"))), output_dir, add)
 
 
 def stream_weekly_counts(

@@ -8,38 +8,43 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from musterbook import layouts
 from musterbook.functions.numbers import DRIFT_TOLERANCE, has_drifted, relative_change
-from musterbook.operators.joins import last_per_key
+from musterbook.operators.joins import last_per_key, lookup
 from musterbook.operators.ordering import with_previous
 from musterbook.plans.loads.history import HISTORY_KEY, recording_order
 from musterbook.sinks.tables import append_new
 from musterbook.sinks.versioned import VersionedTable
 from musterbook.sources.tables import read_stored
 from musterbook.streaming import running
-from musterbook.workspace import new_folder
+from musterbook.workspace import materialize, new_folder
 
 COUNT = {"unit_id": "bigint", "loaded_at": "timestamp_ntz", "week_start": "date", "record_count": "bigint"}
 ALERT = {**COUNT, "previous_count": "bigint", "change_ratio": "double"}
 
 
+def pending_table(spark: SparkSession, output_dir: str) -> VersionedTable:
+    """Each unit's counts of its newest load time, and the one count before them."""
+    return VersionedTable(spark, f"{output_dir}/last_counts", layouts.schema(COUNT))
+
+
 def raise_drift_alerts(history: DataFrame, output_dir: str, tolerance: float = DRIFT_TOLERANCE) -> DataStreamWriter:
-    """Compare each count with the unit's one before. Batches must come in the order of recording.
+    """Compare each count with the unit's one before. Batches must come in the order of ``loaded_at``.
 
-    The state is each unit's last count, which goes in front of its counts in the next batch.
+    Counts of one load time may be split over batches in any order, so those of a unit's newest time
+    stay pending. Their alerts are appended once a later time shows that they are complete.
     """
-    last_counts = VersionedTable(history.sparkSession, f"{output_dir}/last_counts", layouts.schema(COUNT))
+    pending = pending_table(history.sparkSession, output_dir)
 
     def check(batch: DataFrame, version: str) -> None:
-        if last_counts.has(version):
+        if pending.has(version):
             return
-        counts = last_counts.read().unionByName(batch)
-        alerts = (
-            with_previous(counts, ["unit_id"], [recording_order()], "record_count", "previous_count")
-            .where(has_drifted("previous_count", "record_count", tolerance))
-            .withColumn("change_ratio", relative_change("previous_count", "record_count"))
-        )
-        since_batch_began = F.col("loaded_at") >= batch.agg(F.min("loaded_at")).scalar()
-        append_new(alerts, f"{output_dir}/alerts", HISTORY_KEY, among=since_batch_began)
-        last_counts.commit(version, last_per_key(counts, ["unit_id"], recording_order()))
+        counts = pending.read().unionByName(batch)
+        newest = counts.groupBy("unit_id").agg(F.max("loaded_at").alias("newest"))
+        marked, is_settled = materialize(lookup(counts, newest, ["unit_id"])), F.col("loaded_at") < F.col("newest")
+        settled = marked.where(is_settled).drop("newest")
+        since_earliest = F.col("loaded_at") >= settled.agg(F.min("loaded_at")).scalar()
+        append_new(_alerts(settled, tolerance), f"{output_dir}/alerts", HISTORY_KEY, among=since_earliest)
+        last_settled = last_per_key(settled, ["unit_id"], recording_order())
+        pending.commit(version, marked.where(~is_settled).drop("newest").unionByName(last_settled))
 
     return running.for_each_batch(history.select(*COUNT), output_dir, check)
 
@@ -51,8 +56,20 @@ def stream_drift_alerts(
     landing_dir: str | None = None,
     output_dir: str | None = None,
 ) -> DataFrame:
-    """Raise an alert whenever a unit's newly recorded roster count has drifted from its previous one."""
+    """Raise an alert whenever a unit's newly recorded roster count has drifted from its previous one.
+
+    The result holds the appended alerts and those of the counts that are still pending.
+    """
     output_dir = output_dir or new_folder(spark, "stream_drift_alerts")
     job = partial(raise_drift_alerts, output_dir=output_dir, tolerance=tolerance)
     running.LOAD_HISTORY.feed(spark, data_dir, job, landing_dir, output_dir)
-    return read_stored(spark, f"{output_dir}/alerts", layouts.schema(ALERT))
+    appended = read_stored(spark, f"{output_dir}/alerts", layouts.schema(ALERT))
+    return appended.unionByName(_alerts(pending_table(spark, output_dir).read(), tolerance))
+
+
+def _alerts(counts: DataFrame, tolerance: float) -> DataFrame:
+    return (
+        with_previous(counts, ["unit_id"], [recording_order()], "record_count", "previous_count")
+        .where(has_drifted("previous_count", "record_count", tolerance))
+        .withColumn("change_ratio", relative_change("previous_count", "record_count"))
+    )

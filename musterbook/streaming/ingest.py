@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from musterbook import layouts
 from musterbook.functions.weeks import in_weeks
+from musterbook.operators.joins import lookup
 from musterbook.plans.exports.downloads import EXPORT
 from musterbook.plans.loads.outcomes import RUN_FEEDS
 from musterbook.plans.observations.responses import FEEDS
@@ -15,7 +16,7 @@ from musterbook.session import run_together
 from musterbook.sinks.tables import append_new, partitions_of
 from musterbook.sinks.versioned import VersionedTable
 from musterbook.sources import exports
-from musterbook.sources.landing import watch_landing_folder
+from musterbook.sources.landing import Landing, LooseLanding, PackedLanding
 from musterbook.sources.tables import read_stored, read_table
 from musterbook.streaming import running
 from musterbook.workspace import materialize, new_folder, stage
@@ -26,10 +27,7 @@ STAGED = {
     "staged_rosters": {**REQUEST, "record_no": "bigint", **dict.fromkeys(exports.ROSTER_HEADERS, "string")},
     "staged_responses": {**REQUEST, "record_no": "bigint", **layouts.RESPONSE},
 }
-STAGED_FROM = {
-    "staged_rosters": ([layouts.ROSTER_FEED], exports.roster_records),
-    "staged_responses": (FEEDS, exports.response_records),
-}
+STAGED_FEEDS = {"staged_rosters": [layouts.ROSTER_FEED], "staged_responses": FEEDS}
 
 
 def download_log(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -44,7 +42,7 @@ def unreadable_files(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def staged_table(spark: SparkSession, output_dir: str, name: str) -> VersionedTable:
     """The records of the current snapshots: ``staged_rosters`` or ``staged_responses``."""
-    return VersionedTable(spark, f"{output_dir}/{name}", layouts.schema(STAGED[name]), "week_start")
+    return VersionedTable(spark, f"{output_dir}/{name}", layouts.schema(STAGED[name]), "week_start", "unit_id")
 
 
 def current_snapshots(downloads: DataFrame) -> DataFrame:
@@ -54,35 +52,41 @@ def current_snapshots(downloads: DataFrame) -> DataFrame:
     return downloads.where(F.col("status") == "readable").groupBy(*EXPORT).agg(F.count("*").alias("downloads"), *newest)
 
 
-def ingest_exports(files: DataFrame, resolved: DataFrame, output_dir: str) -> DataStreamWriter:
-    """Log the ``resolved`` requests that each batch of files serves, and stage those that are now current.
+def ingest_downloads(resolved: DataFrame, landing: Landing, output_dir: str) -> None:
+    """Read the files of those ``resolved`` requests that are not logged yet, and stage the ones that are now current.
 
-    Each file is seen once, so its request must be on record by the time it lands.
+    The log is written last, so a stop in between only means that the same records are staged again.
     """
-    spark = files.sparkSession
-    tables = {name: staged_table(spark, output_dir, name) for name in STAGED}
+    spark = resolved.sparkSession
+    logged = download_log(spark, output_dir)
+    waiting = materialize(resolved.where(F.col("feed").isin(RUN_FEEDS)).join(logged, "request_id", "anti"))
+    downloads = exports.read_downloads(waiting, landing, rosters=True, responses=layouts.RESPONSE)
+    served = materialize(downloads.requests.where(F.isnotnull("size_bytes")).select(*DOWNLOAD))
+    weeks = partitions_of(served, "week_start")
+    if not weeks:
+        return
+    current = current_snapshots(logged.where(in_weeks(weeks)).unionByName(served))
+    newer = materialize(served.join(current, "request_id", "semi"))
+
+    def restage(name: str) -> None:
+        table, keys = staged_table(spark, output_dir, name), newer.where(F.col("feed").isin(STAGED_FEEDS[name]))
+        records = lookup(downloads.records, keys.select("request_id"), ["request_id"], "semi")
+        table.upsert(table.next_version(), records.select(*table.schema.names), EXPORT, keys)
+
+    run_together(spark, restage, STAGED)
+    append_new(served, f"{output_dir}/downloads", ["request_id"], ["week_start"], in_weeks(weeks))
 
-    def ingest(batch: DataFrame, version: str) -> None:
-        # Several steps read the files, and small files are slow to open.
-        batch = materialize(batch)
-        checked = exports.check_downloads(resolved.where(F.col("feed").isin(RUN_FEEDS)), batch)
-        served = materialize(checked.where(F.isnotnull("size_bytes")).select(*DOWNLOAD))
-        weeks = partitions_of(served, "week_start")
-        if not weeks:
-            return
-        same_weeks = in_weeks(weeks)
-        logged = append_new(served, f"{output_dir}/downloads", ["request_id"], ["week_start"], same_weeks)
-        newer = materialize(served.join(current_snapshots(logged.where(same_weeks)), "request_id", "semi"))
 
-        def restage(name: str) -> None:
-            table, (feeds, read_records) = tables[name], STAGED_FROM[name]
-            records = read_records(newer, batch).select(*table.schema.names)
-            table.upsert(version, records, EXPORT, keys=newer.where(F.col("feed").isin(feeds)))
+def ingest_exports(
+    files: DataFrame, resolved: DataFrame, output_dir: str, folder: LooseLanding | None = None
+) -> DataStreamWriter:
+    """Ingest what each batch of ``files`` serves. They bring their ``csv_text``, or else lie in ``folder``."""
 
-        run_together(spark, restage, [name for name, table in tables.items() if not table.has(version)])
+    def ingest(batch: DataFrame, _version: str) -> None:
+        named = lookup(resolved, batch.select("file_path"), ["file_path"], "semi")
+        ingest_downloads(named, folder or PackedLanding(batch), output_dir)
 
-    csv_files = files.where(F.isnotnull("csv_text")).select("file_path", "csv_text")
-    return running.for_each_batch(csv_files, output_dir, ingest)
+    return running.for_each_batch(files, output_dir, ingest)
 
 
 def stream_export_ingest(
@@ -93,7 +97,10 @@ def stream_export_ingest(
     resolved = stage(exports.resolve_envelopes(read_table(spark, data_dir, "export_requests")))
     job = partial(ingest_exports, resolved=resolved, output_dir=output_dir)
     if landing_dir:
-        running.catch_up(job(watch_landing_folder(spark, landing_dir)))
+        folder = LooseLanding(spark, landing_dir)
+        running.catch_up(job(folder.arrivals(), folder=folder))
+        # The stream does not show empty files or hidden names, nor files that landed before their request.
+        ingest_downloads(resolved, folder, output_dir)
     else:
         running.LANDED_FILES.replay(spark, data_dir, job, output_dir)
     return current_snapshots(download_log(spark, output_dir))

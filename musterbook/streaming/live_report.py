@@ -48,10 +48,10 @@ def keep_report_current(
         if weeks and not counts.has(version):
             both = counts.read(weeks).unionByName(added)
             totals = both.groupBy(*LEADER_WEEK).agg(*[F.sum(feed).alias(feed) for feed in FEEDS])
-            counts.commit(version, counts.clustered(totals))
+            counts.commit(version, totals)
         if weeks and not report.has(version):
             rows = build_report(roster.where(in_weeks(weeks)), counts.read(weeks), targets)
-            report.commit(version, report.clustered(rows), weeks)
+            report.commit(version, rows, weeks)
 
     return running.for_each_batch(accepted, output_dir, restate)
 

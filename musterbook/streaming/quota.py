@@ -52,7 +52,7 @@ def announce_quotas(observations: DataFrame, roster: DataFrame, output_dir: str)
             {"reached_at": F.col("landed_at"), "in_time": weeks_after("week_start", "landed_at") < 1}
         )
         append_new(notices.select(*NOTICE), notices_path, LEADER_WEEK, ["week_start"], touched)
-        progress.commit(version, progress.clustered(counted.where(F.col(GROUP_SIZE) < F.col("quota"))), weeks)
+        progress.commit(version, counted.where(F.col(GROUP_SIZE) < F.col("quota")), weeks)
 
     landed = credited_rows(observations).select(*LEADER_WEEK, "response_id", "landed_at")
     return running.for_each_batch(landed, output_dir, count)

@@ -1,14 +1,16 @@
 """Running a streaming job over what has landed so far, or over a stored table's past."""
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from musterbook import layouts
+from musterbook import filesystem, layouts
 from musterbook.functions.clock import instant
 from musterbook.sinks.versioned import serial
 from musterbook.sources.tables import read_table
@@ -43,15 +45,24 @@ class Source:
         return spark.readStream.schema(layouts.ddl(layout)).option("recursiveFileLookup", True).parquet(landing_dir)
 
     def replay(self, spark: SparkSession, data_dir: str, job: StreamingJob, output_dir: str) -> None:
-        """Backfill a job from the stored table: land its rows in order of arrival, and run after each batch."""
+        """Backfill a job from the stored table: land its rows in order of arrival, and run after each batch.
+
+        A stopped backfill goes on where it was: the times at which it cuts the table are stored, and
+        a batch appears whole, by a rename, or not at all. Rows added after the last batch are not seen.
+        """
         rows = read_table(spark, data_dir, self.table).select(*self.columns, self.arrival)
         arrival, folder = F.col(self.arrival), f"{output_dir}/replayed"
-        shares = [number / REPLAY_BATCHES for number in range(1, REPLAY_BATCHES)]
-        cuts = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
-        for number, (after, until) in enumerate(pairwise([None, *sorted(set(cuts)), None])):
-            batch = rows.where(arrival > instant(after)) if after else rows
-            batch = batch.where(arrival <= instant(until)) if until else batch
-            batch.write.parquet(f"{folder}/{number}")
+        if not filesystem.exists(spark, f"{output_dir}/replay_cuts.txt"):
+            shares = [number / REPLAY_BATCHES for number in range(1, REPLAY_BATCHES)]
+            times = rows.agg(F.percentile_approx(arrival, shares, 100)).first()[0] or []
+            filesystem.publish_text(spark, output_dir, "replay_cuts.txt", "\n".join(map(str, sorted(set(times)))))
+        cuts = map(datetime.fromisoformat, filesystem.read_text(spark, f"{output_dir}/replay_cuts.txt").splitlines())
+        for number, (after, until) in enumerate(pairwise([None, *cuts, None])):
+            if not filesystem.exists(spark, f"{folder}/{number}"):
+                batch = rows.where(arrival > instant(after)) if after else rows
+                draft = f"{output_dir}/replay_drafts/{uuid.uuid4().hex}"
+                (batch.where(arrival <= instant(until)) if until else batch).write.parquet(draft)
+                filesystem.rename(spark, draft, f"{folder}/{number}")
             catch_up(job(self.watch(spark, folder)))
 
     def feed(

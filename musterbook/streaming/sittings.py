@@ -66,7 +66,7 @@ def keep_sittings(observations: DataFrame, output_dir: str) -> DataStreamWriter:
         spanned = F.sequence("week_start", week_of("ended_at"), F.expr("INTERVAL 7 DAYS"))
         weeks = {*touched, *partitions_of(sittings.read().where(near).select(F.explode(spanned).alias("week")), "week")}
         fresh = find_sittings(moments.where(in_weeks(weeks))).where(near)
-        sittings.commit(version, sittings.clustered(sittings.read(weeks).where(~near).unionByName(fresh)), weeks)
+        sittings.commit(version, sittings.read(weeks).where(~near).unionByName(fresh), weeks)
 
     signed = observations.where(F.isnotnull("observer_id") & F.isnotnull("observed_at"))
     dated = signed.select(*MOMENT, week_of("observed_at").alias("week_start"))

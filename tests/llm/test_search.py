@@ -56,6 +56,6 @@ def test_blocks_merge_exactly_and_odd_vectors_take_no_part(spark):
     table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>").selectExpr("*", "1 AS row_block")
     whole = {number: [math.floor(256 * x) for x in vector] for number, vector in vectors.items()}
     expected = by_hand({number: vector for number, vector in whole.items() if number % 10 == 0}, whole, 5)
-    assert_same_rows(top_inner_products(table.where("vec_id % 10 = 0"), table, block_rows=20), expected)
+    assert_same_rows(top_inner_products(table.where("vec_id % 10 = 0"), table, block_values=400), expected)
     few = table.where("vec_id < 3")
     assert top_inner_products(few, few).count() == 6

@@ -16,8 +16,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
-from musterbook import layouts
-from musterbook.jobs import JOBS
+from musterbook import examples, layouts
+from musterbook.jobs import JOBS, needs_arguments
+
+# Every job that runs on a data folder alone, be it through its worked example.
+RUNNABLE = {name: run for name, job in JOBS.items() if not needs_arguments(run := getattr(examples, name, job))}
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -111,7 +114,7 @@ def started_jobs(request, spark, data_dir: str):
 
     def run(name: str) -> tuple[DataFrame, list[dict]]:
         with one_stream if name.startswith("stream_") else nullcontext():
-            result = JOBS[name](spark, data_dir)
+            result = RUNNABLE[name](spark, data_dir)
         return result, dicts(result)
 
     names = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
@@ -124,6 +127,16 @@ def data_files(folder) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 
 
+def lay_out(files: list[dict], folder: Path) -> str:
+    """Write the rows of a packed table of files as loose files."""
+    for file in files:
+        content = file.get("workbook") if file.get("csv_text") is None else file["csv_text"].encode()
+        if content is not None:
+            (folder / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
+            (folder / file["file_path"]).write_bytes(content)
+    return str(folder)
+
+
 def csv_file(records, line_end: str = "\n", quoting: int = csv.QUOTE_MINIMAL) -> str:
     text = io.StringIO()
     csv.writer(text, lineterminator=line_end, quoting=quoting).writerows(records)
@@ -154,7 +167,7 @@ def _sheet_xml(rows: list[list]) -> str:
     xml = ""
     for number, row in enumerate(rows, start=1):
         xml += f'<row r="{number}">'
-        for letter, value in zip("ABCDEFGHIJ", row):
+        for letter, value in zip("ABCDEFGHIJK", row):
             if isinstance(value, str):
                 xml += f'<c r="{letter}{number}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
             elif value is not None:

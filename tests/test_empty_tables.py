@@ -4,8 +4,7 @@ import re
 
 import pytest
 
-from musterbook.jobs import JOBS, needs_arguments
-from tests.support import final_plan, started_jobs, write_tables
+from tests.support import RUNNABLE, final_plan, started_jobs, write_tables
 
 SUMMARY_ROWS = {"reconciliation_report": 1, "org_sheet_check": 1, "user_key_audit": 4, "column_diff": 18}
 
@@ -16,7 +15,7 @@ def runs(request, spark, tmp_path_factory):
         yield started
 
 
-@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if not needs_arguments(job)])
+@pytest.mark.parametrize("name", RUNNABLE)
 def test_empty_tables_give_an_empty_result_from_a_sound_plan(runs, name):
     result, rows = runs[name].result()
     assert len(rows) == SUMMARY_ROWS.get(name, 0)

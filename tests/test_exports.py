@@ -1,15 +1,16 @@
 """Reading landed CSV files and workbooks."""
 
+import json
 from datetime import datetime
 from itertools import pairwise
-from pathlib import Path
 
-from musterbook.plans.exports import downloads, revisions
-from musterbook.sources.landing import read_landing_folder, within_reach
+import pytest
+
+from musterbook.plans.exports import checklists, downloads, revisions
 from musterbook.streaming import ingest
 from tests import by_hand
 from tests.awkward import FEED_HEADER, ROSTER_HEADER
-from tests.support import assert_same_rows, bag, csv_file, dicts, frame, read_rows, workbook
+from tests.support import assert_same_rows, bag, csv_file, dicts, lay_out, read_rows, workbook
 
 APRIL, MAY = datetime(2024, 4, 1), datetime(2024, 5, 1)
 
@@ -34,13 +35,10 @@ def expected_rosters(data_dir: str) -> list[tuple]:
     ]
 
 
-def lay_out(files: list[dict], folder: Path) -> str:
-    for file in files:
-        content = file["workbook"] if file["csv_text"] is None else file["csv_text"].encode()
-        if content is not None:
-            (folder / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
-            (folder / file["file_path"]).write_bytes(content)
-    return str(folder)
+def requested(tables, feed: str, texts: dict[str, str | None]) -> str:
+    """Tables with one request for each of the files, numbered in their order."""
+    requests = [(number, 1, APRIL, APRIL.date(), feed, json.dumps({"url": path})) for number, path in enumerate(texts)]
+    return tables(export_requests=requests, landed_files=[(path, APRIL, text) for path, text in texts.items()])
 
 
 def test_roster_scan_reads_what_python_reads_and_lists_the_rest(spark, data_dir, tmp_path):
@@ -78,13 +76,49 @@ def test_loose_files_read_like_packed_ones(spark, awkward_dir, tmp_path):
     assert_same_rows(revisions.workbook_table_load(spark, awkward_dir, landing), packed)
 
 
-def test_the_files_of_other_days_are_not_opened(spark, tmp_path):
-    days = [{"file_path": f"{day}/roster.csv", "csv_text": day} for day in ("04-11", "04-12", "04-13")]
-    files = read_landing_folder(spark, lay_out(days, tmp_path))
-    for other in ("04-11", "04-13"):
-        (tmp_path / other / "roster.csv").unlink()
-    resolved = frame(spark, [("04-12/roster.csv",), (None,)], file_path="string")
-    assert_same_rows(within_reach(files, resolved).select("csv_text"), [("04-12",)])
+def test_a_folder_shows_empty_hidden_and_long_named_files_as_the_packed_table_does(spark, tables, tmp_path):
+    roster = csv_file([ROSTER_HEADER, ["Al", "1"]])
+    present = {"empty.csv": "", "_r.csv": roster, ".day/_1/r": roster, f"{'d/' * 12}{'n' * 200}.csv": roster}
+    absent = ["../outside.csv", f"{tmp_path}/outside.csv", "./_r.csv", "d", "_r.csv/x", "n" * 300, "a\0b", "book.xlsx"]
+    data_dir = requested(tables, "compliance", present | dict.fromkeys(absent))
+    landing = lay_out([*read_rows(data_dir, "landed_files"), {"file_path": "book.xlsx", "workbook": b"x"}], tmp_path / "in")
+    (tmp_path / "outside.csv").write_text(roster)
+    expected = [("found", len(text)) for text in present.values()] + [("no_file", None)] * len(absent)
+    for folder in (None, landing):
+        assert_same_rows(downloads.export_manifest_resolve(spark, data_dir, folder).select("status", "size_bytes"), expected)
+    assert_same_rows(downloads.roster_export_scan(spark, data_dir, landing), expected_rosters(data_dir))
+    assert ingest.stream_export_ingest(spark, data_dir, landing, f"{tmp_path}/out").first().downloads == 3
+    assert_same_rows(ingest.unreadable_files(spark, f"{tmp_path}/out").select("file_path"), [("empty.csv",)])
+
+
+def test_a_huge_stray_file_disturbs_neither_a_scan_nor_the_workbook_load(spark, tables, tmp_path):
+    data_dir = requested(tables, "compliance", dict.fromkeys(["a.csv", "z.csv"], csv_file([ROSTER_HEADER, ["Al"]])))
+    book = {"file_path": "_new/master.XLSX", "workbook": workbook({"Target": [["User ID"], ["u1"]]})}
+    landing = lay_out([*read_rows(data_dir, "landed_files"), book], tmp_path)
+    # A sparse file, which takes no room but is too long to be read as one value.
+    with open(tmp_path / "m.csv", "wb") as stray:
+        stray.truncate(3 << 30)
+    assert downloads.roster_export_scan(spark, data_dir, landing).count() == 2
+    assert_same_rows(revisions.workbook_table_load(spark, data_dir, landing).select("user_id"), [("u1",)])
+
+
+@pytest.mark.parametrize("extra", [0, 40])
+def test_a_nul_and_broken_quoting_are_read_alike_at_any_width(spark, tables, extra):
+    text = csv_file([["x"] * extra + ROSTER_HEADER]) + "," * extra + '"b" ,' + "," * 9 + '"x,\0y"'
+    scanned = downloads.roster_export_scan(spark, requested(tables, "compliance", {"r.csv": text}))
+    assert_same_rows(scanned.select("full_name", "leader_compliance"), [('"b" ', "x,\0y")])
+
+
+def test_checklist_answers_come_from_each_responses_last_record_in_the_newest_readable_file(spark, tables):
+    def feed(questions: list[str], *records: list[str]) -> str:
+        return csv_file([FEED_HEADER[:19] + questions, *[[record[0], *[""] * 18, *record[1:]] for record in records]])
+
+    answers = [["1", "Yes"], ["1.0", "No", "x", "Yes", "NA", "surplus"], ["2", "Yes", "", "", "no"], ["3", "No"], ["", "No"]]
+    texts = {"old.csv": feed(["Old?"], ["1", "No"]), "new.csv": feed(["A, ok?", "", "A, ok?", "NA"], *answers), "bad.csv": "<p>"}
+    rates = checklists.checklist_answer_rates(spark, requested(tables, "paired", texts)).drop(*downloads.EXPORT)
+    assert_same_rows(rates, [("A, ok?", 3, 1, 2, 0, 0, 2 / 3), ("NA", 3, 0, 0, 2, 1, None)])
+    rates = checklists.checklist_answer_rates(spark, requested(tables, "pandemic", {"bare.csv": feed(["Mask?"])}))
+    assert_same_rows(rates, [(1, APRIL.date(), "pandemic", "Mask?", 0, 0, 0, 0, 0, None)])
 
 
 def test_delta_compares_each_download_with_the_readable_one_before(spark, data_dir):

@@ -116,11 +116,11 @@ def test_a_json_field_must_be_top_level_text(spark):
 def test_csv_text_gives_back_what_was_written(spark, records, line_end, quoting):
     file = "\ufeff" + csv_file(records, line_end, quoting)
     assert evaluate(spark, F.transform(csv_text.records("value"), csv_text.fields), [file]) == [records]
-    leading = F.transform(csv_text.records("value"), lambda record: csv_text.leading_fields(record, "ab"))
-    assert evaluate(spark, leading, [file]) == [[(a or None, b or None) for a, b, _ in records]]
+    second = F.transform(csv_text.records("value"), lambda line: csv_text.unquoted(csv_text.written_fields(line)[1]))
+    assert evaluate(spark, second, [file]) == [[record[1] for record in records]]
 
 
 def test_a_very_long_quoted_field_is_read_whole(spark):
     note = 'said "ok",\n' * 200_000
-    last = csv_text.leading_fields(F.element_at(csv_text.records("value"), -1), ["id", "note"])
-    assert evaluate(spark, last["note"] == note, [csv_file([["id", "note"], ["1", note]])]) == [True]
+    last = csv_text.fields(F.element_at(csv_text.records("value"), -1))
+    assert evaluate(spark, last[1] == note, [csv_file([["id", "note"], ["1", note]])]) == [True]

@@ -1,7 +1,7 @@
 """Each model beats its naive baseline on held-out rows, sees no later data, and copes with odd rows."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from statistics import median
 
 import numpy as np
@@ -158,6 +158,14 @@ def test_bands_flag_gross_counts_few_others_and_see_no_later_loads(spark, sample
     assert_same_rows(load_count_bands(spark, tables(load_history=known)), bands.where("date(loaded_at) < '2024-03-06'"))
 
 
+def test_the_band_follows_a_steadily_growing_unit_and_keeps_its_width(spark, tables):
+    days = [datetime(2023, 9, 25) + timedelta(days=number) for number in range(270)]
+    history = [(1, day, day.date(), "any", round(200 * 1.003**number)) for number, day in enumerate(days)]
+    rows = load_count_bands(spark, tables(load_history=history)).toPandas()
+    assert len(rows) > 100 and not rows.is_outlier.any()
+    assert ((rows.band_high - rows.band_low) / rows.record_count).between(0.05, 0.4).all()
+
+
 def test_linkage_finds_leaders_whose_links_were_hidden(spark, sample_dir, tables):
     linked = """
         SELECT employee_id, list(upper(user_id)) AS accounts FROM org_link

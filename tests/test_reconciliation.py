@@ -52,3 +52,11 @@ def test_csv_reports_with_other_columns_and_sizes_are_compared(spark, tmp_path):
         reconciliation_report(*arguments, "remark")
     with pytest.raises(PySparkException, match="side is not of type int: x"):
         reconciliation_report(*arguments, "NAME", "side int")
+
+
+def test_a_csv_record_may_have_too_few_fields_but_not_too_many(spark, tmp_path):
+    for name, record in {"plain": "Al,1\nBo,", "short": "Al,1\nBo", "surplus": "Al,1,000\nBo,"}.items():
+        (tmp_path / f"{name}.csv").write_text(f"NAME,x\n{record}\n")
+    assert reconciliation_report(spark, str(tmp_path), "plain.csv", "short.csv", "NAME").first().is_equal
+    with pytest.raises(PySparkException, match="more than 2 fields in the record of Al"):
+        reconciliation_report(spark, str(tmp_path), "plain.csv", "surplus.csv", "NAME").collect()

@@ -8,12 +8,17 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from musterbook import filesystem
 from musterbook.errors import MissingColumnError
+from musterbook.plans.compliance.leaders import co_observer_credit
+from musterbook.plans.observations.coverage import follow_up_visits
 from musterbook.plans.report import commits
-from musterbook.plans.report.restatement import trailing_restatement
+from musterbook.plans.report.controls import report_control_totals, restatement_impact
+from musterbook.plans.report.drilldown import open_weeks_by_leader
+from musterbook.plans.report.restatement import trailing_restatement, workbook_report_refresh
 from musterbook.plans.report.weekly import ReportInputs, weekly_report
 from musterbook.plans.roster.cleaning import roster_clean
-from tests.support import assert_same_rows, data_files, final_plan, settings
+from tests.support import assert_same_rows, data_files, final_plan, settings, workbook
 
 WEEKS = [date(2024, 3, 4) + timedelta(weeks=number) for number in range(4)]
 
@@ -110,3 +115,75 @@ def test_a_slow_earlier_run_does_not_undo_a_later_one(spark, tables, tmp_path):
     for hour in (14, 6):
         weeks = commits.publish_run(spark, data_dir, datetime(2024, 3, 4, hour), str(tmp_path))
     assert_same_rows(weeks.select(F.hour("run_at"), "paired_total", "history_rows"), [(14, 1, 2)])
+
+
+def test_a_reader_held_inside_every_write_of_two_overlapping_runs_sees_whole_weeks(spark, tables, tmp_path, monkeypatch):
+    data_dir = tables(leader_roster=[leader(week, employee_id=number) for week in WEEKS for number in range(5)])
+    seen, publish_text = [], filesystem.publish_text
+
+    def read_before_commit(*arguments):
+        seen.append(commits.published_weeks(commits.report_table(spark, str(tmp_path))).collect())
+        publish_text(*arguments)
+
+    monkeypatch.setattr(filesystem, "publish_text", read_before_commit)
+    runs = datetime(2024, 3, 20, 6), datetime(2024, 3, 20, 14)
+    final = commits.concurrent_run_publish(spark, data_dir, *runs, str(tmp_path))
+    assert len(seen) >= 6 and {week.row_count for weeks in seen for week in weeks} == {5}
+    assert all(len({week.week_start for week in weeks}) == len(weeks) for weeks in seen)
+    assert_same_rows(final.select(F.hour("run_at"), "row_count", "history_rows"), [(14, 5, 2)] * 3)
+
+
+def test_revised_workbooks_change_open_weeks_only_and_a_repeat_nothing(spark, tables, tmp_path):
+    sheets = {
+        "Target": [["User ID", "Dec2020 Requirement"], ["U1", 5]],
+        "Org_Linked": [["SAPID", "USER_ID"], [1, "U1"], [2, "u2"], [2, "U2"], [3, None]],
+    }
+    data_dir = tables(
+        leader_roster=[leader(week, employee_id=number) for week in WEEKS[:2] for number in (1, 2, 3)],
+        observations=map(response, WEEKS[:2]),
+        org_link=[(1, "u1")],
+        leader_targets=[{"user_id": user, "req_dec": 2.0} for user in ("u1", "u1", "u2")],
+        landed_files=[("master.xlsx", datetime(2025, 1, 1), None, workbook(sheets))],
+    )
+    closed = [(WEEKS[0], 1, 2, 2.0, False), (WEEKS[0], 2, 0, None, False), (WEEKS[0], 3, 0, None, False)]
+    restated = [(WEEKS[1], 1, 1, 5.0, True), (WEEKS[1], 2, 0, 2.0, True), (WEEKS[1], 3, 0, None, False)]
+    for _ in range(2):
+        report = workbook_report_refresh(spark, data_dir, WEEKS[3], output_dir=str(tmp_path))
+        assert_same_rows(report.select("week_start", "employee_id", "paired", "req_dec", "is_revised"), closed + restated)
+
+
+def test_only_a_new_response_reaches_a_quota(spark, tables):
+    late = response(days_late=10)
+    data_dir = tables(
+        leader_roster=[leader(employee_id=number, expected_observations_per_week=2) for number in (1, 2)],
+        observations=[response(), late, *[row | {"observer_id": 2, "response_id": key} for key, row in ((2, response()), (3, late))]],
+    )
+    impact = restatement_impact(spark, data_dir, date(2024, 3, 13), date(2024, 3, 20))
+    assert_same_rows(impact, [(WEEKS[0], 1, 1, 2, 2, False), (WEEKS[0], 2, 1, 2, 2, True)])
+
+
+def test_an_edit_moves_a_response_into_or_out_of_the_open_weeks(spark, tables):
+    closed = date(2024, 1, 1)
+    moved_in = [row | {"response_id": 2} for row in (response(closed), response(WEEKS[1]))]
+    data_dir = tables(leader_roster=map(leader, WEEKS[:2]), observations=[response(), response(closed, days_late=99), *moved_in])
+    assert_same_rows(open_weeks_by_leader(spark, data_dir, WEEKS[2]), [(1, 1, None, 1, 0, 1, 1)])
+
+
+def test_control_totals_follow_the_rows_of_a_week(spark, tables):
+    data_dir = tables(
+        leader_roster=[leader(), leader(), leader(employee_id=None), leader(employee_id=2, leader_compliance="50%")],
+        observations=[response(), response(questionnaire=11), response(questionnaire=11) | {"observer_id": 9}],
+    )
+    assert_same_rows(report_control_totals(spark, data_dir), [(WEEKS[0], 4, 3, 2, 1, 2, 1, 1, 2)])
+
+
+def test_visits_that_a_leader_only_joined_would_make_up_a_shortfall(spark, tables):
+    own, joined = {"co_observer_id": 1}, {"response_id": 2, "observer_id": 2, "co_observer_id": 1}
+    data_dir = tables(leader_roster=[leader(expected_observations_per_week=2)], observations=[response() | own, response() | joined])
+    assert_same_rows(co_observer_credit(spark, data_dir), [(WEEKS[0], 1, 2, 1, 1, True)])
+
+
+def test_a_follow_up_is_the_workers_next_visit(spark, tables):
+    visits = [response(week) | {"response_id": week.day, "worker_id": 7, "follow_up": asks} for week, asks in zip(WEEKS, "yNY")]
+    followed = follow_up_visits(spark, tables(observations=visits)).select("response_id", "next_response_id", "days_until")
+    assert_same_rows(followed, [(4, 11, 7), (18, None, None)])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from musterbook import layouts
 from musterbook.plans.observations.store import current_responses_table, feed_week_extract, merge_responses
+from musterbook.sinks.versioned import serial
 from tests.support import assert_same_rows, frame
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 20) for month in (1, 2, 3))
@@ -28,7 +29,8 @@ def test_a_merge_rewrites_only_the_months_it_changes_and_a_replay_none(spark, tm
     first = landings(spark, (1, JANUARY, "a"), (2, FEBRUARY, "b"), (3, FEBRUARY, "c"))
     for batch in (first, landings(spark, (2, MARCH, "edited")), first):
         merge_responses(table, batch)
-    assert [commit.row_counts for commit in table.commits()[1:]] == [{"2024-02-01": 2}]
+    written = {month: (part.row_count, *part.versions) for month, part in table.parts().items()}
+    assert written == {"2024-01-01": (1, serial(0)), "2024-02-01": (2, serial(1))} and table.next_version() == serial(2)
     assert_same_rows(table.read().select("response_id", "notes"), [(1, "a"), (2, "edited"), (3, "c")])
 
 

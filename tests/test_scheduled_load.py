@@ -1,17 +1,21 @@
 """The scheduled load from end to end: its checks, its tables, and running it again."""
 
 import json
+import re
 from datetime import datetime, timedelta
 
 import pytest
 
+from musterbook import cli
+from musterbook.errors import CommitConflictError, StoppedRunError
 from musterbook.functions.weeks import open_weeks
-from musterbook.plans.loads import guard, outcomes, scheduled
+from musterbook.plans.loads import execution, guard, outcomes, scheduled
 from musterbook.plans.publishing.warehouse import create_report_table
+from musterbook.sources import exports
 from musterbook.sources.database import open_database
 from tests import by_hand
 from tests.awkward import FEED_HEADER, ROSTER_HEADER
-from tests.support import assert_same_rows, bag, csv_file
+from tests.support import assert_same_rows, bag, csv_file, read_rows, settings, workbook
 
 FRIDAY = datetime(2024, 4, 12, 22)
 
@@ -31,6 +35,16 @@ def daily_runs(tables, *rosters: list[str], baseline: int = 10) -> str:
     return tables(export_requests=requests, landed_files=files, load_history=history)
 
 
+def with_second_unit(tables, data_dir: str, baseline: int, **more) -> str:
+    """The same tables with a unit 2, which has the given baseline and asks for the same files an hour later."""
+    requests, history = read_rows(data_dir, "export_requests"), read_rows(data_dir, "load_history")
+    later = {"unit_id": 2, "run_at": FRIDAY + timedelta(hours=1)}
+    requests += [row | later | {"request_id": row["request_id"] + 100} for row in requests]
+    history.append(history[0] | {"unit_id": 2, "record_count": baseline})
+    files = read_rows(data_dir, "landed_files") + more.pop("landed_files", [])
+    return tables(export_requests=requests, load_history=history, landed_files=files, **more)
+
+
 def ids(count: int) -> list[str]:
     return [str(number) for number in range(count)]
 
@@ -115,3 +129,58 @@ def test_the_guard_reports_each_breach_in_words(spark, tables, tmp_path):
     assert bag(verdicts.select("status", "unit_blocked")) == {("pass", True): 2, ("breach", True): 1}
     breaches = stored(spark, tmp_path, "drift_breaches").select("week_start", "message")
     assert_same_rows(breaches, [(oldest, "4 roster records against 10 before, a change of 60.0%")])
+    with pytest.raises(StoppedRunError, match="drifted: 1"):
+        guard.volume_drift_guard(spark, data_dir, FRIDAY.date(), fail_on_stop=True)
+
+
+def test_the_command_publishes_the_good_unit_with_revised_targets_and_exits_non_zero(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    sheets = {"Target": [["User ID", "Dec2020 Requirement"], ["u0", 7]], "Org_Linked": [["SAPID", "USER_ID"], [0, "U0"]]}
+    book = ("master.xlsx", FRIDAY, None, workbook(sheets))
+    data_dir = with_second_unit(tables, daily_runs(tables, ids(10)), baseline=50, landed_files=[book])
+    assert cli.main(["weekly_compliance_load", data_dir, "--output-dir", str(tmp_path), "--use-workbooks"]) == 1
+    published = scheduled.unit_report_table(spark, str(tmp_path)).read()
+    assert bag(published.select("unit_id", "req_dec")) == {(1, 7.0): 3, (1, None): 27}
+
+
+def test_of_two_overlapping_loads_one_fails_whole_and_its_rerun_leaves_the_other_units_files(spark, tables, tmp_path):
+    data_dir, output_dir = with_second_unit(tables, daily_runs(tables, ids(10)), baseline=10), str(tmp_path)
+    slower = scheduled.Load.prepare(spark, data_dir, None, 0.1, None, output_dir, use_workbooks=False)
+    files = scheduled.weekly_compliance_load(spark, data_dir, FRIDAY, output_dir=output_dir).inputFiles()
+    with pytest.raises(CommitConflictError):
+        slower.publish(None, "unused")
+    report = scheduled.weekly_compliance_load(spark, data_dir, output_dir=output_dir)
+    assert_same_rows(report, by_hand.scheduled_load(data_dir)[1])
+    assert set(files) < set(report.inputFiles())
+
+
+def test_no_shuffle_carries_the_text_of_a_file(spark, tables, monkeypatch, capsys):
+    def explained(rows):
+        rows.explain("formatted")
+        return rows
+
+    monkeypatch.setattr(exports, "stage", explained)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        outcomes.weekly_load_outcomes(spark, daily_runs(tables, ids(10)))
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+    assert shuffled and not any("csv_text" in columns for columns in shuffled)
+
+
+def test_the_execution_log_tells_what_each_run_replaced_or_where_it_stopped(spark, tables, tmp_path):
+    data_dir = daily_runs(tables, ids(10), ids(15), [*ids(9), "x"], ids(11))
+    execution.load_execution_log(spark, data_dir, FRIDAY, output_dir=str(tmp_path))
+    log = execution.load_execution_log(spark, data_dir, output_dir=str(tmp_path))
+    published = [(12, 8, 0, 10), (12, 1, 0, 10), (12, 25, 0, 10), (15, 15, 0, 11), (15, 8, 10, 11), (15, 1, 10, 11)]
+    expected = [(run, week, "published", None, *rows, None, None, None, 0) for run, week, *rows in published]
+    expected.append((13, 8, "drift", "compliance", 0, 0, 15, 10, 50.0, 1))
+    expected.append((14, 8, "bad_value", "compliance", 0, 0, None, None, None, 1))
+    assert_same_rows(log.selectExpr("day(run_at)", "day(week_start)", *log.columns[3:]), expected)
+    assert bag(stored(spark, tmp_path, "notices").select("exit_status")) == {(0,): 2, (1,): 2}
+
+
+def test_the_execution_log_adds_up_to_the_published_table(spark, data_dir):
+    runs, report = by_hand.scheduled_load(data_dir)
+    log = execution.load_execution_log(spark, data_dir).collect()
+    expected = [(unit, at, outcome) for unit, at, _, outcome in runs for _ in range(3 if outcome == "published" else 1)]
+    assert_same_rows([(row.unit_id, row.run_at, row.outcome) for row in log], expected)
+    assert sum(row.rows_committed - row.rows_deleted for row in log) == len(report)

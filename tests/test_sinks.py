@@ -1,12 +1,16 @@
 """Writers: what they replace, what they leave alone, and what happens when they fail."""
 
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import date
+from threading import Barrier
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from musterbook import layouts
+from musterbook import filesystem, layouts
 from musterbook.errors import CommitConflictError, PublishError
 from musterbook.plans.publishing import warehouse
 from musterbook.plans.publishing.files import sorted_report_export
@@ -95,6 +99,40 @@ def test_of_two_writers_that_build_on_the_same_state_the_second_fails(weekly, ve
     assert_same_rows(versioned.read(), [(FIRST, 1, "a")])
 
 
+def test_of_two_threads_that_race_for_a_name_exactly_one_wins(spark, tmp_path):
+    barrier = Barrier(2)
+
+    def race(writer: str) -> list[int]:
+        won = []
+        for attempt in range(200):
+            barrier.wait(timeout=60)
+            with suppress(CommitConflictError):
+                filesystem.publish_text(spark, str(tmp_path), str(attempt), writer)
+                won.append(attempt)
+        return won
+
+    with ThreadPoolExecutor(2) as pool:
+        wins = dict(zip("ab", pool.map(race, "ab")))
+    assert sorted(wins["a"] + wins["b"]) == list(range(200))
+    assert all((tmp_path / str(attempt)).read_text() == writer for writer in wins for attempt in wins[writer])
+
+
+def test_a_read_opens_one_commit_record_however_many_there_are(weekly, versioned, monkeypatch):
+    for number in range(5):
+        assert versioned.next_version() == serial(number)
+        versioned.commit(serial(number), weekly((SECOND if number else FIRST, number, "a")))
+    opened, read_text = [], filesystem.read_text
+    monkeypatch.setattr(filesystem, "read_text", lambda spark, path: opened.append(path) or read_text(spark, path))
+    assert_same_rows(versioned.read(), [(FIRST, 0, "a"), (SECOND, 4, "a")])
+    assert len(opened) == 1
+
+
+def test_a_verified_write_leaves_the_session_fit_for_a_model(spark, weekly, tmp_path):
+    file_tables.replace_table(weekly((FIRST, 1, "a")), str(tmp_path), ["week"])
+    points = spark.range(2).select(F.col("id").alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert len(LogisticRegression(maxIter=1).fit(points).transform(points).collect()) == 2
+
+
 def test_an_upsert_replaces_keys_and_can_remove_them(weekly, versioned):
     versioned.commit(serial(0), weekly((FIRST, 1, "a"), (FIRST, 1, "a"), (FIRST, 2, "a"), (SECOND, 3, "a")))
     versioned.upsert(serial(1), weekly((FIRST, 1, "b")), ["key"], keys=weekly((FIRST, 1, None), (SECOND, 3, None)))
@@ -156,3 +194,13 @@ def test_publishing_a_report_twice_equals_publishing_it_once(spark, database, aw
     sent = warehouse.publishable(spark, awkward_dir, "report_script").where(F.isnotnull("period_label")).drop("row_ord")
     assert_same_rows(database.read("report", split_on="employee_id"), sent)
     assert_same_rows(counts, sent.groupBy("period_label").count())
+
+
+def test_very_long_texts_are_published_unchanged(spark, tables, database):
+    rows = [{"row_ord": 1, "period_label": "9/4", "full_name": "n" * 40_000}]
+    rows += [{"row_ord": 2, "period_label": "p" * 3500 + end, "full_name": end} for end in "a!"]
+    warehouse.create_report_table(database, "report")
+    for sent in (rows, rows[-1:]):
+        warehouse.publish_to_warehouse(spark, tables(report_script=sent), database.url, "report")
+    stored = database.read("report", split_on="employee_id").select("period_label", "full_name")
+    assert_same_rows(stored, [(row["period_label"], row["full_name"]) for row in rows])

@@ -1,7 +1,7 @@
 """A stream's result depends neither on how its rows are batched nor on being stopped."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from musterbook import filesystem, layouts
 from musterbook.jobs import JOBS, plain_sql
 from musterbook.streaming import running
+from musterbook.streaming.drift import stream_drift_alerts
 from musterbook.streaming.sittings import MAX_PAUSE, stream_observation_bursts
 from tests.support import arrow_table, assert_same_rows, read_rows, sql_rows
 
@@ -27,7 +28,7 @@ def as_landed(rows: list[dict]) -> list[dict]:
 
 
 def as_recorded(rows: list[dict]) -> list[dict]:
-    return sorted(rows, key=lambda row: (row["loaded_at"], -row["week_start"].toordinal()))
+    return sorted(any_order(rows), key=lambda row: row["loaded_at"])
 
 
 @pytest.mark.parametrize(
@@ -95,3 +96,25 @@ def test_a_late_row_joins_two_sittings_that_last_for_weeks(spark, tables, tmp_pa
         pq.write_table(arrow_table(layouts.TABLES["observations"], batch), tmp_path / "landing" / f"{name}.parquet")
         bursts = stream_observation_bursts(spark, tables(), str(tmp_path / "landing"), str(tmp_path / "out"))
     assert_same_rows(bursts, [(1, start, rows[-1]["observed_at"], count)])
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_backfill_that_is_stopped_halfway_goes_on(spark, awkward_dir, tmp_path, monkeypatch, name):
+    job, steps = JOBS[name], iter([running.catch_up])
+    with monkeypatch.context() as patch, pytest.raises(StopIteration):
+        patch.setattr(running, "catch_up", lambda writer: next(steps)(writer))
+        job(spark, awkward_dir, output_dir=str(tmp_path))
+    expected = sql_rows(awkward_dir, plain_sql(job)) if plain_sql(job) else job(spark, awkward_dir)
+    assert_same_rows(job(spark, awkward_dir, output_dir=str(tmp_path)), expected)
+    assert not (tmp_path / "checkpoint" / "state").exists()
+
+
+def test_alerts_do_not_depend_on_how_counts_of_one_time_are_split(spark, tables, tmp_path):
+    counts = [(19, 4, 100), (20, 4, 200), (20, 18, 200), (21, 4, 200)]
+    rows = [(1, datetime(2024, 3, day), date(2024, 3, week), "any", count) for day, week, count in counts]
+    (tmp_path / "landing").mkdir()
+    for number, batch in enumerate([rows[:2], rows[2:3], rows[3:]]):
+        pq.write_table(arrow_table(layouts.TABLES["load_history"], batch), tmp_path / "landing" / f"{number}.parquet")
+        alerts = stream_drift_alerts(spark, tables(), landing_dir=f"{tmp_path}/landing", output_dir=f"{tmp_path}/out")
+        if number:
+            assert_same_rows(alerts, [(*rows[2][:3], 200, 100, 1.0)])
