@@ -4,12 +4,12 @@ import argparse
 import inspect
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 from typing import get_args, get_origin
 
 from musterbook.errors import MusterbookError
-from musterbook.jobs import JOBS, options, summary
+from musterbook.jobs import JOBS, Job, options, summary
 from musterbook.session import build_session
 
 log = logging.getLogger("musterbook")
@@ -17,11 +17,11 @@ log = logging.getLogger("musterbook")
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="musterbook", description=__doc__)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         command = commands.add_parser(name, help=summary(job).replace("%", "%%"), description=inspect.getdoc(job))
         command.add_argument("data_dir", help="the folder of source tables")
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
@@ -33,15 +33,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run the job that ``arguments`` name and return the exit status: 0 on success, 1 if a check fails."""
-    values = vars(build_parser().parse_args(arguments))
+    values = vars(build_parser(jobs).parse_args(arguments))
     name, save = values.pop("job"), values.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     started = time.monotonic()
     try:
-        result = JOBS[name](build_session(name), **values)
+        result = jobs[name](build_session(name), **values)
         if save:
             result.write.parquet(save)
         else:
@@ -61,4 +61,5 @@ def _option(parameter: inspect.Parameter) -> dict:
         option["nargs"] = "+"
     if parameter.default is inspect.Parameter.empty:
         return option | {"required": True}
-    return option | {"default": parameter.default, "help": None if parameter.default is None else "default: %(default)s"}
+    hint = None if parameter.default is None else "default: %(default)s"
+    return option | {"default": parameter.default, "help": hint}
