@@ -111,5 +111,22 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dedup_lines(_documents(spark, sf_dir), window=3)
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        license_scan,
+        warc_round_trip,
+        toxicity_scores,
+        near_dedup,
+        substring_dedup,
+        language_id,
+        top_k_search,
+        best_fit_packing,
+        benchmark_decontamination,
+        line_dedup,
+    )
+}
+
+
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_as_it_is(spark, sf_dir, "documents", ["doc_id", "text"])

@@ -1,29 +1,31 @@
-"""The queries against the SQL beside them, and on empty tables."""
+"""The jobs against the SQL beside them, on empty tables, and from the command line."""
 
-import inspect
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from musterbook import cli
 from musterbook.jobs import plain_sql
-from musterbook.llm import queries
+from musterbook.llm.queries import JOBS
 from tests.llm.samples import corpus_sql, write_corpus
 from tests.support import assert_same_rows, final_plan
 
-QUERIES = {
-    name: query
-    for name, query in inspect.getmembers(queries, inspect.isfunction)
-    if query.__module__ == queries.__name__ and not name.startswith("_")
-}
 
-
-@pytest.mark.parametrize("name", [name for name, query in QUERIES.items() if plain_sql(query)])
+@pytest.mark.parametrize("name", [name for name, job in JOBS.items() if plain_sql(job)])
 def test_a_query_matches_its_sql(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), corpus_sql(sample_dir, plain_sql(QUERIES[name])))
+    assert_same_rows(JOBS[name](spark, sample_dir), corpus_sql(sample_dir, plain_sql(JOBS[name])))
 
 
-@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("name", JOBS)
 def test_empty_tables_give_an_empty_result_from_a_sound_plan(spark, tmp_path, name):
-    result = QUERIES[name](spark, write_corpus(tmp_path))
+    result = JOBS[name](spark, write_corpus(tmp_path))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", final_plan(result))
     assert not result.collect()
+
+
+def test_the_command_line_saves_a_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "build_session", lambda _: spark)
+    folder = write_corpus(tmp_path, documents=[(1, "a\nb\nc"), (2, "a\nb\nc\nd")])
+    assert cli.main(["line_dedup", folder, "--save", f"{folder}/cleaned"], JOBS) == 0
+    assert pq.read_table(f"{folder}/cleaned").sort_by("doc_id")["text"].to_pylist() == ["a\nb\nc", "d"]
