@@ -16,11 +16,20 @@ from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import LETTERS_AND_DIGITS, split_words
 from musterbook.llm.frames import block_of
-from musterbook.llm.latent import BLOCK_WORDS, PASSAGE_WORDS, LatentSpace, Passages, cut_passages, fit_latent_space, terms_of
+from musterbook.llm.latent import (
+    BLOCK_WORDS,
+    PASSAGE_WORDS,
+    LatentSpace,
+    Passages,
+    cut_passages,
+    fit_latent_space,
+    terms_of,
+)
 from musterbook.llm.tasks import Texts, filter_texts, ids_and_texts, map_columns, slices
 
 _LEAKS = "array<struct<item_id:bigint,near_word:bigint,cosine:double,lcs_share:double,has_answer:boolean>>"
 _SENTENCE_END = re.compile(rb"[.!?:]\s+|\n")
+_SLIGHTEST_COSINE = 0.1
 _COSINES_AT_ONCE = 1 << 20
 _CANDIDATES_AT_ONCE = 4096
 
@@ -29,9 +38,11 @@ _CANDIDATES_AT_ONCE = 4096
 class LeakRules:
     """When a text leaks an item. Shares are of an excerpt of the item: a passage and a block on each side.
 
-    A passage is a candidate from ``min_cosine`` on. The words around it must then hold ``min_weight``
+    A passage is a candidate for every item from ``min_cosine`` on, and below that for the nearest
+    one, as a short item fills only part of a passage. The words around it must then hold ``min_weight``
     of the excerpt's IDF weight, and ``min_lcs`` of its words in order; if they also hold the item's
-    answer, ``min_lcs_with_answer`` is enough. Items of fewer than ``min_item_words`` match nothing.
+    answer, ``min_lcs_with_answer`` is enough. A quotation of ``quoted_words`` consecutive words is a
+    leak whatever its share. Items of fewer than ``min_item_words`` match nothing.
     """
 
     rank: int = 64
@@ -39,6 +50,7 @@ class LeakRules:
     min_weight: float = 0.5
     min_lcs: float = 0.6
     min_lcs_with_answer: float = 0.3
+    quoted_words: int = 13
     min_item_words: int = 5
     block_bytes: int = 8 << 20
 
@@ -79,6 +91,13 @@ def lcs_length(one: Sequence, other: Sequence) -> int:
     return len(one) - row.bit_count()
 
 
+def has_common_run(equal: np.ndarray, length: int) -> bool:
+    """Whether two sequences share ``length`` consecutive elements, given which pairs of them are ``equal``."""
+    for _ in range(length - 1):
+        equal = equal[:-1, :-1] & equal[1:, 1:]
+    return bool(equal.any())
+
+
 class BenchmarkIndex:
     """One block of items, as passages in the latent space."""
 
@@ -110,7 +129,8 @@ class BenchmarkIndex:
         vectors, step = self.space.embed(passages), max(1, _COSINES_AT_ONCE // max(1, len(self.vectors)))
         for first in range(0, len(vectors), step):
             cosines = vectors[first : first + step] @ self.vectors.T
-            near = np.flatnonzero(cosines >= self.rules.min_cosine)
+            nearest = cosines.max(axis=1, keepdims=True, initial=_SLIGHTEST_COSINE)
+            near = np.flatnonzero(cosines >= np.minimum(nearest, self.rules.min_cosine))
             for start in range(0, len(near), _CANDIDATES_AT_ONCE):
                 rows, sought = np.divmod(near[start : start + _CANDIDATES_AT_ONCE], len(self.vectors))
                 wanted, present = self.passages.terms(sought), passages.terms(first + rows)
@@ -122,14 +142,16 @@ class BenchmarkIndex:
     def _verify(self, passages: Passages, passage: int, sought: int) -> tuple[float, bool] | None:
         """The share of the excerpt found in order and whether the answer is there, if that makes a leak."""
         excerpt, answer = self.passages.around(sought, BLOCK_WORDS), self.answers[self.passages.text[sought]]
-        nearby = passages.around(passage, PASSAGE_WORDS)
-        weights = self.space.idf[terms_of(excerpt)]
-        if weights[(excerpt[:, None] == nearby).any(axis=1)].sum() < self.rules.min_weight * weights.sum():
+        nearby, rules = passages.around(passage, PASSAGE_WORDS), self.rules
+        equal, weights = excerpt[:, None] == nearby, self.space.idf[terms_of(excerpt)]
+        is_quoted = has_common_run(equal, rules.quoted_words)
+        if not is_quoted and weights[equal.any(axis=1)].sum() < rules.min_weight * weights.sum():
             return None
         share = lcs_length(excerpt.tolist(), nearby.tolist()) / len(excerpt)
         wider = passages.around(passage, PASSAGE_WORDS + len(answer))
         has_answer = len(answer) > 0 and answer.tobytes() in wider.tobytes()
-        return (share, has_answer) if share >= (self.rules.min_lcs_with_answer if has_answer else self.rules.min_lcs) else None
+        needed = rules.min_lcs_with_answer if has_answer else rules.min_lcs
+        return (share, has_answer) if is_quoted or share >= needed else None
 
 
 def _last_sentence(text: bytes) -> bytes:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from musterbook.llm.decontamination import LeakRules, drop_contaminated, find_leaks, lcs_length
 from musterbook.llm.latent import cut_passages, fit_latent_space
 from musterbook.llm.queries import benchmark_decontamination
-from tests.llm.samples import ODD_TEXTS, documents, edited, prose, write_corpus
+from tests.llm.samples import ODD_TEXTS, documents, edited, prose, words, write_corpus
 from tests.support import assert_same_rows, frame, read_rows
 
 SEQUENCES = st.lists(st.integers(0, 4), max_size=80)
@@ -65,3 +65,13 @@ def test_reordered_clauses_count_only_with_the_answer_over_several_blocks_of_ite
     assert_same_rows(found, [(0, 1, True), (None, 1, True), (2, 2, False)])
     assert_same_rows(drop_contaminated(docs, benchmark, rules), docs.where("doc_id NOT IN (0, 2)"))
     assert drop_contaminated(docs, benchmark.where("item_id > 2")).count() == docs.count()
+
+
+def test_short_items_and_long_enough_quotations_are_leaks_even_in_a_tiny_corpus(spark):
+    chance = random.Random(19)
+    items = [words(chance, count, "south") for count in (60, 60, 60, 60, 7)]
+    taken = [item[20 : 20 + size] for item, size in zip(items, (6, 12, 13, 20))] + items[-1:]
+    texts = [f"{prose(chance, 50)} {' '.join(part)} {prose(chance, 50)}" for part in taken]
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), item_id="bigint", text="string")
+    found = sorted(find_leaks(documents(spark, texts), benchmark).collect())
+    assert [[leak.item_id for leak in row.leaks] for row in found] == [[], [], [2], [3], [4]]
