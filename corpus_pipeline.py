@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm.decontamination import drop_contaminated
-from musterbook.llm.frames import stage_and_release
+from musterbook.llm.frames import spread_over_cores, stage_and_release
 from musterbook.llm.language import fit_language_model, keep_identified
 from musterbook.llm.lines import drop_repeated_lines
 from musterbook.llm.minhash import Similarity
@@ -56,7 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The packing plan of the cleaned ``documents``. Each stage is written to the shared folder and read again."""
-    docs = read_as_it_is(spark, sf_dir, "documents", ["doc_id", "text", "lang"])
+    docs = spread_over_cores(read_as_it_is(spark, sf_dir, "documents", ["doc_id", "text", "lang"]))
     for _, step in STAGES:
         docs = stage_and_release(step(spark, docs, sf_dir))
     return docs

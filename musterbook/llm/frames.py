@@ -48,6 +48,13 @@ def block_of(blocks: Column | int, *key: Column | str) -> Column:
     return F.pmod(F.xxhash64(*key), F.lit(blocks))
 
 
+def spread_over_cores(docs: DataFrame) -> DataFrame:
+    """``docs``, dealt out if they come in so few parts, say one row group, that most cores would stay idle."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    parts = docs.select(F.spark_partition_id().alias("part")).agg(F.approx_count_distinct("part")).first()[0]
+    return docs.repartition(cores, "doc_id") if 0 < 2 * parts < cores else docs
+
+
 def stage_and_release(rows: DataFrame) -> DataFrame:
     """Stage ``rows`` and have Spark free their shuffle files at once, so that a job's steps do not add up on disk."""
     settings = rows.sparkSession.conf

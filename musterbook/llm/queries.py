@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from musterbook.llm.decontamination import find_leaks
-from musterbook.llm.frames import in_fold
+from musterbook.llm.frames import in_fold, spread_over_cores
 from musterbook.llm.language import fit_language_model, identify_languages
 from musterbook.llm.license_templates import BASE_PHRASES
 from musterbook.llm.licenses import scan_licenses
@@ -129,4 +129,4 @@ JOBS = {
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_as_it_is(spark, sf_dir, "documents", ["doc_id", "text"])
+    return spread_over_cores(read_as_it_is(spark, sf_dir, "documents", ["doc_id", "text"]))
