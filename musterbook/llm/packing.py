@@ -29,13 +29,14 @@ _PLACE = "bin_id bigint, bin_offset bigint, bin_tokens bigint, capacity bigint"
 
 
 def pack_documents(
-    docs: DataFrame, costs: Mapping[int, float] = COSTS, vocabulary_path: str | None = None, shard_pieces: int = 50_000
+    docs: DataFrame, costs: Mapping[int, float] = COSTS, vocabulary_path: str | None = None, shard_pieces: int = 4096
 ) -> DataFrame:
     """The packing plan: one row per piece of a document, with its place in a bin.
 
     A piece is ``n_tokens`` tokens from ``first_token`` of the text that ``doc_id`` and ``checksum``
     name. It lies at ``bin_offset`` in bin ``bin_id``, which holds ``bin_tokens`` of its ``capacity``.
-    ``costs`` gives the cost of a sequence of each permitted length.
+    ``costs`` gives the cost of a sequence of each permitted length. A shard of ``shard_pieces`` fills
+    hundreds of bins, so the last, part-filled one of each adds little padding.
 
     A null or empty text gives one row with no tokens and a null place. Repeated rows are each packed,
     ties in length are placed in the order of their ids, nulls first, and other columns are ignored.
