@@ -30,6 +30,7 @@ from musterbook.llm.warc_format import (
     payload_digest,
 )
 from musterbook.operators.joins import lookup
+from musterbook.session import run_together
 from musterbook.workspace import stage
 
 # The identifier that the standard gives to revisits of an identical payload.
@@ -59,6 +60,7 @@ def write_archives(
     A null html is empty, a null url is ``about:blank`` and a null id is the smallest. Repeated rows
     are written under the same record id. Other columns are ignored.
     """
+    spark = pages.sparkSession
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def encode_pages(rows):
@@ -67,11 +69,13 @@ def write_archives(
             for record in encode_segments(_headers(page, original, content, sha1, date), block, segment_bytes):
                 yield (_gzip_member_without_final_zero(record),)
 
+    def name_archive(name: str) -> None:
+        filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+
     members = map_rows(_with_originals(pages, min_revisit_bytes), encode_pages, "member binary")
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", max(1, file_bytes // segment_bytes)).text(folder, "none", lineSep="\0")
-    for name in filesystem.visible_names(pages.sparkSession, folder):
-        filesystem.rename(pages.sparkSession, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    run_together(spark, name_archive, filesystem.visible_names(spark, folder))
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
