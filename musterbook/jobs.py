@@ -158,6 +158,6 @@ def needs_arguments(job: Job) -> bool:
 
 
 def plain_sql(job: Job) -> str | None:
-    """DuckDB SQL for the result of a job, under its default arguments or those of its example; None if there is none."""
+    """DuckDB SQL for the result of a job, under its default arguments or those of its example, if there is any."""
     path = Path(inspect.getfile(JOBS.get(job.__name__, job))).with_name(f"{job.__name__}.sql")
     return path.read_text(encoding="utf-8") if path.exists() else None

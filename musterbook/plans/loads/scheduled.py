@@ -87,7 +87,7 @@ class Load:
         return cls(output_dir, table, version, downloads, outcomes, accepted, employee_targets(*sheets))
 
     def report(self, requests: DataFrame) -> DataFrame:
-        """The report from the downloads of some accepted ``requests``. A feed's every record counts, whatever its date."""
+        """The report from some accepted ``requests``. Every record of a feed counts, whatever its date."""
         records = lookup(self.downloads.records, requests.select("request_id"), ["request_id"], "semi")
         is_roster = F.col("feed") == layouts.ROSTER_FEED
         observer = F.col("observer_id").alias("employee_id")
@@ -114,7 +114,8 @@ class Load:
         stopped = self.outcomes.where(F.isnotnull("cause")).groupBy("outcome").count().collect()
         if not stopped:
             return
-        message = f"runs stopped: {', '.join(f'{runs} with {outcome}' for outcome, runs in sorted(stopped))}; see {path}"
+        tally = ", ".join(f"{runs} with {outcome}" for outcome, runs in sorted(stopped))
+        message = f"runs stopped: {tally}; see {path}"
         if fail_on_stop:
             raise StoppedRunError(message)
         log.warning(message)

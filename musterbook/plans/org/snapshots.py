@@ -44,7 +44,9 @@ def org_sheet_check(
     """
     output_dir = output_dir or new_folder(spark, "org_sheet_check")
     downloads = [
-        read_org_folder(spark, folder, f"{output_dir}/{name}")[0] if folder else read_as_it_is(spark, data_dir, name, NAME_ROW)
+        read_org_folder(spark, folder, f"{output_dir}/{name}")[0]
+        if folder
+        else read_as_it_is(spark, data_dir, name, NAME_ROW)
         for name, folder in (("org_flat", workbook_dir), ("org_previous", previous_workbook_dir))
     ]
     new, old = run_together(spark, lambda sheet: materialize(with_unique_names(sheet)), downloads)

@@ -158,7 +158,9 @@ class VersionedTable:
     def _buckets(self) -> int:
         if not self.bucket_by:
             return 1
-        return int(self.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS)) if self.is_new() else self._record(0)["buckets"]
+        if self.is_new():
+            return int(self.spark.conf.get(BUCKETS_SETTING, DEFAULT_BUCKETS))
+        return self._record(0)["buckets"]
 
     def _part_name(self, buckets: int) -> Column:
         name = partition_name([self.partition_by]) if self.partition_by else F.lit("all")

@@ -53,13 +53,17 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 def org_workbooks(people: list[dict], names: list[dict]) -> list[dict]:
     """Two workbooks: the first with some of the people, the second with the others and all organisation names."""
     header = [["Level", "Cost Center", "USER_ID"]]
-    staff = [[row["org_level"], "x", row["user_id"], row["full_name"], *[None] * 5, row["supervisor_id"]] for row in people]
+    staff = [
+        [row["org_level"], "x", row["user_id"], row["full_name"], *[None] * 5, row["supervisor_id"]] for row in people
+    ]
     units = [["x", None, row["user_id"], *[None] * 7, row["org_name"]] for row in names]
     books = {
         "_head office.xlsx": {"Sheet 1": header + staff[:9]},
         "units/north (1).xlsx": {"Org (2)": header + units, "Sheet 1": header + staff[9:]},
     }
-    return [dict(file_path=path, modified_at=datetime(2024, 4, 1), workbook=workbook(tabs)) for path, tabs in books.items()]
+    return [
+        dict(file_path=path, modified_at=datetime(2024, 4, 1), workbook=workbook(tabs)) for path, tabs in books.items()
+    ]
 
 
 def _draw(chance: random.Random, count: int, **choices) -> list[dict]:

@@ -81,11 +81,15 @@ def test_a_folder_shows_empty_hidden_and_long_named_files_as_the_packed_table_do
     present = {"empty.csv": "", "_r.csv": roster, ".day/_1/r": roster, f"{'d/' * 12}{'n' * 200}.csv": roster}
     absent = ["../outside.csv", f"{tmp_path}/outside.csv", "./_r.csv", "d", "_r.csv/x", "n" * 300, "a\0b", "book.xlsx"]
     data_dir = requested(tables, "compliance", present | dict.fromkeys(absent))
-    landing = lay_out([*read_rows(data_dir, "landed_files"), {"file_path": "book.xlsx", "workbook": b"x"}], tmp_path / "in")
+    landing = lay_out(
+        [*read_rows(data_dir, "landed_files"), {"file_path": "book.xlsx", "workbook": b"x"}], tmp_path / "in"
+    )
     (tmp_path / "outside.csv").write_text(roster)
     expected = [("found", len(text)) for text in present.values()] + [("no_file", None)] * len(absent)
     for folder in (None, landing):
-        assert_same_rows(downloads.export_manifest_resolve(spark, data_dir, folder).select("status", "size_bytes"), expected)
+        assert_same_rows(
+            downloads.export_manifest_resolve(spark, data_dir, folder).select("status", "size_bytes"), expected
+        )
     assert_same_rows(downloads.roster_export_scan(spark, data_dir, landing), expected_rosters(data_dir))
     assert ingest.stream_export_ingest(spark, data_dir, landing, f"{tmp_path}/out").first().downloads == 3
     assert_same_rows(ingest.unreadable_files(spark, f"{tmp_path}/out").select("file_path"), [("empty.csv",)])
@@ -113,8 +117,14 @@ def test_checklist_answers_come_from_each_responses_last_record_in_the_newest_re
     def feed(questions: list[str], *records: list[str]) -> str:
         return csv_file([FEED_HEADER[:19] + questions, *[[record[0], *[""] * 18, *record[1:]] for record in records]])
 
-    answers = [["1", "Yes"], ["1.0", "No", "x", "Yes", "NA", "surplus"], ["2", "Yes", "", "", "no"], ["3", "No"], ["", "No"]]
-    texts = {"old.csv": feed(["Old?"], ["1", "No"]), "new.csv": feed(["A, ok?", "", "A, ok?", "NA"], *answers), "bad.csv": "<p>"}
+    answers = [
+        ["1", "Yes"], ["1.0", "No", "x", "Yes", "NA", "surplus"], ["2", "Yes", "", "", "no"], ["3", "No"], ["", "No"]
+    ]
+    texts = {
+        "old.csv": feed(["Old?"], ["1", "No"]),
+        "new.csv": feed(["A, ok?", "", "A, ok?", "NA"], *answers),
+        "bad.csv": "<p>",
+    }
     rates = checklists.checklist_answer_rates(spark, requested(tables, "paired", texts)).drop(*downloads.EXPORT)
     assert_same_rows(rates, [("A, ok?", 3, 1, 2, 0, 0, 2 / 3), ("NA", 3, 0, 0, 2, 1, None)])
     rates = checklists.checklist_answer_rates(spark, requested(tables, "pandemic", {"bare.csv": feed(["Mask?"])}))

@@ -9,7 +9,9 @@ from tests.support import assert_same_rows, lay_out, workbook
 
 COLUMNS = ("org_level", "user_id", "full_name", "supervisor_id")
 CHAIN = [(level, f"p{level}", f"P{level}", f"P{level - 1}") for level in range(12)]
-OTHERS = [(3, "a", "Al", "b"), (2, "b", "al", "A"), (2, "c", "Cy", "p0"), (None, "d", None, "p0"), (-1, None, "Di", None)]
+OTHERS = [
+    (3, "a", "Al", "b"), (2, "b", "al", "A"), (2, "c", "Cy", "p0"), (None, "d", None, "p0"), (-1, None, "Di", None)
+]
 PEOPLE = [dict(zip(COLUMNS, person), row_ord=line) for line, person in enumerate(CHAIN + OTHERS, start=1)]
 NAMES = [{"row_ord": 1, "user_id": "P1", "org_name": "Grid"}, {"row_ord": 2, "user_id": "p1", "org_name": "Fleet"}]
 
@@ -17,12 +19,16 @@ NAMES = [{"row_ord": 1, "user_id": "P1", "org_name": "Grid"}, {"row_ord": 2, "us
 def test_all_workbooks_together_hold_one_organisation_of_any_depth(spark, tables, tmp_path):
     # This sheet breaks off, on purpose, long after its first rows.
     damaged = workbook({"Sheet 1": "<row/>" + '<row><c r="C2" t="str"><v>p3</v></c></row>' * 5000 + "<row"})
-    text_levels = [dict(zip(COLUMNS, (level, name, name, "p0"))) for level, name in ((" 1.9 ", "e"), (1.5, "f"), ("one", "g"))]
+    text_levels = [
+        dict(zip(COLUMNS, (level, name, name, "p0"))) for level, name in ((" 1.9 ", "e"), (1.5, "f"), ("one", "g"))
+    ]
     files = [*org_workbooks(PEOPLE + text_levels, NAMES), ("A.xlsx", datetime(2024, 4, 1), damaged)]
     built = org_workbook_build(spark, tables(org_workbooks=files), output_dir=str(tmp_path))
     chain = [(f"P{level}", "Grid" * (level == 1), [f"P{above}" for above in range(level)]) for level in range(12)]
     loop = [("Al1", "", ["al2", "Al1", "al2"]), ("al2", "", ["al2", "Al1"])]
-    odd = [("Cy", "", [None, "P0"]), (None, "", []), ("Di", "", []), ("e", "", ["P0"]), ("f", "", ["P0"]), ("g", "", [])]
+    odd = [
+        ("Cy", "", [None, "P0"]), (None, "", []), ("Di", "", []), ("e", "", ["P0"]), ("f", "", ["P0"]), ("g", "", [])
+    ]
     assert_same_rows(built.select("unique_name", "org_name", "level_supervisors"), chain + loop + odd)
     deepest = spark.read.parquet(f"{tmp_path}/org_hierarchy").where("level11_supv != ''")
     assert_same_rows(deepest.select("file_path", "sheet_row", "level11_supv"), [("units/north (1).xlsx", 4, "P10")])

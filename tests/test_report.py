@@ -117,7 +117,9 @@ def test_a_slow_earlier_run_does_not_undo_a_later_one(spark, tables, tmp_path):
     assert_same_rows(weeks.select(F.hour("run_at"), "paired_total", "history_rows"), [(14, 1, 2)])
 
 
-def test_a_reader_held_inside_every_write_of_two_overlapping_runs_sees_whole_weeks(spark, tables, tmp_path, monkeypatch):
+def test_a_reader_held_inside_every_write_of_two_overlapping_runs_sees_whole_weeks(
+    spark, tables, tmp_path, monkeypatch
+):
     data_dir = tables(leader_roster=[leader(week, employee_id=number) for week in WEEKS for number in range(5)])
     seen, publish_text = [], filesystem.publish_text
 
@@ -149,14 +151,20 @@ def test_revised_workbooks_change_open_weeks_only_and_a_repeat_nothing(spark, ta
     restated = [(WEEKS[1], 1, 1, 5.0, True), (WEEKS[1], 2, 0, 2.0, True), (WEEKS[1], 3, 0, None, False)]
     for _ in range(2):
         report = workbook_report_refresh(spark, data_dir, WEEKS[3], output_dir=str(tmp_path))
-        assert_same_rows(report.select("week_start", "employee_id", "paired", "req_dec", "is_revised"), closed + restated)
+        assert_same_rows(
+            report.select("week_start", "employee_id", "paired", "req_dec", "is_revised"), closed + restated
+        )
 
 
 def test_only_a_new_response_reaches_a_quota(spark, tables):
     late = response(days_late=10)
     data_dir = tables(
         leader_roster=[leader(employee_id=number, expected_observations_per_week=2) for number in (1, 2)],
-        observations=[response(), late, *[row | {"observer_id": 2, "response_id": key} for key, row in ((2, response()), (3, late))]],
+        observations=[
+            response(),
+            late,
+            *[row | {"observer_id": 2, "response_id": key} for key, row in ((2, response()), (3, late))],
+        ],
     )
     impact = restatement_impact(spark, data_dir, date(2024, 3, 13), date(2024, 3, 20))
     assert_same_rows(impact, [(WEEKS[0], 1, 1, 2, 2, False), (WEEKS[0], 2, 1, 2, 2, True)])
@@ -165,7 +173,9 @@ def test_only_a_new_response_reaches_a_quota(spark, tables):
 def test_an_edit_moves_a_response_into_or_out_of_the_open_weeks(spark, tables):
     closed = date(2024, 1, 1)
     moved_in = [row | {"response_id": 2} for row in (response(closed), response(WEEKS[1]))]
-    data_dir = tables(leader_roster=map(leader, WEEKS[:2]), observations=[response(), response(closed, days_late=99), *moved_in])
+    data_dir = tables(
+        leader_roster=map(leader, WEEKS[:2]), observations=[response(), response(closed, days_late=99), *moved_in]
+    )
     assert_same_rows(open_weeks_by_leader(spark, data_dir, WEEKS[2]), [(1, 1, None, 1, 0, 1, 1)])
 
 
@@ -179,11 +189,18 @@ def test_control_totals_follow_the_rows_of_a_week(spark, tables):
 
 def test_visits_that_a_leader_only_joined_would_make_up_a_shortfall(spark, tables):
     own, joined = {"co_observer_id": 1}, {"response_id": 2, "observer_id": 2, "co_observer_id": 1}
-    data_dir = tables(leader_roster=[leader(expected_observations_per_week=2)], observations=[response() | own, response() | joined])
+    data_dir = tables(
+        leader_roster=[leader(expected_observations_per_week=2)], observations=[response() | own, response() | joined]
+    )
     assert_same_rows(co_observer_credit(spark, data_dir), [(WEEKS[0], 1, 2, 1, 1, True)])
 
 
 def test_a_follow_up_is_the_workers_next_visit(spark, tables):
-    visits = [response(week) | {"response_id": week.day, "worker_id": 7, "follow_up": asks} for week, asks in zip(WEEKS, "yNY")]
-    followed = follow_up_visits(spark, tables(observations=visits)).select("response_id", "next_response_id", "days_until")
+    visits = [
+        response(week) | {"response_id": week.day, "worker_id": 7, "follow_up": asks}
+        for week, asks in zip(WEEKS, "yNY")
+    ]
+    followed = follow_up_visits(spark, tables(observations=visits)).select(
+        "response_id", "next_response_id", "days_until"
+    )
     assert_same_rows(followed, [(4, 11, 7), (18, None, None)])

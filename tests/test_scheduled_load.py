@@ -133,9 +133,13 @@ def test_the_guard_reports_each_breach_in_words(spark, tables, tmp_path):
         guard.volume_drift_guard(spark, data_dir, FRIDAY.date(), fail_on_stop=True)
 
 
-def test_the_command_publishes_the_good_unit_with_revised_targets_and_exits_non_zero(spark, tables, tmp_path, monkeypatch):
+def test_the_command_publishes_the_good_unit_with_revised_targets_and_exits_non_zero(
+    spark, tables, tmp_path, monkeypatch
+):
     monkeypatch.setattr(cli, "build_session", lambda _: spark)
-    sheets = {"Target": [["User ID", "Dec2020 Requirement"], ["u0", 7]], "Org_Linked": [["SAPID", "USER_ID"], [0, "U0"]]}
+    sheets = {
+        "Target": [["User ID", "Dec2020 Requirement"], ["u0", 7]], "Org_Linked": [["SAPID", "USER_ID"], [0, "U0"]]
+    }
     book = ("master.xlsx", FRIDAY, None, workbook(sheets))
     data_dir = with_second_unit(tables, daily_runs(tables, ids(10)), baseline=50, landed_files=[book])
     assert cli.main(["weekly_compliance_load", data_dir, "--output-dir", str(tmp_path), "--use-workbooks"]) == 1
