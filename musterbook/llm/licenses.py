@@ -112,8 +112,8 @@ def _merge_neighbours(diagonals: DataFrame) -> DataFrame:
 def _verified(votes: Column, template: Column) -> Column:
     """A span's match, counting only votes whose words equal the template's and advance in both texts."""
 
-    def chain(first: Column, position: Column, place: Column, covered: Column) -> Column:
-        return F.struct(first.alias("first"), position.alias("position"), place.alias("place"), covered.alias("covered"))
+    def chain(*values: Column) -> Column:
+        return F.struct(*[value.alias(name) for value, name in zip(values, ["first", "position", "place", "covered"])])
 
     def extend(last: Column, vote: Column) -> Column:
         gained = F.least(template.width, vote.position - last.position, vote.place - last.place)

@@ -54,7 +54,8 @@ class Tokenizer:
         counts, missing = self.cached_counts[slots], np.flatnonzero(self.cached_words[slots] != hashes)
         codes, examples = factorize(hashes[missing])
         new = missing[examples]
-        found = [len(self._encode_word(data[start:end])) for start, end in zip(cuts[new].tolist(), cuts[new + 1].tolist())]
+        spans = zip(cuts[new].tolist(), cuts[new + 1].tolist())
+        found = [len(self._encode_word(data[start:end])) for start, end in spans]
         counts[missing] = np.array(found, np.int32)[codes]
         self.cached_words[slots[new]], self.cached_counts[slots[new]] = hashes[new], found
         return np.diff(offsets(counts)[bounds])
@@ -68,7 +69,8 @@ class Tokenizer:
         run, encode = word.decode(errors="replace"), self._encoding.encode_ordinary
         if len(run) <= LONGEST_RUN:
             return encode(run)
-        return [token for start in range(0, len(run), LONGEST_RUN) for token in encode(run[start : start + LONGEST_RUN])]
+        parts = (run[start : start + LONGEST_RUN] for start in range(0, len(run), LONGEST_RUN))
+        return [token for part in parts for token in encode(part)]
 
 
 def _cut(texts: list[bytes]) -> tuple[bytes, np.ndarray, np.ndarray]:

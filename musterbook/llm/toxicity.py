@@ -191,7 +191,9 @@ def _greatest(values: np.ndarray, bounds: np.ndarray, count: int = 1) -> np.ndar
     return np.lexsort((-values, owners(sizes)))[ranges(bounds[:-1], np.minimum(sizes, count))]
 
 
-def _sample_bags(docs: DataFrame, examples: DataFrame, lexicon: Lexicon, documents: int, size: int) -> list[list[Texts]]:
+def _sample_bags(
+    docs: DataFrame, examples: DataFrame, lexicon: Lexicon, documents: int, size: int
+) -> list[list[Texts]]:
     """For each label, the sampled texts as bags of windows."""
 
     def pick_windows(batches):
@@ -201,7 +203,8 @@ def _sample_bags(docs: DataFrame, examples: DataFrame, lexicon: Lexicon, documen
             strength = np.array([(lexicon.evidence(spellings.keys, label) ** 2).sum(axis=1) for label in (0, 1)])
             whole_numbers = np.rint(1000 * strength).astype(np.int64)
             running = offsets(whole_numbers[labels.repeat(words.counts()), codes])
-            picked = _greatest(running[windows.starts + windows.lengths] - running[windows.starts], windows.bounds, size)
+            per_window = running[windows.starts + windows.lengths] - running[windows.starts]
+            picked = _greatest(per_window, windows.bounds, size)
             bags, ends = [[] for _ in texts], words.starts + np.minimum(words.lengths, _SAMPLED_WORD_BYTES)
             for text, window in zip(owners(np.diff(windows.bounds))[picked], picked):
                 span = slice(windows.starts[window], windows.starts[window] + windows.lengths[window])

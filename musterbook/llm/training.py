@@ -15,7 +15,7 @@ Parameters = dict[str, np.ndarray]
 def count_documents(
     examples: DataFrame, classes: int, alphabet: bytes, keys_of: Callable[[Words], list[np.ndarray]]
 ) -> DataFrame:
-    """For each ``key`` of a word in ``examples`` (``text``, ``label``), the ``counts`` of texts by label that have it."""
+    """For each ``key`` of a word in ``examples`` (``text``, ``label``), the ``counts`` of its texts by label."""
 
     def count_slices(batches):
         for rows, texts in slices(batches):

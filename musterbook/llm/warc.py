@@ -92,7 +92,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
     files = reader.load(folder).select("path", "content")
-    segments = map_rows(files, _segments, _SEGMENT).repartition("origin").sortWithinPartitions("origin", "number", "file")
+    by_origin = map_rows(files, _segments, _SEGMENT).repartition("origin")
+    segments = by_origin.sortWithinPartitions("origin", "number", "file")
     return map_rows(files, _whole_records, _RECORD).unionByName(map_rows(segments, _reassembled_records, _RECORD))
 
 
@@ -120,7 +121,7 @@ def index_captures(records: DataFrame) -> DataFrame:
     )
     responses = captures.where(F.col("record_type") == "response")
     of_payload = ["payload_bytes", "payload_digest", "status"]
-    targets = responses.select(F.col("record_id").alias("response_id"), F.col("page_id").alias("refers_to"), *of_payload)
+    targets = responses.select("record_id", "page_id", *of_payload).toDF("response_id", "refers_to", *of_payload)
     revisits = lookup(captures.where(F.col("record_type") == "revisit").drop(*of_payload), targets, ["response_id"])
     both = responses.unionByName(revisits.fillna({"status": "missing_response"}), allowMissingColumns=True)
     return both.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "n_segments", "status")

@@ -30,8 +30,12 @@ def test_the_sketch_recovers_the_svd_of_a_matrix_of_low_rank(spark):
     texts = chance.choices([prose(chance, 60) for _ in range(6)], k=40)
     space = fit_latent_space(documents(spark, texts), documents(spark, []), rank=18)
     terms = cut_passages([text.encode() for text in texts]).terms()
-    matrix = np.array([np.bincount(own, space.idf[own], len(space.idf)) / np.linalg.norm(space.idf[own]) for own in terms])
-    assert np.allclose(space.singular_values**2, np.linalg.eigvalsh(matrix @ matrix.T / len(matrix))[::-1][:18], atol=1e-4)
+    matrix = np.array(
+        [np.bincount(own, space.idf[own], len(space.idf)) / np.linalg.norm(space.idf[own]) for own in terms]
+    )
+    assert np.allclose(
+        space.singular_values**2, np.linalg.eigvalsh(matrix @ matrix.T / len(matrix))[::-1][:18], atol=1e-4
+    )
     assert np.allclose(matrix @ space.basis @ space.basis.T, matrix, atol=1e-3)
 
 
@@ -39,7 +43,12 @@ def test_every_copy_and_nearly_every_paraphrase_is_caught_and_clean_texts_are_no
     chance, items = random.Random(16), {row["item_id"]: row["text"] for row in read_rows(sample_dir, "benchmark")}
     texts = [row["text"] for row in read_rows(sample_dir, "documents")]
     copies = {(number, item) for number, text in enumerate(texts) for item in items if items[item] in text}
-    related = {number for number, text in enumerate(texts) for item in items.values() if item[:40] in text or item[-40:] in text}
+    related = {
+        number
+        for number, text in enumerate(texts)
+        for item in items.values()
+        if item[:40] in text or item[-40:] in text
+    }
     paraphrases = set()
     for item in list(items) * 5:
         host, reworded = chance.choice(texts[:500]), edited(chance, items[item], items[item].count(" ") // 5)
@@ -61,7 +70,11 @@ def test_reordered_clauses_count_only_with_the_answer_over_several_blocks_of_ite
     reordered = " ".join(clauses[::-1])
     texts = [f"{reordered}? Forty-two!", f"{reordered}? Nobody knows.", f"{prose(chance, 30_000)} {other[900:1500]}"]
     docs, rules = documents(spark, [*texts, *ODD_TEXTS, (None, texts[0]), (1, texts[1])]), LeakRules(block_bytes=4000)
-    found = [(row.doc_id, leak.item_id, leak.has_answer) for row in find_leaks(docs, benchmark, rules).collect() for leak in row.leaks]
+    found = [
+        (row.doc_id, leak.item_id, leak.has_answer)
+        for row in find_leaks(docs, benchmark, rules).collect()
+        for leak in row.leaks
+    ]
     assert_same_rows(found, [(0, 1, True), (None, 1, True), (2, 2, False)])
     assert_same_rows(drop_contaminated(docs, benchmark, rules), docs.where("doc_id NOT IN (0, 2)"))
     assert drop_contaminated(docs, benchmark.where("item_id > 2")).count() == docs.count()

@@ -19,7 +19,9 @@ from tests.support import assert_same_rows, frame, read_rows
 def model(spark):
     chance = random.Random(8)
     rows = [(prose(chance, 80, language), language) for language in SYLLABLES for _ in range(30)]
-    return fit_language_model(frame(spark, [*rows, (None, "north"), ("123", "digits"), ("abc", None)], text="string", lang="string"))
+    return fit_language_model(
+        frame(spark, [*rows, (None, "north"), ("123", "digits"), ("abc", None)], text="string", lang="string")
+    )
 
 
 def test_marginals_and_gradients_are_those_of_all_labellings():
@@ -44,7 +46,9 @@ def test_a_switch_of_language_is_found_where_it_happens(spark, model):
     parts = [f"{prose(chance, 30)} thing", f"ñación {prose(chance, 60, 'south')}", prose(chance, 10, "east")]
     found = identify_languages(documents(spark, [" ".join(parts)]), model).first()
     data = " ".join(parts).encode()
-    assert [(data[span.start_byte : span.end_byte].decode(), span.lang) for span in found.spans] == list(zip(parts, SYLLABLES))
+    assert [
+        (data[span.start_byte : span.end_byte].decode(), span.lang) for span in found.spans
+    ] == list(zip(parts, SYLLABLES))
     assert found.lang_pred == "south" and found.score == pytest.approx(0.6, abs=0.02)
     assert (np.diag(model.transitions) == model.transitions.max(axis=1)).all()
 
@@ -61,7 +65,9 @@ def test_odd_and_very_long_texts(spark, model):
 def test_the_filter_rejects_mixtures_and_texts_without_letters(spark, model):
     chance = random.Random(11)
     mixture = " ".join(prose(chance, 40, language) for language in SYLLABLES)
-    docs = documents(spark, [(1, prose(chance, 9)), (None, prose(chance, 9, "east")), (3, mixture), (4, "42"), (5, None)] * 2)
+    docs = documents(
+        spark, [(1, prose(chance, 9)), (None, prose(chance, 9, "east")), (3, mixture), (4, "42"), (5, None)] * 2
+    )
     assert_same_rows(keep_identified(docs, model).select("doc_id", "score"), [(1, "extra"), (None, "extra")] * 2)
     assert_same_rows(keep_identified(docs, model, languages=["north"]).select("doc_id"), [(1,)] * 2)
     untrained = fit_language_model(frame(spark, [], text="string", lang="string"))

@@ -27,7 +27,9 @@ def test_base_phrases_are_found_wherever_their_words_are_consecutive(spark, samp
     chance = random.Random(1)
     tokens = "CC cc by BY- all ALL rights Reserved. general public LICENSE licensé LİCENSE _ \n".split(" ")
     texts = [" ".join(chance.choices(tokens, k=chance.randrange(200))) for _ in range(200)]
-    texts += [*ODD_TEXTS, "cc by", "by cc", "cc by " * 20_000, *[row["text"] for row in read_rows(sample_dir, "documents")]]
+    texts += [
+        *ODD_TEXTS, "cc by", "by cc", "cc by " * 20_000, *[row["text"] for row in read_rows(sample_dir, "documents")]
+    ]
     rows = license_scan(spark, write_corpus(tmp_path, documents=list(enumerate(texts)))).collect()
     assert_same_rows([row[:6] for row in rows], [base_by_hand(*row) for row in enumerate(texts)])
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in rows)

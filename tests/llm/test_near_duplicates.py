@@ -48,7 +48,12 @@ def test_components_are_those_of_all_exact_links(spark, size, percent, block_pla
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     chance = random.Random(7)
     text = prose(chance, 200)
-    docs = documents(spark, [(1, text), (1, text), (1, None), (2, edited(chance, text, 1)), (3, None), (4, None), (None, text)])
+    docs = documents(
+        spark, [(1, text), (1, text), (1, None), (2, edited(chance, text, 1)), (3, None), (4, None), (None, text)]
+    )
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(kept.select("doc_id", "text", "turn"), [(1, text, "extra"), (3, None, "extra"), (4, None, "extra"), (None, text, "extra")])
+    assert_same_rows(
+        kept.select("doc_id", "text", "turn"),
+        [(1, text, "extra"), (3, None, "extra"), (4, None, "extra"), (None, text, "extra")],
+    )

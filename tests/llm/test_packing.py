@@ -26,7 +26,9 @@ def test_an_item_takes_the_tightest_room_rather_than_the_first():
 
 def test_the_cheapest_rate_is_opened_and_bins_shrink_to_their_contents():
     costs = {4: 6, 10: 10, 20: 30}
-    assert best_fit([15, 7, 5, 3, 2], costs) == [(0, 0, 20, 20), (1, 0, 10, 10), (0, 15, 20, 20), (1, 7, 10, 10), (2, 0, 2, 4)]
+    assert best_fit([15, 7, 5, 3, 2], costs) == [
+        (0, 0, 20, 20), (1, 0, 10, 10), (0, 15, 20, 20), (1, 7, 10, 10), (2, 0, 2, 4)
+    ]
 
 
 def test_word_by_word_tokens_are_those_of_the_whole_text(encoding):
@@ -56,7 +58,9 @@ def test_the_sequences_give_back_every_text(spark, encoding):
 
 def test_real_documents_are_packed_whole_with_little_padding(spark, sample_dir, encoding):
     plan = best_fit_packing(spark, sample_dir)
-    lengths = [(row["doc_id"], len(encoding.encode_ordinary(row["text"]))) for row in read_rows(sample_dir, "documents")]
+    lengths = [
+        (row["doc_id"], len(encoding.encode_ordinary(row["text"]))) for row in read_rows(sample_dir, "documents")
+    ]
     assert_same_rows(plan.groupBy("doc_id").sum("n_tokens"), lengths)
     assert plan.count() == sum(-(-length // 8192) for _, length in lengths)
     assert sum(length for _, length in lengths) / sum(dict(plan.select("bin_id", "capacity").collect()).values()) > 0.99

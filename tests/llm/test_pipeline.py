@@ -41,4 +41,6 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(tmp_path, benchmark=[(0, "a made-up item of a benchmark")])).isEmpty()
+    assert corpus_pipeline.run(
+        spark, write_corpus(tmp_path, benchmark=[(0, "a made-up item of a benchmark")])
+    ).isEmpty()

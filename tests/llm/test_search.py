@@ -21,7 +21,9 @@ def by_hand(queries: dict, rows: dict, k: int) -> list[tuple]:
 
 def clustered(count: int, width: int, spread: float) -> np.ndarray:
     chance = np.random.default_rng(count)
-    return np.floor(chance.normal(0, 50, (12, width))[chance.integers(12, size=count)] + chance.normal(0, spread, (count, width)))
+    return np.floor(
+        chance.normal(0, 50, (12, width))[chance.integers(12, size=count)] + chance.normal(0, spread, (count, width))
+    )
 
 
 def test_every_node_covers_its_points_and_splits_them_among_its_children():

@@ -18,7 +18,9 @@ INSULTS = ["zorblat", "quexnik", "vrumple", "kazzock"]
 
 
 def insulting(chance: random.Random, count: int) -> str:
-    return " ".join(chance.choice(INSULTS) if place % 25 == 3 else word for place, word in enumerate(words(chance, count)))
+    return " ".join(
+        chance.choice(INSULTS) if place % 25 == 3 else word for place, word in enumerate(words(chance, count))
+    )
 
 
 def test_the_gradient_is_that_of_finite_differences():
@@ -46,9 +48,13 @@ def test_a_toxic_passage_is_found_at_the_end_of_a_very_long_text(spark):
     chance = random.Random(12)
     texts = [(insulting if number % 4 == 0 else prose)(chance, chance.randrange(20, 200)) for number in range(200)]
     labels = [(number, int(number % 4 == 0)) for number in range(201)] + [(0, 0), (1, None), (None, 1), (999, 1)]
-    model = fit_toxicity_model(documents(spark, [*texts, None]), frame(spark, labels, doc_id="bigint", toxic="int"), steps=60)
+    model = fit_toxicity_model(
+        documents(spark, [*texts, None]), frame(spark, labels, doc_id="bigint", toxic="int"), steps=60
+    )
     long = prose(chance, 60_000)
-    rows = sorted(score_toxicity(documents(spark, [*ODD_TEXTS, long, f"{long} {insulting(chance, 100)}"]), model).collect())
+    rows = sorted(
+        score_toxicity(documents(spark, [*ODD_TEXTS, long, f"{long} {insulting(chance, 100)}"]), model).collect()
+    )
     assert [tuple(row[1:]) for row in rows[:3]] == [(0.0, 0, None)] * 3
     assert all(0 <= row.score < 0.5 for row in rows[:-1])
     assert rows[-1].score > 0.5 and rows[-1].worst_word > 60_000 - WINDOW_WORDS
@@ -61,10 +67,15 @@ def test_without_toxic_examples_every_row_scores_zero(spark):
 
 
 def test_held_out_documents_are_judged_without_their_labels(spark, sample_dir, tmp_path):
-    docs, labels = read_rows(sample_dir, "documents"), {row["doc_id"]: row["toxic"] for row in read_rows(sample_dir, "labels")}
+    docs = read_rows(sample_dir, "documents")
+    labels = {row["doc_id"]: row["toxic"] for row in read_rows(sample_dir, "labels")}
     held_out = {doc["doc_id"] for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 5 == 0}
     misleading = [(doc_id, None, 1 - toxic if doc_id in held_out else toxic) for doc_id, toxic in labels.items()]
-    rows = toxicity_scores(spark, write_corpus(tmp_path, documents=[doc.values() for doc in docs], labels=misleading)).collect()
+    rows = toxicity_scores(
+        spark, write_corpus(tmp_path, documents=[doc.values() for doc in docs], labels=misleading)
+    ).collect()
     assert len(rows) == len(docs) and {row.doc_id for row in rows if row.held_out} == held_out
-    clean, toxic = ([row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label] for label in (0, 1))
+    clean, toxic = (
+        [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label] for label in (0, 1)
+    )
     assert np.mean(clean) <= 0.02 and np.mean(toxic) >= 0.6

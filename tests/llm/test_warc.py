@@ -25,7 +25,9 @@ def pages(spark, rows):
 
 def segments(name: str, block: bytes, **more: str) -> list[bytes]:
     headers = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:x:{name}>", "Content-Type": "application/http"}
-    return list(encode_segments({**headers, "WARC-Date": "2020-01-01T00:00:00Z", "WARC-Target-URI": name, **more}, block, 50))
+    return list(
+        encode_segments({**headers, "WARC-Date": "2020-01-01T00:00:00Z", "WARC-Target-URI": name, **more}, block, 50)
+    )
 
 
 def test_pages_come_back_byte_for_byte_through_chunks_segments_and_several_files(spark, tmp_path):
@@ -33,13 +35,21 @@ def test_pages_come_back_byte_for_byte_through_chunks_segments_and_several_files
     # Made-up pages, some of which imitate the format's own framing.
     htmls = [*ODD_TEXTS, "0\r\n\r\n", "\r\n\r\nWARC/1.1\r\n", *[prose(chance, 20 * size, "east") for size in range(12)]]
     htmls += htmls[-4:] * 2
-    rows = [(number, chance.choice([None, "http://example.org/ä b\r\nX: y"]), html) for number, html in enumerate(htmls)]
+    rows = [
+        (number, chance.choice([None, "http://example.org/ä b\r\nX: y"]), html) for number, html in enumerate(htmls)
+    ]
     folder = tmp_path / "archives"
     write_archives(pages(spark, rows + rows[-6:]), str(folder), segment_bytes=700, chunk_bytes=90, file_bytes=3000)
     payloads = [(html or "").encode() for html in htmls]
     newest = {payload: number for number, payload in enumerate(payloads)}
     expected = [
-        (number, len(payload), digest(payload), *(("response", None) if newest[payload] == number else ("revisit", newest[payload])), "ok")
+        (
+            number,
+            len(payload),
+            digest(payload),
+            *(("response", None) if newest[payload] == number else ("revisit", newest[payload])),
+            "ok",
+        )
         for number, payload in enumerate(payloads)
     ]
     records = read_records(spark, str(folder))
@@ -79,13 +89,18 @@ def test_scattered_segments_are_joined_and_each_kind_of_damage_is_named(spark, t
     (tmp_path / "c.warc").write_bytes(note + note[:-7])
     found = read_records(spark, str(tmp_path)).selectExpr("headers['warc-target-uri']", "status", "payload")
     missing = [(name, "missing_segment", None) for name in ("gap", "no-end", "no-start")]
-    refused = [("length", "length_mismatch", None), ("conflict", "conflicting_segments", None), ("framing", "bad_framing", None)]
+    refused = [
+        ("length", "length_mismatch", None),
+        ("conflict", "conflicting_segments", None),
+        ("framing", "bad_framing", None),
+    ]
     readable = [("whole", "ok", payload), ("digest", "digest_mismatch", payload), ("note", "ok", b"text")]
     assert_same_rows(found, [*missing, *refused, *readable, (None, "damaged_file", None)])
 
 
 def test_chunk_extensions_and_trailers_are_dropped():
-    assert http_payload(CHUNKED + b"A;name=value\r\n01234\r\n789\r\n1\r\n!\r\n0\r\nExpires: 0\r\n\r\n") == b"01234\r\n789!"
+    body = b"A;name=value\r\n01234\r\n789\r\n1\r\n!\r\n0\r\nExpires: 0\r\n\r\n"
+    assert http_payload(CHUNKED + body) == b"01234\r\n789!"
 
 
 @pytest.mark.parametrize("body", [b"", b"5\r\nabc", b"2\r\nabc\r\n0\r\n\r\n", b"zz\r\n", b"1\r\na\r\n"])
