@@ -13,7 +13,7 @@ from musterbook.operators.joins import side_by_side
 from musterbook.sinks.tables import replace_table
 from musterbook.sources.csv_files import read_csv
 from musterbook.sources.tables import read_as_it_is
-from musterbook.workspace import new_folder
+from musterbook.workspace import new_folder, stage
 
 LINE = "row_ord"
 LABEL = "full_name"
@@ -30,12 +30,14 @@ def read_reports(
     """Two reports in ``data_dir`` with whatever columns they have, ready to compare.
 
     A name that ends in ``.csv`` is a CSV file, or a folder of them, with a header; ``csv_schema``
-    types its columns and defaults to the report's layout. Any other name is a Parquet table.
+    types its columns and defaults to the report's layout. It is parsed and checked once, before any
+    comparison. Any other name is a Parquet table.
     """
 
     def read(name: str) -> DataFrame:
         if name.endswith(".csv"):
-            return read_csv(spark, f"{data_dir}/{name}", csv_schema or layouts.ddl(layouts.TABLES["report_script"]))
+            schema = csv_schema or layouts.ddl(layouts.TABLES["report_script"])
+            return stage(read_csv(spark, f"{data_dir}/{name}", schema))
         return read_as_it_is(spark, data_dir, name)
 
     return Comparison(read(left), read(right), ignore=[LINE])
