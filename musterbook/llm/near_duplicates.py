@@ -15,20 +15,24 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from musterbook.llm.arrays import owners
-from musterbook.llm.frames import DOCUMENT, block_of, checksum, stage_and_release, unused_name
+from musterbook.llm.arrays import find_sorted, offsets, owners, ranges
+from musterbook.llm.frames import block_of, stage_and_release, unused_name
 from musterbook.llm.minhash import CirculantMinHash, Similarity, exact_groups, hashed_sets
-from musterbook.llm.tasks import describe_texts, ids_and_texts, map_columns, map_rows, slices
+from musterbook.llm.tasks import as_bytes, describe_texts, ids_and_texts, map_rows
 from musterbook.operators.components import connected_components
 from musterbook.operators.joins import lookup
 from musterbook.session import shuffle_width
 
 # A document counts as one place in a block for each so many shingles that it has, and as one at least.
 _SHINGLES_PER_PLACE = 1024
-_TILE = ["hub", "block", "stray_block"]
+_BLOCK = ["hub", "block"]
+_TILE = [*_BLOCK, "stray_block"]
+_BLOCK_COUNT = "hub bigint, block bigint, bucket bigint, sets bigint"
+_ENTRY = "doc_id bigint, component_id bigint, n_shingles bigint, bucket bigint"
 
 
 def group_near_duplicates(docs: DataFrame, similarity: Similarity | None = None, block_places: int = 400) -> DataFrame:
@@ -62,7 +66,7 @@ def group_near_duplicates(docs: DataFrame, similarity: Similarity | None = None,
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity | None = None) -> DataFrame:
-    """The kept rows of ``docs``, with all their columns. Of rows that share an id, the one with the least text stays."""
+    """The kept rows of ``docs``, with all their columns. Of rows that share an id, that with the least text stays."""
     dropped = group_near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id")
     turn = unused_name(docs, "turn")
     numbered = docs.join(dropped, "doc_id", "anti").withColumn(
@@ -90,32 +94,48 @@ def _is_split() -> Column:
 
 
 def _unsettled(crowded: DataFrame) -> DataFrame:
-    """Each member of a neighbourhood with several components, and the ``smallest`` set that it could meet there."""
+    """Each member of a neighbourhood with several components, once, in its ``block`` of the largest such one.
+
+    ``smallest`` is the size of the smallest set that it could meet in any of them.
+    """
     hubs = crowded.groupBy("hub").agg(F.min("n_shingles").alias("smallest"), _is_split().alias("is_split"))
     members = lookup(crowded, hubs.where("is_split"), ["hub"], "inner")
-    documents = members.groupBy("doc_id", "component_id", "n_shingles", "text")
-    return stage_and_release(documents.agg(F.min("smallest").alias("smallest")))
+    document, largest = ["doc_id", "component_id", "n_shingles", "text"], F.max(F.struct("blocks", "hub"))
+    seated = members.groupBy(*document).agg(F.min("smallest").alias("smallest"), largest.alias("seat"))
+    return stage_and_release(seated.select(*document, "smallest", "seat.*").withColumn("block", _own("blocks")))
 
 
 def _rarest_shingles(unsettled: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each document with so many of its rarest shingles, as ``bucket``, that the others are too few for a link."""
+    """Each document with so many of its rarest shingles, as ``bucket``, that the others are too few for a link.
+
+    The members of a block have most shingles in common, so those are counted and looked up once per block.
+    """
+    member = ["doc_id", "component_id", "n_shingles"]
+
+    def shingles_of(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        sets = hashed_sets(as_bytes(block["text"]), similarity.shingle_words)
+        return np.concatenate(sets).view(np.int64), np.array([len(shingles) for shingles in sets])
+
+    def count_shingles(key: tuple[pa.Scalar, ...], block: pa.Table) -> pa.Table:
+        shingles, counts = np.unique(shingles_of(block)[0], return_counts=True)
+        named = {name: pa.repeat(value, len(counts)) for name, value in zip(_BLOCK, key)}
+        return pa.table({**named, "bucket": shingles, "sets": counts})
 
-    def list_shingles(batches):
-        for rows, texts in slices(batches):
-            sets = hashed_sets(texts, similarity.shingle_words)
-            repeated = rows.drop_columns("text").take(owners([len(shingles) for shingles in sets]))
-            yield *repeated.columns, np.concatenate(sets).view(np.int64)
+    def pick_rarest(block: pa.Table, totals: pa.Table) -> pa.Table:
+        (shingles, sizes), totals = shingles_of(block), totals.sort_by("bucket")
+        counts = np.append(totals["total"].to_numpy(), 1)[find_sorted(totals["bucket"].to_numpy(), shingles)]
+        owner, taken = owners(sizes), np.minimum(sizes, block["enough"].to_numpy())
+        rarest = np.lexsort((shingles, counts, owner))[ranges(offsets(sizes)[:-1], taken)]
+        shared = rarest[counts[rarest] > 1]
+        return block.select(member).take(owner[shared]).append_column("bucket", pa.array(shingles[shared]))
 
     size, threshold = F.col("n_shingles"), similarity.threshold
     overlap = F.floor(F.greatest(threshold * size, threshold / (1 + threshold) * (size + F.col("smallest"))))
-    enough = (size - overlap + 1).alias("enough")
-    documents = unsettled.select("doc_id", checksum().alias("checksum"), "component_id", size, enough, "text")
-    layout = "doc_id bigint, checksum int, component_id bigint, n_shingles bigint, enough bigint, bucket bigint"
-    shingles = map_columns(documents, list_shingles, layout)
-    counted = lookup(shingles, shingles.groupBy("bucket").count(), ["bucket"], "inner")
-    rarity = F.row_number().over(Window.partitionBy(*DOCUMENT).orderBy("count", "bucket"))
-    rarest = counted.withColumn("rarity", rarity).where((F.col("rarity") <= F.col("enough")) & (F.col("count") > 1))
-    return stage_and_release(rarest.select("doc_id", "component_id", "n_shingles", "bucket"))
+    blocks = unsettled.withColumn("enough", size - overlap + 1).groupBy(*_BLOCK)
+    local = stage_and_release(blocks.applyInArrow(count_shingles, _BLOCK_COUNT))
+    totals = local.groupBy("bucket").agg(F.sum("sets").alias("total")).where(F.col("total") > 1)
+    counted = blocks.cogroup(lookup(local, totals, ["bucket"], "inner").groupBy(*_BLOCK))
+    return stage_and_release(counted.applyInArrow(pick_rarest, _ENTRY))
 
 
 def _blocks(members: DataFrame) -> DataFrame:
@@ -159,7 +179,8 @@ def _verify(tiles: DataFrame, similarity: Similarity) -> DataFrame:
                 yield from {(doc_id, first) for doc_id, first in zip(ids, firsts) if doc_id != first}
 
     dealt = tiles.repartition(shuffle_width(tiles.sparkSession), *_TILE).sortWithinPartitions(*_TILE, "doc_id")
-    return map_rows(dealt.select(*_TILE, "doc_id", F.col("text").cast("binary")), link_tiles, "doc_id bigint, other bigint")
+    texts = dealt.select(*_TILE, "doc_id", F.col("text").cast("binary"))
+    return map_rows(texts, link_tiles, "doc_id bigint, other bigint")
 
 
 def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:

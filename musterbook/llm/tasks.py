@@ -16,8 +16,13 @@ SLICE_BYTES = 2 << 20
 Texts = list[bytes]
 
 
+def as_bytes(column: pa.Array | pa.ChunkedArray) -> Texts:
+    """The values of a text or binary column, with null as empty."""
+    return [text or b"" for text in column.cast(pa.large_binary()).to_pylist()]
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Runs of whole rows with about ``SLICE_BYTES`` in ``column``, each with those values as bytes (null: empty)."""
+    """Runs of whole rows with about ``SLICE_BYTES`` in ``column``, each with those values as bytes."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -25,7 +30,7 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[
         cuts = [0, *(np.flatnonzero(np.diff(filled // SLICE_BYTES)) + 1).tolist(), batch.num_rows]
         for start, end in zip(cuts, cuts[1:]):
             rows = batch.slice(start, end - start)
-            yield rows, [text or b"" for text in rows[column].cast(pa.large_binary()).to_pylist()]
+            yield rows, as_bytes(rows[column])
 
 
 def map_columns(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], ddl: str) -> DataFrame:
