@@ -82,7 +82,9 @@ def filter_texts(docs: DataFrame, keep: Callable[[Texts], Sequence[bool]]) -> Da
         for rows, texts in slices(batches):
             yield rows.filter(pa.array(keep(texts), pa.bool_()))
 
-    return docs.mapInArrow(kept_rows, docs.schema)
+    # Arrow functions cannot take every column name, such as one with a dot.
+    plain = docs.toDF(*["text" if name.lower() == "text" else f"_{place}" for place, name in enumerate(docs.columns)])
+    return plain.mapInArrow(kept_rows, plain.schema).toDF(*docs.columns)
 
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:

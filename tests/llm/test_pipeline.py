@@ -25,7 +25,8 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
     }
     rows = [(number, *row) for number, row in enumerate(clean)] + list(planted.items())
     folder = write_corpus(tmp_path, documents=[*rows, rows[1]], benchmark=[(0, item), (None, None)])
-    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
+    extras = dict.fromkeys([*CLASHING, "with.dot", "_lookup_0", "Kept"], F.lit("extra"))
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumns(extras)
     columns, remaining = docs.dtypes, {row[0] for row in rows}
     for (name, step), dropped in zip(corpus_pipeline.STAGES, [{100, 101, 102}, {105}, {106}, {107}]):
         step(spark, docs, folder).write.parquet(f"{tmp_path}/{name}")
