@@ -1,5 +1,7 @@
 """DataFrame steps that several corpus operators share."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,11 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return ids_and_texts(docs).select("doc_id", checksum().alias("checksum"), "text")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of ``value``, which is computed once per row even if a loop over an array uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}

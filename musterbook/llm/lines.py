@@ -8,7 +8,7 @@ adaptive execution splits its join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.frames import DOCUMENT, checksum, keyed_texts, unused_name
+from musterbook.llm.frames import DOCUMENT, checksum, keyed_texts, let, unused_name
 from musterbook.llm.tasks import ids_and_texts
 from musterbook.operators.joins import lookup
 
@@ -57,7 +57,7 @@ def _later_windows(docs: DataFrame, window: int) -> DataFrame:
 
         return F.transform(lines, digest)
 
-    hashed = F.flatten(F.transform(F.array(_lines()), digests))
+    hashed = let(_lines(), digests)
     windows = keyed_texts(docs).select(*DOCUMENT, F.posexplode(hashed).alias("start", "digest")).dropna(subset="digest")
     place = F.struct(*DOCUMENT, "start")
     counted = windows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("places"))
