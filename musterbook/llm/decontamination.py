@@ -133,10 +133,10 @@ class BenchmarkIndex:
             near = np.flatnonzero(cosines >= np.minimum(nearest, self.rules.min_cosine))
             for start in range(0, len(near), _CANDIDATES_AT_ONCE):
                 rows, sought = np.divmod(near[start : start + _CANDIDATES_AT_ONCE], len(self.vectors))
-                wanted, present = self.passages.terms(sought), passages.terms(first + rows)
-                weights, shared = self.space.idf[wanted], (wanted == present.T[:, :, None]).any(axis=0)
+                wanted, present = self.passages.terms(sought).T.copy(), passages.terms(first + rows).T.copy()
+                weights, shared = self.space.idf.take(wanted), (wanted == present[:, None]).any(axis=0)
                 # Some passage holds at least half of any match; one that holds less need not be read closely.
-                alike = (weights * shared).sum(axis=1) >= self.rules.min_weight / 2 * weights.sum(axis=1)
+                alike = (weights * shared).sum(axis=0) >= self.rules.min_weight / 2 * weights.sum(axis=0)
                 yield from zip(first + rows[alike], sought[alike], cosines[rows[alike], sought[alike]].tolist())
 
     def _verify(self, passages: Passages, passage: int, sought: int) -> tuple[float, bool] | None:

@@ -13,7 +13,6 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from musterbook.llm.arrays import LETTERS_AND_DIGITS, buckets, offsets, owners, ranges, split_words
 from musterbook.llm.tasks import Texts, map_columns, slices
@@ -27,6 +26,7 @@ _TERM_BITS = 15
 _PADDING = 1 << _TERM_BITS
 _TERMS = _PADDING + 1
 _OVERSAMPLING = 8
+_ROWS_AT_ONCE = 2048
 # Typographic quotes, dashes and spaces (U+2000 to U+203F) in UTF-8.
 _PUNCTUATION = re.compile(rb"\xe2\x80.")
 
@@ -52,18 +52,22 @@ class Passages(NamedTuple):
 
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The passages' term counts times a matrix with a row for each term."""
-        sums = np.zeros((len(self.blocks), matrix.shape[1]), matrix.dtype)
-        for terms in self.blocks.T:
-            sums += matrix.take(terms, axis=0)
+        sums = _sum_listed(matrix, self.blocks)
         return sums[self.first_block] + sums[self.first_block + 1]
 
     def transposed_times(self, matrix: np.ndarray) -> np.ndarray:
-        """The transposed term counts times a matrix with a row for each passage."""
-        by_block = np.zeros((len(self.blocks), matrix.shape[1]))
+        """The transposed term counts times a matrix with a row for each passage. The padding term gets zeros."""
+        by_block = np.zeros((len(self.blocks), matrix.shape[1]), matrix.dtype)
         by_block[self.first_block] = matrix
         by_block[self.first_block + 1] += matrix
-        terms = self.blocks.T.ravel()
-        return np.array([np.bincount(terms, np.tile(column, BLOCK_WORDS), _TERMS) for column in by_block.T.copy()]).T
+        postings = np.argsort(self.blocks, axis=None, kind="stable") // BLOCK_WORDS
+        uses = np.bincount(self.blocks.ravel(), minlength=_TERMS)[:_PADDING]
+        starts, product = offsets(uses), np.zeros((_TERMS, matrix.shape[1]), matrix.dtype)
+        # The lists of blocks of equally frequent terms form a rectangle, which is summed at once.
+        rarest_first = np.argsort(uses)
+        for terms in np.split(rarest_first, np.flatnonzero(np.diff(uses[rarest_first], prepend=0)))[1:]:
+            product[terms] = _sum_listed(by_block, postings[starts[terms, None] + np.arange(uses[terms[0]])])
+        return product
 
 
 @dataclass
@@ -91,7 +95,7 @@ def cut_passages(texts: Texts) -> Passages:
     hashes, counts = words.hashes(), words.counts()
     per_text = np.maximum((counts - 1) // BLOCK_WORDS, counts > 0)
     block_starts = offsets(per_text + (counts > 0))
-    blocks = np.full((block_starts[-1], BLOCK_WORDS), _PADDING)
+    blocks = np.full((block_starts[-1], BLOCK_WORDS), _PADDING, np.min_scalar_type(_PADDING))
     blocks.reshape(-1)[ranges(block_starts[:-1] * BLOCK_WORDS, counts)] = terms_of(hashes)
     blocks.sort(axis=1)
     blocks[:, 1:][blocks[:, 1:] == blocks[:, :-1]] = _PADDING
@@ -127,6 +131,14 @@ def fit_latent_space(corpus: DataFrame, focus: DataFrame, rank: int = 64, focus_
     return LatentSpace(idf, values, (root @ (axes[:, ::-1][:, :rank] / values)).astype(np.float32))
 
 
+def _sum_listed(matrix: np.ndarray, lists: np.ndarray) -> np.ndarray:
+    """For each row of ``lists``, the sum of the rows of ``matrix`` that it names, in steps that fit a cache."""
+    sums, step = np.empty((len(lists), matrix.shape[1]), matrix.dtype), max(1, _ROWS_AT_ONCE // lists.shape[1])
+    for start in range(0, len(lists), step):
+        matrix.take(lists[start : start + step].T, axis=0).sum(axis=0, out=sums[start : start + step])
+    return sums
+
+
 def _folded(text: bytes) -> bytes:
     return _PUNCTUATION.sub(b" ", text.decode(errors="replace").casefold().encode())
 
@@ -144,14 +156,15 @@ def _sum_over(texts: DataFrame, part_of: Callable[[Passages], np.ndarray], width
     names = [f"value_{column}" for column in range(width)]
 
     def sum_task(batches):
-        total = np.zeros((_TERMS, width), order="F")
+        total = np.zeros((_TERMS, width))
         for _, part in slices(batches):
             total += part_of(cut_passages(part))
         used = np.flatnonzero(total.any(axis=1))
         yield used, *total[used].T
 
     parts = map_columns(texts.select("text"), sum_task, ", ".join(["term int", *[f"{name} {kind}" for name in names]]))
-    sums = parts.groupBy("term").sum(*names).toArrow()
+    # Each task has summed its own rows already, so a partial sum before the shuffle would gain nothing.
+    sums = parts.repartition("term").groupBy("term").sum(*names).toArrow()
     matrix = np.zeros((_TERMS, width))
     for column, values in enumerate(sums.columns[1:]):
         matrix[sums["term"].to_numpy(), column] = values.to_numpy()
