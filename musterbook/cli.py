@@ -36,12 +36,12 @@ def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> int:
     """Run the job that ``arguments`` name and return the exit status: 0 on success, 1 if a check fails."""
     values = vars(build_parser(jobs).parse_args(arguments))
-    name, save = values.pop("job"), values.pop("save")
+    name, data_dir, save = values.pop("job"), values.pop("data_dir"), values.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     started = time.monotonic()
     try:
-        result = jobs[name](build_session(name), **values)
+        result = jobs[name](build_session(name), data_dir, **values)
         if save:
             result.write.parquet(save)
         else:
