@@ -2,20 +2,23 @@
 
 Every passage of every text is compared with the benchmark's passages by cosine in a latent semantic
 space. Each candidate is then checked on the words themselves, by longest common subsequence and by
-the item's answer. The benchmark goes to the texts, in blocks of bounded size, so no text is shuffled.
+the item's answer. The benchmark goes to the texts, one block of bounded size per pass, so the search
+shuffles no text and only its matches are written.
 """
 
 import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from musterbook.llm.arrays import LETTERS_AND_DIGITS, split_words
-from musterbook.llm.frames import block_of
+from musterbook.llm.arrays import LETTERS_AND_DIGITS, owners, split_words
+from musterbook.llm.frames import DOCUMENT, block_of, broadcast_if_small, is_document, keyed_texts, unused_name
 from musterbook.llm.latent import (
     BLOCK_WORDS,
     PASSAGE_WORDS,
@@ -25,9 +28,13 @@ from musterbook.llm.latent import (
     fit_latent_space,
     terms_of,
 )
-from musterbook.llm.tasks import Texts, filter_texts, ids_and_texts, map_columns, slices
+from musterbook.llm.tasks import Texts, ids_and_texts, map_columns, slices
+from musterbook.operators.joins import lookup
+from musterbook.sources.tables import no_rows
+from musterbook.workspace import stage
 
-_LEAKS = "array<struct<item_id:bigint,near_word:bigint,cosine:double,lcs_share:double,has_answer:boolean>>"
+_LEAK = "struct<item_id:bigint,near_word:bigint,cosine:double,lcs_share:double,has_answer:boolean>"
+_MATCH = f"doc_id bigint, checksum int, leak {_LEAK}"
 _SENTENCE_END = re.compile(rb"[.!?:]\s+|\n")
 _SLIGHTEST_COSINE = 0.1
 _COSINES_AT_ONCE = 1 << 20
@@ -63,20 +70,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: LeakRules | None =
     answer is taken to end in it, as its last sentence.
 
     Null and empty texts, in either table, match nothing, and neither does an empty benchmark. Every
-    row is judged alone, so repeated rows and null ids pass through. Other columns are ignored.
+    row is judged by its own text, so repeated rows and null ids pass through. Other columns are ignored.
     """
-    rows = ids_and_texts(docs).withColumn("leaks", F.array().cast(_LEAKS))
-    for index in _indexes(docs, benchmark, rules or LeakRules()):
-        rows = _with_more_leaks(rows, index)
-    return rows.select("doc_id", F.sort_array("leaks").alias("leaks"))
+    matches = _matches(docs, benchmark, rules or LeakRules())
+    found = matches.groupBy(*DOCUMENT).agg(F.sort_array(F.collect_set("leak")).alias("leaks"))
+    rows = lookup(keyed_texts(docs).select(*DOCUMENT), found, DOCUMENT, nulls_match=True)
+    return rows.select("doc_id", F.coalesce("leaks", F.array()).alias("leaks"))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rules: LeakRules | None = None) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_leaks`` finds nothing."""
-    clean = docs
-    for index in _indexes(docs, benchmark, rules or LeakRules()):
-        clean = filter_texts(clean, index.are_clean)
-    return clean
+    name = unused_name(docs, "leaking")
+    leaking = _matches(docs, benchmark, rules or LeakRules()).select(F.struct(*DOCUMENT).alias(name))
+    return docs.join(broadcast_if_small(leaking), is_document(F.col(name)), "anti")
 
 
 def lcs_length(one: Sequence, other: Sequence) -> int:
@@ -172,10 +178,19 @@ def _indexes(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> Iterato
         yield BenchmarkIndex(items.where(block_of(blocks, "item_id", "text") == block).collect(), space, rules)
 
 
-def _with_more_leaks(rows: DataFrame, index: BenchmarkIndex) -> DataFrame:
+def _matches(docs: DataFrame, benchmark: DataFrame, rules: LeakRules) -> DataFrame:
+    """One row per document and ``leak``. Each block's rows are written before the next block is fetched."""
+    found = no_rows(docs.sparkSession, StructType.fromDDL(_MATCH))
+    for index in _indexes(docs, benchmark, rules):
+        found = found.union(stage(_search(keyed_texts(docs), index)))
+    return found
+
+
+def _search(texts: DataFrame, index: BenchmarkIndex) -> DataFrame:
     def search_texts(batches):
-        for part, texts in slices(batches):
-            yield *part.columns, index.leaks(texts)
+        for rows, part in slices(batches):
+            leaks = index.leaks(part)
+            leaking = rows.select(DOCUMENT).take(owners([len(own) for own in leaks]))
+            yield *leaking.columns, list(chain.from_iterable(leaks))
 
-    searched = map_columns(rows, search_texts, f"doc_id bigint, text string, leaks {_LEAKS}, more {_LEAKS}")
-    return searched.select("doc_id", "text", F.concat("leaks", "more").alias("leaks"))
+    return map_columns(texts, search_texts, _MATCH)

@@ -22,6 +22,11 @@ def checksum() -> Column:
     return F.hash(F.col("text").cast("string"))
 
 
+def is_document(key: Column) -> Column:
+    """Whether a row's ``doc_id`` and ``text`` are those that a struct with the ``DOCUMENT`` fields names."""
+    return F.col("doc_id").eqNullSafe(key.doc_id) & (checksum() == key.checksum)
+
+
 def keyed_texts(docs: DataFrame) -> DataFrame:
     """The ``DOCUMENT`` columns and ``text`` of each row."""
     return ids_and_texts(docs).select("doc_id", checksum().alias("checksum"), "text")

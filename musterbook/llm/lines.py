@@ -8,7 +8,7 @@ adaptive execution splits its join.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from musterbook.llm.frames import DOCUMENT, checksum, keyed_texts, let, unused_name
+from musterbook.llm.frames import DOCUMENT, is_document, keyed_texts, let, unused_name
 from musterbook.llm.tasks import ids_and_texts
 from musterbook.operators.joins import lookup
 
@@ -37,7 +37,7 @@ def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 def _with_outcome(docs: DataFrame, window: int, name: str) -> DataFrame:
     losses = _later_windows(docs, window).select(F.struct(*DOCUMENT, "starts").alias(name))
     loss = F.col(name)
-    joined = docs.join(losses, F.col("doc_id").eqNullSafe(loss.doc_id) & (checksum() == loss.checksum), "left")
+    joined = docs.join(losses, is_document(loss), "left")
     starts = F.coalesce(loss.starts, F.array().cast("array<int>"))
     # Binding the lines to a lambda's argument has them split once, not once for each stretch that stays.
     return joined.withColumn(name, F.explode(F.transform(F.array(_lines()), lambda lines: _cut(lines, starts, window))))
