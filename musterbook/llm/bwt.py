@@ -10,93 +10,111 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import NamedTuple
-from urllib.parse import quote
 
 import numpy as np
 from pyarrow import fs
 
-from musterbook.llm.arrays import offsets, owners, ranges
+from musterbook.llm.arrays import load_bytes, offsets, owners, ranges
+from musterbook.sources.folders import Folder
 
 # Suffixes are piled by first symbol, and rare symbols share a pile up to about this many rows.
-PILE_ROWS = 1 << 17
+PILE_ROWS = 1 << 16
+
+_SYMBOL = np.dtype(np.int32)
+_WIDEST_SYMBOL = 8
 
 
 class _Insertions(NamedTuple):
-    """The suffixes that a pass inserts, in sorted order, and what each has in common with its two neighbours."""
+    """The suffixes that a pass inserts, in sorted order.
+
+    Each has a ``rank`` among those with its ``first`` symbol, and a prefix in common with the rows above and below.
+    """
 
     string: np.ndarray
-    row: np.ndarray
+    rank: np.ndarray
+    first: np.ndarray
     above: np.ndarray
     below: np.ndarray
 
 
+class _Pile(NamedTuple):
+    """Consecutive rows of the transform, their common prefixes, and the string of each new row (else -1)."""
+
+    symbols: np.ndarray
+    common: np.ndarray
+    string: np.ndarray
+
+
 @contextmanager
-def scratch_files(folder: str) -> Iterator[fs.FileSystem]:
-    """A new subfolder of ``folder`` for one task attempt, which is removed again afterwards."""
-    system, root = fs.FileSystem.from_uri(quote(folder, safe=":/@"))
-    own = f"{root}/suffixes-{uuid.uuid4().hex}"
-    system.create_dir(own)
+def scratch_files(uri: str) -> Iterator[fs.FileSystem]:
+    """A new subfolder of ``uri`` for one task attempt, which is removed again afterwards."""
+    folder = Folder(uri)
+    own = f"{folder.root}suffixes-{uuid.uuid4().hex}"
+    folder.system.create_dir(own)
     try:
-        yield fs.SubTreeFileSystem(own, system)
+        yield fs.SubTreeFileSystem(own, folder.system)
     finally:
-        system.delete_dir(own)
-
-
-def repeated_spans(strings: list[np.ndarray], length: int, files: fs.FileSystem) -> list[tuple[int, int, int]]:
-    """Each run of positions whose next ``length`` symbols also start elsewhere: its string, start and covered end."""
-    longest_first = sorted(range(len(strings)), key=lambda number: -len(strings[number]))
-    ordered = [strings[number] for number in longest_first]
-    sizes = np.array([len(string) for string in ordered])
-    transform, common = build_transform(ordered, length, files)
-    alike, origins = common >= length, offsets(sizes + 1)
-    repeats = np.zeros(len(transform), np.int8)
-    repeats[suffix_array(transform, sizes)] = alike | np.roll(alike, -1)
-    first, end = np.flatnonzero(np.diff(repeats, prepend=0)).reshape(-1, 2).T
-    string = np.searchsorted(origins, first, side="right") - 1
-    spans = np.array(longest_first)[string], first - origins[string], end - origins[string] + length - 1
-    return list(zip(*[column.tolist() for column in spans]))
-
-
-def build_transform(strings: list[np.ndarray], limit: int, files: fs.FileSystem) -> tuple[np.ndarray, np.ndarray]:
-    """The transform of ``strings``, given longest first, and each row's prefix shared with the row above.
-
-    Strings are arrays of small integers, and the transform holds their ranks; 0 ends a string and
-    matches nothing. Common prefixes are counted up to ``limit``. A string joins when the passes
-    reach its length, so all end together.
+        folder.system.delete_dir(own)
+
+
+def repeated_spans(texts: list[bytes], length: int, files: fs.FileSystem) -> list[tuple[int, int, int]]:
+    """Each run of positions whose next ``length`` bytes also start elsewhere: its text, start and covered end.
+
+    Every pass copies all rows so far, so passes are saved by making a symbol several bytes wide. A text
+    then enters the collection once for each offset within a symbol, and still has a suffix at every byte.
+    No text may be shorter than ``length``.
     """
-    sizes, data = np.array([len(string) for string in strings]), np.concatenate(strings)
-    totals = np.bincount(data)
-    alphabet = 1 + np.count_nonzero(totals)
-    kind = np.min_scalar_type(max(alphabet - 1, limit + 1))
-    preceding = np.zeros((sizes[0] + 1, len(strings)), kind)
-    preceding[ranges(1, sizes), owners(sizes)] = np.cumsum(totals > 0)[data]
-    pile_numbers = offsets(np.append(len(strings), totals[totals > 0]))[:-1] // PILE_ROWS
+    width = max(size for size in range(1, _WIDEST_SYMBOL + 1) if length % size == 0)
+    data, origins = b" ".join([*texts, b" " * 8]), offsets([len(text) + 1 for text in texts])
+    starts = origins[:-1, None] + np.arange(width)
+    sizes = ((origins[1:, None] - 1 - starts) // width).ravel()
+    longest_first = np.argsort(-sizes)[: np.count_nonzero(sizes * width >= length)]
+    starts, sizes = starts.ravel()[longest_first], sizes[longest_first]
+    places = np.repeat(starts, sizes + 1) + width * ranges(0, sizes + 1)
+    symbols = load_bytes(data, np.delete(places, offsets(sizes + 1)[1:] - 1), width).byteswap()
+    transform, common = build_transform(symbols, sizes, length // width, files)
+    alike, repeats = common >= length // width, np.zeros(len(data), bool)
+    repeats[places[suffix_array(transform, sizes)[alike | np.roll(alike, -1)]]] = True
+    first, end = np.flatnonzero(np.diff(repeats, prepend=False)).reshape(-1, 2).T
+    text = np.searchsorted(origins, first, side="right") - 1
+    return list(zip(text.tolist(), (first - origins[text]).tolist(), (end - origins[text] + length - 1).tolist()))
+
+
+def build_transform(
+    symbols: np.ndarray, sizes: np.ndarray, limit: int, files: fs.FileSystem
+) -> tuple[np.ndarray, np.ndarray]:
+    """The transform of some strings, and each row's prefix shared with the row above, counted up to ``limit``.
+
+    ``symbols`` holds the strings end to end, and their ``sizes`` descend. The transform holds the ranks
+    of symbols; 0 ends a string and matches nothing. A string joins when the passes reach its length,
+    so all end together.
+    """
+    _, ranks, totals = np.unique(symbols, return_inverse=True, return_counts=True)
+    alphabet, kind = len(totals) + 1, np.min_scalar_type(limit + 1)
+    preceding = np.zeros((sizes[0] + 1, len(sizes)), _SYMBOL)
+    preceding[ranges(1, sizes), owners(sizes)] = ranks + 1
+    pile_numbers = offsets(np.append(len(sizes), totals))[:-1] // PILE_ROWS
     pile_symbols = np.append(np.flatnonzero(np.diff(pile_numbers, prepend=-1)), alphabet)
 
-    counts, new = np.zeros(alphabet, np.int64), _Insertions(*np.zeros((4, 0), np.int64))
+    counts, new = np.zeros(alphabet, np.int64), _Insertions(*np.zeros((5, 0), np.int64))
     files.open_output_stream(f"column-{sizes[0] + 1}").close()
     for column in range(sizes[0], -1, -1):
-        counts[0] = np.count_nonzero(sizes >= column)
-        joining = np.arange(len(new.string), counts[0])
-        new = _Insertions(
-            np.append(joining, new.string),
-            np.append(joining, new.row + counts[0]),
-            np.append(0 * joining, new.above),
-            np.append(0 * joining, new.below),
-        )
-        symbols, bounds = preceding[column, new.string], offsets(counts)[pile_symbols]
-        piles = _merge_piles(files, f"column-{column + 1}", f"column-{column}", bounds, new, symbols)
+        joining = np.arange(len(new.string), np.count_nonzero(sizes >= column))
+        new = _Insertions(*map(np.append, [joining, joining, *[0 * joining] * 3], new))
+        np.add.at(counts, new.first, 1)
+        tops, inserted = offsets(counts), preceding[column, new.string]
+        piles = _merge_piles(files, column, tops[pile_symbols], tops[new.first] + new.rank, new, inserted, kind)
         if column:
-            new, counts = _next_insertions(piles, new.string, symbols, alphabet, limit)
-    transform, common = zip(*[(pile, shared[:-2]) for pile, shared, _, _ in piles])
+            new = _next_insertions(piles, inserted, alphabet, limit)
+    transform, common, _ = zip(*piles)
     files.delete_file("column-0")
     return np.concatenate(transform), np.concatenate(common)
 
 
 def suffix_array(transform: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Where each row's suffix starts, in the strings laid end to end with one terminator after each."""
-    longer = np.empty(len(transform), np.int64)
-    longer[np.argsort(transform, kind="stable")] = np.arange(len(transform))
+    longer, every_row = np.empty(len(transform), np.int64), np.arange(len(transform))
+    longer[_by_symbol(transform, every_row)[1]] = every_row
     starts, rows, ends = np.empty_like(longer), np.arange(len(sizes)), offsets(sizes + 1)[1:] - 1
     for length in range(sizes[0] + 1):
         rows = rows[: np.count_nonzero(sizes >= length)]
@@ -106,56 +124,67 @@ def suffix_array(transform: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def _merge_piles(
-    files: fs.FileSystem, old_name: str, new_name: str, bounds: np.ndarray, new: _Insertions, symbols: np.ndarray
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Copy one file to the next with ``new`` rows inserted, giving each pile as it passes.
-
-    A pile comes as its symbols, its common prefixes followed by two zeros, and its new rows as a list and a mask.
-    """
-    cuts, kind = np.searchsorted(new.row, bounds).tolist(), symbols.dtype
-    with files.open_input_stream(old_name) as source, files.open_output_stream(new_name) as sink:
+    files: fs.FileSystem,
+    column: int,
+    bounds: np.ndarray,
+    new_rows: np.ndarray,
+    new: _Insertions,
+    inserted: np.ndarray,
+    kind: np.dtype,
+) -> Iterator[_Pile]:
+    """Copy the previous column's file to this one's with the ``new`` rows inserted, giving each pile as it passes."""
+    cuts, old_name = np.searchsorted(new_rows, bounds).tolist(), f"column-{column + 1}"
+    with files.open_input_stream(old_name) as source, files.open_output_stream(f"column-{column}") as sink:
         for top, size, part in zip(bounds.tolist(), np.diff(bounds).tolist(), map(slice, cuts, cuts[1:])):
-            rows = new.row[part] - top
-            old = np.frombuffer(source.read(2 * (size - len(rows)) * kind.itemsize), kind).reshape(2, size - len(rows))
-            pile, common, is_new = np.empty(size, kind), np.zeros(size + 2, kind), np.zeros(size, bool)
-            is_new[rows] = True
-            is_old = ~is_new
-            pile[is_old], common[:size][is_old] = old
-            pile[rows], common[rows + 1], common[rows] = symbols[part], new.below[part], new.above[part]
-            sink.write(pile)
+            rows, string = new_rows[part] - top, np.full(size, -1, np.int32)
+            string[rows] = new.string[part]
+            symbols, common, is_old = np.empty(size, _SYMBOL), np.empty(size + 1, kind), string < 0
+            for values in (symbols, common[:size]):
+                values[is_old] = np.frombuffer(source.read((size - len(rows)) * values.itemsize), values.dtype)
+            symbols[rows], common[rows + 1], common[rows] = inserted[part], new.below[part], new.above[part]
+            sink.write(symbols)
             sink.write(common[:size])
-            yield pile, common, rows, is_new
+            yield _Pile(symbols, common[:size], string)
     files.delete_file(old_name)
 
 
-def _next_insertions(
-    piles: Iterator[tuple[np.ndarray, ...]], strings: np.ndarray, symbols: np.ndarray, alphabet: int, limit: int
-) -> tuple[_Insertions, np.ndarray]:
-    """Where the newest suffixes go once their ``symbols`` are put in front, and the count of each symbol.
+def _next_insertions(piles: Iterator[_Pile], inserted: np.ndarray, alphabet: int, limit: int) -> _Insertions:
+    """Where the newest suffixes go once the symbols just ``inserted`` are put in front of them.
 
     Such a suffix keeps its rank among the rows with its symbol. With the nearest of those on either
     side it shares that symbol and the least common prefix in between, which is 0 across piles.
     """
-    counts, found = np.zeros(alphabet, np.int64), []
-    for pile, common, rows, is_new in piles:
-        by_symbol, own = np.argsort(pile, kind="stable"), pile[rows]
-        ends = np.searchsorted(pile, np.arange(alphabet).astype(pile.dtype), side="right", sorter=by_symbol)
-        starts, places = np.append(0, ends[:-1]), np.empty_like(rows)
-        places[np.argsort(own, kind="stable")] = np.flatnonzero(is_new.take(by_symbol, mode="wrap"))
-        previous = np.where(places > starts[own], by_symbol[places - 1], -1)
-        following = np.where(places + 1 < ends[own], by_symbol.take(places + 1, mode="clip"), len(pile))
-        above, below = _minima(common, previous + 1, rows + 1), _minima(common, rows + 1, following + 1)
-        found.append((places + (counts - starts)[own], above, below))
-        counts += ends - starts
-    order = np.argsort(symbols, kind="stable")
-    symbols, (rank, above, below) = symbols[order], (np.concatenate(parts)[order] for parts in zip(*found))
+    matters, seen, found = np.zeros(alphabet, bool), np.zeros(alphabet, np.int64), []
+    matters[inserted] = True
+    for pile in piles:
+        symbols, rows = _by_symbol(pile.symbols, np.flatnonzero(matters.take(pile.symbols)))
+        places = np.flatnonzero(pile.string[rows] >= 0)
+        own, here, opens = symbols[places], rows[places], np.diff(symbols, prepend=-1, append=-1) != 0
+        previous = np.where(opens[places], -1, rows[places - 1])
+        following = np.where(opens[places + 1], len(pile.common), rows.take(places + 1, mode="clip"))
+        edges = np.array([previous, here, following]) + 1
+        above, below = _minima(np.append(pile.common, np.zeros(1, pile.common.dtype)), edges[:2], edges[1:])
+        found.append((pile.string[here], seen[own] + places - np.searchsorted(symbols, own), own, above, below))
+        np.add.at(seen, symbols, 1)
+    string, rank, first, above, below = map(np.concatenate, zip(*found))
     above = np.minimum(above + 1, limit) * (rank > 0)
-    below = np.minimum(below + 1, limit) * (rank + 1 < counts[symbols])
-    return _Insertions(strings[order], offsets(counts)[symbols] + rank, above, below), counts
+    below = np.minimum(below + 1, limit) * (rank + 1 < seen[first])
+    _, order = _by_symbol(first, np.arange(len(first)))
+    return _Insertions(*[values[order] for values in (string, rank, first, above, below)])
+
+
+def _by_symbol(symbols: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of some ``rows`` and those rows, sorted by both."""
+    keys = np.sort(symbols[rows].astype(np.int64) << 32 | rows)
+    return keys >> 32, keys & 0xFFFFFFFF
 
 
 def _minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The least value in each range. Taking them last to first spares ``reduceat`` the gaps between them."""
-    edges = np.empty(2 * len(starts), np.int64)
-    edges[::2], edges[1::2] = starts[::-1], ends[::-1]
-    return np.minimum.reduceat(values, edges)[::2][::-1]
+    """The least value in each range, from a table of all ranges whose length is a power of two."""
+    table = np.empty((len(values).bit_length(), len(values)), values.dtype)
+    table[0] = values
+    for level in range(1, len(table)):
+        half, shorter = 1 << level - 1, table[level - 1]
+        np.minimum(shorter[:-half], shorter[half:], out=table[level, :-half])
+    level = np.frexp(ends - starts)[1] - 1
+    return np.minimum(table[level, starts], table[level, ends - (1 << level)])

@@ -9,7 +9,7 @@ An anchor with too many different pieces, as at the edge of a passage that many
 by dealing its windows again under longer anchors, and at last under the whole window.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -33,7 +33,6 @@ _SPAN = "doc_id bigint, checksum int, start int, end int"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
 # The lengths of the anchors that are tried in turn, as shares of a window.
 _ANCHOR_SHARES = (0.45, 0.92, 1.0)
-_NAME_DIGITS = 6
 _WINDOWS_AT_ONCE = 1 << 15
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
@@ -57,12 +56,13 @@ def remove_repeats(
     anchors = sorted({max(1, round(share * min_bytes)) for share in _ANCHOR_SHARES})
     spans = _repeated_spans(texts.withColumn("origin", F.lit(0)), min_bytes, anchors, collection_pieces, scratch)
     packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
-    marked = lookup(texts, spans.groupBy(*DOCUMENT).agg(F.collect_set(packed).alias("spans")), DOCUMENT, nulls_match=True)
+    losses = spans.groupBy(*DOCUMENT).agg(F.collect_set(packed).alias("spans"))
+    marked = lookup(texts, losses, DOCUMENT, nulls_match=True)
     return map_rows(marked.select("doc_id", "text", "spans"), _cut_out, _RESULT)
 
 
 def cut_pieces(texts: Texts, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """The pieces of ``texts``: each one's text, start, end, bytes before its anchor, anchor hash and own hash."""
+    """The pieces of ``texts``: each one's text, start, end, anchor hash and own hash."""
     data, origins = b"".join(texts), offsets([len(text) for text in texts])
     anchored = [(np.empty(0, np.int64),) * 2]
     for first in range(0, len(data) - window + 1, _WINDOWS_AT_ONCE):
@@ -80,7 +80,7 @@ def cut_pieces(texts: Texts, window: int, anchor: int) -> tuple[np.ndarray, ...]
         return np.array(digests, np.uint64).view(np.int64)
 
     span = starts - origins[text], ends - origins[text]
-    return text, *span, places - starts, hashes(places, places + anchor), hashes(starts, ends)
+    return text, *span, hashes(places, places + anchor), hashes(starts, ends)
 
 
 def _anchor_places(data: bytes, window: int, anchor: int) -> np.ndarray:
@@ -100,22 +100,24 @@ def _slide(values: np.ndarray, width: int, combine: Callable[[np.ndarray, np.nda
     return values
 
 
-def _repeated_spans(strings: DataFrame, window: int, anchors: Sequence[int], collection: int, scratch: str) -> DataFrame:
+def _repeated_spans(strings: DataFrame, window: int, anchors: list[int], collection: int, scratch: str) -> DataFrame:
     """Spans that together cover all repeated windows of ``strings``."""
     pieces = stage_and_release(_pieces(strings, window, anchors[0]))
     recurring = pieces.groupBy("anchor").count().where(F.col("count") > 1)
     shared = stage_and_release(lookup(pieces, recurring, ["anchor"], "semi"))
     variants = shared.groupBy("anchor", "digest").agg(
-        F.count("*").alias("copies"), F.min(F.struct(*_STRING, "start", "end", "lead")).alias("first")
+        F.count("*").alias("copies"), F.min(F.struct(*_STRING, "start", "end")).alias("first")
     )
     variants = stage_and_release(variants.select("anchor", "digest", "copies", "first.*"))
     copied = lookup(shared, variants.where(F.col("copies") > 1), ["anchor", "digest"], "semi")
     contested = stage_and_release(_with_bytes(_contested(variants), strings))
     is_crowded = (F.col("variants") > collection) & F.lit(len(anchors) > 1)
-    found = stage_and_release(_sort(contested.where(~is_crowded), window, anchors[0], collection, scratch))
+    found = stage_and_release(_sort(contested.where(~is_crowded), window, collection, scratch))
     spans = copied.select(*found.columns).union(found)
     crowded = contested.where(is_crowded).select(*DOCUMENT, F.col("start").alias("origin"), "text")
-    return spans if crowded.isEmpty() else spans.union(_repeated_spans(crowded, window, anchors[1:], collection, scratch))
+    if crowded.isEmpty():
+        return spans
+    return spans.union(_repeated_spans(crowded, window, anchors[1:], collection, scratch))
 
 
 def _pieces(strings: DataFrame, window: int, anchor: int) -> DataFrame:
@@ -125,7 +127,7 @@ def _pieces(strings: DataFrame, window: int, anchor: int) -> DataFrame:
             ids, checksums, origins = rows.select(_STRING).take(text).columns
             yield ids, checksums, starts + origins.to_numpy(), ends + origins.to_numpy(), origins, *anchoring
 
-    return map_columns(strings, cut_strings, f"{_SPAN}, origin int, lead int, anchor bigint, digest bigint")
+    return map_columns(strings, cut_strings, f"{_SPAN}, origin int, anchor bigint, digest bigint")
 
 
 def _contested(variants: DataFrame) -> DataFrame:
@@ -135,20 +137,15 @@ def _contested(variants: DataFrame) -> DataFrame:
 
 
 def _with_bytes(pieces: DataFrame, strings: DataFrame) -> DataFrame:
-    piece = F.struct("anchor", "variants", "start", "end", "lead")
+    piece = F.struct("anchor", "variants", "start", "end")
     wanted = pieces.groupBy(*_STRING).agg(F.collect_list(piece).alias("pieces"))
     placed = lookup(strings, wanted, _STRING, "inner", nulls_match=True).select(*_STRING, "text", F.inline("pieces"))
     content = F.substring("text", F.col("start") - F.col("origin") + 1, F.col("end") - F.col("start"))
-    return placed.select("anchor", "variants", *DOCUMENT, "start", "lead", content.alias("text"))
+    return placed.select("anchor", "variants", *DOCUMENT, "start", content.alias("text"))
 
 
-def _sort(pieces: DataFrame, window: int, anchor: int, collection: int, scratch: str) -> DataFrame:
-    """The repeats that suffix arrays of ``pieces`` show, with all pieces of an anchor in one array.
-
-    Sorting a piece costs the square of its length. Every window of it covers its whole anchor, so
-    the anchor is sorted as a short name, which changes no comparison of two windows.
-    """
-    saved = anchor - _NAME_DIGITS
+def _sort(pieces: DataFrame, window: int, collection: int, scratch: str) -> DataFrame:
+    """The repeats that suffix arrays of ``pieces`` show, with all pieces of an anchor in one array."""
 
     def collections(rows) -> Iterator[list[tuple]]:
         held = []
@@ -163,25 +160,15 @@ def _sort(pieces: DataFrame, window: int, anchor: int, collection: int, scratch:
     def sort_suffixes(rows):
         for held in collections(rows):
             with bwt.scratch_files(scratch) as files:
-                found = bwt.repeated_spans(_with_named_anchors(held, anchor), window - saved, files)
+                found = bwt.repeated_spans([text for *_, text in held], window, files)
             for piece, start, end in found:
-                _, doc_id, checksum, origin, *_ = held[piece]
-                yield doc_id, checksum, origin + start, origin + end + saved
+                _, doc_id, checksum, origin, _ = held[piece]
+                yield doc_id, checksum, origin + start, origin + end
 
     dealt = pieces.drop("variants").repartition(shuffle_width(pieces.sparkSession), "anchor")
     return map_rows(dealt.sortWithinPartitions("anchor"), sort_suffixes, _SPAN)
 
 
-def _with_named_anchors(pieces: list[tuple], anchor: int) -> list[np.ndarray]:
-    """Each piece with its anchor replaced by that anchor's number, in hexadecimal digits that equal no byte."""
-    numbers, strings = {}, []
-    for *_, lead, text in pieces:
-        number = numbers.setdefault(text[lead : lead + anchor], len(numbers))
-        name = [256 + (number >> 4 * digit) % 16 for digit in range(_NAME_DIGITS)]
-        strings.append(np.array([*text[:lead], *name, *text[lead + anchor :]], np.uint16))
-    return strings
-
-
 def _cut_out(rows) -> Iterator[tuple]:
     """Merge each text's spans, which come as start and end in one integer, and join what lies between them."""
     for doc_id, text, packed in rows:

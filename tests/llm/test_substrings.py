@@ -30,32 +30,62 @@ def by_hand(rows: list[tuple], length: int) -> list[tuple]:
     return results
 
 
-@pytest.mark.parametrize(("alphabet", "pile_rows", "limit"), [(b"a", 9, 200), (b"ab", 9, 4), (b"abcde", 99, 300), (range(256), 50, 9)])
-def test_the_transform_prefixes_and_suffix_array_are_those_of_the_sorted_suffixes(tmp_path, monkeypatch, alphabet, pile_rows, limit):
+@pytest.mark.parametrize(
+    ("alphabet", "pile_rows", "limit"), [(b"a", 9, 200), (b"ab", 9, 4), (b"abcde", 99, 300), (range(256), 50, 9)]
+)
+def test_the_transform_prefixes_and_suffix_array_are_those_of_the_sorted_suffixes(
+    tmp_path, monkeypatch, alphabet, pile_rows, limit
+):
     monkeypatch.setattr(bwt, "PILE_ROWS", pile_rows)
     chance = random.Random(limit)
     strings = [bytes(alphabet), *[bytes(chance.choices(alphabet, k=chance.randrange(25))) for _ in range(30)] * 2]
     strings.sort(key=len, reverse=True)
-    suffixes = sorted((text[start:], number, start) for number, text in enumerate(strings) for start in range(len(text) + 1))
-    with bwt.scratch_files(str(tmp_path)) as files:
-        transform, common = bwt.build_transform([np.frombuffer(text, np.uint8) for text in strings], limit, files)
+    suffixes = sorted(
+        (text[start:], number, start) for number, text in enumerate(strings) for start in range(len(text) + 1)
+    )
     sizes = np.array([len(text) for text in strings])
-    assert transform.tolist() == [start and 1 + list(alphabet).index(strings[number][start - 1]) for _, number, start in suffixes]
-    assert common.tolist() == [0, *[min(limit, len(os.path.commonprefix([a[0], b[0]]))) for a, b in zip(suffixes, suffixes[1:])]]
-    assert bwt.suffix_array(transform, sizes).tolist() == [sum(sizes[:number] + 1) + start for _, number, start in suffixes]
+    with bwt.scratch_files(str(tmp_path)) as files:
+        transform, common = bwt.build_transform(np.frombuffer(b"".join(strings), np.uint8), sizes, limit, files)
+    assert transform.tolist() == [
+        start and 1 + list(alphabet).index(strings[number][start - 1]) for _, number, start in suffixes
+    ]
+    assert common.tolist() == [
+        0, *[min(limit, len(os.path.commonprefix([a[0], b[0]]))) for a, b in zip(suffixes, suffixes[1:])]
+    ]
+    assert bwt.suffix_array(transform, sizes).tolist() == [
+        sum(sizes[:number] + 1) + start for _, number, start in suffixes
+    ]
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize("length", [1, 6, 11, 16, 21])
+def test_wide_symbols_find_the_repeats_at_every_byte(tmp_path, monkeypatch, length):
+    monkeypatch.setattr(bwt, "PILE_ROWS", 100)
+    chance = random.Random(length)
+    texts = ["".join(chance.choices("\0 a", [9, 1, 1], k=length + chance.randrange(40))) for _ in range(40)]
+    kept = [list(text) for text in texts]
+    with bwt.scratch_files(str(tmp_path)) as files:
+        for number, start, end in bwt.repeated_spans([text.encode() for text in texts], length, files):
+            kept[number][start:end] = [""] * (end - start)
+    assert ["".join(own).encode() for own in kept] == [row[-1] for row in by_hand(list(enumerate(texts)), length)]
+
+
 @pytest.mark.parametrize(("length", "collection"), [(200, 2048), (25, 8), (1, 2048)])
 def test_exactly_the_bytes_under_repeated_windows_go(spark, length, collection):
     chance = random.Random(length)
     passage, long, loop = prose(chance, 70, "south"), prose(chance, 9000), prose(chance, 9)
     just_enough, too_short = prose(chance, 99)[:length], prose(chance, 99)[: length - 1]
-    texts = [f"{prose(chance, chance.randrange(60))} {passage} {prose(chance, chance.randrange(60))}" for _ in range(40)]
+    texts = [
+        f"{prose(chance, chance.randrange(60))} {passage} {prose(chance, chance.randrange(60))}" for _ in range(40)
+    ]
     texts += [*ODD_TEXTS, long, edited(chance, long, 200)[::-1][:9000][::-1], loop * 9, f"{passage}|{passage}"[::-1]]
-    texts += [f"<{just_enough}>", f"[{just_enough}]", f"<{too_short}>", f"[{too_short}]", passage[:150], passage[150:300]]
+    texts += [
+        f"<{just_enough}>", f"[{just_enough}]", f"<{too_short}>", f"[{too_short}]", passage[:150], passage[150:300]
+    ]
     twice = prose(chance, 80, "east")
-    rows = [*enumerate(texts), (99, twice), (99, twice), (99, prose(chance, 80, "east")), (None, passage.upper() + passage)]
+    rows = [
+        *enumerate(texts), (99, twice), (99, twice), (99, prose(chance, 80, "east")), (None, passage.upper() + passage)
+    ]
     found = remove_repeats(documents(spark, rows), length, collection).collect()
     assert_same_rows([(*row[:2], list(map(tuple, row.spans)), bytes(row.kept)) for row in found], by_hand(rows, length))
 
@@ -63,5 +93,8 @@ def test_exactly_the_bytes_under_repeated_windows_go(spark, length, collection):
 def test_the_query_digests_what_remains_of_real_documents(spark):
     folder = f"{os.environ['TEST_DATA_DIR']}/sf0.001"
     expected = by_hand([(row["doc_id"], row["text"]) for row in read_rows(folder, "documents")], 200)
-    digests = [(doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()) for doc_id, size, spans, kept in expected]
+    digests = [
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, spans, kept in expected
+    ]
     assert_same_rows(substring_dedup(spark, folder), digests)
