@@ -14,14 +14,14 @@ from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from musterbook import filesystem
 from musterbook.llm import bwt
 from musterbook.llm.arrays import mix, offsets
-from musterbook.llm.frames import DOCUMENT, keyed_texts, stage_and_release
+from musterbook.llm.frames import DOCUMENT, keyed_texts, let, stage_and_release
 from musterbook.llm.tasks import Texts, map_columns, map_rows, slices
 from musterbook.operators.joins import lookup
 from musterbook.session import shuffle_width
@@ -55,7 +55,8 @@ def remove_repeats(
     texts = keyed_texts(docs).select(*DOCUMENT, F.coalesce(F.col("text").cast("binary"), F.lit(b"")).alias("text"))
     anchors = sorted({max(1, round(share * min_bytes)) for share in _ANCHOR_SHARES})
     spans = _repeated_spans(texts.withColumn("origin", F.lit(0)), min_bytes, anchors, collection_pieces, scratch)
-    packed = F.shiftleft(F.col("start").cast("bigint"), 32) + F.col("end")
+    # The JVM hashes a long by XOR of its halves, so start and end side by side would collide in the set.
+    packed = F.shiftleft(F.col("start").cast("bigint"), 32) + (F.col("end") - F.col("start"))
     losses = spans.groupBy(*DOCUMENT).agg(F.collect_set(packed).alias("spans"))
     marked = lookup(texts, losses, DOCUMENT, nulls_match=True)
     return map_rows(marked.select("doc_id", "text", "spans"), _cut_out, _RESULT)
@@ -137,11 +138,16 @@ def _contested(variants: DataFrame) -> DataFrame:
 
 
 def _with_bytes(pieces: DataFrame, strings: DataFrame) -> DataFrame:
-    piece = F.struct("anchor", "variants", "start", "end")
-    wanted = pieces.groupBy(*_STRING).agg(F.collect_list(piece).alias("pieces"))
-    placed = lookup(strings, wanted, _STRING, "inner", nulls_match=True).select(*_STRING, "text", F.inline("pieces"))
-    content = F.substring("text", F.col("start") - F.col("origin") + 1, F.col("end") - F.col("start"))
-    return placed.select("anchor", "variants", *DOCUMENT, "start", content.alias("text"))
+    def cut(text: Column) -> Column:
+        def filled(piece: Column) -> Column:
+            return piece.withField("text", text.substr(piece.start - F.col("origin") + 1, piece.end - piece.start))
+
+        return F.transform("pieces", filled)
+
+    listed = F.collect_list(F.struct("anchor", "variants", "start", "end")).alias("pieces")
+    wanted = lookup(strings, pieces.groupBy(*_STRING).agg(listed), _STRING, "inner", nulls_match=True)
+    placed = wanted.select(*DOCUMENT, F.inline(let(F.col("text"), cut)))
+    return placed.select("anchor", "variants", *DOCUMENT, "start", "text")
 
 
 def _sort(pieces: DataFrame, window: int, collection: int, scratch: str) -> DataFrame:
@@ -170,14 +176,14 @@ def _sort(pieces: DataFrame, window: int, collection: int, scratch: str) -> Data
 
 
 def _cut_out(rows) -> Iterator[tuple]:
-    """Merge each text's spans, which come as start and end in one integer, and join what lies between them."""
+    """Merge each text's spans, which come as start and length in one integer, and join what lies between them."""
     for doc_id, text, packed in rows:
         edges = []
         for span in sorted(packed or ()):
-            start, end = divmod(span, 1 << 32)
+            start, length = divmod(span, 1 << 32)
             if edges and start <= edges[-1]:
-                edges[-1] = max(edges[-1], end)
+                edges[-1] = max(edges[-1], start + length)
             else:
-                edges += [start, end]
+                edges += [start, start + length]
         kept = b"".join(text[start:end] for start, end in zip([0, *edges[1::2]], [*edges[::2], len(text)]))
         yield doc_id, len(text), list(zip(edges[::2], edges[1::2])), kept
