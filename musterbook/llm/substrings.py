@@ -33,6 +33,8 @@ _SPAN = "doc_id bigint, checksum int, start int, end int"
 _RESULT = "doc_id bigint, n_bytes bigint, spans array<struct<start:bigint,end:bigint>>, kept binary"
 # The lengths of the anchors that are tried in turn, as shares of a window.
 _ANCHOR_SHARES = (0.45, 0.92, 1.0)
+# An anchor is split if its different pieces would fill more than this share of one suffix array.
+_CROWDED_SHARE = 0.25
 _WINDOWS_AT_ONCE = 1 << 15
 _BYTE_HASHES = mix(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 
@@ -112,7 +114,7 @@ def _repeated_spans(strings: DataFrame, window: int, anchors: list[int], collect
     variants = stage_and_release(variants.select("anchor", "digest", "copies", "first.*"))
     copied = lookup(shared, variants.where(F.col("copies") > 1), ["anchor", "digest"], "semi")
     contested = stage_and_release(_with_bytes(_contested(variants), strings))
-    is_crowded = (F.col("variants") > collection) & F.lit(len(anchors) > 1)
+    is_crowded = (F.col("variants") > _CROWDED_SHARE * collection) & F.lit(len(anchors) > 1)
     found = stage_and_release(_sort(contested.where(~is_crowded), window, collection, scratch))
     spans = copied.select(*found.columns).union(found)
     crowded = contested.where(is_crowded).select(*DOCUMENT, F.col("start").alias("origin"), "text")
