@@ -1,9 +1,11 @@
 """Finding benchmark items in a corpus, copied or reworded.
 
 Every passage of every text is compared with the benchmark's passages by cosine in a latent semantic
-space. Each candidate is then checked on the words themselves, by longest common subsequence and by
-the item's answer. The benchmark goes to the texts, one block of bounded size per pass, so the search
-shuffles no text and only its matches are written.
+space. A short item or a quotation fills only part of a passage and may lie far from it, so an inverted
+index adds every other pair that shares enough words to be a leak (see ``overlap``). Each candidate is
+then checked on the words themselves, by longest common subsequence and by the item's answer. The
+benchmark goes to the texts, one block of bounded size per pass, so the search shuffles no text and
+only its matches are written.
 """
 
 import math
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from musterbook.llm.arrays import LETTERS_AND_DIGITS, owners, split_words
+from musterbook.llm.arrays import LETTERS_AND_DIGITS, owners, ranges, split_words
 from musterbook.llm.frames import DOCUMENT, block_of, broadcast_if_small, is_document, keyed_texts, unused_name
 from musterbook.llm.latent import (
     BLOCK_WORDS,
@@ -28,6 +30,7 @@ from musterbook.llm.latent import (
     fit_latent_space,
     terms_of,
 )
+from musterbook.llm.overlap import OverlapIndex
 from musterbook.llm.tasks import Texts, ids_and_texts, map_columns, slices
 from musterbook.operators.joins import lookup
 from musterbook.sources.tables import no_rows
@@ -36,7 +39,6 @@ from musterbook.workspace import stage
 _LEAK = "struct<item_id:bigint,near_word:bigint,cosine:double,lcs_share:double,has_answer:boolean>"
 _MATCH = f"doc_id bigint, checksum int, leak {_LEAK}"
 _SENTENCE_END = re.compile(rb"[.!?:]\s+|\n")
-_SLIGHTEST_COSINE = 0.1
 _COSINES_AT_ONCE = 1 << 20
 _CANDIDATES_AT_ONCE = 4096
 
@@ -45,8 +47,8 @@ _CANDIDATES_AT_ONCE = 4096
 class LeakRules:
     """When a text leaks an item. Shares are of an excerpt of the item: a passage and a block on each side.
 
-    A passage is a candidate for every item from ``min_cosine`` on, and below that for the nearest
-    one, as a short item fills only part of a passage. The words around it must then hold ``min_weight``
+    A passage is a candidate for every item from ``min_cosine`` on, and below that for every item
+    with which it shares enough words to be a leak. The words around it must then hold ``min_weight``
     of the excerpt's IDF weight, and ``min_lcs`` of its words in order; if they also hold the item's
     answer, ``min_lcs_with_answer`` is enough. A quotation of ``quoted_words`` consecutive words is a
     leak whatever its share. Items of fewer than ``min_item_words`` match nothing.
@@ -115,15 +117,19 @@ class BenchmarkIndex:
         self.answers = np.split(answers.hashes(), answers.bounds[1:-1])
         self.passages = cut_passages([text for _, text, _ in items])
         self.vectors = space.embed(self.passages)
+        starts, ends = self.passages.edges(BLOCK_WORDS)
+        words = self.passages.hashes[ranges(starts, ends - starts)]
+        weights = space.idf[terms_of(words)]
+        self.overlaps = OverlapIndex(words, weights, ends - starts, rules.min_weight, rules.quoted_words)
 
     def leaks(self, texts: Texts) -> list[list[tuple]]:
-        """For each text, the best verified match of each item that it leaks."""
+        """For each text, the best verified match of each item that it leaks; of equally good ones, the nearest."""
         passages, best = cut_passages(texts), [{} for _ in texts]
         for passage, sought, cosine in self._candidates(passages):
             if verdict := self._verify(passages, passage, sought):
                 found, item_id = best[passages.text[passage]], self.ids[self.passages.text[sought]]
-                if item_id not in found or verdict > found[item_id][-2:]:
-                    found[item_id] = (item_id, passages.start[passage], min(cosine, 1.0), *verdict)
+                if item_id not in found or (verdict, cosine) > (found[item_id][-2:], found[item_id][2]):
+                    found[item_id] = (item_id, passages.start[passage], cosine, *verdict)
         return [list(found.values()) for found in best]
 
     def are_clean(self, texts: Texts) -> list[bool]:
@@ -131,19 +137,23 @@ class BenchmarkIndex:
         return [not found for found in self.leaks(texts)]
 
     def _candidates(self, passages: Passages) -> Iterator[tuple[int, int, float]]:
-        """All pairs of a passage and an item's passage that are near in the space and share weighty terms."""
+        """All pairs of a passage and an item's passage that are near in the space or that ``_verify`` could accept."""
         vectors, step = self.space.embed(passages), max(1, _COSINES_AT_ONCE // max(1, len(self.vectors)))
+        starts, ends = passages.edges(PASSAGE_WORDS)
         for first in range(0, len(vectors), step):
-            cosines = vectors[first : first + step] @ self.vectors.T
-            nearest = cosines.max(axis=1, keepdims=True, initial=_SLIGHTEST_COSINE)
-            near = np.flatnonzero(cosines >= np.minimum(nearest, self.rules.min_cosine))
+            part = slice(first, first + step)
+            cosines = vectors[part] @ self.vectors.T
+            chosen = self.overlaps.may_match(passages.hashes, starts[part], ends[part])
+            near = np.flatnonzero(cosines >= self.rules.min_cosine)
             for start in range(0, len(near), _CANDIDATES_AT_ONCE):
                 rows, sought = np.divmod(near[start : start + _CANDIDATES_AT_ONCE], len(self.vectors))
                 wanted, present = self.passages.terms(sought).T.copy(), passages.terms(first + rows).T.copy()
                 weights, shared = self.space.idf.take(wanted), (wanted == present[:, None]).any(axis=0)
                 # Some passage holds at least half of any match; one that holds less need not be read closely.
                 alike = (weights * shared).sum(axis=0) >= self.rules.min_weight / 2 * weights.sum(axis=0)
-                yield from zip(first + rows[alike], sought[alike], cosines[rows[alike], sought[alike]].tolist())
+                chosen[rows[alike], sought[alike]] = True
+            sought, rows = np.divmod(np.flatnonzero(chosen.T), len(chosen))
+            yield from zip(first + rows, sought, np.minimum(cosines[rows, sought], 1.0).tolist())
 
     def _verify(self, passages: Passages, passage: int, sought: int) -> tuple[float, bool] | None:
         """The share of the excerpt found in order and whether the answer is there, if that makes a leak."""

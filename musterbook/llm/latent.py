@@ -50,6 +50,12 @@ class Passages(NamedTuple):
         words = self.hashes[self.bounds[self.text[passage]] : self.bounds[self.text[passage] + 1]]
         return words[max(0, self.start[passage] - margin) : self.start[passage] + PASSAGE_WORDS + margin]
 
+    def edges(self, margin: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the words ``around`` each passage start and end in ``hashes``."""
+        origins, limits = self.bounds[self.text], self.bounds[self.text + 1]
+        starts = origins + self.start
+        return np.maximum(starts - margin, origins), np.minimum(starts + PASSAGE_WORDS + margin, limits)
+
     def times(self, matrix: np.ndarray) -> np.ndarray:
         """The passages' term counts times a matrix with a row for each term."""
         sums = _sum_listed(matrix, self.blocks)

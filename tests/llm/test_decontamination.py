@@ -3,10 +3,11 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from musterbook.llm.decontamination import LeakRules, drop_contaminated, find_leaks, lcs_length
+from musterbook.llm.decontamination import BenchmarkIndex, LeakRules, drop_contaminated, find_leaks, lcs_length
 from musterbook.llm.latent import cut_passages, fit_latent_space
 from musterbook.llm.queries import benchmark_decontamination
 from tests.llm.samples import ODD_TEXTS, documents, edited, prose, words, write_corpus
@@ -88,3 +89,39 @@ def test_short_items_and_long_enough_quotations_are_leaks_even_in_a_tiny_corpus(
     benchmark = frame(spark, list(enumerate(map(" ".join, items))), item_id="bigint", text="string")
     found = sorted(find_leaks(documents(spark, texts), benchmark).collect())
     assert [[leak.item_id for leak in row.leaks] for row in found] == [[], [], [2], [3], [4]]
+
+
+def test_short_items_quotations_and_rewordings_are_all_found_among_thousands_of_items(spark):
+    # The items and their deliberately altered copies are made up for the test.
+    chance = random.Random(20)
+
+    def text(count: int) -> str:
+        return " ".join(f"w{chance.randrange(5000)}" for _ in range(count))
+
+    items = [text(count) for count in (6, 50, 10) * 700]
+    taken = {item: items[item] for item in range(0, 150, 3)}
+    taken |= {item: " ".join(items[item].split()[item % 38 :][:13]) for item in range(1, 150, 3)}
+    taken |= {item: edited(chance, items[item], 2) for item in range(2, 150, 3)}
+    hosts = {item: (text(item), text(item % 40)) for item in taken}
+    # A host's words in reverse are no leak, but lie nearer to its passages than the item that it holds.
+    items += [" ".join(" ".join(host).split()[::-1]) for host in hosts.values() if len(host[0].split()) > 9]
+    docs = documents(spark, [*[(item, f" {taken[item]} ".join(hosts[item])) for item in taken], (-1, text(200))])
+    benchmark = frame(spark, list(enumerate(items)), item_id="bigint", text="string")
+    found = {(row.doc_id, leak.item_id) for row in find_leaks(docs, benchmark).collect() for leak in row.leaks}
+    assert found == {(item, item) for item in taken}
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark).collect()] == [-1]
+
+
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(min_weight=0.8, quoted_words=6)])
+def test_the_candidates_hold_every_pair_that_is_a_leak(spark, monkeypatch, rules):
+    # The items and their deliberately altered copies are made up for the test.
+    monkeypatch.setattr("musterbook.llm.decontamination._COSINES_AT_ONCE", 500)
+    chance = random.Random(21)
+    items = [prose(chance, count) for count in (5, 9, 13, 20, 40, 90) * 5]
+    parts = [edited(chance, item, chance.randrange(item.count(" ") // 2)) for item in items]
+    texts = [f"{prose(chance, chance.randrange(70))} {part} {prose(chance, chance.randrange(70))}" for part in parts]
+    space = fit_latent_space(documents(spark, texts), documents(spark, items))
+    index = BenchmarkIndex([(number, item.encode(), None) for number, item in enumerate(items)], space, rules)
+    passages = cut_passages([text.encode() for text in ["", *texts, "", items[0]]])
+    leaks = {pair for pair in np.ndindex(len(passages.text), len(index.vectors)) if index._verify(passages, *pair)}
+    assert leaks and leaks <= {(passage, sought) for passage, sought, _ in index._candidates(passages)}
