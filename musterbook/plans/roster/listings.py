@@ -14,9 +14,14 @@ def listed_rows(roster: DataFrame) -> DataFrame:
 
 
 def leader_weeks(roster: DataFrame) -> DataFrame:
-    """Each listed ``week_start`` and ``employee_id`` with its highest ``quota`` and best verdict, ``met``."""
+    """Each listed ``week_start`` and ``employee_id`` with its highest ``quota`` and best verdict, ``met``.
+
+    The result is nearly as long as the roster, but its columns compress so well that Spark, going
+    by file size, would broadcast millions of rows. The hint makes the next join a shuffle.
+    """
     return (
         listed_rows(roster)
         .groupBy("week_start", "employee_id")
         .agg(F.max("expected_observations_per_week").alias("quota"), F.max("met").alias("met"))
+        .hint("merge")
     )

@@ -46,7 +46,8 @@ def announce_quotas(observations: DataFrame, roster: DataFrame, output_dir: str)
             .groupBy(*LEADER_WEEK, "response_id")
             .agg(F.min("landed_at").alias("landed_at"))
         )
-        credits = materialize(lookup(responses, quotas.join(announced, LEADER_WEEK, "anti"), LEADER_WEEK, "inner"))
+        still_short = quotas.join(announced, LEADER_WEEK, "anti").hint("merge")
+        credits = materialize(lookup(responses, still_short, LEADER_WEEK, "inner"))
         counted = number_rows(credits, LEADER_WEEK, ["landed_at", "response_id"])
         notices = counted.where(F.col(POSITION) == F.col("quota")).withColumns(
             {"reached_at": F.col("landed_at"), "in_time": weeks_after("week_start", "landed_at") < 1}
