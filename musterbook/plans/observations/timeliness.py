@@ -50,7 +50,8 @@ def unreported_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     observations, roster = read_tables(spark, data_dir, "observations", "leader_roster")
     latest = [F.max_by(name, "landed_at").alias(name) for name in ("questionnaire_id", "observer_id", "observed_at")]
     responses = observations.groupBy("response_id").agg(*latest, F.min("landed_at").alias("first_landed_at"))
-    listings = roster.select(F.col("employee_id").alias("observer_id"), "week_start")
+    # Both lookup tables grow with the roster, however small its files are, so neither may be broadcast.
+    listings = roster.select(F.col("employee_id").alias("observer_id"), "week_start").hint("merge")
     that_week = listings.distinct().withColumn("listed", F.lit(True))
     ever = listings.select("observer_id").distinct().withColumn("ever_listed", F.lit(True))
     uncredited = lookup(feed_rows(responses), that_week, ["observer_id", "week_start"]).where(

@@ -5,6 +5,7 @@ from datetime import date, datetime
 import pytest
 
 from musterbook.plans.compliance.leaders import co_observer_credit
+from musterbook.plans.observations.timeliness import unreported_observations
 from musterbook.plans.report.drilldown import leader_observation_detail
 from musterbook.streaming import quota
 from musterbook.workspace import materialize
@@ -50,3 +51,9 @@ def test_landed_responses_meet_their_quotas_without_a_broadcast(spark, one_week,
     notices = quota.stream_quota_reached(spark, one_week)
     assert plans and not any("BroadcastExchange" in plan for plan in plans)
     assert_same_rows(notices.select("employee_id", "reached_at"), [(1, TUESDAY)])
+
+
+def test_unreported_responses_are_found_without_a_broadcast(spark, one_week):
+    unreported = unreported_observations(spark, one_week)
+    assert "BroadcastExchange" not in final_plan(unreported)
+    assert_same_rows(unreported.select("response_id", "reason"), [(11, "never_listed")])
