@@ -10,7 +10,6 @@ from musterbook import layouts
 from musterbook.functions.clock import instant
 from musterbook.functions.weeks import month_of, open_weeks
 from musterbook.operators.columns import nans_as_nulls
-from musterbook.operators.joins import lookup
 from musterbook.plans.observations.responses import feed_rows, observed_between
 from musterbook.sinks.tables import partitions_of, replace_table
 from musterbook.sinks.versioned import VersionedTable
@@ -19,6 +18,12 @@ from musterbook.workspace import materialize, new_folder
 
 CURRENT_RESPONSE = {**layouts.TABLES["observations"], "first_landed_at": "timestamp_ntz", "first_month": "date"}
 
+# The most ids of edited responses that a merge broadcasts. More than that meet the stored rows in a shuffle.
+BROADCAST_IDS = 500_000
+
+# The most rows of one response that a merge sends to one task. With more, rows are reduced before the shuffle.
+CROWDED_ROWS = 100_000
+
 
 def feed_week_extract(spark: SparkSession, data_dir: str, run_date: date, output_dir: str | None = None) -> DataFrame:
     """Stage both feeds' rows of the open weeks, in one folder per feed and week.
@@ -45,28 +50,40 @@ def merge_responses(table: VersionedTable, batch: DataFrame) -> None:
 
     A pass over ids and times finds the responses that the batch changes; a replay changes none.
     Ids grow with time, so the batch's range of ids lets that pass skip the files of older months.
-    Only the changed responses are regrouped. The other rows of their months are copied as they are.
+    The batch's rows are shuffled once, together with the stored versions that they edit. The other
+    rows of those months are copied as they are.
     """
     version = table.next_version()
-    landed = batch.groupBy("response_id").agg(F.min("landed_at").alias("earliest"), F.max("landed_at").alias("latest"))
+    landed = batch.groupBy("response_id").agg(
+        F.min("landed_at").alias("earliest"), F.max("landed_at").alias("latest"), F.count("*").alias("rows")
+    )
     is_known = (F.col("latest") <= F.col("landed_at")) & (F.col("earliest") >= F.col("first_landed_at"))
     lowest, highest = batch.agg(F.min("response_id"), F.max("response_id")).first()
     in_range = table.read().where(F.col("response_id").between(F.lit(lowest), F.lit(highest)))
-    changes = materialize(
-        landed.join(in_range, "response_id", "left")
-        .where(~F.coalesce(is_known, F.lit(False)))
-        .select("response_id", "first_month", F.least("first_month", month_of("earliest")).alias("new_month"))
+    new_month = F.least("first_month", month_of("earliest")).alias("new_month")
+    compared = materialize(
+        landed.join(in_range.hint("merge"), "response_id", "left").select(
+            "response_id", "rows", "first_month", new_month, F.coalesce(is_known, F.lit(False)).alias("is_known")
+        )
     )
-    old_months, new_months = changes.agg(F.collect_set("first_month"), F.collect_set("new_month")).first()
+    changes = compared.where(~F.col("is_known"))
+    old_months, new_months, edit_count = changes.agg(
+        F.collect_set("first_month"), F.collect_set("new_month"), F.count("first_month")
+    ).first()
     months = {*old_months, *new_months}
     if not months:
         return
     stored, edited = table.read(months), changes.where(F.isnotnull("first_month")).select("response_id")
-    incoming = lookup(batch, changes.select("response_id"), ["response_id"], "semi")
-    versions = incoming.withColumn("first_landed_at", F.col("landed_at")).unionByName(
+    edited = edited.hint("broadcast" if edit_count <= BROADCAST_IDS else "merge")
+    versions = batch.withColumn("first_landed_at", F.col("landed_at")).unionByName(
         stored.join(edited, "response_id", "semi").drop("first_month")
     )
-    merged = stored.join(edited, "response_id", "anti").unionByName(_newest(versions))
+    if compared.where(F.col("rows") > CROWDED_ROWS).count() == 0:
+        # Reducing first would sort each input split whole, which spills, and leave nearly as many rows.
+        versions = versions.repartition("response_id")
+    # Grouping leaves the rows partitioned and sorted by id, so this join moves only the ids of the changes.
+    changed = _newest(versions).join(changes.select("response_id").hint("merge"), "response_id")
+    merged = stored.join(edited, "response_id", "anti").unionByName(changed)
     table.commit(version, merged, months, regroup=False)
 
 
@@ -92,9 +109,9 @@ def observation_upsert(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def _newest(versions: DataFrame) -> DataFrame:
-    row = F.struct(*layouts.TABLES["observations"])
+    row = F.struct(*[name for name in layouts.TABLES["observations"] if name != "response_id"])
     return (
         versions.groupBy("response_id")
         .agg(F.max_by(row, "landed_at").alias("row"), F.min("first_landed_at").alias("first_landed_at"))
-        .select("row.*", "first_landed_at", month_of("first_landed_at").alias("first_month"))
+        .select("response_id", "row.*", "first_landed_at", month_of("first_landed_at").alias("first_month"))
     )

@@ -1,13 +1,16 @@
 """Merging landed batches into the table of current responses."""
 
+import re
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from musterbook import layouts
+from musterbook.plans.observations import store
 from musterbook.plans.observations.store import current_responses_table, feed_week_extract, merge_responses
 from musterbook.sinks.versioned import serial
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, settings
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 20) for month in (1, 2, 3))
 
@@ -17,6 +20,14 @@ def landings(spark, *versions: tuple):
     return frame(spark, rows, **layouts.TABLES["observations"])
 
 
+def shuffled_columns(table, batch, monkeypatch, capsys) -> list[str]:
+    """The columns of each shuffle behind the rows that a merge commits, when no table counts as small."""
+    monkeypatch.setattr(table, "commit", lambda version, rows, *months, **options: rows.explain("formatted"))
+    with settings(table.spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        merge_responses(table, batch)
+    return re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
+
+
 def test_an_older_version_that_comes_late_only_moves_the_first_landing(spark, tmp_path):
     table = current_responses_table(spark, str(tmp_path))
     merge_responses(table, landings(spark, (1, MARCH, None)))
@@ -34,6 +45,33 @@ def test_a_merge_rewrites_only_the_months_it_changes_and_a_replay_none(spark, tm
     assert_same_rows(table.read().select("response_id", "notes"), [(1, "a"), (2, "edited"), (3, "c")])
 
 
+def test_a_merge_shuffles_whole_rows_only_once(spark, tmp_path, monkeypatch, capsys):
+    table = current_responses_table(spark, str(tmp_path))
+    merge_responses(table, landings(spark, (1, JANUARY, "a"), (2, JANUARY, "b")))
+    batch = landings(spark, (2, FEBRUARY, "edited"), (3, FEBRUARY, "c"))
+    assert sum("notes#" in columns for columns in shuffled_columns(table, batch, monkeypatch, capsys)) == 1
+
+
+def test_a_crowded_response_is_reduced_before_the_shuffle(spark, tmp_path, monkeypatch, capsys):
+    table = current_responses_table(spark, str(tmp_path))
+    batch = spark.range(store.CROWDED_ROWS + 1).crossJoin(F.broadcast(landings(spark, (1, JANUARY, "a")))).drop("id")
+    shuffles = shuffled_columns(table, batch, monkeypatch, capsys)
+    assert shuffles and not any("notes#" in columns for columns in shuffles)
+
+
+@pytest.mark.parametrize("exceeded", [(), ("BROADCAST_IDS", "CROWDED_ROWS")], ids=["usual", "beyond_bounds"])
+def test_a_batch_may_mix_replayed_edited_and_new_responses(spark, tmp_path, monkeypatch, exceeded):
+    for bound in exceeded:
+        monkeypatch.setattr(store, bound, 0)
+    table = current_responses_table(spark, str(tmp_path))
+    kept = [(1, JANUARY, "a"), (2, JANUARY, "b"), (3, FEBRUARY, "c")]
+    changed = [(4, MARCH, None), (5, MARCH, "e")]
+    merge_responses(table, landings(spark, *kept, (4, FEBRUARY, "d")))
+    merge_responses(table, landings(spark, *kept[1:], *changed, *changed))
+    assert_same_rows(table.read().select("response_id", "landed_at", "notes"), kept + changed)
+    assert table.parts()["2024-01-01"].versions == [serial(0)]
+
+
 def test_a_rerun_replaces_the_staged_extract(spark, tables, tmp_path):
     made = [{"questionnaire_id": 5, "observed_at": FEBRUARY}, {"questionnaire_id": 11, "observed_at": MARCH}]
     data_dir = tables(observations=made)
